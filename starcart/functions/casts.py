@@ -1,11 +1,13 @@
 """Turning export text into numbers and times.
 
-The results do not depend on the session's ANSI mode or time zone.
+The results do not depend on the session's ANSI mode or time zone. The expressions are written as
+SQL because audits apply them to dozens of columns, and text reaches the JVM in a single call.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starcart.functions.columns import quoted
 from starcart.tables import Kind
 
 # The forms that text must have to reach a cast. They shut out what Spark would accept but no
@@ -22,17 +24,22 @@ _FORMS = {
 }
 
 
-def cast_text(text: Column, kind: Kind) -> Column:
-    """The typed value of ``text``, or null if it is unreadable. Outer white space is ignored."""
+def _cast_sql(column: str, kind: Kind) -> str:
+    text = quoted(column)
     if kind is Kind.TEXT:
         return text
-    significant = F.substring_index(text, ".", 1) if kind is Kind.INT else text
-    return F.when(text.rlike(_FORMS[kind]), significant.try_cast(kind.data_type))
+    significant = f"substring_index({text}, '.', 1)" if kind is Kind.INT else text
+    return f"IF({text} RLIKE r'{_FORMS[kind]}', try_cast({significant} AS {kind.data_type}), NULL)"
 
 
-def is_unreadable(text: Column, kind: Kind) -> Column:
+def cast_text(column: str, kind: Kind) -> Column:
+    """The typed value of a text column, or null if unreadable. Outer white space is ignored."""
+    return F.expr(_cast_sql(column, kind))
+
+
+def is_unreadable(column: str, kind: Kind) -> Column:
     """Whether typing turns a present value into null."""
-    return text.isNotNull() & cast_text(text, kind).isNull()
+    return F.expr(f"{quoted(column)} IS NOT NULL AND {_cast_sql(column, kind)} IS NULL")
 
 
 def strict_kind(kind: Kind) -> Kind:
@@ -40,27 +47,26 @@ def strict_kind(kind: Kind) -> Kind:
     return Kind.WHOLE_INT if kind is Kind.INT else kind
 
 
-def cast_text_strictly(text: Column, kind: Kind, label: str) -> Column:
-    """Like ``cast_text``, but a bad value fails the job with a message that names ``label``."""
-    message = F.concat(F.lit(f"{label} is not a valid {kind.data_type}: "), text)
-    return F.when(
-        text.isNotNull(), F.coalesce(cast_text(text, strict_kind(kind)), F.raise_error(message))
-    )
+def cast_text_strictly(column: str, kind: Kind, table: str) -> Column:
+    """Like ``cast_text``, but a bad value fails the job with a message that says where it is."""
+    message = F.concat(F.lit(f"{table}.{column} is not a valid {kind.data_type}: "), column)
+    value = F.coalesce(cast_text(column, strict_kind(kind)), F.raise_error(message))
+    return F.when(F.isnotnull(column), value)
 
 
-def finite(number: Column) -> Column:
-    """``number``, with NaN and the infinities turned into null."""
-    return F.when(F.abs(number) < float("inf"), number)
+def finite(column: str) -> Column:
+    """A number, with NaN and the infinities turned into null."""
+    return F.expr(f"IF(abs({quoted(column)}) < double('Infinity'), {quoted(column)}, NULL)")
 
 
-def presence(value: Column) -> Column:
-    """The integer 1 where ``value`` is non-null, else 0."""
-    return value.isNotNull().cast("int")
+def presence(column: str) -> Column:
+    """The integer 1 where the column is non-null, else 0."""
+    return F.isnotnull(column).cast("int")
 
 
-def cents(amount: str) -> Column:
+def cents(column: str) -> Column:
     """An amount of money as the nearest whole number of cents, so that sums are exact.
 
     A missing amount, or one too large for 64 bits, counts as 0.
     """
-    return F.coalesce(F.round(F.col(amount) * 100).try_cast("bigint"), F.lit(0))
+    return F.expr(f"coalesce(try_cast(round({quoted(column)} * 100) AS bigint), 0)")

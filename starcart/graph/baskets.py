@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcart.functions.casts import presence
 from starcart.operators.joins import lookup
 from starcart.shop import CATEGORY, Shop
 from starcart.sources.scratch import materialize, materialize_counted
@@ -17,33 +18,48 @@ _BLOCK_SIZE = 512
 class Baskets:
     """The baskets of a table of order lines, of every size.
 
+    Baskets and products get numbers, ``basket`` and ``product``, which are a quarter as long as
+    their ids. The numbers are stored before they are used, so a rerun task cannot change them.
+
     Attributes:
-        members: one row per basket and product in it, with ``basket_size``, the product's
-            ``product_orders`` and the order that is its ``largest`` basket.
-        products: one row per product, with ``product_orders``, ``largest`` and ``largest_size``.
         count: the number of baskets.
+        products: one row per product, with its ``product_id``, its baskets (``product_orders``),
+            those it shares (``shared_orders``), the other products in them (``strength``), and its
+            ``largest`` basket with ``largest_size``.
+        members: one row per shared basket and product in it, with ``basket_size`` and the
+            product's ``product_orders``, ``strength`` and ``largest``.
     """
 
     def __init__(self, lines: DataFrame):
         members = materialize(lines.select("order_id", "product_id").dropna().distinct())
         sizes, self.count = materialize_counted(
-            members.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+            members.groupBy("order_id")
+            .agg(F.count("*").alias("basket_size"))
+            .withColumn("basket", F.monotonically_increasing_id())
         )
         sized = lookup(members, sizes, "order_id", "inner")
-        largest = F.max(F.struct("basket_size", "order_id"))
+        is_shared = F.col("basket_size") > 1
+        largest = F.max(F.struct("basket_size", "basket"))
         self.products = materialize(
-            sized.groupBy("product_id").agg(
+            sized.groupBy("product_id")
+            .agg(
                 F.count("*").alias("product_orders"),
-                largest["order_id"].alias("largest"),
+                F.count_if(is_shared).alias("shared_orders"),
+                F.sum(F.col("basket_size") - 1).alias("strength"),
+                largest["basket"].alias("largest"),
                 largest["basket_size"].alias("largest_size"),
             )
+            .withColumn("product", F.monotonically_increasing_id())
+        )
+        self.members = materialize(
+            lookup(sized.where(is_shared), self.products, "product_id", "inner").select(
+                "basket", "basket_size", "product", "product_orders", "strength", "largest"
+            )
         )
-        shared = sized.where(F.col("basket_size") > 1)
-        self.members = materialize(lookup(shared, self.products, "product_id", "inner"))
 
     def outside_largest(self) -> DataFrame:
         """``members`` without each product's largest basket."""
-        return self.members.where(F.col("order_id") != F.col("largest"))
+        return self.members.where(F.col("basket") != F.col("largest"))
 
 
 def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -56,28 +72,19 @@ def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
 
     def side(members: DataFrame, product: str, own: str, other: str) -> DataFrame:
         return members.select(
-            "order_id",
-            F.col("product_id").alias(product),
-            F.pmod(F.xxhash64("product_id"), blocks).alias(own),
+            "basket",
+            F.col("product").alias(product),
+            F.pmod(F.xxhash64("product"), blocks).alias(own),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other),
         )
 
     return (
         side(left, "product_a", "block_a", "block_b")
-        .join(side(right, "product_b", "block_b", "block_a"), ["order_id", "block_a", "block_b"])
+        .join(side(right, "product_b", "block_b", "block_a"), ["basket", "block_a", "block_b"])
         .select("product_a", "product_b")
     )
 
 
-def _with_product(pairs: DataFrame, products: DataFrame, side: str) -> DataFrame:
-    described = products.select(
-        F.col("product_id").alias(f"product_{side}"),
-        F.col("product_orders").alias(f"orders_{side}"),
-        F.struct("largest_size", "largest").alias(f"largest_{side}"),
-    )
-    return lookup(pairs, described, f"product_{side}", "inner")
-
-
 def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift.
 
@@ -98,23 +105,34 @@ def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> Da
         .where(F.col("met") >= min_orders - 1)
     )
     for side in "ab":
-        candidates = _with_product(candidates, baskets.products, side)
+        described = baskets.products.select(
+            F.col("product").alias(f"product_{side}"),
+            F.struct("product_id", "product_orders").alias(side),
+            F.struct("largest_size", "largest").alias(f"largest_{side}"),
+        )
+        candidates = lookup(candidates, described, f"product_{side}", "inner")
 
     a_is_smaller = F.col("largest_a") < F.col("largest_b")
     questions = candidates.withColumns(
         {
-            "order_id": F.least("largest_a", "largest_b")["largest"],
-            "product_id": F.when(a_is_smaller, F.col("product_b")).otherwise(F.col("product_a")),
+            "basket": F.least("largest_a", "largest_b")["largest"],
+            "product": F.when(a_is_smaller, F.col("product_b")).otherwise(F.col("product_a")),
         }
     )
-    pair_orders = F.col("met") + F.col("basket_size").isNotNull().cast("int")
-    confidence = F.col("pair_orders") / F.col("orders_a")
+    pair_orders = F.col("met") + presence("basket_size")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    confidence = pair_orders / first["product_orders"]
     return (
-        lookup(questions, baskets.members, ["order_id", "product_id"])
-        .select("product_a", "product_b", pair_orders.alias("pair_orders"), "orders_a", "orders_b")
-        .where(F.col("pair_orders") >= min_orders)
-        .withColumns(
-            {"confidence": confidence, "lift": confidence * baskets.count / F.col("orders_b")}
+        lookup(questions, baskets.members, ["basket", "product"])
+        .where(pair_orders >= min_orders)
+        .select(
+            first["product_id"].alias("product_a"),
+            second["product_id"].alias("product_b"),
+            pair_orders.alias("pair_orders"),
+            first["product_orders"].alias("orders_a"),
+            second["product_orders"].alias("orders_b"),
+            confidence.alias("confidence"),
+            (confidence * baskets.count / second["product_orders"]).alias("lift"),
         )
     )
 

@@ -5,90 +5,117 @@ That network is never built: a basket of n products would add n * n edges. Score
 to baskets and back instead, which costs one row per basket and product.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.columns import or_zero
 from starcart.graph.baskets import Baskets, meetings
 from starcart.operators.joins import lookup
 from starcart.shop import Shop
-from starcart.sources.scratch import materialize, materialize_counted
+from starcart.sources.scratch import materialize
+
+_STEPS_PER_CHECK = 6
+_MAX_CHECKS = 100
 
 
 def _neighbour_counts(baskets: Baskets) -> DataFrame:
-    """The distinct neighbours of each product: its largest basket, and those it meets only elsewhere."""
-    homes = baskets.products.select(
-        F.col("product_id").alias("product_a"), F.col("largest").alias("order_id")
-    )
+    """Each product's distinct neighbours: its largest basket, and those it meets only elsewhere."""
+    homes = baskets.products.select("product", "largest").toDF("product_a", "basket")
     met = meetings(baskets.outside_largest(), baskets.members).distinct()
-    questions = lookup(met, homes, "product_a", "inner").withColumnRenamed("product_b", "product_id")
+    questions = lookup(met, homes, "product_a", "inner").withColumnRenamed("product_b", "product")
     elsewhere = (
-        lookup(questions, baskets.members, ["order_id", "product_id"], "left_anti")
-        .groupBy(F.col("product_a").alias("product_id"))
+        lookup(questions, baskets.members, ["basket", "product"], "left_anti")
+        .groupBy(F.col("product_a").alias("product"))
         .agg(F.count("*").alias("elsewhere"))
     )
     neighbours = F.col("largest_size") - 1 + or_zero("elsewhere")
-    return baskets.products.join(elsewhere, "product_id", "left").select(
-        "product_id", neighbours.alias("neighbour_count")
+    return baskets.products.join(elsewhere, "product", "left").select(
+        "product", "product_id", neighbours.alias("neighbour_count")
     )
 
 
-def _chebyshev_weights(damping: float, tolerance: float) -> Iterator[float]:
-    """The extrapolation weight of each step that it takes to shrink the error by ``tolerance``.
+def _links(baskets: Baskets) -> DataFrame:
+    """The part of its score that a product gives to a basket, and the part of the pool it takes.
+
+    A pool includes the product's own gift, which is no gift from a neighbour. So each product also
+    has a private basket through which it takes that back, and which carries its old scores along.
+    """
+    shared = baskets.members.selectExpr(
+        "product", "basket", "1 / strength AS gives", "1D AS takes", "false AS is_private"
+    )
+    private = baskets.products.where("strength > 0").selectExpr(
+        "product",
+        "-1 - product AS basket",
+        "1D AS gives",
+        "-shared_orders / strength AS takes",
+        "true AS is_private",
+    )
+    return shared.unionByName(private)
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """The extrapolation weights of successive steps.
 
     In an undirected network the eigenvalues of a PageRank step are real and at most ``damping`` in
     size. Chebyshev acceleration (Golub and Varga, 1961) then needs under a third of the steps of
-    plain iteration, and their number is known in advance.
+    plain iteration.
     """
-    weight = 2.0
     yield 1.0
-    for _ in range(1, math.ceil(math.acosh(1 / tolerance) / math.acosh(1 / damping))):
+    weight = 2.0
+    while True:
         weight = 1 / (1 - damping**2 * weight / 4)
         yield weight
 
 
-def _step(members: DataFrame, state: DataFrame, damping: float, weight: float) -> DataFrame:
-    """One accelerated step. Scores are scaled to a mean of 1."""
-    share = F.col("score") / F.col("strength")
-    offered = state.select("product_id", share.alias("share"))
-    pooled = (
-        lookup(members, offered, "product_id", "inner")
-        .groupBy("order_id")
-        .agg(F.sum("share").alias("pool"))
-    )
-    received = (
-        lookup(members, pooled, "order_id", "inner")
-        .groupBy("product_id")
-        .agg(F.sum("pool").alias("received"))
+def _step(links: DataFrame, scores: DataFrame, damping: float, weight: float) -> DataFrame:
+    """One accelerated step. ``residual`` is how far the incoming scores were from a solution."""
+    pools = (
+        lookup(links, scores, "product", "inner")
+        .groupBy("basket")
+        .agg(F.expr("sum(score * gives) AS pool"), F.expr("max(score_before) AS before"))
     )
-    # Each basket's pool includes the product's own share, which is no gift from a neighbour.
-    plain = 1 - damping + damping * (F.col("received") - F.col("baskets") * share)
-    accelerated = F.col("score_before") + weight * (plain - F.col("score_before"))
     return (
-        state.join(received, "product_id")
-        .withColumns({"score": accelerated, "score_before": F.col("score")})
-        .select(*state.columns)
+        lookup(links, pools, "basket", "inner")
+        .groupBy("product")
+        .agg(
+            F.expr(f"{1 - damping}D + {damping}D * sum(pool * takes) AS plain"),
+            F.expr("max(pool) FILTER (WHERE is_private) AS current"),
+            F.expr("max(before) FILTER (WHERE is_private) AS before"),
+        )
+        .selectExpr(
+            "product",
+            f"before + {weight}D * (plain - before) AS score",
+            "current AS score_before",
+            "abs(try_divide(plain - current, plain)) AS residual",
+        )
     )
 
 
 def product_rank(
     spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
-    """Rank every product that has a neighbour by weighted PageRank. The scores add up to 1."""
+    """Rank every product that has a neighbour by weighted PageRank. The scores add up to 1.
+
+    Iteration ends once another plain step would change no score by more than ``tolerance`` of it.
+    """
     baskets = Baskets(Shop(spark, data_dir).lines())
-    members = baskets.members.select("order_id", "product_id")
-    state, products = materialize_counted(
-        baskets.members.groupBy("product_id").agg(
-            F.count("*").alias("baskets"),
-            F.sum(F.col("basket_size") - 1).alias("strength"),
-            F.lit(1.0).alias("score"),
-            F.lit(1.0).alias("score_before"),
-        )
-    )
-    for weight in _chebyshev_weights(damping, tolerance):
-        state = materialize(_step(members, state, damping, weight))
-    scores = state.select("product_id", F.try_divide("score", F.lit(products)).alias("rank_score"))
-    return _neighbour_counts(baskets).join(scores, "product_id")
+    links = materialize(_links(baskets))
+    # Until the end, scores are scaled to a mean of 1.
+    scores = links.where("is_private").selectExpr("product", "1D AS score", "1D AS score_before")
+    weights = _chebyshev_weights(damping)
+    for _ in range(_MAX_CHECKS):
+        for weight in islice(weights, _STEPS_PER_CHECK):
+            scores = _step(links, scores, damping, weight)
+        seen = Observation()
+        unsettled = F.count_if(F.col("residual") > tolerance).alias("unsettled")
+        scores = materialize(scores.observe(seen, F.count("*").alias("products"), unsettled))
+        if not seen.get["unsettled"]:
+            break
+    else:
+        raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
+    rank_score = F.try_divide("score", F.lit(seen.get["products"])).alias("rank_score")
+    ranked = _neighbour_counts(baskets).join(scores, "product")
+    return ranked.select("product_id", "neighbour_count", rank_score)

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starcart.functions.casts import cast_text, cast_text_strictly
-from starcart.functions.columns import named
+from starcart.functions.columns import quoted
 from starcart.tables import TableSpec
 
 
@@ -40,7 +41,7 @@ DEFAULT_RULES = CleaningRules()
 def require_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all ``columns`` are present. Unlike ``dropna``, this keeps NaN."""
     for name in columns:
-        rows = rows.where(named(name).isNotNull())
+        rows = rows.where(F.isnotnull(name))
     return rows
 
 
@@ -51,13 +52,12 @@ def apply_types(raw: DataFrame, spec: TableSpec, strict: bool = False) -> DataFr
     if missing:
         raise ValueError(f"{spec.name} lacks the columns {', '.join(missing)}")
 
-    def typed(name: str) -> Column:
+    def typed(name: str) -> Column | str:
         if name not in spec.typed_columns or stored_types[name] != "string":
-            return named(name)
+            return quoted(name)
         if strict and not spec.always_lenient:
-            label = f"{spec.name}.{name}"
-            return cast_text_strictly(named(name), spec.columns[name], label).alias(name)
-        return cast_text(named(name), spec.columns[name]).alias(name)
+            return cast_text_strictly(name, spec.columns[name], spec.name).alias(name)
+        return cast_text(name, spec.columns[name]).alias(name)
 
     return raw.select(*map(typed, stored_types if spec.keeps_unknown_columns else spec.columns))
 
@@ -68,5 +68,5 @@ def clean(raw: DataFrame, spec: TableSpec, rules: CleaningRules = DEFAULT_RULES)
     if spec.key is None:
         return rows
     if rules.key_policy is KeyPolicy.FLAG:
-        return rows.withColumn(spec.key, named(spec.key).isNotNull())
+        return rows.withColumn(spec.key, F.isnotnull(spec.key))
     return require_not_null(rows, [spec.key])

@@ -14,8 +14,10 @@ from starcart.functions.sphere import chord, great_circle_km, unit_vector
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
-# Cells along each axis of the globe, per level: from one for everything down to 400 m wide.
-_DIVISIONS = (1, 8, 64, 512, 4096, 32768)
+# Cells along each axis of the globe, per level: from its eight octants down to 24 m wide.
+_DIVISIONS = [2 * 8**level for level in range(7)]
+# The walk ends at the first level at which no cell has more spots than this.
+_LEAF_SPOTS = 32
 _AXES = ("x", "y", "z")
 # A box decides only beyond this margin of 6 mm, so floating-point error never does.
 _SLACK = 1e-9
@@ -39,6 +41,7 @@ def _boxes(spots: DataFrame) -> DataFrame:
         spots.select(*_AXES, "weight", F.inline(F.array(*levels)))
         .groupBy("divisions", "cell", "child")
         .agg(
+            F.count("*").alias("spots"),
             F.sum("weight").alias("weight"),
             *[F.min(axis).alias(f"min_{axis}") for axis in _AXES],
             *[F.max(axis).alias(f"max_{axis}") for axis in _AXES],
@@ -97,18 +100,19 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
         .withColumns(unit_vector("site_lat", "site_lng"))
     )
     boxes = materialize(_boxes(spots))
-    frontier = places.select("place", "lat", "lng").withColumns(
-        {
-            **unit_vector("lat", "lng"),
-            "cell": F.lit(0).cast("bigint"),
-            "counted": F.lit(0),
-            "undecided": F.lit(True),
-        }
+    fullest = dict(boxes.groupBy("divisions").max("spots").collect())
+
+    octants = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(7)))
+    frontier = places.select("place", "lat", "lng", octants.alias("cell")).withColumns(
+        {**unit_vector("lat", "lng"), "counted": F.lit(0), "undecided": F.lit(True)}
     )
     for divisions in _DIVISIONS[1:]:
-        frontier = _descend(frontier, boxes.where(F.col("divisions") == divisions), chord(radius_km))
+        level = boxes.where(F.col("divisions") == divisions)
+        frontier = _descend(frontier, level, chord(radius_km))
+        if fullest.get(divisions, 0) <= _LEAF_SPOTS:
+            break
 
-    leaves = spots.withColumn("cell", _cell(_DIVISIONS[-1])).drop(*_AXES)
+    leaves = spots.withColumn("cell", _cell(divisions)).drop(*_AXES)
     in_reach = F.col("undecided") & (F.col("distance_km") <= radius_km)
     return (
         lookup(frontier, leaves, "cell", "inner")

@@ -52,7 +52,7 @@ class StarTable:
     def with_flags(self, processed: DataFrame) -> DataFrame:
         """``processed`` with the flags appended, keeping any columns the star does not have."""
         return processed.withColumns(
-            {flag: presence(F.col(column)) for flag, column in self.flags.items()}
+            {flag: presence(column) for flag, column in self.flags.items()}
         )
 
     def build(self, processed: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ such as ``n/a`` are values here, and ``starcart.quality.typing_loss`` finds them
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import named, sum_or_zero
+from starcart.functions.columns import quoted, sum_or_zero
 from starcart.operators import star
 from starcart.operators.joins import union_all
 from starcart.operators.per_column import measure_columns, null_count
@@ -19,7 +19,7 @@ from starcart.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 # 2**14 registers give a standard error of about 0.8%.
-SKETCH_BITS = 14
+_SKETCH_BITS = 14
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +77,14 @@ def null_audit_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every raw column, in one scan and with no shuffle of values."""
 
-    def value_count(name: str, _: str) -> Column:
-        return F.count(named(name))
+    def value_count(name: str, _: str) -> str:
+        return f"count({quoted(name)})"
 
-    def approx_distinct(name: str, _: str) -> Column:
+    def approx_distinct(name: str, _: str) -> str:
         # The sketch would skip empty text, so it is fed hashes.
-        value = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-        return F.least(estimate, F.count(named(name)))
+        value = quoted(name)
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS})"
+        return f"least(hll_sketch_estimate({sketch}), count({value}))"
 
     raw = Shop(spark, data_dir).raw_tables()
     return measure_columns(raw, value_count=value_count, approx_distinct=approx_distinct).select(

@@ -28,7 +28,7 @@ def conversions(shop: Shop, kind: Kind, specs: Iterable[TableSpec] = tables.SHOP
         .dropna()
         .groupBy("table_name", "column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("typed_value", cast_text(F.col("raw_value"), kind))
+        .withColumn("typed_value", cast_text("raw_value", kind))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart import tables
-from starcart.functions.columns import named, or_zero, sum_or_zero
+from starcart.functions.columns import or_zero, quoted, sum_or_zero
 from starcart.operators.cleaning import clean
 from starcart.operators.joins import union_all
 from starcart.shop import Shop
@@ -47,7 +47,7 @@ SKEW_PRONE_COLUMNS = (
 def audit_grain(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One row on how often the keys of a table's grain repeat, with equal or with other values."""
     per_key = (
-        raw.groupBy(*map(named, raw.columns))
+        raw.groupBy(*map(quoted, raw.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*spec.grain)
         .agg(F.sum("_copies").alias("rows"), F.count("*").alias("variants"))

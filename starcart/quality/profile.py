@@ -53,7 +53,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Parsing is the costly part and three passes follow. Adding zero turns minus zero into zero.
     cells = materialize(_numbers(Shop(spark, data_dir))).withColumn(
-        "value", finite(F.col("number")) + 0.0
+        "value", finite("number") + 0.0
     )
     counts = _counts(F.col("number"), F.col("value"))
     moments = {

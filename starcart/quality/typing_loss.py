@@ -28,7 +28,7 @@ def _outcomes(raw: DataFrame, spec: TableSpec) -> DataFrame:
         text = F.col(name)
         return (
             F.when(text.isNull(), "null")
-            .when(cast_text(text, kind).isNull(), "lost")
+            .when(cast_text(name, kind).isNull(), "lost")
             .when(F.lit(kind is Kind.INT) & text.contains("."), "cut")
             .otherwise("kept")
         )
@@ -98,7 +98,7 @@ def faulty_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     checks = [fault(F.col(spec.key).isNull(), spec.key, "missing_key")] if spec.key else []
     checks += [fault(F.col(name).isNull(), name, "missing_coordinate") for name in spec.required]
     checks += [
-        fault(is_unreadable(F.col(name), kind), name, "unreadable")
+        fault(is_unreadable(name, kind), name, "unreadable")
         for name, kind in spec.typed_columns.items()
     ]
     return (
@@ -130,7 +130,7 @@ def strict_verdict(raw: DataFrame, spec: TableSpec) -> DataFrame:
     strict = {} if spec.always_lenient else spec.typed_columns
     bad_text = raw.select(
         *[
-            F.when(is_unreadable(F.col(name), strict_kind(kind)), F.col(name)).alias(name)
+            F.when(is_unreadable(name, strict_kind(kind)), F.col(name)).alias(name)
             for name, kind in strict.items()
         ]
     )

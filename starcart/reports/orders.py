@@ -55,7 +55,7 @@ def order_lines_wide(spark: SparkSession, data_dir: str, table_dir: str | None =
     The columns behind a null or unmatched link are null.
     """
     shop = Shop(spark, data_dir)
-    orders = shop.with_accounts(shop.orders()).withColumn("is_delivered", presence(F.col(DELIVERED)))
+    orders = shop.with_accounts(shop.orders()).withColumn("is_delivered", presence(DELIVERED))
     lines = lookup(shop.lines(), shop.sellers(), "seller_id")
     lines = lookup(lines, lookup(shop.products(), shop.translations(), CATEGORY), "product_id")
     wide = lookup(lines, orders, "order_id").select(

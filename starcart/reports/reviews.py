@@ -34,7 +34,7 @@ def latest_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "order_id",
             "review_id",
-            presence(F.col(MESSAGE)).alias("has_review"),
+            presence(MESSAGE).alias("has_review"),
             "review_score",
             MESSAGE,
             ANSWERED,
@@ -50,7 +50,7 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = (
         shop.reviews()
         .where(valid_score().isNotNull())
-        .select("order_id", "review_score", presence(F.col(MESSAGE)).alias("has_review"))
+        .select("order_id", "review_score", presence(MESSAGE).alias("has_review"))
     )
     delays = shop.orders().select("order_id", days_late().alias("delay_days"))
     return (

@@ -23,7 +23,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.sum("price").alias("goods"),
-            F.min(cast_text(F.col("shipping_limit_date"), Kind.TIME)).alias("deadline"),
+            F.min(cast_text("shipping_limit_date", Kind.TIME)).alias("deadline"),
         )
     )
     scores = shop.reviews().groupBy("order_id").agg(F.avg(valid_score()).alias("score"))

@@ -33,5 +33,5 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark with 0 or 1 which steps each order row has reached, ready to be summed into a funnel."""
     steps = {"is_approved": APPROVED, "is_handed_over": HANDED_OVER, "is_delivered": DELIVERED}
-    flags = [presence(F.col(time)).alias(flag) for flag, time in steps.items()]
+    flags = [presence(time).alias(flag) for flag, time in steps.items()]
     return Shop(spark, data_dir).cleaned(tables.ORDERS).select("order_id", "order_status", *flags)

@@ -87,7 +87,7 @@ class Shop:
 
     def _finite(self, spec: TableSpec) -> DataFrame:
         doubles = [name for name, kind in spec.columns.items() if kind is Kind.DOUBLE]
-        return self.cleaned(spec).withColumns({name: finite(F.col(name)) for name in doubles})
+        return self.cleaned(spec).withColumns({name: finite(name) for name in doubles})
 
     def _merged(self, spec: TableSpec) -> DataFrame:
         return merge_repeats(self._finite(spec), spec.key)

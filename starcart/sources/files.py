@@ -87,7 +87,8 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
     # Hadoop would put the source inside a target that exists.
-    if system.exists(destination) or not system.rename(origin, destination):
+    is_possible = system.exists(origin) and not system.exists(destination)
+    if not (is_possible and system.rename(origin, destination)):
         raise OSError(f"cannot move {source} to {target}")
 
 

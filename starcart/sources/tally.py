@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import named
+from starcart.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -31,16 +31,14 @@ class Tally:
 
     def __init__(self, rows: DataFrame):
         self._observation = Observation()
-        self.rows = rows.observe(
-            self._observation,
-            F.count("*").alias("rows"),
-            *[F.count(named(name)).alias(f"values_{i}") for i, name in enumerate(rows.columns)],
-        )
+        self._data_types = dict(rows.dtypes)
+        values = [f"count({quoted(name)}) AS values_{i}" for i, name in enumerate(self._data_types)]
+        self.rows = rows.observe(self._observation, *map(F.expr, ["count(*) AS rows", *values]))
 
     def audit(self) -> TableAudit:
         """What passed through. Call this only after the action has succeeded."""
         seen = self._observation.get
         nulls = {
-            name: seen["rows"] - seen[f"values_{i}"] for i, name in enumerate(self.rows.columns)
+            name: seen["rows"] - seen[f"values_{i}"] for i, name in enumerate(self._data_types)
         }
-        return TableAudit(seen["rows"], dict(self.rows.dtypes), nulls)
+        return TableAudit(seen["rows"], self._data_types, nulls)

@@ -28,7 +28,7 @@ def audit_updates(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).isNull().alias("is_null"),
-            is_unreadable(F.col(name), kind).alias("is_unreadable"),
+            is_unreadable(name, kind).alias("is_unreadable"),
         )
         for name, kind in tables.ORDERS.columns.items()
     ]
