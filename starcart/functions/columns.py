@@ -22,6 +22,15 @@ def lookup_literal(values: Mapping[str, object], key: Column) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
+def computed_once(value: Column | str) -> Column:
+    """``value``, in a form that Spark does not copy into later filters on it.
+
+    Pushing a filter below a projection repeats the projection's work, which doubles the cost of
+    parsing text. Filters stop at a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def or_zero(value: Column | str) -> Column:
     """``value``, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -10,11 +10,13 @@ EARTH_RADIUS_KM = 6371.0
 
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """The haversine distance between two points: 0 for equal ones, null if either is unknown."""
-    across_lat = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
-    across_lng = F.sin(F.radians(F.col(lng_b) - F.col(lng_a)) / 2)
-    haversine = across_lat**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across_lng**2
+    haversine = (
+        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
+        f" * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
+    )
     # Floating-point error can lift the value above 1 for opposite points.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    distance = f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1)))"
+    return F.expr(f"nvl2({lat_a} + {lng_a} + {lat_b} + {lng_b}, {distance}, NULL)")
 
 
 def unit_vector(lat: str, lng: str) -> dict[str, Column]:

@@ -28,7 +28,7 @@ def _medians(points: DataFrame) -> DataFrame:
 
 def prefix_centres(shop: Shop) -> DataFrame:
     """``zip_code_prefix``, ``lat`` and ``lng`` of every prefix with points, computed once."""
-    return materialize(_medians(_prefixed_points(shop)))
+    return materialize(_medians(shop.points_or_nulls().where(F.isnotnull(PREFIX))).dropna())
 
 
 def count_by_centre(rows: DataFrame, prefix: str, centres: DataFrame, count: str) -> DataFrame:

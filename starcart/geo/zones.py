@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.operators.components import with_components
+from starcart.operators.components import connected_components
 from starcart.operators.joins import lookup
 from starcart.shop import Shop
 from starcart.sources.scratch import materialize
@@ -14,7 +14,7 @@ _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def _cell(north: int = 0, east: int = 0) -> Column:
     """One number for the cell at an offset from the row's own."""
-    return F.shiftleft(F.col("cell_y").cast("bigint") + north, 32) + F.col("cell_x") + east
+    return F.expr(f"shiftleft(bigint(cell_y + {north}), 32) + cell_x + {east}")
 
 
 def delivery_zones(
@@ -22,8 +22,8 @@ def delivery_zones(
 ) -> DataFrame:
     """Group the map cells with at least ``min_points`` distinct points into zones.
 
-    Dense cells that touch by a side or a corner share a zone, which is named after its southernmost,
-    then westernmost cell.
+    Dense cells that touch by a side or a corner share a zone, which is named after its
+    southernmost, then westernmost cell.
     """
     dense = materialize(
         Shop(spark, data_dir)
@@ -42,7 +42,8 @@ def delivery_zones(
     touching = dense.select("cell", beside).join(
         dense.select(F.col("cell").alias("neighbour")), "neighbour", "left_semi"
     )
-    cells = materialize(with_components(dense, "cell", touching))
+    labelled = dense.join(connected_components(touching).toDF("cell", "component"), "cell", "left")
+    cells = materialize(labelled.withColumn("component", F.coalesce("component", "cell")))
     zones = cells.groupBy("component").agg(
         F.min(F.struct("cell_y", "cell_x")).alias("first"),
         F.count("*").alias("zone_cells"),

@@ -8,17 +8,17 @@ to baskets and back instead, which costs one row per basket and product.
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.columns import or_zero
 from starcart.graph.baskets import Baskets, meetings
 from starcart.operators.joins import lookup
 from starcart.shop import Shop
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import materialize, materialize_observed
 
-_STEPS_PER_CHECK = 6
-_MAX_CHECKS = 100
+_STEPS_PER_CHECK = 4
+_MAX_CHECKS = 150
 
 
 def _neighbour_counts(baskets: Baskets) -> DataFrame:
@@ -56,6 +56,13 @@ def _links(baskets: Baskets) -> DataFrame:
     return shared.unionByName(private)
 
 
+def _first_guess(baskets: Baskets, damping: float) -> DataFrame:
+    """Scores that grow with a product's total weight. Until the end, scores have a mean of 1."""
+    linked = baskets.products.where(F.col("strength") > 0)
+    score = 1 - damping + damping * F.col("strength") / linked.agg(F.avg("strength")).scalar()
+    return linked.select("product", score.alias("score")).withColumn("score_before", F.col("score"))
+
+
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """The extrapolation weights of successive steps.
 
@@ -103,19 +110,18 @@ def product_rank(
     """
     baskets = Baskets(Shop(spark, data_dir).lines())
     links = materialize(_links(baskets))
-    # Until the end, scores are scaled to a mean of 1.
-    scores = links.where("is_private").selectExpr("product", "1D AS score", "1D AS score_before")
+    scores = _first_guess(baskets, damping)
     weights = _chebyshev_weights(damping)
     for _ in range(_MAX_CHECKS):
         for weight in islice(weights, _STEPS_PER_CHECK):
             scores = _step(links, scores, damping, weight)
-        seen = Observation()
-        unsettled = F.count_if(F.col("residual") > tolerance).alias("unsettled")
-        scores = materialize(scores.observe(seen, F.count("*").alias("products"), unsettled))
-        if not seen.get["unsettled"]:
+        scores, seen = materialize_observed(
+            scores, products=F.count("*"), unsettled=F.count_if(F.col("residual") > tolerance)
+        )
+        if not seen["unsettled"]:
             break
     else:
         raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
-    rank_score = F.try_divide("score", F.lit(seen.get["products"])).alias("rank_score")
+    rank_score = F.try_divide("score", F.lit(seen["products"])).alias("rank_score")
     ranked = _neighbour_counts(baskets).join(scores, "product")
     return ranked.select("product_id", "neighbour_count", rank_score)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart import tables
-from starcart.operators.components import with_components
+from starcart.functions.casts import presence
+from starcart.operators.components import connected_components
 from starcart.operators.joins import lookup
 from starcart.shop import PERSON, Shop
 from starcart.sources.scratch import materialize
@@ -13,23 +14,31 @@ from starcart.sources.scratch import materialize
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are linked by shared person ids, through chains of any length.
 
-    A group is named after its least account. Each account is linked only to its person's least
-    account, so a person with n accounts gives n links rather than all pairs.
+    A group is named after its least account. Chains are followed between persons, which only the
+    few accounts with several persons link. Such an account links each of them to its least one, so
+    n persons give n - 1 links rather than all pairs.
     """
     rows = Shop(spark, data_dir).cleaned(tables.CUSTOMERS).select("customer_id", PERSON)
-    anchors = rows.groupBy(PERSON).agg(F.min("customer_id").alias("anchor"))
-    links = materialize(lookup(rows.distinct(), anchors, PERSON).select("customer_id", "anchor"))
+    accounts = materialize(
+        rows.groupBy("customer_id").agg(
+            F.min(PERSON).alias("node"), (F.min(PERSON) < F.max(PERSON)).alias("is_shared")
+        )
+    )
+    links = lookup(rows, accounts.where("is_shared"), "customer_id", "inner")
+    chained = materialize(connected_components(links.select(PERSON, "node")))
 
-    # Every person has exactly one anchor, so counting anchors counts distinct persons.
-    accounts = links.groupBy("customer_id").agg(
-        F.count_if(F.col("anchor") == F.col("customer_id")).alias("persons")
+    # An account without a person has no component, and so finds no group but itself.
+    members = lookup(accounts, chained, "node").select(
+        "customer_id", F.coalesce("component", "node").alias("component")
     )
-    members = materialize(with_components(accounts, "customer_id", links))
-    groups = members.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"),
-        F.count("*").alias("account_count"),
-        F.sum("persons").alias("person_count"),
+    groups = (
+        members.groupBy("component")
+        .agg(F.min("customer_id").alias("least"), F.count("*").alias("accounts"))
+        .join(chained.groupBy("component").agg(F.count("*").alias("persons")), "component", "left")
     )
     return lookup(members, groups, "component").select(
-        "customer_id", "group_id", "account_count", "person_count"
+        "customer_id",
+        F.coalesce("least", "customer_id").alias("group_id"),
+        F.coalesce("accounts", F.lit(1)).alias("account_count"),
+        F.coalesce("persons", presence("component")).alias("person_count"),
     )

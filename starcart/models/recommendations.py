@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcart.functions.columns import or_zero
 from starcart.operators.joins import lookup
 from starcart.operators.ordered import scan_in_order
 from starcart.shop import CATEGORY, PERSON, PURCHASED, Shop
@@ -43,9 +44,10 @@ def _candidate_ranks(owned: DataFrame, count: int) -> DataFrame:
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """Each person's ``count`` best-scoring products among those that only others have bought.
 
-    ``purchases`` has one row per person and product, with the product's category. The result is the
-    same as scoring every product for every person, as within a chart the score falls with the rank.
+    ``purchases`` has one row per person and product, with the product's category. The result is
+    that of scoring every product for every person, as within a chart the score falls with the rank.
     """
+    purchases, all_purchases = materialize_counted(purchases)
     standings = (
         purchases.groupBy("product_id", CATEGORY)
         .agg(F.count("*").alias("buyers"))
@@ -63,23 +65,19 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
             ["chart"],
             ["descending", "product_id"],
             running={"rank": "products"},
-            total={"all_buyers": "buyers"},
-        ).select("chart", "rank", "product_id", (F.col("buyers") / F.col("all_buyers")).alias("share"))
+            total={"chart_buyers": "buyers"},
+        )
     )
     owned = lookup(purchases, charts, "product_id", "inner").select(PERSON, "chart", "rank")
     candidates = lookup(_candidate_ranks(owned, count), charts, ["chart", "rank"], "inner")
 
-    own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") * F.col("share")).otherwise(0.0)
-    market = charts.where(F.col("chart") == _OVERALL).select("product_id", "share")
-    unowned = (
+    own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") / F.col("chart_buyers"))
+    score = F.col("buyers") * (or_zero(own_taste) + _MARKET_WEIGHT / max(all_purchases, 1))
+    best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
+    return (
         candidates.groupBy(PERSON, "product_id")
-        .agg(F.max(own_taste).alias("own_taste"))
+        .agg(F.max(score).alias("score"))
         .join(purchases, [PERSON, "product_id"], "left_anti")
-    )
-    score = F.col("own_taste") + _MARKET_WEIGHT * F.col("share")
-    best_first = Window.partitionBy(PERSON).orderBy(score.desc(), "product_id")
-    return (
-        lookup(unowned, market, "product_id", "inner")
         .select(PERSON, F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
@@ -93,4 +91,4 @@ def product_recommendations(
     orders = shop.with_persons(shop.orders().where(F.to_date(PURCHASED) < cutoff))
     bought = lookup(shop.lines(), orders, "order_id", "inner").select(PERSON, "product_id")
     categories = shop.products().select("product_id", CATEGORY)
-    return recommend(materialize(lookup(bought.dropna().distinct(), categories, "product_id")), count)
+    return recommend(lookup(bought.dropna().distinct(), categories, "product_id"), count)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.casts import cast_text, cast_text_strictly
-from starcart.functions.columns import quoted
+from starcart.functions.columns import computed_once, quoted
 from starcart.tables import TableSpec
 
 
@@ -64,7 +64,10 @@ def apply_types(raw: DataFrame, spec: TableSpec, strict: bool = False) -> DataFr
 
 def clean(raw: DataFrame, spec: TableSpec, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Type a raw table or stream, apply the key policy and drop rows that lack required values."""
-    rows = require_not_null(apply_types(raw, spec, rules.strict), spec.required)
+    rows = apply_types(raw, spec, rules.strict)
+    for name in spec.required:
+        rows = rows.withColumn(name, computed_once(name))
+    rows = require_not_null(rows, spec.required)
     if spec.key is None:
         return rows
     if rules.key_policy is KeyPolicy.FLAG:

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
-from starcart.sources.scratch import materialize, materialize_counted
+from starcart.sources.scratch import materialize_counted
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops or repeats."""
-    return (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    """The edges as ``a`` and ``b``, without loops or repeats."""
+    proper = edges.toDF("a", "b").where("a != b")
+    return proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -25,16 +22,12 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     The first step uses the nodes' own order, which folds a star around its least node at once.
     Later steps use a hash order, which shrinks even a sorted chain by half.
     """
-
-    def ranked(end: str):
-        rank = F.xxhash64(end, F.lit(step)) if step else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
-
-    first_end = F.least(ranked("a"), ranked("b"))
+    ranks = {end: f"xxhash64({end}, 'step {step}')" if step else "0" for end in ("a", "b")}
+    ends = [f"struct({rank} AS rank, {end} AS node)" for end, rank in ranks.items()]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS first")
         .groupBy("node")
-        .agg(F.min("first")["node"].alias("leader"))
+        .agg(F.expr("min(first).node AS leader"))
     )
 
 
@@ -48,24 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is logarithmic in the size of the largest component, whatever its diameter, and no step gathers
     a node's neighbours in one place.
     """
-    edges, remaining = materialize_counted(_simplified(edges.toDF("a", "b")))
+    edges, remaining = materialize_counted(_simplified(edges))
     merges = []
     while remaining:
-        leaders = materialize(_leaders(edges, len(merges)))
+        leaders = _leaders(edges, step=len(merges))
         merges.append(leaders)
         for end in ("a", "b"):
-            edges = lookup(edges, leaders.toDF(end, "leader"), end, "inner")
-            edges = edges.withColumn(end, F.col("leader")).drop("leader")
-        edges, remaining = materialize_counted(_simplified(edges))
+            edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), end, "inner")
+        edges, remaining = materialize_counted(_simplified(edges.select("leader_a", "leader_b")))
 
     labels = merges.pop() if merges else edges
     for leaders in reversed(merges):
         later = labels.toDF("leader", "final")
         labels = lookup(leaders, later, "leader").select("node", F.coalesce("final", "leader"))
     return labels.toDF("node", "component")
-
-
-def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's node. A node without edges is a component of its own."""
-    labelled = lookup(rows, connected_components(edges).toDF(node, "component"), node)
-    return labelled.withColumn("component", F.coalesce("component", node))

@@ -6,10 +6,12 @@ a cell that lies wholly within the radius, and opens only the rest. So the work
 the cells along the rim of its circle, not on how many sites lie inside or how far the nearest is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import or_zero, sum_or_zero
+from starcart.functions.columns import sum_or_zero
 from starcart.functions.sphere import chord, great_circle_km, unit_vector
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
@@ -23,62 +25,57 @@ _AXES = ("x", "y", "z")
 _SLACK = 1e-9
 
 
-def _cell(divisions: int) -> Column:
-    number = F.lit(0)
-    for axis in _AXES:
-        index = F.least(F.floor((F.col(axis) + 1) / 2 * divisions), F.lit(divisions - 1))
-        number = number * divisions + index
-    return number
+def _cell(divisions: int) -> str:
+    """SQL for the number of the cell that holds a point."""
+    return " + ".join(
+        f"least(floor(({axis} + 1) / 2 * {divisions}), {divisions - 1}) * {divisions**place}L"
+        for place, axis in enumerate(_AXES)
+    )
+
+
+def _length(along_axis: str) -> Column:
+    """The length of a vector, given as SQL for its part along any ``{axis}``."""
+    squares = [f"pow({along_axis.format(axis=axis)}, 2)" for axis in _AXES]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _boxes(spots: DataFrame) -> DataFrame:
     """One row per occupied cell below the top level: its parent, bounding box and weight."""
     levels = [
-        F.struct(F.lit(fine).alias("divisions"), _cell(coarse).alias("cell"), _cell(fine).alias("child"))
-        for coarse, fine in zip(_DIVISIONS, _DIVISIONS[1:])
+        f"struct({fine} AS divisions, {_cell(coarse)} AS cell, {_cell(fine)} AS child)"
+        for coarse, fine in pairwise(_DIVISIONS)
     ]
+    corners = [f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in _AXES]
     return (
-        spots.select(*_AXES, "weight", F.inline(F.array(*levels)))
+        spots.selectExpr(*_AXES, "weight", f"inline(array({', '.join(levels)}))")
         .groupBy("divisions", "cell", "child")
-        .agg(
-            F.count("*").alias("spots"),
-            F.sum("weight").alias("weight"),
-            *[F.min(axis).alias(f"min_{axis}") for axis in _AXES],
-            *[F.max(axis).alias(f"max_{axis}") for axis in _AXES],
-        )
+        .agg(*map(F.expr, ["count(*) AS spots", "sum(weight) AS weight", *corners]))
     )
 
 
-def _box_distances() -> dict[str, Column]:
-    """The least and the greatest straight distance from a place to any point of a box."""
-    below = [F.col(f"min_{axis}") - F.col(axis) for axis in _AXES]
-    above = [F.col(axis) - F.col(f"max_{axis}") for axis in _AXES]
-    return {
-        "near": F.sqrt(sum(F.greatest(b, a, F.lit(0.0)) ** 2 for b, a in zip(below, above))),
-        "far": F.sqrt(sum(F.least(b, a) ** 2 for b, a in zip(below, above))),
-    }
-
-
 def _descend(frontier: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:
     """Replace each place's open cells by those of their children that still matter.
 
     ``counted`` is the weight known to lie within reach, repeated on all rows of a place.
     ``undecided`` marks the cells whose weight is neither counted nor ruled out yet.
     """
-    place = Window.partitionBy("place")
-    inside = F.col("undecided") & (F.col("far") < reach - _SLACK)
+    # The least and the greatest straight distance from the place to any point of the box.
+    near = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
+    far = _length("least(min_{axis} - {axis}, {axis} - max_{axis})")
+    inside = f"(undecided AND far < {reach - _SLACK}D)"
+    per_place = "OVER (PARTITION BY place)"
     return (
         lookup(frontier, boxes, "cell", "inner")
-        .withColumns(_box_distances())
+        .withColumns({"near": near, "far": far})
         .withColumns(
             {
                 "cell": F.col("child"),
-                "counted": F.col("counted") + or_zero(F.sum(F.when(inside, F.col("weight"))).over(place)),
-                "undecided": F.col("undecided") & ~inside & (F.col("near") <= reach + _SLACK),
-                "may_be_nearest": F.col("near") <= F.min("far").over(place) + _SLACK,
+                "counted": F.expr(f"counted + sum(IF({inside}, weight, 0)) {per_place}"),
+                "undecided": F.expr(f"undecided AND NOT {inside} AND near <= {reach + _SLACK}D"),
+                "may_be_nearest": F.expr(f"near <= min(far) {per_place} + {_SLACK}D"),
             }
         )
-        .where(F.col("undecided") | F.col("may_be_nearest"))
+        .where("undecided OR may_be_nearest")
         .select(*frontier.columns)
     )
 
@@ -112,15 +109,15 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
         if fullest.get(divisions, 0) <= _LEAF_SPOTS:
             break
 
-    leaves = spots.withColumn("cell", _cell(divisions)).drop(*_AXES)
-    in_reach = F.col("undecided") & (F.col("distance_km") <= radius_km)
+    leaves = spots.withColumn("cell", F.expr(_cell(divisions))).drop(*_AXES)
+    in_reach = F.when(F.col("undecided") & (F.col("distance_km") <= radius_km), F.col("weight"))
     return (
         lookup(frontier, leaves, "cell", "inner")
         .withColumn("distance_km", great_circle_km("lat", "lng", "site_lat", "site_lng"))
         .groupBy("place")
         .agg(
             F.min(F.struct("distance_km", "site")).alias("nearest"),
-            (F.max("counted") + sum_or_zero(F.when(in_reach, F.col("weight")))).alias("weight_within"),
+            (F.max("counted") + sum_or_zero(in_reach)).alias("weight_within"),
         )
         .select("place", "nearest.site", "nearest.distance_km", "weight_within")
     )

@@ -1,100 +1,119 @@
 """Exact quantiles for groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here a sketch first finds a
-narrow bracket that is sure to hold the quantile. Clamping the values to that bracket changes no
-rank inside it, and lets nearly all rows collapse onto its two ends before they are shuffled. What
-is left is ranked in parallel.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here no task holds more
+than a fixed number. A small group is simply sorted. For a large one, a sketch first finds a bracket
+that is sure to hold the quantile, and narrows it until few enough values lie inside. Only those are
+shuffled and sorted; the others are counted where they are read.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcart.functions.columns import quoted
 from starcart.operators.joins import lookup
-from starcart.operators.ordered import scan_in_order
 from starcart.sources.scratch import materialize
 
-# The sketch misplaces a rank by at most 1 / _ACCURACY of the group.
-_ACCURACY = 1000
-# Half-widths of a bracket, as shares of the group. Smaller groups need the wider ones.
-_MARGINS = (0.002, 0.008, 0.032, 0.128)
+# The sketch cuts a bracket into this many cells, and misplaces a cut by at most half a cell.
+_CELLS = 500
+# The next bracket spans three cells, and the two misplaced ends may add a fourth.
+_SHARE_KEPT = 4 / _CELLS
+# A cell must hold a few values, or rounding a rank could step over it.
+_LEAST_LIMIT = 4 * _CELLS
+_GROUP = "_group"
 
 
 class Quantile(NamedTuple):
-    """The value of ``column`` at ``fraction`` (0 to 1) of the way from its least to its greatest."""
+    """The value of ``column`` at ``fraction`` (0 to 1) of the way through its sorted values."""
 
     column: str
     fraction: float
 
 
-def _bracket(quantile: Quantile) -> Column:
-    """Two values around the ranks that the quantile needs, or null if the group is tiny."""
-    column, fraction = quantile
-    ends = [min(max(fraction + side * margin, 0.0), 1.0) for margin in _MARGINS for side in (-1, 1)]
-    sketch = F.percentile_approx(column, ends, _ACCURACY)
-    return F.coalesce(
-        *[
-            F.when(
-                F.count(column) * (margin - 1 / _ACCURACY) >= 2,
-                F.struct(sketch[2 * i].alias("low"), sketch[2 * i + 1].alias("high")),
-            )
-            for i, margin in enumerate(_MARGINS)
-        ]
-    )
-
-
-def _clamped(name: str, quantile: Quantile) -> Column:
-    value = F.least(F.greatest(quantile.column, f"_{name}.low"), f"_{name}.high")
-    return F.when(F.isnotnull(quantile.column), value.cast("double"))
-
-
-def _interpolated(number: int, quantile: Quantile) -> Column:
-    """Picks the quantile from rows that each cover the 0-based ranks below ``_through``."""
-    position = F.when(F.col("_quantile") == number, (F.col("_size") - 1) * quantile.fraction)
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_through") > rank, F.col("_value")))
-
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+class _Search:
+    """The aggregates that close in on one quantile, over rows that carry their group's bracket."""
+
+    def __init__(self, name: str, quantile: Quantile):
+        self.name, self.bracket = name, f"_bracket_{name}"
+        value = quoted(quantile.column)
+        low = f"coalesce({self.bracket}.low, double('-Infinity'))"
+        high = f"coalesce({self.bracket}.high, double('Infinity'))"
+        self._low, self._high = f"min({low})", f"min({high})"
+        self._inside = f"IF({value} > {low} AND {value} < {high}, double({value}), NULL)"
+        self._count = f"count({value})"
+        # Counted from the first value inside. Beyond those, the quantile is an end of the bracket.
+        self._position = f"({self._count} - 1) * {quantile.fraction}D - count_if({value} <= {low})"
+
+    def narrowed(self, limit: int) -> Column:
+        """The cell that the quantile falls into and its two neighbours, if the bracket is full."""
+        fractions = ", ".join(f"{cut / _CELLS}D" for cut in range(_CELLS + 1))
+        sketch = f"percentile_approx({self._inside}, array({fractions}), {2 * _CELLS})"
+        cuts = f"IF(count({self._inside}) > {limit}, {sketch}, NULL)"
+        share = f"try_divide({self._position}, count({self._inside}))"
+        cell = f"int(least(greatest({share} * {_CELLS}, 0), {_CELLS - 1}))"
+        low = f"coalesce(get({cuts}, {cell} - 1), {self._low})"
+        high = f"coalesce(get({cuts}, {cell} + 2), {self._high})"
+        return F.expr(f"struct({low} AS low, {high} AS high) AS {self.bracket}")
+
+    def gathered(self) -> Column:
+        """The sorted values of the bracket, with both its ends, and the position among them."""
+        inside = f"sort_array(collect_list({self._inside}))"
+        values = f"concat(array({self._low}), {inside}, array({self._high}))"
+        position = f"least(greatest({self._position}, -1), count({self._inside})) + 1"
+        found = f"struct({values} AS values, {position} AS position)"
+        return F.expr(f"IF({self._count} > 0, {found}, NULL) AS {self.name}")
+
+    def interpolated(self) -> Column:
+        """The quantile, from the result of ``gathered``."""
+        values, position = f"{self.name}.values", f"{self.name}.position"
+        below, above = f"{values}[int(floor({position}))]", f"{values}[int(ceil({position}))]"
+        weight = f"({position} % 1)"
+        return F.expr(f"{below} * (1 - {weight}) + {above} * {weight} AS {self.name}")
 
 
 def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, Quantile]
+    rows: DataFrame,
+    groups: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    values_per_task: int = 250_000,
 ) -> DataFrame:
-    """One row per group that has values, with a column for each named quantile.
+    """One row per group, with a column for each named quantile, which is null without values.
 
     Among n sorted values a quantile lies at position (n - 1) * fraction, counted from 0 and
-    interpolated linearly. Nulls are skipped; other values must be finite. ``rows`` is read twice.
+    interpolated linearly. Nulls are skipped; other values must be finite.
+
+    The group columns are read once to size the groups. ``rows`` is then read once, and once more
+    for each factor of 125 by which the largest group exceeds ``values_per_task``.
     """
-    brackets = materialize(
-        rows.groupBy(*groups).agg(
-            *[_bracket(quantile).alias(f"_{name}") for name, quantile in quantiles.items()]
-        )
-    )
-    per_quantile = [
-        F.struct(F.lit(number).alias("_quantile"), _clamped(name, quantile).alias("_value"))
-        for number, (name, quantile) in enumerate(quantiles.items())
-    ]
-    counts = (
-        lookup(rows, brackets, groups)
-        .select(*groups, F.inline(F.array(*per_quantile)))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*groups, "_quantile", "_value")
-        .agg(F.count("*").alias("_rows"))
-    )
-    ranked = scan_in_order(
-        counts,
-        [*groups, "_quantile"],
-        ["_value"],
-        running={"_through": "_rows"},
-        total={"_size": "_rows"},
-    )
-    return ranked.groupBy(*groups).agg(
-        *[
-            _interpolated(number, quantile).alias(name)
-            for number, (name, quantile) in enumerate(quantiles.items())
-        ]
+    if values_per_task < _LEAST_LIMIT:
+        raise ValueError(f"values_per_task must be at least {_LEAST_LIMIT}")
+    searches = [_Search(name, quantile) for name, quantile in quantiles.items()]
+    unbounded = F.expr("CAST(NULL AS struct<low: double, high: double>)")
+    no_brackets = {search.bracket: unbounded for search in searches}
+
+    sizes = rows.groupBy(*groups).count()
+    most_inside = sizes.agg(F.max("count")).first()[0] or 0
+    if most_inside <= values_per_task:
+        bracketed = rows.withColumns(no_brackets)
+    else:
+        group = F.struct(*groups).alias(_GROUP)  # equal to itself even where a part is null
+        keyed = rows.select("*", group)
+        large = materialize(sizes.where(F.col("count") > values_per_task).select(group))
+        brackets = large.withColumns(no_brackets)
+        while most_inside > values_per_task:
+            brackets = materialize(
+                lookup(keyed, brackets, _GROUP, "inner")
+                .groupBy(_GROUP)
+                .agg(*[search.narrowed(values_per_task) for search in searches])
+            )
+            most_inside = math.ceil(most_inside * _SHARE_KEPT)
+        bracketed = lookup(keyed, brackets, _GROUP)
+
+    return (
+        bracketed.groupBy(*groups)
+        .agg(*[search.gathered() for search in searches])
+        .select(*groups, *[search.interpolated() for search in searches])
     )

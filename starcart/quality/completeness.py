@@ -9,12 +9,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import quoted, sum_or_zero
+from starcart.functions.columns import quoted
 from starcart.operators import star
 from starcart.operators.joins import union_all
 from starcart.operators.per_column import measure_columns, null_count
 from starcart.shop import Shop
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a refresh without writing: the columns, types and rows of every table in each layer."""
+    """Preview a refresh without writing: the columns, types and rows of each layer's tables."""
     raw = Shop(spark, data_dir).raw_tables()
     processed = star.build_processed(raw)
     layers = {"raw": raw, "processed": processed, "output": star.build_star(processed)}
     return union_all(
-        [measure_columns(content).select(F.lit(layer).alias("layer"), "*") for layer, content in layers.items()]
+        [
+            measure_columns(content).select(F.lit(layer).alias("layer"), "*")
+            for layer, content in layers.items()
+        ]
     )
 
 
@@ -46,18 +49,13 @@ def _null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_columns(Shop(spark, data_dir).raw_tables(), null_count=null_count)
 
 
-def _total(null_counts: DataFrame) -> DataFrame:
-    total = sum_or_zero("null_count")
-    return null_counts.agg(total.alias("total_nulls"), (total > 0).alias("has_nulls"))
-
-
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw columns that hold nulls, with the total over the whole export.
 
     The total is also logged, so that an export without nulls, which gives no rows, is reported.
     """
-    counts = materialize(_null_counts(spark, data_dir))
-    total = _total(counts).first().total_nulls
+    counts, seen = materialize_observed(_null_counts(spark, data_dir), total=F.sum("null_count"))
+    total = seen["total"]
     log.info("the export holds %d null values", total)
     return counts.where(F.col("null_count") > 0).select(
         "table_name",
@@ -71,7 +69,9 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_audit_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null cells of the whole export in one row, also if there are none."""
-    return _total(_null_counts(spark, data_dir))
+    total = F.sum("null_count")
+    counts = _null_counts(spark, data_dir)
+    return counts.agg(total.alias("total_nulls"), (total > 0).alias("has_nulls"))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Audits of keys and links: repeats, orphans and values that hold an outsized share of the rows."""
 
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +11,36 @@ from starcart import tables
 from starcart.functions.columns import or_zero, quoted, sum_or_zero
 from starcart.operators.cleaning import clean
 from starcart.operators.joins import union_all
-from starcart.shop import Shop
+from starcart.shop import CATEGORY, Shop
 from starcart.tables import TableSpec
 
 
-class Link(NamedTuple):
-    """A column whose values should be found in a column of another table."""
+class Target(NamedTuple):
+    """A column that other tables link to, and each such table with its linking column."""
 
-    child: TableSpec
-    child_column: str
-    parent: TableSpec
-    parent_column: str
+    table: TableSpec
+    column: str
+    links: list[tuple[TableSpec, str]]
 
 
-LINKS = (
-    Link(tables.ORDER_ITEMS, "order_id", tables.ORDERS, "order_id"),
-    Link(tables.PAYMENTS, "order_id", tables.ORDERS, "order_id"),
-    Link(tables.REVIEWS, "order_id", tables.ORDERS, "order_id"),
-    Link(tables.ORDERS, "customer_id", tables.CUSTOMERS, "customer_id"),
-    Link(tables.ORDER_ITEMS, "product_id", tables.PRODUCTS, "product_id"),
-    Link(tables.ORDER_ITEMS, "seller_id", tables.SELLERS, "seller_id"),
-    Link(tables.CUSTOMERS, "customer_zip_code_prefix", tables.GEOLOCATION, "geolocation_zip_code_prefix"),
-    Link(tables.SELLERS, "seller_zip_code_prefix", tables.GEOLOCATION, "geolocation_zip_code_prefix"),
-    Link(tables.PRODUCTS, "product_category_name", tables.CATEGORY_TRANSLATION, "product_category_name"),
+TARGETS = (
+    Target(
+        tables.ORDERS,
+        "order_id",
+        [(spec, "order_id") for spec in (tables.ORDER_ITEMS, tables.PAYMENTS, tables.REVIEWS)],
+    ),
+    Target(tables.CUSTOMERS, "customer_id", [(tables.ORDERS, "customer_id")]),
+    Target(tables.PRODUCTS, "product_id", [(tables.ORDER_ITEMS, "product_id")]),
+    Target(tables.SELLERS, "seller_id", [(tables.ORDER_ITEMS, "seller_id")]),
+    Target(
+        tables.GEOLOCATION,
+        "geolocation_zip_code_prefix",
+        [
+            (tables.CUSTOMERS, "customer_zip_code_prefix"),
+            (tables.SELLERS, "seller_zip_code_prefix"),
+        ],
+    ),
+    Target(tables.CATEGORY_TRANSLATION, CATEGORY, [(tables.PRODUCTS, CATEGORY)]),
 )
 
 # The columns on which joins and groupings are most likely to be skewed.
@@ -75,39 +83,45 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([audit_grain(raw[spec.name], spec) for spec in tables.SHOP_TABLES])
 
 
-def audit_link(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
-    """One row on how many links are null or find no target, and how many rows a join would give.
+def audit_links(cleaned: Mapping[str, DataFrame], target: Target) -> DataFrame:
+    """Per link to ``target``: how many are null or find nothing, and the rows a join would give.
 
-    Both sides are counted per value first, so the join that is being sized is never carried out.
+    All sides are counted per value in one grouping, so the joins being sized are never carried out.
     """
-
-    def per_value(rows: DataFrame, column: str, count: str) -> DataFrame:
-        return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias(count))
-
-    matched = per_value(child, link.child_column, "children").join(
-        per_value(parent, link.parent_column, "parents"), "value", "left"
+    sides = [(target.table, target.column), *target.links]
+    values = union_all(
+        [
+            cleaned[spec.name].selectExpr(f"{column} AS value", f"{side} AS side")
+            for side, (spec, column) in enumerate(sides)
+        ]
     )
-    children = F.col("children")
-    is_orphan = F.col("value").isNotNull() & F.col("parents").isNull()
-    return matched.agg(
-        F.lit(link.child.name).alias("child_table"),
-        F.lit(link.child_column).alias("child_column"),
-        F.lit(link.parent.name).alias("parent_table"),
-        sum_or_zero(children).alias("child_rows"),
-        sum_or_zero(F.when(F.col("value").isNull(), children)).alias("null_links"),
-        sum_or_zero(F.when(is_orphan, children)).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
-        sum_or_zero(children * F.col("parents")).alias("joined_rows"),
+    per_value = values.groupBy("value").agg(
+        *[F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(len(sides))]
     )
 
+    def describe(side: int, child: TableSpec, column: str) -> str:
+        children = f"rows_{side}"
+        orphans = f"IF(value IS NOT NULL AND rows_0 = 0, {children}, 0)"
+        return f"""struct(
+            '{child.name}' AS child_table,
+            '{column}' AS child_column,
+            '{target.table.name}' AS parent_table,
+            coalesce(sum({children}), 0) AS child_rows,
+            coalesce(sum(IF(value IS NULL, {children}, 0)), 0) AS null_links,
+            coalesce(sum({orphans}), 0) AS orphan_rows,
+            count_if({orphans} > 0) AS orphan_values,
+            coalesce(sum(IF(value IS NULL, 0, {children}) * rows_0), 0) AS joined_rows
+        )"""
+
+    links = [describe(side, *link) for side, link in enumerate(target.links, 1)]
+    return per_value.selectExpr(f"array({', '.join(links)}) AS links").selectExpr("inline(links)")
+
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every link between the cleaned tables finds its target, and only one."""
     raw = Shop(spark, data_dir).raw_tables()
     cleaned = {spec.name: clean(raw[spec.name], spec) for spec in tables.EXPORT_TABLES}
-    return union_all(
-        [audit_link(cleaned[link.child.name], cleaned[link.parent.name], link) for link in LINKS]
-    )
+    return union_all([audit_links(cleaned, target) for target in TARGETS])
 
 
 def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
@@ -124,7 +138,7 @@ def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         .agg(F.count("*").alias("counted_rows"), sketch.alias("top"))
         .select("counted_rows", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("counted_rows"))
-        .select(F.col("item").alias("key_value"), "counted_rows", F.col("count").alias("approx_rows"))
+        .selectExpr("item AS key_value", "counted_rows", "count AS approx_rows")
     )
 
 

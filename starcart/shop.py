@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starcart import tables
 from starcart.concurrency import map_concurrently
 from starcart.functions.casts import finite
+from starcart.functions.columns import quoted
 from starcart.functions.times import calendar_days, elapsed_days
 from starcart.operators.cleaning import apply_types, clean
 from starcart.operators.joins import lookup
@@ -28,6 +29,8 @@ CATEGORY = "product_category_name"
 MESSAGE = "review_comment_message"
 ANSWERED = "review_answer_timestamp"
 
+_ON_THE_GLOBE = "abs(lat) <= 90 AND abs(lng) <= 180"
+
 
 def days_late() -> Column:
     """The calendar days by which an order missed its promised date; negative if it came early."""
@@ -45,7 +48,13 @@ def is_low_score() -> Column:
 
 def merge_repeats(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, holding each column's least non-null value, whatever the order of rows."""
-    return rows.groupBy(key).agg(*[F.min(name).alias(name) for name in rows.columns if name != key])
+    values = [quoted(name) for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(*[F.expr(f"min({name}) AS {name}") for name in values])
+
+
+def _as_points(geolocation: DataFrame) -> DataFrame:
+    names = list(tables.GEOLOCATION.columns)
+    return geolocation.select(names).toDF(*[name.removeprefix("geolocation_") for name in names])
 
 
 class Shop:
@@ -118,11 +127,13 @@ class Shop:
 
     def points(self) -> DataFrame:
         """Geolocation rows that lie on the globe: zip_code_prefix, lat, lng, city and state."""
-        spec = tables.GEOLOCATION
-        return (
-            apply_types(self.raw(spec), spec)
-            .select(*[F.col(name).alias(name.removeprefix("geolocation_")) for name in spec.columns])
-            .where((F.abs("lat") <= 90) & (F.abs("lng") <= 180))
+        return _as_points(self.cleaned(tables.GEOLOCATION)).where(_ON_THE_GLOBE)
+
+    def points_or_nulls(self) -> DataFrame:
+        """``points``, and the other rows with null coordinates, so that counting parses nothing."""
+        typed = apply_types(self.raw(tables.GEOLOCATION), tables.GEOLOCATION)
+        return _as_points(typed).withColumns(
+            {axis: F.expr(f"IF({_ON_THE_GLOBE}, {axis}, NULL)") for axis in ("lat", "lng")}
         )
 
     def dated_orders(self) -> DataFrame:

@@ -1,12 +1,15 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import logging
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,7 +24,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output whose location the caller left open."""
-    return files.join(_shared_folder(spark), f"starcart-{files.unique_name()}", label)
+    path = files.join(_shared_folder(spark), f"starcart-{files.unique_name()}", label)
+    log.info("no location was given for %s, so it goes to %s", label, path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,8 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, which also counts the rows as they are written."""
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, which also computes the named aggregates as the rows are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(written, *named)), written.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, which also counts the rows."""
+    stored, seen = materialize_observed(rows, count=F.count("*"))
+    return stored, seen["count"]

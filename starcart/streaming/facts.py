@@ -1,14 +1,16 @@
 """Streams that keep facts and dimensions current. They clean rows exactly as the stages do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcart import tables
 from starcart.operators import star
 from starcart.operators.cleaning import clean
-from starcart.plans.order_changes import as_fact_changes, last_order_table, order_table
+from starcart.plans.order_changes import as_fact_changes, order_table
+from starcart.shop import PURCHASED
 from starcart.sources import landed
+from starcart.sources.keyed_table import KeyedTable
 from starcart.streaming.sinks import Sink
 
 
@@ -33,10 +35,21 @@ def append_landed_orders(landed_files: DataFrame, sink: Sink) -> list[StreamingQ
     return [sink.append(orders), sink.beside("refused").append(refused)]
 
 
+def latest_purchase_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``track_last_order_dates`` keeps."""
+    return KeyedTable(spark, folder, keys=["customer_id"], version=[star.LAST_ORDER_DATE])
+
+
 def track_last_order_dates(raw_orders: DataFrame, sink: Sink) -> list[StreamingQuery]:
-    """Keep each account's latest purchase current. Read the result with ``last_order_table``."""
-    dates = star.last_order_dates(clean(raw_orders, tables.ORDERS))
-    return [sink.upsert(dates, last_order_table(raw_orders.sparkSession, sink.table_dir))]
+    """Keep each account's latest purchase current.
+
+    The table keeps the greatest date it is given for an account, so the stream needs no state that
+    grows with the number of accounts, and a late or replayed order never moves a date back.
+    """
+    purchases = clean(raw_orders, tables.ORDERS).select(
+        "customer_id", F.col(PURCHASED).alias(star.LAST_ORDER_DATE)
+    )
+    return [sink.upsert(purchases, latest_purchase_table)]
 
 
 def track_order_state(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
@@ -45,4 +58,4 @@ def track_order_state(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
     The stream itself holds no state: the table ranks updates by when they happened, so one that
     comes late or twice neither overwrites a newer one nor revives a deleted order.
     """
-    return [sink.upsert(as_fact_changes(updates), order_table(updates.sparkSession, sink.table_dir))]
+    return [sink.upsert(as_fact_changes(updates), order_table)]

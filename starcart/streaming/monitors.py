@@ -43,7 +43,7 @@ def audit_updates(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
             F.count_if("is_unreadable").alias("unreadable_count"),
         )
     )
-    return [sink.upsert(audit, null_audit_table(updates.sparkSession, sink.table_dir))]
+    return [sink.upsert(audit, null_audit_table)]
 
 
 def hourly_status_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -74,4 +74,4 @@ def count_hourly_status(
             F.count_if("is_late").alias("late_updates"),
         )
     )
-    return [sink.upsert(counts, hourly_status_table(updates.sparkSession, sink.table_dir))]
+    return [sink.upsert(counts, hourly_status_table)]

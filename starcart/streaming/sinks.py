@@ -52,8 +52,11 @@ class Sink:
         """Append rows to a Parquet table. Spark's log in that folder hides unfinished batches."""
         return self._writer(rows).format("parquet").start(self.table_dir)
 
-    def upsert(self, changes: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Merge each batch's changed rows into ``table``. A replayed batch changes nothing."""
+    def upsert(
+        self, changes: DataFrame, open_table: Callable[[SparkSession, str], KeyedTable]
+    ) -> StreamingQuery:
+        """Merge each batch's changed rows into a keyed table. A replayed batch changes nothing."""
+        table = open_table(changes.sparkSession, self.table_dir)
         return self.for_each_batch(changes, lambda batch, _: table.merge(batch))
 
     def for_each_batch(

@@ -74,12 +74,16 @@ def test_a_sliced_scan_equals_a_plain_window(spark, groups):
     assert_rows(scanned, expected.collect())
 
 
-def test_quantiles_are_exact_for_groups_of_every_size_and_shape(spark):
+@pytest.mark.parametrize("values_per_task", [2_000, 100_000])
+def test_quantiles_are_exact_for_groups_of_every_size_and_shape(spark, values_per_task):
     draw = np.random.default_rng(0)
-    groups = {f"size {size}": draw.normal(size=size) for size in [*range(1, 70), 285, 286, 1999, 2000]}
+    sizes = [*range(1, 70), 285, 286, *range(1998, 2005)]
+    groups = {f"size {size}": draw.normal(size=size) for size in sizes}
     groups["hot"] = np.concatenate([draw.lognormal(size=30_000), [-1e300, 1e300]])
     groups["sorted"] = np.arange(9_000.0)
     groups["two values"] = np.repeat([0.0, 1.0], 2_500)
+    groups["one value"] = np.repeat(7.0, 2_500)
+    groups[None] = draw.integers(20, size=5_000).astype(float)
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
     fractions = [0.0, 0.01, 0.5, 0.9, 1.0]
 
@@ -87,9 +91,23 @@ def test_quantiles_are_exact_for_groups_of_every_size_and_shape(spark):
         frame(spark, [*rows, ("only nulls", None)], "name string, x double"),
         ["name"],
         {f"q{place}": Quantile("x", fraction) for place, fraction in enumerate(fractions)},
+        values_per_task,
     )
 
-    assert_rows(found, [(name, *np.quantile(x, fractions).tolist()) for name, x in groups.items()])
+    expected = [(name, *np.quantile(x, fractions).tolist()) for name, x in groups.items()]
+    assert_rows(found, [*expected, ("only nulls", *[None] * len(fractions))])
+
+
+def test_a_huge_group_is_narrowed_repeatedly_and_never_gathered(spark):
+    rows = spark.range(600_000, numPartitions=12).selectExpr(
+        "'all' AS name", "IF(id % 3 = 0, 0, double(hash(id))) AS x"
+    )
+    fractions = [0.1, 1 / 3, 0.5, 0.999]
+    wanted = {f"q{place}": Quantile("x", fraction) for place, fraction in enumerate(fractions)}
+
+    found = exact_quantiles(rows, ["name"], wanted, values_per_task=2_000)
+
+    assert_rows(found, [("all", *np.quantile(rows.toArrow()["x"], fractions).tolist())])
 
 
 def test_components_of_chains_stars_and_cycles(spark):
