@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcart.functions.casts import presence
 from starcart.operators.joins import lookup
 from starcart.shop import CATEGORY, Shop
-from starcart.sources.scratch import materialize, materialize_counted
+from starcart.sources.scratch import materialize, materialize_counted, materialize_observed
 
 # The products of a large basket meet in blocks of about this many, each pair of blocks on its own.
 _BLOCK_SIZE = 512
@@ -23,6 +23,8 @@ class Baskets:
 
     Attributes:
         count: the number of baskets.
+        most_links: the products of the largest basket, or the baskets of the commonest product if
+            those are more.
         products: one row per product, with its ``product_id``, its baskets (``product_orders``),
             those it shares (``shared_orders``), the other products in them (``strength``), and its
             ``largest`` basket with ``largest_size``.
@@ -40,7 +42,7 @@ class Baskets:
         sized = lookup(members, sizes, "order_id", "inner")
         is_shared = F.col("basket_size") > 1
         largest = F.max(F.struct("basket_size", "basket"))
-        self.products = materialize(
+        self.products, seen = materialize_observed(
             sized.groupBy("product_id")
             .agg(
                 F.count("*").alias("product_orders"),
@@ -49,8 +51,10 @@ class Baskets:
                 largest["basket"].alias("largest"),
                 largest["basket_size"].alias("largest_size"),
             )
-            .withColumn("product", F.monotonically_increasing_id())
+            .withColumn("product", F.monotonically_increasing_id()),
+            most_links=F.max(F.greatest("product_orders", "largest_size")),
         )
+        self.most_links = seen["most_links"] or 0
         self.members = materialize(
             lookup(sized.where(is_shared), self.products, "product_id", "inner").select(
                 "basket", "basket_size", "product", "product_orders", "strength", "largest"
@@ -156,9 +160,8 @@ def frequent_category_sets(
     """
     shop = Shop(spark, data_dir)
     categorised = shop.products().where(F.col(CATEGORY).isNotNull())
-    members = materialize(
-        lookup(shop.lines(), categorised, "product_id", "inner").select("order_id", CATEGORY).distinct()
-    )
+    sold = lookup(shop.lines(), categorised, "product_id", "inner")
+    members = materialize(sold.select("order_id", CATEGORY).distinct())
     total = members.select("order_id").distinct().count()
     needed = max(min_orders, math.ceil(round(total * min_support, 6)))
 

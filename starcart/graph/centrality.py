@@ -5,7 +5,7 @@ That network is never built: a basket of n products would add n * n edges. Score
 to baskets and back instead, which costs one row per basket and product.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,24 +68,29 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
     In an undirected network the eigenvalues of a PageRank step are real and at most ``damping`` in
     size. Chebyshev acceleration (Golub and Varga, 1961) then needs under a third of the steps of
-    plain iteration.
+    plain iteration. Rounded, the weights soon stop changing, and steps reuse their compiled code.
     """
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        yield round(weight, 3)
 
 
-def _step(links: DataFrame, scores: DataFrame, damping: float, weight: float) -> DataFrame:
+def _step(
+    along_links: Callable[[DataFrame, str], DataFrame],
+    scores: DataFrame,
+    damping: float,
+    weight: float,
+) -> DataFrame:
     """One accelerated step. ``residual`` is how far the incoming scores were from a solution."""
     pools = (
-        lookup(links, scores, "product", "inner")
+        along_links(scores, "product")
         .groupBy("basket")
         .agg(F.expr("sum(score * gives) AS pool"), F.expr("max(score_before) AS before"))
     )
     return (
-        lookup(links, pools, "basket", "inner")
+        along_links(pools, "basket")
         .groupBy("product")
         .agg(
             F.expr(f"{1 - damping}D + {damping}D * sum(pool * takes) AS plain"),
@@ -102,19 +107,31 @@ def _step(links: DataFrame, scores: DataFrame, damping: float, weight: float) ->
 
 
 def product_rank(
-    spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-8
+    spark: SparkSession,
+    data_dir: str,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    links_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Rank every product that has a neighbour by weighted PageRank. The scores add up to 1.
 
     Iteration ends once another plain step would change no score by more than ``tolerance`` of it.
+    A step shuffles twice, or four times if some product or basket has more than ``links_per_task``
+    links and has to be split over tasks.
     """
     baskets = Baskets(Shop(spark, data_dir).lines())
     links = materialize(_links(baskets))
+
+    def along_links(values: DataFrame, key: str) -> DataFrame:
+        if baskets.most_links > links_per_task:
+            return lookup(links, values, key, "inner")
+        return links.join(values, key)
+
     scores = _first_guess(baskets, damping)
     weights = _chebyshev_weights(damping)
     for _ in range(_MAX_CHECKS):
         for weight in islice(weights, _STEPS_PER_CHECK):
-            scores = _step(links, scores, damping, weight)
+            scores = _step(along_links, scores, damping, weight)
         scores, seen = materialize_observed(
             scores, products=F.count("*"), unsettled=F.count_if(F.col("residual") > tolerance)
         )

@@ -3,11 +3,12 @@
 import json
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcart import tables
-from starcart.functions.columns import or_zero
+from starcart.functions.columns import or_zero, sum_or_zero
 from starcart.shop import CATEGORY, Shop
 from starcart.sources.scratch import materialize
 
@@ -16,45 +17,49 @@ _MEASURES = list(tables.PRODUCTS.typed_columns)
 _MIN_SHARE = 1e-4
 
 
+def _category_profiles(training: DataFrame, total: int) -> list[Row]:
+    """Per category worth suggesting: its products, and each measure's count, sum and scatter."""
+    scatter = [or_zero(F.var_pop(name)) * F.count(name) for name in _MEASURES]
+    profiles = training.groupBy(CATEGORY).agg(
+        F.count("*").alias("products"),
+        F.array(*[F.count(name) for name in _MEASURES]).alias("counts"),
+        F.array(*[sum_or_zero(name) for name in _MEASURES]).alias("sums"),
+        F.array(*scatter).alias("scatter"),
+    )
+    commonest = profiles.orderBy(F.desc("products"), CATEGORY).take(round(1 / _MIN_SHARE))
+    return [row for row in commonest if row.products >= _MIN_SHARE * total] or commonest[:1]
+
+
 def _fit_classifier(training: DataFrame) -> Column:
     """The likeliest category, if each measure is normal around its category's own mean.
 
     This is naive Bayes with one variance per measure for all categories. Unlike MLlib's, it judges
     a product by whichever measures it has.
     """
-    total, overall = training.agg(
-        F.count("*"), F.array(*[or_zero(F.avg(name)) for name in _MEASURES])
-    ).first()
-    profiles = training.groupBy(CATEGORY).agg(
-        F.count("*").alias("products"),
-        F.array(*[F.count(name) for name in _MEASURES]).alias("counts"),
-        F.array(*[or_zero(F.sum(name)) for name in _MEASURES]).alias("sums"),
-        F.array(*[or_zero(F.var_pop(name)) * F.count(name) for name in _MEASURES]).alias("squares"),
+    averages = F.array(*[or_zero(F.avg(name)) for name in _MEASURES])
+    total, overall = training.agg(F.count("*"), averages).first()
+    if not total:
+        return F.lit(None).cast("string")
+    profiles = _category_profiles(training, total)
+    counts, sums, scatter = (
+        np.array([row[field] for row in profiles]) for field in ("counts", "sums", "scatter")
     )
-    commonest = profiles.orderBy(F.desc("products"), CATEGORY).take(round(1 / _MIN_SHARE))
-    known = [row for row in commonest if row.products >= _MIN_SHARE * total] or commonest[:1]
-
-    places = range(len(_MEASURES))
-    variances = [
-        (1 + sum(row.squares[i] for row in known)) / (1 + sum(max(row.counts[i] - 1, 0) for row in known))
-        for i in places
-    ]
+    # Half a product of average size steadies the means of a small category. Rounding takes off the
+    # digits that vary with the order in which tasks finish.
+    means = ((sums + np.array(overall) / 2) / (counts + 0.5)).round(7)
+    variances = ((1 + scatter.sum(axis=0)) / (1 + np.maximum(counts - 1, 0).sum(axis=0))).round(12)
     model = [
-        {
-            "name": row[CATEGORY],
-            "log_share": math.log(row.products / total),
-            # Half a product of average size steadies the means of a small category.
-            "means": [round((row.sums[i] + overall[i] / 2) / (row.counts[i] + 0.5), 7) for i in places],
-        }
-        for row in known
+        {"name": row[CATEGORY], "log_share": math.log(row.products / total), "means": own}
+        for row, own in zip(profiles, means.tolist())
     ]
 
     def scored(category: Column) -> Column:
         misfit = sum(
-            or_zero((F.col(name) - category["means"][i]) ** 2 / round(2 * variances[i], 12))
-            for i, name in enumerate(_MEASURES)
+            or_zero((F.col(name) - category["means"][place]) ** 2 / (2 * variance))
+            for place, (name, variance) in enumerate(zip(_MEASURES, variances.tolist()))
         )
-        return F.struct((category["log_share"] - misfit).alias("score"), category["name"].alias("name"))
+        score = category["log_share"] - misfit
+        return F.struct(score.alias("score"), category["name"].alias("name"))
 
     schema = "array<struct<name: string, log_share: double, means: array<double>>>"
     return F.array_max(F.transform(F.from_json(F.lit(json.dumps(model)), schema), scored))["name"]

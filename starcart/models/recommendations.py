@@ -18,7 +18,7 @@ from starcart.sources.scratch import materialize, materialize_counted
 CUTOFF = date(2023, 9, 1)
 
 # The market's taste counts as much as this many of the person's own purchases.
-_MARKET_WEIGHT = 3.0
+MARKET_WEIGHT = 3.0
 _OVERALL = "overall"
 
 
@@ -27,27 +27,8 @@ def _charts_of_product() -> Column:
     return F.array_compact(F.array(F.lit(_OVERALL), F.concat(F.lit("category "), CATEGORY)))
 
 
-def _candidate_ranks(owned: DataFrame, count: int) -> DataFrame:
-    """Per person and chart, ranks among which are the ``count`` best that the person does not own.
-
-    Each of those lies at most ``count`` places below the top or below an owned product. So the
-    candidates come from the purchases row by row, and no person's list is built in one place.
-    """
-    chart = [PERSON, "chart"]
-    tastes = materialize(owned.groupBy(*chart).agg(F.count("*").alias("owned")))
-    in_the_way = lookup(owned, tastes, chart, "inner").where(F.col("rank") < F.col("owned") + count)
-    starts = tastes.withColumn("rank", F.lit(0).cast("bigint")).unionByName(in_the_way)
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count))
-    return starts.select(*chart, "owned", following.alias("rank"))
-
-
-def recommend(purchases: DataFrame, count: int) -> DataFrame:
-    """Each person's ``count`` best-scoring products among those that only others have bought.
-
-    ``purchases`` has one row per person and product, with the product's category. The result is
-    that of scoring every product for every person, as within a chart the score falls with the rank.
-    """
-    purchases, all_purchases = materialize_counted(purchases)
+def _charts(purchases: DataFrame) -> DataFrame:
+    """Every product's ``rank``, from 1, on each of its charts, by its number of buyers."""
     standings = (
         purchases.groupBy("product_id", CATEGORY)
         .agg(F.count("*").alias("buyers"))
@@ -59,25 +40,68 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
             F.lit(1).alias("products"),
         )
     )
-    charts = materialize(
-        scan_in_order(
-            standings,
-            ["chart"],
-            ["descending", "product_id"],
-            running={"rank": "products"},
-            total={"chart_buyers": "buyers"},
-        )
+    return scan_in_order(
+        standings,
+        ["chart"],
+        ["descending", "product_id"],
+        running={"rank": "products"},
+        total={"chart_buyers": "buyers"},
+    ).drop("descending", "products")
+
+
+def _free_ranks(owned: DataFrame, count: int, ranks_per_page: int) -> DataFrame:
+    """Per person and chart, the ``count`` best ranks that the person does not own.
+
+    A reseller may own most of a chart, so it is read in pages, and only one page's owned ranks are
+    ever gathered in a list. Each page offers the free ranks between the person's pages before and
+    after it, as far as the earlier ones have left any to be found.
+
+    Returns rows of ``ranks``, a list, and ``owned``, the person's products on the whole chart.
+    """
+    page = F.floor((F.col("rank") - 1) / ranks_per_page).alias("page")
+    pages = owned.groupBy(PERSON, "chart", page).agg(F.collect_list("rank").alias("taken"))
+
+    in_order = Window.partitionBy(PERSON, "chart").orderBy("page")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passed = or_zero(F.lag("page").over(in_order) + 1) * ranks_per_page
+    spans = pages.withColumns(
+        {
+            "first": passed + 1,
+            "last": F.lead("page").over(in_order) * ranks_per_page,
+            "wanted": count - passed + or_zero(F.sum(F.size("taken")).over(earlier)),
+            "owned": F.sum(F.size("taken")).over(whole),
+        }
     )
-    owned = lookup(purchases, charts, "product_id", "inner").select(PERSON, "chart", "rank")
-    candidates = lookup(_candidate_ranks(owned, count), charts, ["chart", "rank"], "inner")
+    offered = F.sequence("first", F.least("last", F.col("first") + F.size("taken") + count))
+    ranks = F.slice(F.array_except(offered, "taken"), 1, F.col("wanted").cast("int"))
+    return spans.where(F.col("wanted") > 0).select(PERSON, "chart", "owned", ranks.alias("ranks"))
+
+
+def recommend(purchases: DataFrame, count: int, ranks_per_page: int = 16_384) -> DataFrame:
+    """Each person's ``count`` best-scoring products among those that only others have bought.
+
+    ``purchases`` has one row per person and product, with the product's category. The result is
+    that of scoring every product for every person, as within a chart the score falls with the rank.
+    """
+    purchases, all_purchases = materialize_counted(purchases)
+    charts = materialize(_charts(purchases))
+    owned = lookup(purchases, charts, "product_id", "inner")
+    free = materialize(_free_ranks(owned, count, ranks_per_page))
+
+    # Few places of the charts are anyone's candidates. With only those to look up, the lists need
+    # not be shuffled again once they are unrolled.
+    rank = F.explode("ranks").alias("rank")
+    offered = materialize(charts.join(free.select("chart", rank).distinct(), ["chart", "rank"]))
+    unrolled = free.repartition(PERSON).select(PERSON, "chart", "owned", rank)
 
     own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") / F.col("chart_buyers"))
-    score = F.col("buyers") * (or_zero(own_taste) + _MARKET_WEIGHT / max(all_purchases, 1))
+    score = F.col("buyers") * (or_zero(own_taste) + MARKET_WEIGHT / max(all_purchases, 1))
     best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy(PERSON, "product_id")
+        lookup(unrolled, offered, ["chart", "rank"], "inner")
+        .groupBy(PERSON, "product_id")
         .agg(F.max(score).alias("score"))
-        .join(purchases, [PERSON, "product_id"], "left_anti")
         .select(PERSON, F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )

@@ -6,9 +6,10 @@ a cell that lies wholly within the radius, and opens only the rest. So the work
 the cells along the rim of its circle, not on how many sites lie inside or how far the nearest is.
 """
 
+import math
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.functions.columns import sum_or_zero
@@ -18,8 +19,6 @@ from starcart.sources.scratch import materialize
 
 # Cells along each axis of the globe, per level: from its eight octants down to 24 m wide.
 _DIVISIONS = [2 * 8**level for level in range(7)]
-# The walk ends at the first level at which no cell has more spots than this.
-_LEAF_SPOTS = 32
 _AXES = ("x", "y", "z")
 # A box decides only beyond this margin of 6 mm, so floating-point error never does.
 _SLACK = 1e-9
@@ -53,39 +52,76 @@ def _boxes(spots: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_in_reach(reach: float) -> Column:
+    return F.col("undecided") & (F.col("near") <= reach + _SLACK)
+
+
+def _may_be_nearest() -> Column:
+    return F.col("near") <= F.col("bound") + _SLACK
+
+
 def _descend(frontier: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:
     """Replace each place's open cells by those of their children that still matter.
 
     ``counted`` is the weight known to lie within reach, repeated on all rows of a place.
     ``undecided`` marks the cells whose weight is neither counted nor ruled out yet.
+    ``bound`` is a distance within which the nearest site is known to lie.
     """
     # The least and the greatest straight distance from the place to any point of the box.
     near = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
     far = _length("least(min_{axis} - {axis}, {axis} - max_{axis})")
-    inside = f"(undecided AND far < {reach - _SLACK}D)"
-    per_place = "OVER (PARTITION BY place)"
+    inside = F.col("undecided") & (F.col("far") < reach - _SLACK)
+    per_place = Window.partitionBy("place")
+    gained = F.sum(F.when(inside, F.col("weight")).otherwise(0)).over(per_place)
     return (
         lookup(frontier, boxes, "cell", "inner")
         .withColumns({"near": near, "far": far})
+        .where(_may_be_in_reach(reach) | _may_be_nearest())
         .withColumns(
             {
                 "cell": F.col("child"),
-                "counted": F.expr(f"counted + sum(IF({inside}, weight, 0)) {per_place}"),
-                "undecided": F.expr(f"undecided AND NOT {inside} AND near <= {reach + _SLACK}D"),
-                "may_be_nearest": F.expr(f"near <= min(far) {per_place} + {_SLACK}D"),
+                "counted": F.col("counted") + gained,
+                "undecided": _may_be_in_reach(reach) & ~inside,
+                "bound": F.min("far").over(per_place),
             }
         )
-        .where("undecided OR may_be_nearest")
+        .where(F.col("undecided") | _may_be_nearest())
         .select(*frontier.columns)
     )
 
 
-def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+def _settle(frontier: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
+    """Measure the spots in each place's remaining cells, which gives the result."""
+    distance = great_circle_km("lat", "lng", "site_lat", "site_lng")
+    reach = chord(radius_km)
+    in_reach = F.col("undecided") & ((F.col("near") < reach - _SLACK) | (distance <= radius_km))
+    # Spots that cannot be the nearest fall into one group, so that only a few rows are sorted.
+    contender = F.when(_may_be_nearest(), F.struct(distance.alias("distance_km"), "site"))
+    return (
+        lookup(frontier, spots, "cell", "inner")
+        .withColumn("near", _length("site_{axis} - {axis}"))
+        .where(_may_be_in_reach(reach) | _may_be_nearest())
+        .groupBy("place", "counted", contender.alias("contender"))
+        .agg(sum_or_zero(F.when(in_reach, F.col("weight"))).alias("weight"))
+        .groupBy("place")
+        .agg(
+            F.min("contender").alias("nearest"),
+            (F.max("counted") + F.sum("weight")).alias("weight_within"),
+        )
+        .select("place", "nearest.site", "nearest.distance_km", "weight_within")
+    )
+
+
+def nearest_sites(
+    places: DataFrame, sites: DataFrame, radius_km: float, spots_per_cell: int = 512
+) -> DataFrame:
     """Find each place's nearest site, however far, and the weight of the sites around it.
 
     Args:
         places: ``place`` (unique), ``lat`` and ``lng``.
-        sites: ``site``, ``lat``, ``lng`` and ``weight``.
+        sites: ``site``, ``lat``, ``lng`` and ``weight``. Those at the same point form one spot.
+        spots_per_cell: the walk ends at the first level at which no cell has more spots than this,
+            because measuring that many is cheaper than another level.
 
     Returns:
         ``place``, ``site``, ``distance_km`` and ``weight_within``, the weight at ``radius_km`` or
@@ -100,24 +136,15 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
     fullest = dict(boxes.groupBy("divisions").max("spots").collect())
 
     octants = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(7)))
+    unknown = {"counted": F.lit(0), "undecided": F.lit(True), "bound": F.lit(math.inf)}
     frontier = places.select("place", "lat", "lng", octants.alias("cell")).withColumns(
-        {**unit_vector("lat", "lng"), "counted": F.lit(0), "undecided": F.lit(True)}
+        unit_vector("lat", "lng") | unknown
     )
     for divisions in _DIVISIONS[1:]:
         level = boxes.where(F.col("divisions") == divisions)
         frontier = _descend(frontier, level, chord(radius_km))
-        if fullest.get(divisions, 0) <= _LEAF_SPOTS:
+        if fullest.get(divisions, 0) <= spots_per_cell:
             break
 
-    leaves = spots.withColumn("cell", F.expr(_cell(divisions))).drop(*_AXES)
-    in_reach = F.when(F.col("undecided") & (F.col("distance_km") <= radius_km), F.col("weight"))
-    return (
-        lookup(frontier, leaves, "cell", "inner")
-        .withColumn("distance_km", great_circle_km("lat", "lng", "site_lat", "site_lng"))
-        .groupBy("place")
-        .agg(
-            F.min(F.struct("distance_km", "site")).alias("nearest"),
-            (F.max("counted") + sum_or_zero(in_reach)).alias("weight_within"),
-        )
-        .select("place", "nearest.site", "nearest.distance_km", "weight_within")
-    )
+    leaves = spots.withColumn("cell", F.expr(_cell(divisions)))
+    return _settle(frontier, leaves.withColumnsRenamed({x: f"site_{x}" for x in _AXES}), radius_km)

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart import tables
-from starcart.functions.casts import finite
+from starcart.functions.casts import finite, presence
 from starcart.functions.columns import or_zero
 from starcart.operators.cleaning import apply_types
 from starcart.operators.joins import literal_rows, union_all
-from starcart.operators.quantiles import Quantile, exact_quantiles
+from starcart.operators.ordered import scan_in_order
 from starcart.shop import Shop
-from starcart.sources.scratch import materialize
 from starcart.tables import Kind
 
 _NUMERIC_COLUMNS = [
@@ -35,37 +34,70 @@ def _numbers(shop: Shop) -> DataFrame:
     return union_all(parts)
 
 
-def _counts(number: Column, value: Column) -> dict[str, Column]:
+def _ranked_numbers(shop: Shop) -> DataFrame:
+    """Each column's distinct numbers in order, with the ``cells`` that hold them.
+
+    ``value`` and ``weight`` are the same for a finite number, and else null and 0. ``through`` sums
+    the weights up to each row; ``size`` and ``total`` sum the weights and values of the column.
+    """
+    counted = (
+        _numbers(shop)
+        .groupBy("place", "number")  # here minus zero equals zero
+        .agg(F.count("*").alias("cells"))
+        .withColumn("value", finite("number"))
+        .withColumn("weight", F.col("cells") * presence("value"))
+        .withColumn("amount", F.col("cells") * F.col("value"))
+    )
+    return scan_in_order(
+        counted,
+        ["place"],
+        ["number"],
+        running={"through": "weight"},
+        total={"size": "weight", "total": "amount"},
+    )
+
+
+def _counts() -> dict[str, Column]:
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("cells")))
+
     return {
-        "missing_count": F.count("*") - F.count(number),
-        "non_finite_count": F.count(number) - F.count(value),
-        "value_count": F.count(value),
-        "distinct_count": F.count_distinct(value),
-        "zero_count": F.count_if(value == 0),
-        "negative_count": F.count_if(value < 0),
+        "missing_count": cells_where(F.isnull("number")),
+        "non_finite_count": cells_where(F.isnotnull("number") & F.isnull("value")),
+        "value_count": F.sum("weight"),
+        "distinct_count": F.count("value"),
+        "zero_count": cells_where(F.col("value") == 0),
+        "negative_count": cells_where(F.col("value") < 0),
+    }
+
+
+def _statistics() -> dict[str, Column]:
+    value, half = F.col("value"), F.col("size") / 2
+    mean = F.try_divide("total", "size")
+    squares = F.sum(F.col("weight") * (value - mean) ** 2)
+    lower_middle = F.min(F.when(F.col("through") >= half, value))
+    upper_middle = F.min(F.when(F.col("through") > half, value))
+    return {
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.max(mean),
+        "stddev_value": F.sqrt(F.try_divide(squares, F.max("size"))),
+        "median_value": lower_middle / 2 + upper_middle / 2,
     }
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column of the export: counts, range, mean, spread and exact median.
 
-    All rows count, keyless and repeated ones too. The statistics cover the finite values.
+    All rows count, keyless and repeated ones too. The statistics cover the finite values. The
+    export is read once, to count how often each number occurs, and all else follows from that.
     """
-    # Parsing is the costly part and three passes follow. Adding zero turns minus zero into zero.
-    cells = materialize(_numbers(Shop(spark, data_dir))).withColumn(
-        "value", finite("number") + 0.0
-    )
-    counts = _counts(F.col("number"), F.col("value"))
-    moments = {
-        "min_value": F.min("value"),
-        "max_value": F.max("value"),
-        "mean_value": F.avg("value"),
-        "stddev_value": F.stddev_pop("value"),
-    }
-    measured = cells.groupBy("place").agg(
-        *[statistic.alias(name) for name, statistic in (counts | moments).items()]
+    counts = _counts()
+    measured = (
+        _ranked_numbers(Shop(spark, data_dir))
+        .groupBy("place")
+        .agg(*[measure.alias(name) for name, measure in (counts | _statistics()).items()])
     )
-    medians = exact_quantiles(cells, ["place"], {"median_value": Quantile("value", 0.5)})
     columns = literal_rows(
         spark,
         [(place, *column) for place, column in enumerate(_NUMERIC_COLUMNS)],
@@ -73,7 +105,6 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         columns.join(measured, "place", "left")
-        .join(medians, "place", "left")
         .withColumns({name: or_zero(name) for name in counts})
         .drop("place")
     )

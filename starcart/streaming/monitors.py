@@ -23,23 +23,23 @@ def null_audit_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def audit_updates(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
-    """Count null and unreadable values per day of arrival and order column. Deletions are ignored."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).isNull().alias("is_null"),
-            is_unreadable(name, kind).alias("is_unreadable"),
-        )
-        for name, kind in tables.ORDERS.columns.items()
-    ]
+    """Count null and unreadable values per day of arrival and column, ignoring deletions."""
+    columns = tables.ORDERS.columns
+    # Per column: null if the value is, else whether it is unreadable. Only these are shuffled.
+    faults = [F.when(F.isnotnull(name), is_unreadable(name, columns[name])) for name in columns]
     audit = (
         updates.where(~F.col(IS_DELETED))
+        .select(
+            "update_id",
+            F.to_date("received_at").alias("received_date"),
+            F.array(*faults).alias("faults"),
+        )
         .dropDuplicates(["update_id"])
-        .select(F.to_date("received_at").alias("received_date"), F.inline(F.array(*cells)))
-        .groupBy("received_date", "column_name")
+        .select("received_date", F.posexplode("faults").alias("place", "is_unreadable"))
+        .groupBy("received_date", F.lit(list(columns))[F.col("place")].alias("column_name"))
         .agg(
             F.count("*").alias("update_count"),
-            F.count_if("is_null").alias("null_count"),
+            F.count_if(F.isnull("is_unreadable")).alias("null_count"),
             F.count_if("is_unreadable").alias("unreadable_count"),
         )
     )

@@ -32,7 +32,8 @@ def test_pairs_count_bulk_orders_without_expanding_them(spark, bulk_export):
     assert meetings(probes, probes).count() < 1500**2 / 100
 
 
-def test_rank_solves_the_pagerank_equations(spark, bulk_export):
+@pytest.mark.parametrize("links_per_task", [1_000, 1_000_000])
+def test_rank_solves_the_pagerank_equations(spark, bulk_export, links_per_task):
     edges = query(
         bulk_export,
         """SELECT a.product_id, b.product_id, count(*)
@@ -46,7 +47,8 @@ def test_rank_solves_the_pagerank_equations(spark, bulk_export):
     system = np.eye(len(place)) - 0.85 * weights / weights.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(place), 0.15 / len(place)))
 
-    found = sorted(product_rank(spark, bulk_export).collect(), key=lambda row: place[row.product_id])
+    ranked = product_rank(spark, bulk_export, links_per_task=links_per_task)
 
+    found = sorted(ranked.collect(), key=lambda row: place[row.product_id])
     assert [row.neighbour_count for row in found] == np.count_nonzero(weights, axis=0).tolist()
     assert [row.rank_score for row in found] == pytest.approx(scores, rel=1e-7)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from starcart.models.clusters import customer_segments, depot_placement
 from starcart.models.delivery import delivery_days_model, late_delivery_model
 from starcart.models.demand import demand_forecast
 from starcart.models.freight import freight_model, least_squares
-from starcart.models.recommendations import product_recommendations
+from starcart.models.recommendations import MARKET_WEIGHT, product_recommendations, recommend
 from starcart.models.sentiment import review_sentiment_model
 from starcart.models.topics import complaint_topics
 from tests.odd_export import odd_tables
@@ -24,13 +24,15 @@ both_exports = pytest.mark.parametrize("export", ["sample", "odd"], indirect=Tru
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_delivery_days_beat_the_training_median(spark, sample_export):
     delivered = "FROM merged_orders WHERE delivery_days >= 0 AND"
-    [(median,)] = query(sample_export, f"SELECT median(delivery_days) {delivered} delivered < '2023-09-01'")
-    scored = query(sample_export, f"SELECT order_id, delivery_days {delivered} purchased >= '2023-09-01'")
+    earlier, later = "delivered < '2023-09-01'", "purchased >= '2023-09-01'"
+    [(median,)] = query(sample_export, f"SELECT median(delivery_days) {delivered} {earlier}")
+    scored = query(sample_export, f"SELECT order_id, delivery_days {delivered} {later}")
 
     found = delivery_days_model(spark, sample_export).toPandas()
 
@@ -46,8 +48,42 @@ def test_late_orders_are_told_from_punctual_ones(spark, sample_export):
     assert area_under_curve(found.is_late, found.late_probability) >= 0.70
 
 
+def test_a_slow_seller_and_a_long_way_are_learnt_among_odd_rows(spark, tmp_path):
+    """Made-up orders take 3 days, 9 from the slow seller, and twice that to the far account."""
+    rows = odd_tables()
+    rows["shop_orders"] = rows["shop_orders"][:20]
+    rows["shop_sellers"] += [
+        {"seller_id": name, "seller_zip_code_prefix": "00100"} for name in ("quick", "slow")
+    ]
+    rows["shop_customers"] += [
+        {"customer_id": name, "customer_zip_code_prefix": prefix}
+        for name, prefix in (("near", "00101"), ("far", "00106"))
+    ]
+    for number in range(700):
+        seller, handling = [("quick", 1), ("slow", 3)][number % 2]
+        account, way = [("near", 3), ("far", 6)][number // 2 % 2]
+        bought = datetime(2022, 1, 1) + timedelta(days=number)
+        rows["shop_order_items"].append({"order_id": f"planted {number}", "seller_id": seller})
+        rows["shop_orders"].append(
+            {
+                "order_id": f"planted {number}",
+                "customer_id": account,
+                "order_purchase_timestamp": str(bought),
+                "order_delivered_carrier_date": str(bought + timedelta(days=handling)),
+                "order_delivered_customer_date": str(bought + timedelta(days=handling * way)),
+            }
+        )
+
+    found = delivery_days_model(spark, write_export(tmp_path, **rows)).toPandas()
+
+    planted = found[found.order_id.str.startswith("planted")]
+    assert len(planted) == 92 and found.predicted_days.between(0, 1000).all()
+    assert planted.predicted_days.tolist() == pytest.approx(planted.actual_days.tolist(), rel=0.2)
+
+
 def test_what_happens_after_a_purchase_does_not_change_its_prediction(spark, tmp_path):
     odd = odd_tables()
+    line = {"order_id": "probe", "seller_id": "s0"}
     predictions = []
     for status, handover, delivery in [("delivered", "02", "03"), ("canceled", "20", "28")]:
         order = {
@@ -59,8 +95,11 @@ def test_what_happens_after_a_purchase_does_not_change_its_prediction(spark, tmp
             "order_delivered_customer_date": f"2023-10-{delivery}",
             "order_estimated_delivery_date": "2023-10-10",
         }
-        added = {"shop_orders": [order], "shop_order_items": [{"order_id": "probe", "seller_id": "s0"}]}
-        export = write_export(tmp_path / status, **{t: rows + added.get(t, []) for t, rows in odd.items()})
+        probed = {
+            "shop_orders": [*odd["shop_orders"], order],
+            "shop_order_items": [*odd["shop_order_items"], line],
+        }
+        export = write_export(tmp_path / status, **(odd | probed))
         predictions.append(dict(late_delivery_model(spark, export).drop("is_late").collect()))
 
     assert predictions[0] == predictions[1]
@@ -79,15 +118,18 @@ def test_the_freight_tariff_is_the_least_squares_fit(spark, odd_export):
     coefficients, [residual], *_ = np.linalg.lstsq(features, freight, rcond=None)
     r_squared = float(1 - residual / (len(lines) * freight.var()))
     terms = zip(["intercept", "weight_kg", "volume_l", "distance_100km"], coefficients.tolist())
+    expected = [(*term, len(lines), r_squared) for term in terms]
 
-    assert_rows(freight_model(spark, odd_export), [(*term, len(lines), r_squared) for term in terms])
+    assert_rows(freight_model(spark, odd_export), expected)
 
 
 @pytest.mark.parametrize("second", [lambda x: 0.1 * x + 3, lambda _: 0.7, lambda _: 0.0])
 def test_an_ambiguous_fit_has_no_coefficients(spark, second):
-    rows = frame(spark, [(x, second(x), x * x) for x in np.arange(9.0).tolist()], "a double, b double, y double")
+    points = [(x, second(x), x * x) for x in np.arange(9.0).tolist()]
 
-    assert_rows(least_squares(rows, ["a", "b"], "y"), [(term, None, 9, None) for term in ("intercept", "a", "b")])
+    fit = least_squares(frame(spark, points, "a double, b double, y double"), ["a", "b"], "y")
+
+    assert_rows(fit, [(term, None, 9, None) for term in ("intercept", "a", "b")])
 
 
 def test_unhappy_reviews_are_told_from_happy_ones(spark, sample_export):
@@ -110,9 +152,11 @@ def review(review_id, score, message, year="2022") -> dict:
 def test_sentiment_ignores_case_spacing_and_unicode_form_and_reads_to_the_end(spark, tmp_path):
     training = [review(0, "1", "péssimo"), review(0, "5", "bom")] * 5
     variants = ["péssimo", " PÉSSIMO\n", "péssimo", "1 " * 20_000 + "péssimo"]
-    scored = [review("bad", "5", text, "2024") for text in variants] + [review("blank", "1", " ", "2024")]
+    scored = [review("bad", "5", text, "2024") for text in variants]
+    scored.append(review("blank", "1", " ", "2024"))
+    export = write_export(tmp_path, shop_order_reviews=training + scored)
 
-    found = review_sentiment_model(spark, write_export(tmp_path, shop_order_reviews=training + scored))
+    found = review_sentiment_model(spark, export)
 
     chances = found.toPandas().groupby("review_id").low_probability.agg(list)
     assert chances["bad"] == [chances["bad"][0]] * 4 and chances["bad"][0] > 0.9
@@ -123,14 +167,15 @@ def test_planted_complaint_topics_are_recovered(spark, tmp_path):
     draw = random.Random(0)
     themes = [[f"{theme}{letter}" for letter in "abcdefghij"] for theme in ("late", "torn", "fake")]
     reviews = [
-        review(n % 3, "1", " ".join(["the", "parcel", *draw.sample(themes[n % 3], 4)])) for n in range(300)
+        review(n % 3, "1", " ".join(["the", "parcel", *draw.sample(themes[n % 3], 4)]))
+        for n in range(300)
     ]
     reviews += [review("happy", "5", "the parcel")] * 300 + [review("vague", "2", "the parcel")]
 
     found = complaint_topics(spark, write_export(tmp_path, shop_order_reviews=reviews), topics=3)
 
-    labels = Counter((row.review_id, row.topic_terms and row.topic_terms[:4]) for row in found.collect())
-    assert labels == {("0", "late"): 100, ("1", "torn"): 100, ("2", "fake"): 100, ("vague", None): 1}
+    labels = Counter((row.review_id, (row.topic_terms or "")[:4]) for row in found.collect())
+    assert labels == {("0", "late"): 100, ("1", "torn"): 100, ("2", "fake"): 100, ("vague", ""): 1}
 
 
 @both_exports
@@ -148,6 +193,50 @@ def test_every_product_gets_a_known_category(spark, export):
         assert hits >= 2 * list(scored.values()).count(training.most_common(1)[0][0])
 
 
+def test_categories_are_told_apart_by_whichever_measures_a_product_has(spark, tmp_path):
+    draw = random.Random(0)
+
+    def product(number: int) -> dict:
+        """A made-up product with at most one of its two measures spoilt."""
+        category, size = [("pins", 1), ("books", 30), ("sofas", 900)][number % 3]
+        measures = [f"{size * draw.uniform(0.7, 1.3):.2f}" for _ in range(3)]
+        measures[draw.randrange(3)] = draw.choice([None, "NaN", "0", "12,5"])
+        return {
+            "product_id": str(number),
+            "product_category_name": category,
+            "product_weight_g": measures[0],
+            "product_length_cm": measures[1],
+        }
+
+    export = write_export(tmp_path, shop_products=[product(number) for number in range(200)])
+    found = category_imputation(spark, export).collect()
+
+    assert len(found) == 60 and all(row.predicted_category == row.known_category for row in found)
+
+
+@pytest.mark.parametrize("ranks_per_page", [1, 4, 1000])
+def test_recommendations_equal_scoring_every_product_for_everyone(spark, ranks_per_page):
+    draw = random.Random(0)
+    categories = {f"p{n}": draw.choice(["toys", "toys", "books", None]) for n in range(60)}
+    sizes = [60, 58, 50, 30, *[1, 2, 5] * 10]
+    owned = {f"c{n}": set(draw.sample(list(categories), size)) for n, size in enumerate(sizes)}
+    purchases = [(person, key, categories[key]) for person in owned for key in owned[person]]
+    buyers = Counter(product for _, product, _ in purchases)
+    sold = Counter(category for _, _, category in purchases)
+    expected = []
+    for person, products in owned.items():
+        taste = Counter(filter(None, map(categories.get, products)))
+        scores = sorted(
+            (-buyers[key] * (taste[name] / sold[name] + MARKET_WEIGHT / len(purchases)), key)
+            for key, name in categories.items()
+            if key not in products
+        )
+        expected += [(person, place, key) for place, (_, key) in enumerate(scores[:5], 1)]
+
+    schema = "customer_unique_id string, product_id string, product_category_name string"
+    assert_rows(recommend(frame(spark, purchases, schema), 5, ranks_per_page), expected)
+
+
 @both_exports
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, export):
     purchases = """SELECT customer_unique_id, product_id, purchased < '2023-09-01'
@@ -184,11 +273,14 @@ def test_the_forecast_beats_zero_and_last_week(spark, export):
     found = demand_forecast(spark, export).collect()
 
     assert len(found) == 28 * len({category for category, day in sold if day < first})
-    assert all(actual == sold[name, day] and 0 <= units < np.inf for name, day, actual, units in found)
+    assert all(actual == sold[name, day] for name, day, actual, _ in found)
     actual, forecast = np.array([row[2:] for row in found]).T
-    last_week = [sold[name, first + timedelta((day - first).days % 7 - 7)] for name, day, *_ in found]
+    assert np.isfinite(forecast).all() and (forecast >= 0).all()
+    last_week = {day.weekday(): day for day in (first - timedelta(n) for n in range(1, 8))}
+    repeated = [sold[name, last_week[day.weekday()]] for name, day, *_ in found]
     if actual.sum() >= 150:
-        assert np.linalg.norm(actual - forecast) < min(map(np.linalg.norm, [actual, actual - last_week]))
+        error, *baselines = (np.linalg.norm(actual - guess) for guess in (forecast, 0, repeated))
+        assert error < min(baselines)
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

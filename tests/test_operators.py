@@ -25,7 +25,9 @@ def many_partitions(spark):
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "rand(1) AS x")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 500) AS key", "rand(1) AS x"
+    )
     table = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -121,7 +123,8 @@ def test_components_of_chains_stars_and_cycles(spark):
         members[component].add(node)
 
     assert all(label in nodes for label, nodes in members.items())
-    assert sorted(members.values(), key=min) == [set(range(101)), set(range(1000, 1201)), {2000, 2001, 2002}]
+    expected = [set(range(101)), set(range(1000, 1201)), {2000, 2001, 2002}]
+    assert sorted(members.values(), key=min) == expected
 
 
 def great_circle_km(a, b) -> float:
@@ -130,20 +133,22 @@ def great_circle_km(a, b) -> float:
     return 2 * 6371 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + across))
 
 
-def test_nearest_sites_in_a_dense_city_at_the_poles_and_across_the_date_line(spark):
+@pytest.mark.parametrize("spots_per_cell", [32, 512])
+def test_nearest_sites_in_a_city_at_the_poles_and_across_the_date_line(spark, spots_per_cell):
     draw = random.Random(0)
 
     def scatter():
         city = [(draw.gauss(-23, spread), draw.gauss(-46, spread)) for spread in [0.002, 0.3] * 90]
         anywhere = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(15)]
-        edges = [(89.9, draw.uniform(-180, 180)), (0.0, draw.choice([-1, 1]) * draw.uniform(179.8, 180))]
-        return [*city, *anywhere, *edges, (5.0, 5.0), (5.0, 5.0)]
+        pole = (89.9, draw.uniform(-180, 180))
+        date_line = (0.0, draw.choice([-1, 1]) * draw.uniform(179.8, 180))
+        return [*city, *anywhere, pole, date_line, (5.0, 5.0), (5.0, 5.0)]
 
     places = [(number, *point) for number, point in enumerate(scatter())]
     sites = [(number, *point, 1 + number % 3) for number, point in enumerate(scatter())]
     expected = []
     for place, *here in places:
-        trips = [(great_circle_km(here, (lat, lng)), site, weight) for site, lat, lng, weight in sites]
+        trips = [(great_circle_km(here, there), site, weight) for site, *there, weight in sites]
         distance, site, _ = min(trips)
         expected.append((place, site, distance, sum(weight for km, _, weight in trips if km <= 50)))
 
@@ -151,6 +156,7 @@ def test_nearest_sites_in_a_dense_city_at_the_poles_and_across_the_date_line(spa
         frame(spark, places, "place int, lat double, lng double"),
         frame(spark, sites, "site int, lat double, lng double, weight int"),
         radius_km=50,
+        spots_per_cell=spots_per_cell,
     )
 
     assert_rows(found, expected)
