@@ -1,17 +1,36 @@
-"""The batch jobs that can be run by name. Each takes a session and a folder of tables."""
+"""The jobs that can be run by name."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from starcart.geo import centres, cities, distances, zones
 from starcart.graph import baskets, centrality, identity
-from starcart.models import categories, clusters, demand, freight, recommendations, sentiment, topics
+from starcart.models import (
+    categories,
+    clusters,
+    demand,
+    freight,
+    recommendations,
+    sentiment,
+    topics,
+)
 from starcart.models import delivery as delivery_models
 from starcart.plans import order_changes, publish
-from starcart.quality import completeness, consistency, conversions, keys, profile, typing_loss
+from starcart.quality import (
+    anomalies,
+    completeness,
+    consistency,
+    conversions,
+    drops,
+    keys,
+    links,
+    profile,
+    typing_loss,
+)
 from starcart.reports import customers, delivery, orders, products, reviews, sales, sellers, views
-from starcart.sources import landed
+from starcart.streaming import alerts, facts, monitors
 
 _JOBS = (
     publish.clean_customers,
@@ -37,9 +56,10 @@ _JOBS = (
     order_changes.last_order_date_upsert,
     order_changes.orders_snapshot_diff,
     order_changes.order_status_history,
-    landed.csv_scan,
-    landed.header_check,
-    landed.ingest_manifest,
+    drops.csv_scan,
+    drops.header_check,
+    drops.ingest_manifest,
+    drops.drop_changes,
     completeness.row_counts,
     completeness.schema_report,
     completeness.null_audit,
@@ -55,15 +75,19 @@ _JOBS = (
     typing_loss.strict_cast_gate,
     profile.column_profile,
     keys.duplicate_key_audit,
-    keys.orphan_key_audit,
     keys.approx_hot_keys,
+    links.orphan_key_audit,
+    links.repairable_links,
     consistency.order_timeline_audit,
     consistency.payment_reconciliation,
+    anomalies.daily_volume_anomalies,
+    anomalies.price_outliers,
     views.address_book,
     views.completed_orders,
     views.order_milestones,
     orders.order_summary,
     orders.order_lines_wide,
+    orders.order_funnel,
     sales.monthly_revenue,
     sales.revenue_cube,
     sales.payment_mix,
@@ -104,4 +128,17 @@ _JOBS = (
     clusters.customer_segments,
 )
 
+# Each batch job takes a session and a folder of tables, then its own settings.
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
+
+# Each streaming job, and the kinds of folder it reads.
+STREAMS: dict[str, tuple[Callable[..., list[StreamingQuery]], list[str]]] = {
+    "fact_order_items": (facts.append_order_items, ["lines"]),
+    "landed_orders": (facts.append_landed_orders, ["drops"]),
+    "last_order_date": (facts.track_last_order_dates, ["orders"]),
+    "order_state": (facts.track_order_state, ["updates"]),
+    "null_audit": (monitors.audit_updates, ["updates"]),
+    "hourly_status": (monitors.count_hourly_status, ["updates"]),
+    "stalled_orders": (alerts.alert_on_stalled_orders, ["updates"]),
+    "bad_review_alerts": (alerts.alert_on_bad_reviews, ["orders", "reviews"]),
+}

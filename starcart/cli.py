@@ -1,244 +1,149 @@
 """Turn a marketplace export into a star schema, keep it current and report on it."""
 
-import argparse
-import inspect
 import logging
-import os
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from starcart import tables
-from starcart.catalog import JOBS
-from starcart.operators import star
-from starcart.operators.cleaning import CleaningRules, KeyPolicy
-from starcart.plans import backfill, order_changes, read_back, stages
+from starcart import commands, tables
+from starcart.catalog import JOBS, STREAMS
+from starcart.operators.cleaning import KeyPolicy
 from starcart.plans.refresh import Refresh, RefreshFailed
 from starcart.plans.run_state import RefreshInProgress
 from starcart.session import get_session
-from starcart.shop import Shop
-from starcart.sources.landed import read_drops
-from starcart.sources.layers import Lake, replace_parquet
 from starcart.sources.warehouse import Warehouse
-from starcart.streaming import alerts, facts, monitors
-from starcart.streaming.sinks import Sink, parquet_stream
 
 log = logging.getLogger("starcart")
 
-PASSWORD_VARIABLE = "STARCART_WAREHOUSE_PASSWORD"
-
-# Each streaming job, and the kinds of folder it reads.
-_STREAMS: dict[str, tuple[Callable[..., list[StreamingQuery]], list[str]]] = {
-    "fact_order_items": (facts.append_order_items, ["lines"]),
-    "landed_orders": (facts.append_landed_orders, ["drops"]),
-    "last_order_date": (facts.track_last_order_dates, ["orders"]),
-    "order_state": (facts.track_order_state, ["updates"]),
-    "null_audit": (monitors.audit_updates, ["updates"]),
-    "hourly_status": (monitors.count_hourly_status, ["updates"]),
-    "stalled_orders": (alerts.alert_on_stalled_orders, ["updates"]),
-    "bad_review_alerts": (alerts.alert_on_bad_reviews, ["orders", "reviews"]),
-}
+# Failures whose message says all that the user needs, so they end without a stack trace.
+_EXPECTED = (FileNotFoundError, ValueError, RefreshFailed, RefreshInProgress, commands.CheckFailed)
 
 
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+        raise ArgumentTypeError("expected NAME=VALUE")
     return name, value
 
 
-def _manifest(args: argparse.Namespace) -> dict[str, str]:
-    unknown = [table for table, _ in args.file if table not in tables.MANIFEST]
-    if unknown:
-        raise ValueError(f"the export has no table {', '.join(unknown)}")
-    return tables.MANIFEST | dict(args.file)
-
-
-def _rules(args: argparse.Namespace) -> CleaningRules:
-    return CleaningRules(KeyPolicy(args.key_policy), args.strict)
-
-
-def _warehouse(args: argparse.Namespace) -> Warehouse:
-    password = os.environ.get(PASSWORD_VARIABLE)
-    return Warehouse(args.url, args.user, password, dict(args.jdbc_option))
-
+def _add_pairs(command: ArgumentParser, flag: str, purpose: str, form: str = "NAME=VALUE") -> None:
+    command.add_argument(flag, type=_pair, action="append", default=[], metavar=form, help=purpose)
 
-def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages.extract(spark, args.source, args.raw, _manifest(args))
 
+def _source_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--file-prefix", default=tables.FILE_PREFIX, help="how the export's file names start"
+    )
+    _add_pairs(command, "--file", "a table's own file name", "TABLE=FILE")
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages.clean(spark, args.raw, args.processed, _rules(args), args.compression)
 
+def _cleaning_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--key-policy",
+        choices=[policy.value for policy in KeyPolicy],
+        default=KeyPolicy.DROP.value,
+        help="drop keyless rows, or keep all rows and replace the key by a flag",
+    )
+    command.add_argument("--strict", action="store_true", help="fail on a malformed number or time")
 
-def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages.transform(spark, args.processed, args.output, args.compression)
 
+def _parquet_options(command: ArgumentParser) -> None:
+    command.add_argument("--compression", help="the Parquet codec, such as gzip or zstd")
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages.load(spark, args.output, _warehouse(args))
 
+def _warehouse_options(command: ArgumentParser) -> None:
+    command.add_argument("--url", required=True, help="the JDBC URL of the warehouse")
+    command.add_argument("--user", help=f"its user; the password is ${commands.PASSWORD_VARIABLE}")
+    _add_pairs(command, "--jdbc-option", "a further connection setting")
+    command.add_argument(
+        "--tables-at-once",
+        type=int,
+        default=Warehouse.tables_at_once,
+        help="how many tables are loaded side by side",
+    )
+    command.add_argument(
+        "--connections-per-table",
+        type=int,
+        default=Warehouse.connections_per_table,
+        help="how many connections write or read one table",
+    )
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    lake, warehouse = Lake(args.lake), _warehouse(args)
-    Refresh(
-        spark,
-        args.source,
-        lake,
-        warehouse,
-        manifest=_manifest(args),
-        rules=_rules(args),
-        compression=args.compression,
-        retries=args.retries,
-        retry_wait=args.retry_wait,
-    ).run(resume=not args.from_start)
-    if args.ledger:
-        read_back.row_ledger(spark, lake, warehouse).orderBy("table_name").show(truncate=False)
 
+def _refresh_options(command: ArgumentParser) -> None:
+    for options in (_source_options, _cleaning_options, _parquet_options, _warehouse_options):
+        options(command)
+    command.add_argument("--retries", type=int, default=Refresh.retries, help="per failed stage")
+    command.add_argument("--retry-wait", type=float, default=Refresh.retry_wait, help="in seconds")
+    command.add_argument("--from-start", action="store_true", help="do not resume a stopped run")
+    command.add_argument("--ledger", action="store_true", help="recount every layer afterwards")
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    last_orders = order_changes.last_order_table(spark, args.last_orders) if args.last_orders else None
-    orders = order_changes.order_table(spark, args.orders)
-    order_changes.merge_updates(spark.read.parquet(args.updates), orders, last_orders)
 
+def _merge_options(command: ArgumentParser) -> None:
+    command.add_argument("--last-orders", help="a last-order dimension to keep current as well")
+    command.add_argument("--start-from", help="first start the tables afresh from this order fact")
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    fact = star.FACT_ORDERS.build(Shop(spark, args.data).cleaned(tables.ORDERS))
-    if args.month:
-        backfill.reload_months(fact, args.table, args.month, args.load_no)
-    else:
-        backfill.store_by_month(fact, args.table, args.load_no)
 
+def _backfill_options(command: ArgumentParser) -> None:
+    command.add_argument("--month", action="append", metavar="YYYY-MM", help="reload only this one")
+    command.add_argument("--load-no", type=int, default=1, help="the number to mark the rows with")
 
-def _job_settings(job: Callable[..., DataFrame], given: Sequence[tuple[str, str]]) -> dict:
-    """Read each ``--set`` value as the type of that parameter's default."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in parameters}
-    readers = {date: date.fromisoformat, int: int, float: float}
-    unknown = [name for name, _ in given if name not in defaults]
-    if unknown:
-        known = ", ".join(defaults) or "none"
-        raise ValueError(f"{job.__name__} has no setting {unknown[0]}; its settings are: {known}")
-    return {name: readers.get(type(defaults[name]), str)(value) for name, value in given}
 
+def _run_options(command: ArgumentParser) -> None:
+    command.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
+    command.add_argument("data", help="an export, a raw layer or a processed layer")
+    _add_pairs(command, "--set", "a setting of the job")
+    command.add_argument("--out", help="store the result as this Parquet table, do not show it")
+    command.add_argument("--rows", type=int, default=60, help="how many rows to show")
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    result = job(spark, args.data, **_job_settings(job, args.set))
-    if args.out:
-        replace_parquet(result, args.out)
-    else:
-        result.show(args.rows, truncate=40)
 
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("source", nargs="+", help="the folders in which files arrive")
+    command.add_argument("--table", required=True, help="the folder of the table to keep")
+    command.add_argument("--checkpoint", required=True, help="the folder for progress and state")
+    command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. every '1 minute'")
+    command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    start, kinds = _STREAMS[args.job]
-    if len(args.source) != len(kinds):
-        raise ValueError(f"{args.job} needs one source folder for each of: {', '.join(kinds)}")
-    schemas = {
-        "lines": tables.ORDER_ITEMS.raw_schema,
-        "orders": tables.ORDERS.raw_schema,
-        "reviews": tables.REVIEWS.raw_schema,
-        "updates": order_changes.update_schema(),
-    }
-    sources = [
-        read_drops(spark, folder, as_stream=True)
-        if kind == "drops"
-        else parquet_stream(spark, folder, schemas[kind], args.files_per_batch)
-        for kind, folder in zip(kinds, args.source)
-    ]
-    queries = start(*sources, Sink(args.table, args.checkpoint, args.every))
-    # Polling all of them raises the failure of any one while the others still run.
-    while not all([query.awaitTermination(timeout=5) for query in queries]):
-        log.debug("%s is running", args.job)
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starcart", description=__doc__)
+    _add_pairs(parser, "--conf", "a Spark setting")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-def _list_jobs() -> None:
-    for name, job in JOBS.items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-
-
-def _option_groups() -> dict[str, argparse.ArgumentParser]:
-    """The options that a stage shares with the full refresh."""
-    source, rules, parquet, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    pairs = {"type": _pair, "action": "append", "default": []}
-    source.add_argument("--file", metavar="TABLE=FILE", help="a table's own file name", **pairs)
-    rules.add_argument(
-        "--key-policy",
-        choices=[policy.value for policy in KeyPolicy],
-        default=KeyPolicy.DROP.value,
-        help="drop keyless rows, or keep all rows and replace the key by a flag",
-    )
-    rules.add_argument("--strict", action="store_true", help="fail on a malformed number or time")
-    parquet.add_argument("--compression", help="the Parquet codec, such as gzip or zstd")
-    warehouse.add_argument("--url", required=True, help="the JDBC URL of the warehouse")
-    warehouse.add_argument("--user", help=f"its user, whose password is in ${PASSWORD_VARIABLE}")
-    warehouse.add_argument("--jdbc-option", metavar="NAME=VALUE", help="a further setting", **pairs)
-    return {"source": source, "rules": rules, "parquet": parquet, "warehouse": warehouse}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starcart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    groups = _option_groups()
-
-    def add(name, handler, summary, folders=(), options=()) -> argparse.ArgumentParser:
-        parents = [groups[group] for group in options]
-        command = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def add(name: str, handler: Callable, folders: Sequence[str], *options: Callable) -> None:
+        command = choices.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
         for folder in folders:
             command.add_argument(folder, help=f"the {folder} folder or URI")
-        command.set_defaults(handler=handler)
-        return command
-
-    add("extract", _extract, "copy the CSV files to the raw layer", ["source", "raw"], ["source"])
-    add("clean", _clean, "type the raw layer", ["raw", "processed"], ["rules", "parquet"])
-    add("transform", _transform, "build the star", ["processed", "output"], ["parquet"])
-    add("load", _load, "mirror the star into the warehouse", ["output"], ["warehouse"])
-
-    refresh = add("refresh", _refresh, "run all four stages", ["source", "lake"], groups)
-    refresh.add_argument("--retries", type=int, default=Refresh.retries)
-    refresh.add_argument("--retry-wait", type=float, default=Refresh.retry_wait, metavar="SECONDS")
-    refresh.add_argument("--from-start", action="store_true", help="do not resume a stopped run")
-    refresh.add_argument("--ledger", action="store_true", help="recount every layer afterwards")
-
-    merge = add("merge", _merge, "merge order updates into stored tables", ["updates", "orders"])
-    merge.add_argument("--last-orders", help="a last-order dimension to keep current as well")
-
-    months = add("backfill", _backfill, "store the order fact by purchase month", ["data", "table"])
-    months.add_argument("--month", action="append", metavar="YYYY-MM", help="reload only this month")
-    months.add_argument("--load-no", type=int, default=1, help="the number to mark the rows with")
-
-    add("jobs", None, "list the audits, reports and models")
-    run = add("run", _run, "run an audit, report or model")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
-    run.add_argument("data", help="a folder of raw Parquet tables, or a processed layer")
-    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE")
-    run.add_argument("--out", help="store the result as this Parquet table instead of showing it")
-    run.add_argument("--rows", type=int, default=60, help="how many rows to show")
-
-    stream = add("stream", _stream, "keep a table current from arriving files")
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("source", nargs="+", help="the folders in which files arrive")
-    stream.add_argument("--table", required=True, help="the folder of the table to keep")
-    stream.add_argument("--checkpoint", required=True, help="the folder for progress and state")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. every '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, help="the most Parquet files in one batch")
+        for add_options in options:
+            add_options(command)
+
+    add("refresh", commands.refresh, ["source", "lake"], _refresh_options)
+    add("extract", commands.extract, ["source", "raw"], _source_options)
+    add("clean", commands.clean, ["raw", "processed"], _cleaning_options, _parquet_options)
+    add("transform", commands.transform, ["processed", "output"], _parquet_options)
+    add("load", commands.load, ["output"], _warehouse_options)
+    add("verify", commands.verify, ["output"], _warehouse_options)
+    add("restore", commands.restore, ["target"])
+    add("merge", commands.merge, ["updates", "orders"], _merge_options)
+    add("backfill", commands.backfill_months, ["data", "table"], _backfill_options)
+    add("stream", commands.stream, [], _stream_options)
+    add("run", commands.run_job, [], _run_options)
+    jobs = choices.add_parser("jobs", help="List the audits, reports and models.")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job", help="describe only this one")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
     if args.command == "jobs":
-        _list_jobs()
+        print(commands.describe_jobs(args.job))
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     try:
-        args.handler(get_session(f"starcart {args.command}"), args)
-    except (FileNotFoundError, ValueError, RefreshFailed, RefreshInProgress) as error:
+        args.handler(get_session(f"starcart {args.command}", dict(args.conf)), args)
+    except _EXPECTED as error:
         log.error("%s", error)
         return 1
     return 0

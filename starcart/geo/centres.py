@@ -57,7 +57,7 @@ def zip_centres(spark: SparkSession, data_dir: str, table_dir: str | None = None
 
 
 def geolocation_outliers(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
-    """List the distinct points that lie more than ``max_km`` from the centre of their zip prefix."""
+    """List the distinct points that lie more than ``max_km`` from their zip prefix's centre."""
     points = materialize(_prefixed_points(Shop(spark, data_dir)).select(PREFIX, "lat", "lng"))
     centres = materialize(_medians(points)).toDF(PREFIX, "centre_lat", "centre_lng")
     return (

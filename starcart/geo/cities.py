@@ -34,7 +34,8 @@ def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("city_key", spelling_key("city"))
     )
     same_city = ["state", "city_key"]
-    standards = spellings.groupBy(*same_city).agg(commonest("city", "row_count").alias("standard_city"))
+    standard = commonest("city", "row_count").alias("standard_city")
+    standards = spellings.groupBy(*same_city).agg(standard)
     return lookup(spellings, standards, same_city).select(
         "state", "city", "city_key", "row_count", "standard_city"
     )

@@ -49,8 +49,8 @@ def nearest_seller(spark: SparkSession, data_dir: str, radius_km: int = 50) -> D
     """For each customer zip prefix: the nearest prefix with a seller, and the sellers nearby."""
     shop = Shop(spark, data_dir)
     centres = prefix_centres(shop)
-    homes = materialize(count_by_centre(shop.accounts(), _CUSTOMER_PREFIX, centres, "account_count"))
-    homes = homes.withColumnRenamed(PREFIX, "place")
+    homes = count_by_centre(shop.accounts(), _CUSTOMER_PREFIX, centres, "account_count")
+    homes = materialize(homes.withColumnRenamed(PREFIX, "place"))
     sellers = count_by_centre(shop.sellers(), _SELLER_PREFIX, centres, "weight")
     nearest = nearest_sites(homes, sellers.withColumnRenamed(PREFIX, "site"), radius_km)
     return homes.join(nearest, "place", "left").select(

@@ -29,7 +29,7 @@ def _is_training(cutoff: date) -> Column:
 
 
 def _shipping_features(shop: Shop, cutoff: date) -> DataFrame:
-    """Per order with lines: the mean distance, and the mean log of days its sellers take to hand over."""
+    """Per order with lines: the mean distance, and its sellers' mean log of days until handover."""
     handling = elapsed_days(PURCHASED, HANDED_OVER)
     in_order = F.col(HANDED_OVER).between(F.col(PURCHASED), F.col(DELIVERED))
     is_evidence = _is_training(cutoff) & in_order & F.col("seller_id").isNotNull()

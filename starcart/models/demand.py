@@ -44,9 +44,10 @@ def demand_forecast(
     """Forecast each category's daily units from earlier purchases, next to what was really sold."""
     shop = Shop(spark, data_dir)
     lines = lookup(shop.lines(), shop.products().dropna(subset=CATEGORY), "product_id", "inner")
+    day = calendar_days(F.lit(first_day), PURCHASED).alias("day")
     sold = materialize(
         lookup(lines, shop.dated_orders(), "order_id", "inner")
-        .groupBy(F.col(CATEGORY).alias("category"), calendar_days(F.lit(first_day), PURCHASED).alias("day"))
+        .groupBy(F.col(CATEGORY).alias("category"), day)
         .agg(F.count("*").alias("units"))
     )
     is_recent = F.col("day").between(-_HISTORY_DAYS, -1)

@@ -13,10 +13,13 @@ _COLLINEAR = 1e-10
 
 
 def least_squares(rows: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Ordinary least squares with an intercept: ``term``, ``coefficient``, ``line_count``, ``r_squared``.
+    """Ordinary least squares with an intercept, as one row per term.
 
     One aggregate gathers the means and covariances, from which the fit follows. Unlike MLlib's
-    regression, this gives null coefficients, and not an arbitrary choice, if there is no unique fit.
+    regression, this gives null coefficients, not an arbitrary choice, if there is no unique fit.
+
+    Returns:
+        ``term``, ``coefficient``, ``line_count`` and ``r_squared``.
     """
     names = [*features, label]
     count, means, covariances = rows.agg(

@@ -40,10 +40,11 @@ def fit_logistic(
     if constant is not None:
         return constant
     regression = LogisticRegression(family="binomial", regParam=penalty, tol=1e-9)
-    return 1 / (1 + F.exp(-_as_expression(regression.fit(_examples(rows, features, label)), features)))
+    log_odds = _as_expression(regression.fit(_examples(rows, features, label)), features)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def one_class_probability(rows: DataFrame, label: Column) -> Column | None:
-    """The smoothed share of 1s if ``rows`` lack a class, so that no model can be fitted; else None."""
+    """The smoothed share of 1s if ``rows`` lack a class, so that no model fits them; else None."""
     total, positive = rows.agg(F.count("*"), F.count_if(label == 1)).first()
     return F.lit((positive + 1) / (total + 2)) if positive in (0, total) else None

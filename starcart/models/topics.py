@@ -30,7 +30,9 @@ def _complaint_vocabulary(reviews: DataFrame) -> list[str]:
     return [row.term for row in commonest]
 
 
-def _label_term_sets(term_sets: DataFrame, count: int, vocabulary: list[str], topics: int) -> DataFrame:
+def _label_term_sets(
+    term_sets: DataFrame, count: int, vocabulary: list[str], topics: int
+) -> DataFrame:
     """Fit the topics, and give each set of terms its strongest one."""
     vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = vectoriser.transform(fixed_layout(term_sets, count, ["terms"]))
@@ -71,11 +73,12 @@ def complaint_topics(spark: SparkSession, data_dir: str, topics: int = 5) -> Dat
     reviews = opinions(Shop(spark, data_dir))
     vocabulary = _complaint_vocabulary(reviews)
     known_terms = F.array_sort(F.filter(terms(MESSAGE), lambda term: term.isin(vocabulary)))
-    complaints = materialize(
-        reviews.where(F.col("is_low") == 1).select("review_id", "order_id", known_terms.alias("terms"))
-    )
+    unhappy = reviews.where(F.col("is_low") == 1)
+    complaints = materialize(unhappy.select("review_id", "order_id", known_terms.alias("terms")))
     # Messages with the same terms are fitted once, so a pasted text cannot become a topic.
-    term_sets, count = materialize_counted(complaints.select("terms").where(F.size("terms") > 0).distinct())
+    term_sets, count = materialize_counted(
+        complaints.select("terms").where(F.size("terms") > 0).distinct()
+    )
     if count:
         labels = _label_term_sets(term_sets, count, vocabulary, topics)
     else:

@@ -66,11 +66,11 @@ def scan_in_order(
     across_cuts = (
         sliced.groupBy(_SLICE, *groups)
         .agg(*[value.alias(name) for name, value in told.items()])
-        .withColumns({**carried, "_slices": F.count("*").over(over_slices.rowsBetween(*everything))})
-        .where(F.col("_slices") > 1)
+        .withColumns({**carried, "_is_cut": F.count("*").over(Window.partitionBy(*groups)) > 1})
+        .where("_is_cut")
         .select(piece, *carried)
     )
-    # Only the first and the last group of a slice can be cut, so this is two rows per slice at most.
+    # Only the first and the last group of a slice can be cut: two rows per slice at most.
     return (
         sliced.select("*", piece)
         .join(F.broadcast(across_cuts), _GROUP, "left")

@@ -98,7 +98,7 @@ def last_order_date(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 
 def fact_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish the orders with typed times; is_delivered follows the delivery time, not the status."""
+    """Publish the orders with typed times; is_delivered follows the delivery time alone."""
     return Publisher(spark, data_dir, lake_dir).star_table(star.FACT_ORDERS)
 
 

@@ -75,7 +75,7 @@ def null_audit_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every raw column, in one scan and with no shuffle of values."""
+    """Estimate the distinct values of every raw column, in one scan that shuffles only sketches."""
 
     def value_count(name: str, _: str) -> str:
         return f"count({quoted(name)})"

@@ -16,13 +16,15 @@ from starcart.shop import Shop
 from starcart.tables import Kind, TableSpec
 
 
-def conversions(shop: Shop, kind: Kind, specs: Iterable[TableSpec] = tables.SHOP_TABLES) -> DataFrame:
+def conversions(
+    shop: Shop, kind: Kind, specs: Iterable[TableSpec] = tables.SHOP_TABLES
+) -> DataFrame:
     """The distinct texts in the columns of one kind, each parsed once."""
-    cells = [
-        shop.raw(spec).unpivot(F.lit(spec.name).alias("table_name"), names, "column_name", "raw_value")
-        for spec in specs
-        if (names := [name for name in spec.columns if spec.columns[name] is kind])
-    ]
+    cells = []
+    for spec in specs:
+        if names := [name for name in spec.columns if spec.columns[name] is kind]:
+            table = F.lit(spec.name).alias("table_name")
+            cells.append(shop.raw(spec).unpivot(table, names, "column_name", "raw_value"))
     return (
         union_all(cells)
         .dropna()

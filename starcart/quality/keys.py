@@ -1,48 +1,16 @@
-"""Audits of keys and links: repeats, orphans and values that hold an outsized share of the rows."""
+"""Audits of keys: those that repeat, and those that hold an outsized share of the rows."""
 
 import math
-from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart import tables
 from starcart.functions.columns import or_zero, quoted, sum_or_zero
-from starcart.operators.cleaning import clean
 from starcart.operators.joins import union_all
-from starcart.shop import CATEGORY, Shop
+from starcart.shop import Shop
 from starcart.tables import TableSpec
 
-
-class Target(NamedTuple):
-    """A column that other tables link to, and each such table with its linking column."""
-
-    table: TableSpec
-    column: str
-    links: list[tuple[TableSpec, str]]
-
-
-TARGETS = (
-    Target(
-        tables.ORDERS,
-        "order_id",
-        [(spec, "order_id") for spec in (tables.ORDER_ITEMS, tables.PAYMENTS, tables.REVIEWS)],
-    ),
-    Target(tables.CUSTOMERS, "customer_id", [(tables.ORDERS, "customer_id")]),
-    Target(tables.PRODUCTS, "product_id", [(tables.ORDER_ITEMS, "product_id")]),
-    Target(tables.SELLERS, "seller_id", [(tables.ORDER_ITEMS, "seller_id")]),
-    Target(
-        tables.GEOLOCATION,
-        "geolocation_zip_code_prefix",
-        [
-            (tables.CUSTOMERS, "customer_zip_code_prefix"),
-            (tables.SELLERS, "seller_zip_code_prefix"),
-        ],
-    ),
-    Target(tables.CATEGORY_TRANSLATION, CATEGORY, [(tables.PRODUCTS, CATEGORY)]),
-)
-
 # The columns on which joins and groupings are most likely to be skewed.
 SKEW_PRONE_COLUMNS = (
     (tables.ORDER_ITEMS, "seller_id"),
@@ -83,47 +51,6 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([audit_grain(raw[spec.name], spec) for spec in tables.SHOP_TABLES])
 
 
-def audit_links(cleaned: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Per link to ``target``: how many are null or find nothing, and the rows a join would give.
-
-    All sides are counted per value in one grouping, so the joins being sized are never carried out.
-    """
-    sides = [(target.table, target.column), *target.links]
-    values = union_all(
-        [
-            cleaned[spec.name].selectExpr(f"{column} AS value", f"{side} AS side")
-            for side, (spec, column) in enumerate(sides)
-        ]
-    )
-    per_value = values.groupBy("value").agg(
-        *[F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(len(sides))]
-    )
-
-    def describe(side: int, child: TableSpec, column: str) -> str:
-        children = f"rows_{side}"
-        orphans = f"IF(value IS NOT NULL AND rows_0 = 0, {children}, 0)"
-        return f"""struct(
-            '{child.name}' AS child_table,
-            '{column}' AS child_column,
-            '{target.table.name}' AS parent_table,
-            coalesce(sum({children}), 0) AS child_rows,
-            coalesce(sum(IF(value IS NULL, {children}, 0)), 0) AS null_links,
-            coalesce(sum({orphans}), 0) AS orphan_rows,
-            count_if({orphans} > 0) AS orphan_values,
-            coalesce(sum(IF(value IS NULL, 0, {children}) * rows_0), 0) AS joined_rows
-        )"""
-
-    links = [describe(side, *link) for side, link in enumerate(target.links, 1)]
-    return per_value.selectExpr(f"array({', '.join(links)}) AS links").selectExpr("inline(links)")
-
-
-def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every link between the cleaned tables finds its target, and only one."""
-    raw = Shop(spark, data_dir).raw_tables()
-    cleaned = {spec.name: clean(raw[spec.name], spec) for spec in tables.EXPORT_TABLES}
-    return union_all([audit_links(cleaned, target) for target in TARGETS])
-
-
 def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that hold at least ``share`` of a column, and none with less than half of that.
 

@@ -136,11 +136,12 @@ def strict_verdict(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
     bad_in_row = sum((F.col(name).isNotNull().cast("int") for name in strict), F.lit(0))
     none = F.lit(None).cast("string")
+    first_bad = F.coalesce(*[F.when(F.count(name) > 0, name) for name in strict], none)
     return bad_text.agg(
         F.lit(spec.name).alias("table_name"),
         sum_or_zero(bad_in_row).alias("bad_values"),
         F.count_if(bad_in_row > 0).alias("bad_rows"),
-        F.coalesce(*[F.when(F.count(name) > 0, name) for name in strict], none).alias("first_bad_column"),
+        first_bad.alias("first_bad_column"),
         F.coalesce(*[F.min(name) for name in strict], none).alias("example_value"),
     ).withColumn("accepted", F.col("bad_values") == 0)
 

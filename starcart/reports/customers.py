@@ -75,7 +75,7 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group persons by the month of their first purchase, and count who buys in each later month."""
+    """Group persons by the month of their first purchase, and count who buys in later months."""
     shop = Shop(spark, data_dir)
     active = (
         shop.with_persons(shop.dated_orders())
@@ -138,7 +138,7 @@ def last_order_per_person(
 
 
 def buyer_summaries(shop: Shop) -> DataFrame:
-    """Per customer state and purchase month: the order count and a HyperLogLog sketch of persons."""
+    """Per customer state and purchase month: the orders and a HyperLogLog sketch of the persons."""
     return (
         shop.with_persons(shop.dated_orders())
         .where(F.col("customer_state").isNotNull())

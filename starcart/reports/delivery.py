@@ -36,7 +36,10 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("delivery_days").alias("mean_days"),
         F.count_if("is_late").alias("late_orders"),
     )
-    wanted = {"median_days": Quantile("delivery_days", 0.5), "p90_days": Quantile("delivery_days", 0.9)}
+    wanted = {
+        "median_days": Quantile("delivery_days", 0.5),
+        "p90_days": Quantile("delivery_days", 0.9),
+    }
     return totals.join(exact_quantiles(trips, lane, wanted), lane).select(
         *lane, "order_count", "mean_days", *wanted, "late_orders"
     )
@@ -62,7 +65,7 @@ def approx_delivery_quantiles(
 def _open_spans(shop: Shop, first_day: date, last_day: date) -> DataFrame:
     """Counted orders by state and purchase date, with their open and overdue days in the period.
 
-    An order is open from ``opens`` and overdue from ``overdue``, both up to the day before ``closes``.
+    An order is open from ``opens`` and overdue from ``overdue``, up to the day before ``closes``.
     """
     opens = F.greatest(F.to_date(PURCHASED), F.lit(first_day))
     closes = F.least(F.to_date(DELIVERED), F.lit(last_day + timedelta(days=1)))

@@ -1,12 +1,22 @@
-"""Wide views of orders and their lines, in which no join loses or multiplies a row."""
+"""Views of orders and their lines, in which no join loses or multiplies a row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.casts import presence
 from starcart.functions.columns import or_zero
+from starcart.functions.times import elapsed_days, month_of
 from starcart.operators.joins import lookup
-from starcart.shop import CATEGORY, DELIVERED, PERSON, PURCHASED, Shop, valid_score
+from starcart.shop import (
+    APPROVED,
+    CATEGORY,
+    DELIVERED,
+    HANDED_OVER,
+    PERSON,
+    PURCHASED,
+    Shop,
+    valid_score,
+)
 from starcart.sources.layers import replace_parquet
 from starcart.sources.scratch import scratch_path
 
@@ -76,3 +86,28 @@ def order_lines_wide(spark: SparkSession, data_dir: str, table_dir: str | None =
         "seller_state",
     )
     return replace_parquet(wide, table_dir or scratch_path(spark, "order_lines_wide"))
+
+
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month: how many orders reached each step, and the mean days that each step took.
+
+    A step counts as reached if it has a time, whatever the status says. Its duration runs from the
+    step before, and is left out if that has no time or a later one.
+    """
+    reached = {"approved": APPROVED, "handed_over": HANDED_OVER, "delivered": DELIVERED}
+    steps = {
+        "approval": (PURCHASED, APPROVED),
+        "handover": (APPROVED, HANDED_OVER),
+        "transit": (HANDED_OVER, DELIVERED),
+    }
+    counts = [F.count(time).alias(f"{step}_orders") for step, time in reached.items()]
+    durations = [
+        F.avg(F.when(F.col(end) >= F.col(start), elapsed_days(start, end))).alias(f"{step}_days")
+        for step, (start, end) in steps.items()
+    ]
+    return (
+        Shop(spark, data_dir)
+        .dated_orders()
+        .groupBy(month_of(PURCHASED).alias("purchase_month"))
+        .agg(F.count("*").alias("order_count"), *counts, *durations)
+    )

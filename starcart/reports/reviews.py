@@ -1,6 +1,6 @@
 """What customers say about their orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.casts import presence
@@ -71,20 +71,21 @@ def term_lifts(messages: DataFrame, min_messages: int) -> DataFrame:
     counts = [F.count_if(is_low).alias("low_messages"), F.count_if(~is_low).alias("high_messages")]
     everything = messages.agg(F.struct(*counts)).scalar()
 
-    def smoothed_rate(count: str):
+    def smoothed_rate(count: str) -> Column:
         return (F.col(count) + 1) / (F.col("all")[count] + 2)
 
+    lift = smoothed_rate("low_messages") / smoothed_rate("high_messages")
     return (
         messages.select("is_low", F.explode(terms(MESSAGE)).alias("term"))
         .groupBy("term")
         .agg(*counts)
         .where(F.col("low_messages") + F.col("high_messages") >= min_messages)
         .withColumn("all", everything)
-        .withColumn("complaint_lift", smoothed_rate("low_messages") / smoothed_rate("high_messages"))
+        .withColumn("complaint_lift", lift)
         .drop("all")
     )
 
 
 def complaint_terms(spark: SparkSession, data_dir: str, min_messages: int = 5) -> DataFrame:
-    """Find the words that set bad reviews apart from good ones. Case is ignored; accents are not."""
+    """Find the words that set bad reviews apart from good ones, ignoring case but not accents."""
     return term_lifts(opinions(Shop(spark, data_dir)), min_messages)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import or_zero, sum_or_zero
+from starcart.functions.columns import sum_or_zero
 from starcart.functions.times import month_of
 from starcart.operators.joins import lookup
+from starcart.operators.series import fill_gaps
 from starcart.shop import CATEGORY, PURCHASED, Shop
 
 _MONTH = "purchase_month"
@@ -27,25 +28,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     busy_months = (
         shop.dated_orders()
         .join(per_order, "order_id", "left")
-        .groupBy(month_of(PURCHASED).alias("month"))
+        .groupBy(month_of(PURCHASED).alias(_MONTH))
         .agg(F.count("*").alias("order_count"), *[sum_or_zero(name).alias(name) for name in sums])
     )
-
-    # From here on there is one row per calendar month. Each brings the empty months after it.
-    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
-    all_months = (
-        busy_months.withColumn("gap", F.months_between(until, "month").cast("int"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
-        .select(
-            F.add_months("month", "offset").alias(_MONTH),
-            *[
-                or_zero(F.when(F.col("offset") == 0, F.col(name))).alias(name)
-                for name in ["order_count", *sums]
-            ],
-        )
-    )
+    # From here on there is one row per calendar month.
     in_time = Window.orderBy(_MONTH)
-    return all_months.withColumns(
+    return fill_gaps(busy_months, _MONTH, "month").withColumns(
         {
             "running_revenue": F.sum("revenue").over(in_time),
             "ratio_to_previous": F.try_divide("revenue", F.lag("revenue").over(in_time)),

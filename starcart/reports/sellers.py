@@ -59,7 +59,9 @@ def seller_rolling_revenue(spark: SparkSession, data_dir: str, days: int = 30) -
     next_visit = F.lead("day").over(Window.partitionBy("seller_id", "customer_id").orderBy("day"))
     buyers = F.col("customer_id").isNotNull().cast("int")
     enters = F.struct("day", buyers.alias("buyers"), "cents")
-    leaves = F.struct(F.col("exit").alias("day"), (-buyers).alias("buyers"), F.lit(None).alias("cents"))
+    leaves = F.struct(
+        F.col("exit").alias("day"), (-buyers).alias("buyers"), F.lit(None).alias("cents")
+    )
     daily = (
         visits.withColumn("exit", F.least(next_visit, F.col("day") + days))
         .select("seller_id", F.inline(F.array(enters, leaves)))

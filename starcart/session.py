@@ -1,9 +1,25 @@
 """The Spark session of the command line. Library functions use whichever session they are given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# Spark reads these once, as it starts.
+_STARTUP = {
+    # An unattended job opens no web page. Its event log serves the same purpose.
+    "spark.ui.enabled": "false",
+    # One pass of an iterative job generates more classes than the 100 that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Used unless spark-submit or the cluster's configuration says otherwise.
 _DEFAULTS = {
+    # Joins skip sorting both sides if every partition of one is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Equal stages share their compiled code, wherever in a plan they stand.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Stream state outgrows the heap, as late rows are never given up on.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -12,14 +28,24 @@ _DEFAULTS = {
 }
 
 
-def get_session(app_name: str) -> SparkSession:
-    """The running session, or a new one with the settings of spark-submit."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one in which ``settings`` take precedence over all others."""
     spark = SparkSession.getActiveSession()
     if spark is not None:
         return spark
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    startup = {**_STARTUP, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
+
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     configured = spark.sparkContext.getConf()
-    for name, value in _DEFAULTS.items():
+    for name, value in defaults.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark

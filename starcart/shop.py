@@ -14,6 +14,8 @@ from starcart.functions.times import calendar_days, elapsed_days
 from starcart.operators.cleaning import apply_types, clean
 from starcart.operators.joins import lookup
 from starcart.sources import files
+from starcart.sources.csv_files import read_csv
+from starcart.sources.landed import read_drops
 from starcart.tables import Kind, TableSpec
 
 # The day from which reports look back unless they are given another.
@@ -58,10 +60,10 @@ def _as_points(geolocation: DataFrame) -> DataFrame:
 
 
 class Shop:
-    """Reads a folder of Parquet tables, each named ``<table>`` or ``<table>.parquet``.
+    """Reads the tables in a folder: an export as CSV or Parquet files, or a layer of the lake.
 
-    The folder may hold the raw export, whose text is then typed on the way, or a processed layer,
-    which spares that work. The views follow the same rules either way:
+    The text of an export or a raw layer is typed on the way; a processed layer spares that work.
+    The views follow the same rules either way:
 
     * keyless rows are left out, and unreadable or non-finite values are null;
     * lines, payments, reviews and points all count, also when they repeat;
@@ -77,16 +79,23 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         """A table exactly as it is stored."""
         if name not in self._opened:
-            path = files.join(self._data_dir, name)
-            if not files.exists(self._spark, path):
-                path += ".parquet"
-            self._opened[name] = self._spark.read.parquet(path)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def _open(self, name: str) -> DataFrame:
+        for stored_name in filter(None, [f"{name}.parquet", name, tables.MANIFEST.get(name)]):
+            path = files.join(self._data_dir, stored_name)
+            if files.exists(self._spark, path):
+                is_csv = path.endswith(".csv") or files.holds_any(self._spark, path, "*.csv")
+                return read_csv(self._spark, path) if is_csv else self._spark.read.parquet(path)
+        raise FileNotFoundError(f"{self._data_dir} has no table {name}")
+
     def raw(self, spec: TableSpec) -> DataFrame:
+        """An export table exactly as it is stored."""
         return self.table(spec.name)
 
     def raw_tables(self, specs: Iterable[TableSpec] = tables.EXPORT_TABLES) -> dict[str, DataFrame]:
+        """Several export tables by name, opened side by side."""
         by_name = {spec.name: spec for spec in specs}
         return map_concurrently(self._spark, lambda _, spec: self.raw(spec), by_name)
 
@@ -102,27 +111,35 @@ class Shop:
         return merge_repeats(self._finite(spec), spec.key)
 
     def lines(self) -> DataFrame:
+        """One row per unit sold."""
         return self._finite(tables.ORDER_ITEMS)
 
     def payments(self) -> DataFrame:
+        """One row per payment, of which an order may have several."""
         return self._finite(tables.PAYMENTS)
 
     def reviews(self) -> DataFrame:
+        """One row per review, of which an order may have several."""
         return self._finite(tables.REVIEWS)
 
     def orders(self) -> DataFrame:
+        """One row per ``order_id``, whatever its status."""
         return self._merged(tables.ORDERS)
 
     def accounts(self) -> DataFrame:
+        """One row per ``customer_id``. A person may have several."""
         return self._merged(tables.CUSTOMERS)
 
     def products(self) -> DataFrame:
+        """One row per ``product_id``."""
         return self._merged(tables.PRODUCTS)
 
     def sellers(self) -> DataFrame:
+        """One row per ``seller_id``."""
         return self._merged(tables.SELLERS)
 
     def translations(self) -> DataFrame:
+        """The English names of the categories."""
         return self.raw(tables.CATEGORY_TRANSLATION).select(*tables.CATEGORY_TRANSLATION.columns)
 
     def points(self) -> DataFrame:
@@ -161,5 +178,11 @@ class Shop:
         return self.table("order_updates")
 
     def landed_files(self) -> DataFrame:
-        """Small deliveries of export files: file_path, landed_at and the whole file_text."""
+        """Small deliveries of export files: file_path, landed_at and the whole file_text.
+
+        They are the subfolders of ``drops`` or, without that folder, the table ``landed_files``.
+        """
+        drops = files.join(self._data_dir, "drops")
+        if files.exists(self._spark, drops):
+            return read_drops(self._spark, drops)
         return self.table("landed_files")

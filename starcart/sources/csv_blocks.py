@@ -1,9 +1,9 @@
 """Finding the records of a very large CSV file in parallel.
 
-A line break may be part of a quoted field, so a task that starts in the middle of a file cannot tell
-where a record begins. Spark therefore reads such a file in a single task. Here it is read as lines,
-in blocks. A line with an odd number of quotes opens or closes a record of several lines, so a count
-of those lines per block tells every block whether it starts inside one.
+A line break may be part of a quoted field, so a task that starts in the middle of a file cannot
+tell where a record begins. Spark therefore reads such a file in a single task. Here it is read as
+lines, in blocks. A line with an odd number of quotes opens or closes a record of several lines, so
+a count of those lines per block tells every block whether it starts inside one.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,7 +80,8 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     records = lines.join(blocks, _BLOCK).where(~F.col("line").eqNullSafe(F.col("header")))
     if not blocks.where("any_opens").isEmpty():
         counted = _count_odd_lines(records)
-        is_open = F.when(F.col("odd_before") % 2 == 1, F.col("stays_open")).otherwise(F.col("opens"))
+        starts_inside = F.col("odd_before") % 2 == 1
+        is_open = F.when(starts_inside, F.col("stays_open")).otherwise(F.col("opens"))
         counted_as_open = (F.col("odd_before") + F.col("odd")) % 2 == 1
         if not counted.where(is_open != counted_as_open).isEmpty():
             return None

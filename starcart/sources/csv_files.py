@@ -24,8 +24,9 @@ def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 512 * 2**20)
     """Read a CSV file, or a folder of files with equal headers, with every column a string.
 
     Empty fields are null, short records are padded with nulls and surplus fields are dropped.
-    Records end as the header does, in LF or CRLF. Each file is one task, unless one is larger than
-    ``max_task_bytes``; then all are read in blocks.
+    Each file is one task, unless one is larger than ``max_task_bytes``; then all are read in
+    blocks. So are files whose header ends in CRLF, as Spark's reader would run together any of
+    their records that end in LF alone.
     """
     header = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
     if header is None:
@@ -35,7 +36,8 @@ def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 512 * 2**20)
     names = next(csv.reader([header.value]))
     schema = StructType([StructField(name, StringType()) for name in names])
 
-    records = split_records(spark, path) if _has_file_over(spark, path, max_task_bytes) else None
+    in_blocks = line_end != "\n" or _has_file_over(spark, path, max_task_bytes)
+    records = split_records(spark, path) if in_blocks else None
     if records is not None:
         parsed = F.from_csv("record", F.lit(schema.toDDL()), _QUOTING)
         return records.select(F.inline(F.array(parsed)))

@@ -1,7 +1,7 @@
 """Folder operations on any file system that Spark can reach.
 
-Nothing here deletes data of an earlier run. A folder that is replaced moves to ``_retired`` beside
-it, where it can be restored from, and where the storage's own retention rule can expire it.
+Nothing here deletes data of an earlier run. A folder that is replaced is kept in ``_retired``
+beside it, so that a bad refresh can be undone with ``restore``.
 """
 
 import posixpath
@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_any(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder holds a file whose name fits a pattern such as ``*.csv``."""
+    system, location = _locate(spark, join(folder, pattern))
+    return bool(system.globStatus(location))
+
+
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, sorted by name; for a file, that file; nothing if the path is absent.
 
@@ -92,12 +98,16 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def _retired_copies(folder: str) -> str:
+    parent, name = posixpath.split(folder.rstrip("/"))
+    return join(parent, RETIRED, name)
+
+
 def retire(spark: SparkSession, folder: str) -> str | None:
     """Take a folder out of service but keep it. Returns its new path, or None if it was absent."""
     if not exists(spark, folder):
         return None
-    parent, name = posixpath.split(folder.rstrip("/"))
-    kept = join(parent, RETIRED, name, unique_name())
+    kept = join(_retired_copies(folder), unique_name())
     _move(spark, folder, kept)
     return kept
 
@@ -113,6 +123,19 @@ def swap_in(spark: SparkSession, source: str, target: str) -> None:
         raise
 
 
+def restore(spark: SparkSession, folder: str) -> str:
+    """Exchange a folder with its copy that was retired last, and return where that copy was.
+
+    Restoring a second time therefore undoes the first.
+    """
+    copies = subfolders(spark, _retired_copies(folder))
+    if not copies:
+        raise FileNotFoundError(f"there is no earlier copy of {folder}")
+    latest = join(_retired_copies(folder), copies[-1])
+    swap_in(spark, latest, folder)
+    return latest
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -> Iterator[str]:
     """Make a new folder below ``parent``, and remove what is left of it at the end."""

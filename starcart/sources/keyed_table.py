@@ -105,7 +105,9 @@ class KeyedTable:
         changes = changes.withColumn(_MERGE_NO, F.lit(number).cast("bigint"))
         return self._latest_per_key(changes) if self.version else changes
 
-    def _latest_changes(self, live: list[str], pending: DataFrame | None = None) -> DataFrame | None:
+    def _latest_changes(
+        self, live: list[str], pending: DataFrame | None = None
+    ) -> DataFrame | None:
         paths = [files.join(self._changes, name) for name in live]
         changes = self.spark.read.parquet(*paths) if paths else None
         if pending is not None:

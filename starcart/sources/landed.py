@@ -1,9 +1,9 @@
 """Drops: small deliveries of export files, held as one row per file.
 
 A landed file has a ``file_path`` of the form ``<drop>/<file name>``, a ``landed_at`` time and its
-whole ``file_text``. Each file has a header of its own, which may order, add or omit columns. Spark's
-CSV reader applies one header to all files, so these are split by column expressions instead, which
-need no shuffle and work the same on a stream.
+whole ``file_text``. Each file has a header of its own, which may order, add or omit columns.
+Spark's CSV reader applies one header to all files, so these are split by column expressions
+instead, which need no shuffle and work the same on a stream.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from starcart import tables
 from starcart.functions import csv_text
 from starcart.functions.columns import lookup_literal
-from starcart.shop import Shop
 from starcart.sources import files
 from starcart.tables import TableSpec
 
-LANDED_SCHEMA = "file_path string, landed_at timestamp_ntz, file_text string"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_drops(spark: SparkSession, folder: str, *, as_stream: bool = False) -> DataFrame:
+def read_drops(
+    spark: SparkSession, folder: str, *, as_stream: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The files of all drops below ``folder``, each drop being a subfolder, as landed files."""
     reader = spark.readStream if as_stream else spark.read
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     found = reader.format("binaryFile").schema(_BINARY_SCHEMA).load(files.join(folder, "*"))
     return found.select(
         F.substring_index("path", "/", -2).alias("file_path"),
@@ -156,18 +158,3 @@ def audit_drops(landed: DataFrame) -> DataFrame:
         .select("drop_name", F.inline("entries"))
         .select("drop_name", "table_name", status.alias("status"), "counts.*")
     )
-
-
-def csv_scan(spark: SparkSession, data_dir: str, spec: TableSpec = tables.REVIEWS) -> DataFrame:
-    """Read one table, by default the reviews, from all drops, keeping its free text intact."""
-    return read_records(Shop(spark, data_dir).landed_files(), spec)
-
-
-def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which landed files have the columns that cleaning needs."""
-    return check_headers(Shop(spark, data_dir).landed_files())
-
-
-def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every drop which of the nine export files came, and what they hold."""
-    return audit_drops(Shop(spark, data_dir).landed_files())

@@ -59,7 +59,7 @@ def save_tables(
     """Write each table to a new subfolder of ``folder``, auditing it in the same pass."""
 
     def save_one(name: str, rows: DataFrame) -> TableAudit:
-        tally = Tally(rows)
+        tally = Tally(rows, count_nulls=True)
         save(tally.rows, files.join(folder, name))
         return tally.audit()
 

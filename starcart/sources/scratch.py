@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starcart.session import is_local
 from starcart.sources import files
 
 log = logging.getLogger(__name__)
@@ -16,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starcart-"))
     return context.getCheckpointDir()

@@ -29,16 +29,15 @@ class TableAudit:
 class Tally:
     """Watches the first action on ``self.rows``."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, *, count_nulls: bool = False):
         self._observation = Observation()
         self._data_types = dict(rows.dtypes)
-        values = [f"count({quoted(name)}) AS values_{i}" for i, name in enumerate(self._data_types)]
+        self._counted = rows.columns if count_nulls else []
+        values = [f"count({quoted(name)}) AS values_{i}" for i, name in enumerate(self._counted)]
         self.rows = rows.observe(self._observation, *map(F.expr, ["count(*) AS rows", *values]))
 
     def audit(self) -> TableAudit:
         """What passed through. Call this only after the action has succeeded."""
         seen = self._observation.get
-        nulls = {
-            name: seen["rows"] - seen[f"values_{i}"] for i, name in enumerate(self._data_types)
-        }
+        nulls = {name: seen["rows"] - seen[f"values_{i}"] for i, name in enumerate(self._counted)}
         return TableAudit(seen["rows"], self._data_types, nulls)

@@ -22,15 +22,17 @@ _TIME_FORMATS = (
 
 # Shorthands that a statement may call with plain names, which take the places of @1 and @2.
 _SHORTHANDS = {
-    "read_int": f"TRY_CAST(regexp_extract(@1, '^{_SPACE}([+-]?[0-9]+)([.][0-9]*)?{_SPACE}$', 1) AS INT)",
+    "read_int": (
+        f"TRY_CAST(regexp_extract(@1, '^{_SPACE}([+-]?[0-9]+)([.][0-9]*)?{_SPACE}$', 1) AS INT)"
+    ),
     "read_whole_int": f"TRY_CAST(regexp_extract(@1, '^{_SPACE}([+-]?[0-9]+){_SPACE}$', 1) AS INT)",
     "read_double": (
         f"TRY_CAST(regexp_extract(lower(@1), '^{_SPACE}({_NUMBER})[df]?{_SPACE}$', 1) || "
         f"regexp_extract(lower(@1), '^{_SPACE}([+-]?inf|[+-]?infinity|nan){_SPACE}$', 1) AS DOUBLE)"
     ),
     "read_time": (
-        f"try_strptime(replace(regexp_extract(@1, '^{_SPACE}({_TIME}){_ZONE}{_SPACE}$', 1), 'T', ' '), "
-        f"{_TIME_FORMATS})"
+        f"try_strptime(replace(regexp_extract(@1, '^{_SPACE}({_TIME}){_ZONE}{_SPACE}$', 1), "
+        f"'T', ' '), {_TIME_FORMATS})"
     ),
     "finite": "CASE WHEN isfinite(@1) THEN @1 END",
     "cents": "coalesce(TRY_CAST(round(@1 * 100) AS BIGINT), 0)",

@@ -40,7 +40,7 @@ def _marks(updates: DataFrame, batch_no: int) -> DataFrame:
 
 def _alert_changes(marks: DataFrame, batch_no: int, patience: timedelta) -> DataFrame:
     """The verdict on each started order that a batch touched, or whose time ran out during it."""
-    starts, ends, clocks = (marks.where(F.col("kind") == kind) for kind in ("start", "end", "clock"))
+    starts, ends, clocks = (marks.where(marks.kind == kind) for kind in ("start", "end", "clock"))
     time = F.col("changed_at")
     earlier = F.when(F.col("batch_no") < batch_no, time)
     # The two times travel as text, which no time zone can shift.
@@ -48,7 +48,8 @@ def _alert_changes(marks: DataFrame, batch_no: int, patience: timedelta) -> Data
     before, now = (F.lit(reading).cast("timestamp_ntz") for reading in readings)
 
     touched = marks.where(F.col("batch_no") == batch_no)
-    ran_out = starts.where((time < now - patience) & (before.isNull() | (time >= before - patience)))
+    was_in_time = before.isNull() | (time >= before - patience)
+    ran_out = starts.where(was_in_time & (time < now - patience))
     affected = touched.unionByName(ran_out).select("order_id").distinct()
     started = (
         lookup(starts, affected, "order_id", "left_semi")
@@ -71,13 +72,13 @@ def alert_on_stalled_orders(
     """Keep a table of the orders that stayed, or still are, in processing for too long.
 
     An order starts at its earliest update to ``processing``, and is resolved by the first later
-    update that ships, delivers, cancels or deletes it. The clock is the latest ``changed_at`` of the
-    whole feed, so an alert is raised even if the order is never heard of again.
+    update that ships, delivers, cancels or deletes it. The clock is the latest ``changed_at`` of
+    the whole feed, so an alert is raised even if the order is never heard of again.
 
-    A late update may correct or withdraw an alert, which Spark's event-time timers cannot do. So the
-    relevant times are appended to a narrow log in the checkpoint folder, and each batch judges the
-    affected orders anew. Only earliest and latest times are taken from the log, so the copies that
-    a replayed batch leaves in it do no harm.
+    A late update may correct or withdraw an alert, which Spark's event-time timers cannot do. So
+    the relevant times are appended to a narrow log in the checkpoint folder, and each batch judges
+    the affected orders anew. Only earliest and latest times are taken from the log, so the copies
+    that a replayed batch leaves in it do no harm.
     """
     spark = updates.sparkSession
     log_dir = files.join(sink.checkpoint_dir, "marks")

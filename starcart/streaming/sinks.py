@@ -62,7 +62,7 @@ class Sink:
     def for_each_batch(
         self, changes: DataFrame, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``store`` with each batch and its number. It may see a batch twice after a failure."""
+        """Call ``store`` with each batch and its number. After a failure it may see one twice."""
         return self._writer(changes).outputMode("update").foreachBatch(store).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:

@@ -207,3 +207,18 @@ EXPORT_TABLES = (*SHOP_TABLES, CATEGORY_TRANSLATION)
 
 # Table name to file name, for every file that a complete export holds.
 MANIFEST = {spec.name: spec.file_name for spec in EXPORT_TABLES}
+FILE_PREFIX = "shop_"
+
+
+def spec_of(table: str) -> TableSpec:
+    """The spec of the export table with that name."""
+    for spec in EXPORT_TABLES:
+        if spec.name == table:
+            return spec
+    raise ValueError(f"the export has no table {table}; its tables are: {', '.join(MANIFEST)}")
+
+
+def manifest(file_prefix: str, own_names: Mapping[str, str]) -> dict[str, str]:
+    """The manifest of an export whose files start with another prefix, or have their own names."""
+    prefixed = {spec.name: spec.file_name.replace(FILE_PREFIX, file_prefix) for spec in SHOP_TABLES}
+    return MANIFEST | prefixed | {spec_of(table).name: name for table, name in own_names.items()}

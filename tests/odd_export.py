@@ -17,7 +17,7 @@ _ODD_DOUBLES = ["", "12,5", "$9.90", "NaN", "-inf", "0", "-0.0", "-5.25", " 7.5\
 _ODD_INTS = ["", "n/a", "1e2", "2147483648", "4.7", "4.0", "007", " 3 ", "-1", "0", "9"]
 _CITIES = ["São Lume", "sa\u0303o lume", "SÃO  LUME ", "sao\tlume", "Vale, Alto", 'O "Porto"', " "]
 _STATES = ["XA", "XA", "XB", "xb", "XC"]
-_STATUSES = ["delivered", "delivered", "processing", "shipped", "canceled", "unavailable", "DELIVERED"]
+_STATUSES = "delivered delivered processing shipped canceled unavailable DELIVERED".split()
 _CATEGORIES = ["toys", "tools", "books", "Toys", "games ", "lamps"]
 _WORDS = ["late", "broken", "CAFÉ", "cafe\u0301", "cafe", "fine", "great", "a1b", "👍", "null"]
 _JOINERS = [" ", ", ", "\n", "\r\n", ' "', "\\", "\t", "  "]
@@ -66,7 +66,7 @@ class _Maker:
     def rows(self, spec: tables.TableSpec, count: int, make) -> list[dict]:
         """Rows in which any value may be null, with some of them repeated."""
         made = [
-            {name: None if self.chance(0.05) else value for name, value in zip(spec.columns, make())}
+            {name: None if self.chance(0.05) else text for name, text in zip(spec.columns, make())}
             for _ in range(count)
         ]
         return made + self.random.choices(made, k=count // 10)
@@ -111,7 +111,8 @@ class _Maker:
         order_id = self.key("o", 160)
         days = [self.pick([-1, 0, 20, 60, 61]) for _ in range(2)]
         times = [self.time(self.day_of(order_id) + timedelta(days=day)) for day in days]
-        return [self.key("r", 300), order_id, self.integer(5), self.message(), self.message(), *times]
+        review_id, score = self.key("r", 300), self.integer(5)
+        return [review_id, order_id, score, self.message(), self.message(), *times]
 
     def updates(self) -> list[dict]:
         made = []
@@ -137,7 +138,8 @@ class _Maker:
         header = self.pick([names, names, names[::-1], names[1:], ["note", *names, "a,b"]])
         text = io.StringIO()
         quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        records = [[row.get(name, "x") for name in header] for row in self.random.choices(rows, k=6)]
+        chosen = self.random.choices(rows, k=6)
+        records = [[row.get(name, "x") for name in header] for row in chosen]
         records[1:4] = [records[1][:-1], [], [*records[3], "surplus"]]
         for record in [header, *records][: self.pick([0, 1, 7, 7, 7, 7])]:
             line_end = self.pick(["\n", "\r\n"])

@@ -61,7 +61,8 @@ def test_strict_typing_names_the_bad_value(spark, kind, text, settings):
     with session_settings(spark, settings):
         typed = frame(spark, [(text,)], "cell string").select(cast_text_strictly("cell", kind, "t"))
 
-        with pytest.raises(PySparkException, match=f"t.cell is not a valid {kind.data_type}: {text}"):
+        message = f"t.cell is not a valid {kind.data_type}: {text}"
+        with pytest.raises(PySparkException, match=message):
             typed.collect()
 
 
@@ -90,7 +91,8 @@ def test_only_geolocation_and_the_lookup_keep_unknown_columns(spark):
     keeping = [
         spec
         for spec in tables.EXPORT_TABLES
-        if "odd.name" in clean(raw_frame(spark, spec, []).selectExpr("'x' AS `odd.name`", "*"), spec).columns
+        if "odd.name"
+        in clean(raw_frame(spark, spec, []).selectExpr("'x' AS `odd.name`", "*"), spec).columns
     ]
 
     assert keeping == [tables.GEOLOCATION, tables.CATEGORY_TRANSLATION]

@@ -5,7 +5,9 @@ import pytest
 from starcart.catalog import JOBS
 from starcart.cli import main
 from starcart.plans.backfill import month_report
-from starcart.plans.order_changes import order_table
+from starcart.plans.order_changes import last_order_table, order_table
+from starcart.shop import Shop
+from starcart.sources.layers import replace_parquet
 from tests.support import assert_rows, query, write_source_files
 
 
@@ -28,6 +30,33 @@ def test_each_stage_runs_alone(spark, tmp_path, warehouse):
     assert_rows(warehouse.read(spark, "fact_orders").select("order_id"), [(True,), (False,)])
 
 
+def test_an_export_may_name_its_files_differently(spark, tmp_path, caplog):
+    source, raw = tmp_path / "source", tmp_path / "raw"
+    write_source_files(source, {"shop_sellers": [{"seller_id": "007"}]})
+    for path in list(source.iterdir()):
+        path.rename(source / path.name.replace("shop_", "acme_").replace("category_", "own_"))
+    names = ["--file-prefix", "acme_", "--file", "category_translation=own_translation.csv"]
+
+    assert run("extract", source, raw, *names) == 0
+    assert run("extract", source, raw, "--file", "vendors=vendors.csv") == 1
+
+    assert_rows(Shop(spark, str(raw)).sellers().select("seller_id"), [("007",)])
+    assert "no table vendors" in caplog.text
+
+
+def test_verify_fails_until_the_loaded_table_is_restored(spark, tmp_path, warehouse, caplog):
+    output, url = tmp_path / "output", ["--url", warehouse.url]
+    replace_parquet(spark.range(3), str(output / "things"))
+    assert run("load", output, *url) == 0
+    replace_parquet(spark.range(1, 4), str(output / "things"))
+
+    assert run("verify", output, *url) == 1
+    assert run("restore", output / "things") == 0
+    assert run("verify", output, *url) == 0
+
+    assert "things differs in id (3 rows, 3 loaded)" in caplog.text
+
+
 def test_a_failed_refresh_sets_the_exit_status(spark, tmp_path, warehouse, caplog):
     status = run("refresh", tmp_path, tmp_path / "lake", "--url", warehouse.url, "--retries", 0)
 
@@ -60,6 +89,29 @@ def test_updates_are_merged_in_a_batch_or_as_a_stream(spark, odd_export, tmp_pat
     assert_rows(order_table(spark, str(table)).read().select("update_id"), expected)
 
 
+def test_a_merge_can_start_from_the_published_fact(spark, odd_export, tmp_path):
+    updates, last = f"{odd_export}/order_updates.parquet", tmp_path / "last"
+    assert run("run", "fact_orders", odd_export, "--set", f"lake_dir={tmp_path}") == 0
+
+    options = ["--start-from", tmp_path / "output" / "fact_orders", "--last-orders", last]
+    assert run("merge", updates, tmp_path / "orders", *options) == 0
+
+    rebuilt = "SELECT customer_id, max(order_purchase_timestamp) FROM current_orders GROUP BY ALL"
+    assert_rows(last_order_table(spark, str(last)).read(), query(odd_export, rebuilt))
+
+
+def test_drops_are_audited_where_they_land(spark, tmp_path, caplog):
+    assert run("run", "header_check", tmp_path) == 1
+    (tmp_path / "drops" / "monday").mkdir(parents=True)
+    (tmp_path / "drops" / "monday" / "shop_sellers_dataset.csv").write_text("seller_id\n007\n")
+
+    options = ["--set", "table=shop_sellers", "--out", tmp_path / "sellers"]
+    assert run("run", "csv_scan", tmp_path, *options) == 0
+
+    assert "has no table landed_files" in caplog.text
+    assert_rows(spark.read.parquet(str(tmp_path / "sellers")).select("seller_id"), [("007",)])
+
+
 def test_backfill_reloads_the_named_month(spark, odd_export, tmp_path):
     assert run("backfill", odd_export, tmp_path / "t") == 0
     assert run("backfill", odd_export, tmp_path / "t", "--month", "unknown", "--load-no", 2) == 0
@@ -72,3 +124,9 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert run("jobs") == 0
 
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_a_job_is_described_with_its_settings(capsys):
+    assert run("jobs", "seller_rolling_revenue") == 0
+
+    assert "--set days=30" in capsys.readouterr().out

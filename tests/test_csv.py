@@ -76,6 +76,13 @@ def test_ragged_records_in_several_files(spark, tmp_path, max_task_bytes):
     assert "hashpartitioning" not in final_plan(rows)
 
 
+def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_bytes(b'a,b\r\n1,2\n3,"x\r\ny"\n5,6\r\n')
+
+    assert_rows(read_csv(spark, str(path)), [("1", "2"), ("3", "x\r\ny"), ("5", "6")])
+
+
 def test_stray_quotes_fall_back_to_reading_from_the_start(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('a,b\n5" disk,1\n"two\nlines",2\n')
@@ -103,7 +110,8 @@ def test_landed_files_are_read_by_their_own_headers(spark, rows):
     header = ("seller_city", "unknown", "seller_id")
     stray_quote = '5" disk,,s1'
     text = "﻿" + as_csv([header, *rows], "\r\n") + stray_quote
-    files = frame(spark, [("d/shop_sellers_dataset.csv", text)], "file_path string, file_text string")
+    schema = "file_path string, file_text string"
+    files = frame(spark, [("d/shop_sellers_dataset.csv", text)], schema)
 
     records = landed.read_records(files, tables.SELLERS).drop("file_path")
 
@@ -120,6 +128,9 @@ def test_drops_are_read_from_a_folder(spark, tmp_path):
 
     assert_rows(
         audit.where("status != 'missing'"),
-        [("monday", "category_translation", "loaded", 2, 1, 1), ("monday", "shop_orders", "empty", 1, 0, 0)],
+        [
+            ("monday", "category_translation", "loaded", 2, 1, 1),
+            ("monday", "shop_orders", "empty", 1, 0, 0),
+        ],
     )
     assert audit.count() == 9

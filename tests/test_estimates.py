@@ -24,7 +24,8 @@ def assert_counts_and_estimates(rows, exact):
 
 @both_exports
 def test_column_cardinality(spark, export):
-    exact = "SELECT table_name, column_name, count(value), count(DISTINCT value) FROM raw_cells GROUP BY ALL"
+    exact = """SELECT table_name, column_name, count(value), count(DISTINCT value)
+               FROM raw_cells GROUP BY ALL"""
 
     assert_counts_and_estimates(approx_column_cardinality(spark, export), query(export, exact))
 

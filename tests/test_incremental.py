@@ -17,7 +17,7 @@ CHANGE = "key string, value string, at int, is_deleted boolean"
 
 def test_the_latest_version_wins_whatever_the_order_of_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["at"], max_folders=2)
-    stored = [("kept", "x"), ("kept", "x"), ("changed", "x"), ("changed", "y"), ("gone", "x"), (None, "x")]
+    stored = [("kept", "x")] * 2 + [("changed", "x"), ("changed", "y"), ("gone", "x"), (None, "x")]
     table.create(frame(spark, stored, "key string, value string"))
     batches = [
         [("changed", "new", 5, False), ("gone", None, 5, True), ("back", None, 1, True)],
@@ -78,14 +78,16 @@ def test_reversed_and_replayed_batches_equal_a_rebuild(spark, odd_export, tmp_pa
 def test_reloading_months_leaves_the_files_of_other_months_alone(spark, tmp_path):
     def fact(*months):
         rows = [("o", month and datetime(2023, month, 28, 23), 1) for month in months]
-        return frame(spark, rows, "order_id string, order_purchase_timestamp timestamp_ntz, is_delivered int")
+        schema = "order_id string, order_purchase_timestamp timestamp_ntz, is_delivered int"
+        return frame(spark, rows, schema)
 
     table = tmp_path / "orders"
     backfill.store_by_month(fact(1, 2, 3, None), str(table))
-    january = {path: path.stat().st_mtime_ns for path in (table / "purchase_month=2023-01").iterdir()}
+    january = {path: path.stat().st_mtime_ns for path in table.glob("purchase_month=2023-01/*")}
 
     for _ in range(2):
-        backfill.reload_months(fact(1, 1, 2, 2, 4), str(table), ["2023-02", "2023-03", "2023-04"], 2)
+        months = ["2023-02", "2023-03", "2023-04"]
+        backfill.reload_months(fact(1, 1, 2, 2, 4), str(table), months, 2)
 
     assert_rows(
         backfill.month_report(spark, str(table)),

@@ -46,6 +46,28 @@ def test_a_failed_swap_puts_the_old_folder_back(spark, tmp_path):
     assert (tmp_path / "table" / "data").read_text() == "old"
 
 
+def test_restoring_exchanges_a_table_with_its_last_copy(spark, tmp_path):
+    table = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError, match="no earlier copy"):
+        files.restore(spark, table)
+    for count in (1, 2, 3):
+        replace_parquet(spark.range(count), table)
+
+    for expected in (2, 3):
+        files.restore(spark, table)
+        assert spark.read.parquet(table).count() == expected
+
+
+def test_a_table_lost_between_the_two_renames_of_a_swap_is_restored(spark, tmp_path):
+    table = str(tmp_path / "table")
+    replace_parquet(spark.range(4), table)
+    files.retire(spark, table)
+
+    files.restore(spark, table)
+
+    assert spark.read.parquet(table).count() == 4
+
+
 def test_writing_audits_rows_and_nulls(spark, tmp_path):
     rows = frame(spark, [("a", None), (None, None), ("", 1)], "`x.y` string, n int")
 
@@ -74,7 +96,9 @@ def test_an_empty_layer_has_no_tables_but_an_absent_one_is_an_error(spark, tmp_p
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
-    assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
+    stored = materialize(spark.range(3)).inputFiles()
+
+    assert stored and all(shared.removeprefix("file:") in name for name in stored)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

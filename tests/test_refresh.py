@@ -14,6 +14,7 @@ from starcart.catalog import JOBS
 from starcart.operators import star
 from starcart.operators.cleaning import CleaningRules, KeyPolicy
 from starcart.plans import read_back, stages
+from starcart.plans.reconcile import reconcile
 from starcart.plans.refresh import Refresh, RefreshFailed
 from starcart.plans.run_state import RefreshInProgress, exclusive_run
 from starcart.sources.layers import Lake, read_layer, read_raw_layer
@@ -83,6 +84,18 @@ def test_reports_also_run_on_the_processed_layer(spark, finished, same_export, n
     assert_matches_sql(report, same_export, expected_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", ["quarantine_rejects", "order_summary"])
+def test_jobs_also_run_on_the_source_files_and_the_raw_layer(spark, finished, same_export, name):
+    for folder in (finished.source_dir, finished.lake.raw):
+        assert_matches_sql(JOBS[name](spark, folder), same_export, expected_sql(JOBS[name]))
+
+
+def test_the_warehouse_holds_what_the_output_layer_does(spark, finished):
+    verdicts = reconcile(spark, finished.lake.output, finished.warehouse)
+
+    assert_rows(verdicts["table_name", "matches"], [(t.name, True) for t in star.STAR_TABLES])
+
+
 def test_extract_reports_nulls_and_takes_other_file_names(spark, source_rows, tmp_path, caplog):
     source = write_source_files(tmp_path / "source", source_rows)
     Path(source, "shop_sellers_dataset.csv").rename(Path(source, "vendors.csv"))
