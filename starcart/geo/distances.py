@@ -1,6 +1,6 @@
 """Distances between sellers and customers, measured between the centres of their zip prefixes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.columns import or_zero
@@ -15,19 +15,28 @@ _CUSTOMER_PREFIX = "customer_zip_code_prefix"
 _SELLER_PREFIX = "seller_zip_code_prefix"
 
 
-def lines_with_distance(shop: Shop) -> DataFrame:
-    """Every order line with its order's columns and ``distance_km``, null if an end is unknown."""
+def located_parties(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """The sellers and the accounts, with the coordinates that ``shipping_km`` needs."""
     centres = prefix_centres(shop)
-    sellers = lookup(
-        shop.sellers(), centres.toDF(_SELLER_PREFIX, "from_lat", "from_lng"), _SELLER_PREFIX
-    )
-    accounts = lookup(
-        shop.accounts(), centres.toDF(_CUSTOMER_PREFIX, "to_lat", "to_lng"), _CUSTOMER_PREFIX
+    origins = centres.toDF(_SELLER_PREFIX, "from_lat", "from_lng")
+    destinations = centres.toDF(_CUSTOMER_PREFIX, "to_lat", "to_lng")
+    return (
+        lookup(shop.sellers(), origins, _SELLER_PREFIX),
+        lookup(shop.accounts(), destinations, _CUSTOMER_PREFIX),
     )
+
+
+def shipping_km() -> Column:
+    """The distance from a located seller to a located account, or null if either is unknown."""
+    return great_circle_km("from_lat", "from_lng", "to_lat", "to_lng")
+
+
+def lines_with_distance(shop: Shop) -> DataFrame:
+    """Every order line with its order's columns and ``distance_km``."""
+    sellers, accounts = located_parties(shop)
     orders = lookup(shop.orders(), accounts, "customer_id")
-    return lookup(lookup(shop.lines(), sellers, "seller_id"), orders, "order_id").withColumn(
-        "distance_km", great_circle_km("from_lat", "from_lng", "to_lat", "to_lng")
-    )
+    lines = lookup(shop.lines(), sellers, "seller_id")
+    return lookup(lines, orders, "order_id").withColumn("distance_km", shipping_km())
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100) -> DataFrame:

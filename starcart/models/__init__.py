@@ -1 +1,7 @@
 """Statistical models fitted on the star: forecasts, predictions and clusterings."""
+
+from datetime import date
+
+# Unless they are given another day, predictive models learn from what was known before this one
+# and score what came after, so that their result can be held against what really happened.
+CUTOFF = date(2023, 9, 1)

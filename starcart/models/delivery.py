@@ -2,91 +2,117 @@
 
 The models learn from orders delivered before a cutoff and score those purchased from then on, next
 to what really happened. Of a scored order they see only what is known when it is placed: the
-distance, its sellers' earlier speed of handover, the season and the promised date.
+distance from its first seller, how fast that seller has handed over before, how fast parcels have
+reached the buyer's state, the season and the promised date.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcart.functions.casts import presence
 from starcart.functions.columns import or_zero
 from starcart.functions.times import calendar_days, elapsed_days
-from starcart.geo.distances import lines_with_distance
+from starcart.geo.distances import located_parties, shipping_km
+from starcart.models import CUTOFF
 from starcart.models.linear import fit_logistic, fit_ridge
 from starcart.operators.joins import lookup
 from starcart.shop import DELIVERED, HANDED_OVER, PROMISED, PURCHASED, Shop, days_late
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import materialize, materialize_observed
 
-CUTOFF = date(2023, 9, 1)
-
-# A seller's record is blended with this many orders' worth of the marketplace's average.
+# A seller's or a state's record is blended with this many orders' worth of the overall average.
 _PRIOR_ORDERS = 1.0
 
 
-def _is_training(cutoff: date) -> Column:
-    return (F.col(DELIVERED) >= F.col(PURCHASED)) & (F.to_date(DELIVERED) < cutoff)
+def _first_sellers(shop: Shop) -> DataFrame:
+    """Per order, the seller of its first line that names one."""
+    line = F.struct(F.length("order_item_id"), "order_item_id", "seller_id")
+    return (
+        shop.lines()
+        .dropna(subset="seller_id")
+        .groupBy("order_id")
+        .agg(F.min(line)["seller_id"].alias("seller_id"))
+    )
 
 
-def _shipping_features(shop: Shop, cutoff: date) -> DataFrame:
-    """Per order with lines: the mean distance, and its sellers' mean log of days until handover."""
-    handling = elapsed_days(PURCHASED, HANDED_OVER)
-    in_order = F.col(HANDED_OVER).between(F.col(PURCHASED), F.col(DELIVERED))
-    is_evidence = _is_training(cutoff) & in_order & F.col("seller_id").isNotNull()
-    shipments = materialize(
-        lines_with_distance(shop)
-        .groupBy("order_id", "seller_id")
-        .agg(
-            F.max("distance_km").alias("distance_km"),
-            F.max(F.when(is_evidence, F.log1p(handling))).alias("handling"),
-        )
-    )
-    records = shipments.groupBy("seller_id").agg(
-        F.sum("handling").alias("total"), F.count("handling").alias("orders")
+def _deliveries(shop: Shop, cutoff: date) -> DataFrame:
+    """The delivered orders with their outcomes, and what those before ``cutoff`` show.
+
+    That is the logarithm of the days until handover, of the days in transit and of the distance.
+    """
+    sellers, accounts = located_parties(shop)
+    orders = shop.delivered_orders().join(_first_sellers(shop), "order_id", "left")
+    is_training = F.to_date(DELIVERED) < cutoff
+    is_evidence = is_training & F.col(HANDED_OVER).between(F.col(PURCHASED), F.col(DELIVERED))
+    evidence = {
+        "handling": elapsed_days(PURCHASED, HANDED_OVER),
+        "transit": elapsed_days(HANDED_OVER, DELIVERED),
+        "way": shipping_km() / 1000,
+    }
+    return lookup(lookup(orders, sellers, "seller_id"), accounts, "customer_id").select(
+        "order_id",
+        "seller_id",
+        "customer_state",
+        shipping_km().alias("distance_km"),
+        F.month(PURCHASED).alias("month"),
+        calendar_days(PURCHASED, PROMISED).alias("promised_days"),
+        F.col("delivery_days").alias("actual_days"),
+        (days_late() > 0).cast("int").alias("is_late"),
+        is_training.alias("is_training"),
+        (F.to_date(PURCHASED) >= cutoff).alias("is_scored"),
+        *[F.when(is_evidence, F.log1p(value)).alias(name) for name, value in evidence.items()],
     )
-    average = shipments.agg(or_zero(F.avg("handling"))).scalar()
-    # A training order is left out of its own sellers' records, as a new order would be.
-    total = or_zero("total") - or_zero("handling") + _PRIOR_ORDERS * average
-    orders = or_zero("orders") - F.col("handling").isNotNull().cast("int") + _PRIOR_ORDERS
-    return (
-        lookup(shipments, records, "seller_id")
-        .withColumn("expected", total / orders)
-        .groupBy("order_id")
-        .agg(F.avg("distance_km").alias("distance_km"), F.avg("expected").alias("handling"))
+
+
+def _with_records(
+    orders: DataFrame, history: DataFrame, key: str, averages: Mapping[str, float]
+) -> DataFrame:
+    """Add ``usual_<name>`` for each name in ``averages``: its mean for the key in ``history``.
+
+    An order is left out of its own record, as a new order would be.
+    """
+    records = history.groupBy(key).agg(
+        *[F.sum(name).alias(f"sum_{name}") for name in averages],
+        *[F.count(name).alias(f"count_{name}") for name in averages],
     )
 
+    def usual(name: str) -> Column:
+        total = or_zero(f"sum_{name}") - or_zero(name) + _PRIOR_ORDERS * averages[name]
+        count = F.col(f"count_{name}") - presence(name) + _PRIOR_ORDERS
+        return F.coalesce(total / count, F.lit(averages[name])).alias(f"usual_{name}")
+
+    return lookup(orders, records, key).select(*orders.columns, *map(usual, averages))
+
 
 def _examples(shop: Shop, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The orders to train on and those to score, with features and outcomes."""
-    orders = materialize(
-        shop.delivered_orders()
-        .join(_shipping_features(shop, cutoff), "order_id", "left")
-        .select(
-            "order_id",
-            "distance_km",
-            "handling",
-            F.month(PURCHASED).alias("month"),
-            calendar_days(PURCHASED, PROMISED).alias("promised_days"),
-            F.col("delivery_days").alias("actual_days"),
-            (days_late() > 0).cast("int").alias("is_late"),
-            _is_training(cutoff).alias("is_training"),
-            (F.to_date(PURCHASED) >= cutoff).alias("is_scored"),
-        )
+    recorded = {"seller_id": ["handling"], "customer_state": ["transit", "way"]}
+    history, averages = materialize_observed(
+        _deliveries(shop, cutoff),
+        **{name: or_zero(F.avg(name)) for names in recorded.values() for name in names},
     )
+    orders = history
+    for key, names in recorded.items():
+        orders = _with_records(orders, history, key, {name: averages[name] for name in names})
+    orders = materialize(orders.drop(*recorded, *averages))
     return orders.where("is_training"), orders.where("is_scored")
 
 
 def _fit_log_days(training: DataFrame) -> Column:
     """The expected ``log(1 + days)``. On that scale the mean is close to the median duration."""
-    distance, handling = or_zero("distance_km") / 1000, or_zero("handling")
+    distance, handling = or_zero("distance_km") / 1000, F.col("usual_handling")
     features = [
         F.sqrt(distance),
         F.log1p(distance),
+        F.col("distance_km").isNull(),
         handling,
         handling**2,
         handling * F.log1p(distance),
-        F.col("distance_km").isNull(),
-        F.col("handling").isNull(),
+        # Together these tell a slow state from one that is merely far from its sellers.
+        F.col("usual_transit"),
+        F.col("usual_way"),
         *[F.col("month") == month for month in range(1, 13)],
     ]
     return fit_ridge(training, features, F.log1p("actual_days"), penalty=0.001)

@@ -35,16 +35,13 @@ def fit_ridge(rows: DataFrame, features: Sequence[Column], label: Column, penalt
 def fit_logistic(
     rows: DataFrame, features: Sequence[Column], label: Column, penalty: float
 ) -> Column:
-    """The probability that the 0/1 ``label`` is 1, by logistic regression on ``rows``."""
-    constant = one_class_probability(rows, label)
-    if constant is not None:
-        return constant
+    """The probability that the 0/1 ``label`` is 1, by logistic regression on ``rows``.
+
+    If they lack a class, so that no model fits them, it is their smoothed share of 1s.
+    """
+    total, positive = rows.agg(F.count("*"), F.count_if(label == 1)).first()
+    if positive in (0, total):
+        return F.lit((positive + 1) / (total + 2))
     regression = LogisticRegression(family="binomial", regParam=penalty, tol=1e-9)
     log_odds = _as_expression(regression.fit(_examples(rows, features, label)), features)
     return 1 / (1 + F.exp(-log_odds))
-
-
-def one_class_probability(rows: DataFrame, label: Column) -> Column | None:
-    """The smoothed share of 1s if ``rows`` lack a class, so that no model fits them; else None."""
-    total, positive = rows.agg(F.count("*"), F.count_if(label == 1)).first()
-    return F.lit((positive + 1) / (total + 2)) if positive in (0, total) else None

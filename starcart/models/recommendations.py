@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcart.functions.columns import or_zero
+from starcart.models import CUTOFF
 from starcart.operators.joins import lookup
 from starcart.operators.ordered import scan_in_order
 from starcart.shop import CATEGORY, PERSON, PURCHASED, Shop
 from starcart.sources.scratch import materialize, materialize_counted
 
-CUTOFF = date(2023, 9, 1)
-
 # The market's taste counts as much as this many of the person's own purchases.
 MARKET_WEIGHT = 3.0
 _OVERALL = "overall"

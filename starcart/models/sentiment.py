@@ -1,39 +1,57 @@
 """Telling unhappy customers from happy ones by the terms of their whole message."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.text import terms
-from starcart.models.linear import one_class_probability
+from starcart.models import CUTOFF
 from starcart.reports.reviews import opinions
 from starcart.shop import ANSWERED, MESSAGE, Shop
 
-CUTOFF = date(2023, 9, 1)
+_TERM_BUCKETS = 2**17
 
 
-def review_sentiment_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Tell from its message alone whether a review answered from ``cutoff`` on has a low score.
+def _vectorised(reviews: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="terms", outputCol="held", numFeatures=_TERM_BUCKETS, binary=True)
+    return hashing.transform(reviews.withColumn("terms", terms(MESSAGE)))
+
+
+def _fit_log_odds(training: DataFrame) -> tuple[float, np.ndarray]:
+    """Naive Bayes: the log odds of a low score, and what each bucket of terms adds to them.
 
-    Naive Bayes learns from the earlier reviews in one pass. Terms are hashed, so the model has a
-    fixed size whatever the vocabulary, and scoring needs no shuffle.
+    Every term is given one extra occurrence, divided between the classes as all terms are. MLlib
+    would give both classes the same, which makes every rare term count for the smaller class.
     """
-    reviews = opinions(Shop(spark, data_dir))
-    earlier = reviews.where(F.to_date(ANSWERED) < cutoff)
-    later = reviews.where(F.to_date(ANSWERED) >= cutoff)
+    messages, holders = np.zeros(2), np.zeros((2, _TERM_BUCKETS))
+    per_class = training.groupBy("is_low").agg(F.count("*"), Summarizer.numNonZeros(F.col("held")))
+    for is_low, count, held in per_class.collect():
+        messages[is_low], holders[is_low] = count, held.toArray()
+    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
+    high, low = np.log1p(holders / shares)
+    return math.log((messages[1] + 1) / (messages[0] + 1)), low - high
 
-    probability = one_class_probability(earlier, F.col("is_low"))
-    if probability is None:
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)
 
-        def vectorised(rows: DataFrame) -> DataFrame:
-            return hashing.transform(rows.withColumn("terms", terms(MESSAGE)))
+def review_sentiment_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Tell from its message alone whether a review answered from ``cutoff`` on has a low score.
 
-        model = NaiveBayes(labelCol="is_low", smoothing=0.1).fit(vectorised(earlier))
-        later = model.transform(vectorised(later))
-        probability = vector_to_array(F.col("probability"))[1]
-    return later.select("review_id", "order_id", "is_low", probability.alias("low_probability"))
+    The model learns from the earlier reviews in one pass. Terms are hashed, so it has a fixed size
+    whatever the vocabulary, and scoring needs no shuffle.
+    """
+    reviews = _vectorised(opinions(Shop(spark, data_dir)))
+    prior, weights = _fit_log_odds(reviews.where(F.to_date(ANSWERED) < cutoff))
+
+    weighing = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="held", outputCol="evidence"
+    )
+    evidence = F.unwrap_udt("evidence")["values"]
+    log_odds = F.aggregate(evidence, F.lit(prior), lambda total, weight: total + weight)
+    return weighing.transform(reviews.where(F.to_date(ANSWERED) >= cutoff)).select(
+        "review_id", "order_id", "is_low", (1 / (1 + F.exp(-log_odds))).alias("low_probability")
+    )

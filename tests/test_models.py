@@ -163,6 +163,15 @@ def test_sentiment_ignores_case_spacing_and_unicode_form_and_reads_to_the_end(sp
     assert chances["blank"] == [pytest.approx(0.5)]
 
 
+def test_unknown_words_do_not_count_for_the_rarer_verdict(spark, tmp_path):
+    training = [review(0, "1", "broken")] * 4 + [review(0, "5", "fine")] * 14
+    chatter = " ".join(first + second for first in "uvwxyz" for second in "uvwxyz")
+    scored = [review(0, "5", text, "2024") for text in ("", chatter)]
+    export = write_export(tmp_path, shop_order_reviews=training + scored)
+
+    assert_rows(review_sentiment_model(spark, export).select("low_probability"), [(0.25,)] * 2)
+
+
 def test_planted_complaint_topics_are_recovered(spark, tmp_path):
     draw = random.Random(0)
     themes = [[f"{theme}{letter}" for letter in "abcdefghij"] for theme in ("late", "torn", "fake")]
