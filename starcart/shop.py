@@ -83,11 +83,15 @@ class Shop:
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:
-        for stored_name in filter(None, [f"{name}.parquet", name, tables.MANIFEST.get(name)]):
-            path = files.join(self._data_dir, stored_name)
-            if files.exists(self._spark, path):
-                is_csv = path.endswith(".csv") or files.holds_any(self._spark, path, "*.csv")
-                return read_csv(self._spark, path) if is_csv else self._spark.read.parquet(path)
+        spark, path = self._spark, files.join(self._data_dir, name)
+        if files.exists(spark, f"{path}.parquet"):
+            return spark.read.parquet(f"{path}.parquet")
+        if files.exists(spark, path):
+            is_csv = files.holds_any(spark, path, "*.csv")
+            return read_csv(spark, path) if is_csv else spark.read.parquet(path)
+        source_file = files.join(self._data_dir, tables.MANIFEST.get(name, name))
+        if files.exists(spark, source_file):
+            return read_csv(spark, source_file)
         raise FileNotFoundError(f"{self._data_dir} has no table {name}")
 
     def raw(self, spec: TableSpec) -> DataFrame:

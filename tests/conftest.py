@@ -1,8 +1,11 @@
+"""The session, exports and database that all tests share."""
+
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starcart import tables
 from starcart.sources.warehouse import Warehouse
 from tests.odd_export import odd_tables
 from tests.support import write_export
@@ -38,6 +41,22 @@ def odd_export(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def source_rows():
+    """The nine tables of the odd export as CSV can hold them, with null for empty text."""
+    odd = odd_tables()
+    return {
+        table: [{name: value or None for name, value in row.items()} for row in odd[table]]
+        for table in tables.MANIFEST
+    }
+
+
+@pytest.fixture(scope="session")
+def csv_export(source_rows, tmp_path_factory):
+    """``source_rows`` as Parquet, for SQL that checks what has passed through CSV files."""
+    return write_export(tmp_path_factory.mktemp("as_csv"), **source_rows)
+
+
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"))

@@ -14,6 +14,7 @@ from starcart.sources.csv_files import read_csv, read_manifest, replace_csv
 from tests.support import MANY_PARTITIONS, assert_rows, final_plan, frame, session_settings
 
 NASTY = ["a\nb", "a\r\nb", "\r", "\n\n", ' "x", y ', '""', "\\", '\\"', "#c", "null", " ", "", "é👍"]
+NASTY += ["a\0b", "\0", "\ufeffa", "\u2028", "\x85"]
 TEXT = st.one_of(st.sampled_from(NASTY), st.text(alphabet='ab ,"\\\n\r\t#é', max_size=12))
 ROWS = st.lists(st.tuples(TEXT, TEXT, TEXT), min_size=15, max_size=40)
 FEW_EXAMPLES = settings(
@@ -54,7 +55,7 @@ def test_written_text_reads_back_unchanged(spark, tmp_path, rows):
 def test_a_file_reads_the_same_whole_or_in_blocks(spark, tmp_path, line_end, rows):
     rows = [*rows, ("x", "a record over\nseveral blocks\n" * 12, "y"), *zip(NASTY, NASTY, NASTY)]
     path = tmp_path / "export.csv"
-    path.write_bytes(("﻿" + as_csv([("a", "b.b", "c"), (), *rows], line_end)).encode())
+    path.write_bytes(("\ufeff" + as_csv([("a", "b.b", "c"), (), *rows], line_end)).encode())
 
     with session_settings(spark, TINY_BLOCKS):
         whole, in_blocks = read_csv(spark, str(path)), read_csv(spark, str(path), max_task_bytes=1)
@@ -83,9 +84,10 @@ def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path):
     assert_rows(read_csv(spark, str(path)), [("1", "2"), ("3", "x\r\ny"), ("5", "6")])
 
 
-def test_stray_quotes_fall_back_to_reading_from_the_start(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_stray_quotes_fall_back_to_reading_from_the_start(spark, tmp_path, line_end):
     path = tmp_path / "export.csv"
-    path.write_text('a,b\n5" disk,1\n"two\nlines",2\n')
+    path.write_bytes(line_end.join(["a,b", '5" disk,1', '"two\nlines",2', ""]).encode())
 
     assert split_records(spark, str(path)) is None
     assert_rows(read_csv(spark, str(path), 1), [('5" disk', "1"), ("two\nlines", "2")])
@@ -109,7 +111,7 @@ def test_landed_files_are_read_by_their_own_headers(spark, rows):
     rows = [*rows, ("x", 'long "text",\n' * 5000, "")]
     header = ("seller_city", "unknown", "seller_id")
     stray_quote = '5" disk,,s1'
-    text = "﻿" + as_csv([header, *rows], "\r\n") + stray_quote
+    text = "\ufeff" + as_csv([header, *rows], "\r\n") + stray_quote
     schema = "file_path string, file_text string"
     files = frame(spark, [("d/shop_sellers_dataset.csv", text)], schema)
 

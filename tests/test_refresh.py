@@ -20,27 +20,11 @@ from starcart.plans.run_state import RefreshInProgress, exclusive_run
 from starcart.sources.layers import Lake, read_layer, read_raw_layer
 from starcart.sources.warehouse import Warehouse
 from starcart.sql import expected_sql
-from tests.odd_export import odd_tables
-from tests.support import assert_matches_sql, assert_rows, query, write_export, write_source_files
+from tests.support import assert_matches_sql, assert_rows, query, write_source_files
 
 STAGES = ["extract", "clean", "transform", "load"]
 
 
-@pytest.fixture(scope="module")
-def source_rows():
-    """The odd export as CSV can hold it, with null for empty text."""
-    odd = odd_tables()
-    return {
-        table: [{name: value or None for name, value in row.items()} for row in odd[table]]
-        for table in tables.MANIFEST
-    }
-
-
-@pytest.fixture(scope="module")
-def same_export(source_rows, tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("parquet"), **source_rows)
-
-
 @pytest.fixture(scope="module")
 def finished(spark, source_rows, tmp_path_factory):
     root = tmp_path_factory.mktemp("refresh")
@@ -56,17 +40,17 @@ def test_the_raw_layer_equals_the_source(spark, finished, source_rows):
         assert_rows(rows, [row.values() for row in source_rows[table]])
 
 
-def test_the_output_layer_is_the_star(spark, finished, same_export):
+def test_the_output_layer_is_the_star(spark, finished, csv_export):
     output = read_layer(spark, finished.lake.output)
 
     assert set(output) == {table.name for table in star.STAR_TABLES}
     for name, rows in output.items():
-        assert_matches_sql(rows, same_export, expected_sql(JOBS[name]))
+        assert_matches_sql(rows, csv_export, expected_sql(JOBS[name]))
 
 
-def test_the_ledger_accounts_for_every_row(spark, finished, same_export):
+def test_the_ledger_accounts_for_every_row(spark, finished, csv_export):
     expected = query(
-        same_export,
+        csv_export,
         """SELECT star.table_name, source_table, raw.row_count, star.row_count, star.row_count,
                   star.row_count, sum(star.null_count + non_finite_count)
            FROM star_columns AS star JOIN star_tables USING (table_name)
@@ -78,16 +62,24 @@ def test_the_ledger_accounts_for_every_row(spark, finished, same_export):
 
 
 @pytest.mark.parametrize("name", ["order_lines_wide", "seller_scorecard", "zip_centres"])
-def test_reports_also_run_on_the_processed_layer(spark, finished, same_export, name):
+def test_reports_also_run_on_the_processed_layer(spark, finished, csv_export, name):
     report = JOBS[name](spark, finished.lake.processed)
 
-    assert_matches_sql(report, same_export, expected_sql(JOBS[name]))
+    assert_matches_sql(report, csv_export, expected_sql(JOBS[name]))
 
 
 @pytest.mark.parametrize("name", ["quarantine_rejects", "order_summary"])
-def test_jobs_also_run_on_the_source_files_and_the_raw_layer(spark, finished, same_export, name):
+def test_jobs_also_run_on_the_source_files_and_the_raw_layer(spark, finished, csv_export, name):
     for folder in (finished.source_dir, finished.lake.raw):
-        assert_matches_sql(JOBS[name](spark, folder), same_export, expected_sql(JOBS[name]))
+        assert_matches_sql(JOBS[name](spark, folder), csv_export, expected_sql(JOBS[name]))
+
+
+def test_a_second_refresh_changes_nothing(spark, finished):
+    before = read_back.row_ledger(spark, finished.lake, finished.warehouse).collect()
+
+    assert finished.run() == [(stage, "done", 1) for stage in STAGES]
+
+    assert_rows(read_back.row_ledger(spark, finished.lake, finished.warehouse), before)
 
 
 def test_the_warehouse_holds_what_the_output_layer_does(spark, finished):
