@@ -11,15 +11,13 @@ from starcart.operators.joins import lookup
 from starcart.shop import CATEGORY, Shop
 from starcart.sources.scratch import materialize, materialize_counted, materialize_observed
 
-# The products of a large basket meet in blocks of about this many, each pair of blocks on its own.
-_BLOCK_SIZE = 512
-
 
 class Baskets:
     """The baskets of a table of order lines, of every size.
 
     Baskets and products get numbers, ``basket`` and ``product``, which are a quarter as long as
-    their ids. The numbers are stored before they are used, so a rerun task cannot change them.
+    their ids. Products with the same largest basket are numbered in runs. The numbers are stored
+    before they are used, so a rerun task cannot change them.
 
     Attributes:
         count: the number of baskets.
@@ -51,6 +49,7 @@ class Baskets:
                 largest["basket"].alias("largest"),
                 largest["basket_size"].alias("largest_size"),
             )
+            .sortWithinPartitions("largest")
             .withColumn("product", F.monotonically_increasing_id()),
             most_links=F.max(F.greatest("product_orders", "largest_size")),
         )
@@ -66,27 +65,24 @@ class Baskets:
         return self.members.where(F.col("basket") != F.col("largest"))
 
 
-def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``product_a`` of ``left`` with ``product_b`` of ``right``, once per basket that holds both.
+def meetings(left: DataFrame, right: DataFrame, block_size: int = 512) -> DataFrame:
+    """Each row of ``left`` with the rows of ``right`` in the same basket.
 
-    Both are selections of ``Baskets.members``. A large basket is cut into blocks by product, and
-    the join key names a pair of blocks, so its work spreads over many tasks.
+    Both have a ``basket`` and a ``basket_size``, and their columns get the suffixes ``_a`` and
+    ``_b``. A basket is cut into one block per ``block_size`` products, and the join key names a
+    pair of blocks, so the work on a large basket spreads over many tasks.
     """
-    blocks = F.ceil(F.col("basket_size") / _BLOCK_SIZE)
+    blocks = F.ceil(F.col("basket_size") / block_size)
 
-    def side(members: DataFrame, product: str, own: str, other: str) -> DataFrame:
+    def side(members: DataFrame, own: str, other: str) -> DataFrame:
         return members.select(
             "basket",
-            F.col("product").alias(product),
-            F.pmod(F.xxhash64("product"), blocks).alias(own),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other),
+            *[F.col(name).alias(f"{name}_{own}") for name in members.columns if name != "basket"],
+            F.pmod(F.xxhash64(*members.columns), blocks).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
         )
 
-    return (
-        side(left, "product_a", "block_a", "block_b")
-        .join(side(right, "product_b", "block_b", "block_a"), ["basket", "block_a", "block_b"])
-        .select("product_a", "product_b")
-    )
+    return side(left, "a", "b").join(side(right, "b", "a"), ["basket", "block_a", "block_b"])
 
 
 def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:

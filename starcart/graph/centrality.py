@@ -21,15 +21,28 @@ _STEPS_PER_CHECK = 4
 _MAX_CHECKS = 150
 
 
-def _neighbour_counts(baskets: Baskets) -> DataFrame:
-    """Each product's distinct neighbours: its largest basket, and those it meets only elsewhere."""
-    homes = baskets.products.select("product", "largest").toDF("product_a", "basket")
-    met = meetings(baskets.outside_largest(), baskets.members).distinct()
-    questions = lookup(met, homes, "product_a", "inner").withColumnRenamed("product_b", "product")
+def neighbour_counts(baskets: Baskets) -> DataFrame:
+    """Each product's distinct neighbours: its largest basket, and those it meets only elsewhere.
+
+    Baskets are united as bitmaps, in words of 64 product numbers. As products are numbered in runs,
+    a bulk order fills few words, and even overlapping ones are never listed as pairs of products.
+    """
+    word = F.shiftright("product", 6).alias("word")
+    bitmaps = materialize(
+        baskets.members.groupBy("basket", "basket_size", word).agg(
+            F.expr("bit_or(shiftleft(1L, int(product & 63))) AS bits")
+        )
+    )
+    met = (
+        meetings(baskets.outside_largest(), bitmaps, block_size=4096)
+        .groupBy("product_a", "largest_a", "word_b")
+        .agg(F.bit_or("bits_b"))
+        .toDF("product", "basket", "word", "met")
+    )
     elsewhere = (
-        lookup(questions, baskets.members, ["basket", "product"], "left_anti")
-        .groupBy(F.col("product_a").alias("product"))
-        .agg(F.count("*").alias("elsewhere"))
+        lookup(met, bitmaps, ["basket", "word"])
+        .groupBy("product")
+        .agg(F.expr("sum(bit_count(met & ~coalesce(bits, 0))) AS elsewhere"))
     )
     neighbours = F.col("largest_size") - 1 + or_zero("elsewhere")
     return baskets.products.join(elsewhere, "product", "left").select(
@@ -140,5 +153,5 @@ def product_rank(
     else:
         raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
     rank_score = F.try_divide("score", F.lit(seen["products"])).alias("rank_score")
-    ranked = _neighbour_counts(baskets).join(scores, "product")
+    ranked = neighbour_counts(baskets).join(scores, "product")
     return ranked.select("product_id", "neighbour_count", rank_score)

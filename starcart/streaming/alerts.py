@@ -15,6 +15,7 @@ from starcart.operators.joins import lookup
 from starcart.shop import ANSWERED, PURCHASED, is_low_score
 from starcart.sources import files
 from starcart.sources.keyed_table import IS_DELETED, KeyedTable
+from starcart.streaming.repeats import first_sightings
 from starcart.streaming.sinks import Sink
 
 _RESOLVING_STATUSES = ("shipped", "delivered", "canceled", "unavailable")
@@ -104,20 +105,16 @@ def alert_on_bad_reviews(
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / within_days)
 
-    orders = (
+    orders = first_sightings(
         clean(raw_orders, tables.ORDERS)
         .where(F.col(PURCHASED).isNotNull())
         .select("order_id", "customer_id", PURCHASED)
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.array(period(PURCHASED), period(PURCHASED) + 1)))
-    )
-    complaints = (
+    ).withColumn("period", F.explode(F.array(period(PURCHASED), period(PURCHASED) + 1)))
+    complaints = first_sightings(
         clean(raw_reviews, tables.REVIEWS)
         .where(is_low_score() & F.col(ANSWERED).isNotNull())
         .select("order_id", "review_id", "review_score", ANSWERED)
-        .dropDuplicates()
-        .withColumn("period", period(ANSWERED))
-    )
+    ).withColumn("period", period(ANSWERED))
     delay = F.col(ANSWERED) - F.col(PURCHASED)
     alerts = (
         orders.join(complaints, ["order_id", "period"])

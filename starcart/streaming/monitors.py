@@ -14,6 +14,7 @@ from starcart import tables
 from starcart.functions.casts import is_unreadable
 from starcart.functions.times import hour_of
 from starcart.sources.keyed_table import IS_DELETED, KeyedTable
+from starcart.streaming.repeats import first_sightings
 from starcart.streaming.sinks import Sink
 
 
@@ -24,19 +25,18 @@ def null_audit_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def audit_updates(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Count null and unreadable values per day of arrival and column, ignoring deletions."""
-    columns = tables.ORDERS.columns
     # Per column: null if the value is, else whether it is unreadable. Only these are shuffled.
-    faults = [F.when(F.isnotnull(name), is_unreadable(name, columns[name])) for name in columns]
+    faults = [
+        F.when(F.isnotnull(name), is_unreadable(name, kind)).alias(name)
+        for name, kind in tables.ORDERS.columns.items()
+    ]
+    judged = updates.where(~F.col(IS_DELETED)).select(
+        "update_id", F.to_date("received_at").alias("received_date"), *faults
+    )
     audit = (
-        updates.where(~F.col(IS_DELETED))
-        .select(
-            "update_id",
-            F.to_date("received_at").alias("received_date"),
-            F.array(*faults).alias("faults"),
-        )
-        .dropDuplicates(["update_id"])
-        .select("received_date", F.posexplode("faults").alias("place", "is_unreadable"))
-        .groupBy("received_date", F.lit(list(columns))[F.col("place")].alias("column_name"))
+        first_sightings(judged, ["update_id"])
+        .unpivot("received_date", list(tables.ORDERS.columns), "column_name", "is_unreadable")
+        .groupBy("received_date", "column_name")
         .agg(
             F.count("*").alias("update_count"),
             F.count_if(F.isnull("is_unreadable")).alias("null_count"),
@@ -59,15 +59,14 @@ def count_hourly_status(
     Deletions and keyless updates are ignored. However late an update is, it corrects its hour.
     """
     is_late = F.col("received_at") - F.col("changed_at") > F.lit(late_after)
+    changes = updates.where(~F.col(IS_DELETED) & F.col("order_id").isNotNull()).select(
+        "update_id",
+        hour_of("changed_at").alias("hour_start"),
+        "order_status",
+        is_late.alias("is_late"),
+    )
     counts = (
-        updates.where(~F.col(IS_DELETED) & F.col("order_id").isNotNull())
-        .select(
-            "update_id",
-            hour_of("changed_at").alias("hour_start"),
-            "order_status",
-            is_late.alias("is_late"),
-        )
-        .dropDuplicates(["update_id"])
+        first_sightings(changes, ["update_id"])
         .groupBy("hour_start", "order_status")
         .agg(
             F.count_if(~F.col("is_late")).alias("on_time_updates"),

@@ -1,0 +1,26 @@
+"""Removing repeated rows from a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_sightings(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a stream that have not come before, however long ago that was.
+
+    On a stream, ``dropDuplicates`` shuffles every row before it drops any, so one task would get
+    all copies of a row that a stuck sender repeats without end. Here each task first thins out the
+    rows it reads. That takes Arrow, as any aggregate of Spark's would keep state of its own.
+
+    Args:
+        rows: narrow rows of plain, not nested, columns.
+        key: columns in which only copies are equal. The state then holds just these.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key or rows.columns))

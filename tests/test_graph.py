@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from starcart.graph.baskets import Baskets, meetings, product_pairs
-from starcart.graph.centrality import product_rank
+from starcart.graph.centrality import neighbour_counts, product_rank
 from starcart.shop import Shop
 from starcart.sql import expected_sql
 from tests.odd_export import odd_tables
-from tests.support import assert_matches_sql, query, write_export
+from tests.support import assert_matches_sql, assert_rows, query, write_export
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,15 @@ def test_rank_solves_the_pagerank_equations(spark, bulk_export, links_per_task):
     found = sorted(ranked.collect(), key=lambda row: place[row.product_id])
     assert [row.neighbour_count for row in found] == np.count_nonzero(weights, axis=0).tolist()
     assert [row.rank_score for row in found] == pytest.approx(scores, rel=1e-7)
+
+
+def test_neighbours_are_counted_in_bulk_orders_that_overlap_widely(spark):
+    size = 8_000
+    lines = spark.range(2 * size).selectExpr(
+        f"string(id DIV {size}) AS order_id",
+        f"string(IF(id < {size}, id, id - {size // 2})) AS product_id",
+    )
+
+    counts = neighbour_counts(Baskets(lines)).groupBy("neighbour_count").count()
+
+    assert_rows(counts, [(size - 1, size), (size * 3 // 2 - 1, size // 2)])
