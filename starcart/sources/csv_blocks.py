@@ -77,7 +77,9 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     """
     lines = _lines(spark, path)
     blocks = materialize(_summarise_blocks(lines))
-    records = lines.join(blocks, _BLOCK).where(~F.col("line").eqNullSafe(F.col("header")))
+    # Without line breaks in fields this is one block per file, which Spark can broadcast.
+    special = materialize(blocks.where(F.isnotnull("header") | F.isnotnull("opener")))
+    records = lines.join(special, _BLOCK, "left").where(~F.col("line").eqNullSafe(F.col("header")))
     if not blocks.where("any_opens").isEmpty():
         counted = _count_odd_lines(records)
         starts_inside = F.col("odd_before") % 2 == 1

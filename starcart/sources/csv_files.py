@@ -16,6 +16,7 @@ from starcart.sources import files
 from starcart.sources.csv_blocks import split_records
 
 _QUOTING = {"quote": '"', "escape": '"'}
+_PADDING = "_padding"
 # Keeps each written file small enough for one task to read.
 _RECORDS_PER_FILE = 1_000_000
 
@@ -39,13 +40,20 @@ def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 512 * 2**20)
     in_blocks = line_end != "\n" or _has_file_over(spark, path, max_task_bytes)
     records = split_records(spark, path) if in_blocks else None
     if records is not None:
-        parsed = F.from_csv("record", F.lit(schema.toDDL()), _QUOTING)
-        return records.select(F.inline(F.array(parsed)))
+        return _parse(records, schema)
     return spark.read.csv(
         path, schema, header=True, multiLine=True, lineSep=line_end, enforceSchema=False, **_QUOTING
     )
 
 
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    # Each task's parser would take U+FEFF at the start of its first record for a byte order mark.
+    # An empty field in front keeps it as text.
+    padded = StructType([StructField(_PADDING, StringType()), *schema])
+    parsed = F.from_csv(F.concat(F.lit(","), "record"), F.lit(padded.toDDL()), _QUOTING)
+    return records.select(F.inline(F.array(parsed))).drop(_PADDING)
+
+
 def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     if files.total_size(spark, path) <= size:
         return False

@@ -4,7 +4,7 @@ import csv
 import io
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from starcart import tables
@@ -17,8 +17,13 @@ NASTY = ["a\nb", "a\r\nb", "\r", "\n\n", ' "x", y ', '""', "\\", '\\"', "#c", "n
 NASTY += ["a\0b", "\0", "\ufeffa", "\u2028", "\x85"]
 TEXT = st.one_of(st.sampled_from(NASTY), st.text(alphabet='ab ,"\\\n\r\t#é', max_size=12))
 ROWS = st.lists(st.tuples(TEXT, TEXT, TEXT), min_size=15, max_size=40)
+# Every example runs Spark jobs, so shrinking a failure would take many minutes.
 FEW_EXAMPLES = settings(
-    max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 TINY_BLOCKS = {
     **MANY_PARTITIONS,
@@ -77,6 +82,14 @@ def test_ragged_records_in_several_files(spark, tmp_path, max_task_bytes):
     assert "hashpartitioning" not in final_plan(rows)
 
 
+def test_only_a_byte_order_mark_at_the_start_of_the_file_is_dropped(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_bytes("\ufeffa,b\n\ufeff1,2\n".encode())
+
+    for max_task_bytes in (1, 10**6):
+        assert_rows(read_csv(spark, str(path), max_task_bytes)["a", "b"], [("\ufeff1", "2")])
+
+
 def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'a,b\r\n1,2\n3,"x\r\ny"\n5,6\r\n')
