@@ -1,8 +1,10 @@
 """The command line, from source files to reports."""
 
+from pathlib import Path
+
 import pytest
 
-from starcart.catalog import JOBS
+from starcart.catalog import JOBS, STREAMS
 from starcart.cli import main
 from starcart.plans.backfill import month_report
 from starcart.plans.order_changes import last_order_table, order_table
@@ -130,3 +132,9 @@ def test_a_job_is_described_with_its_settings(capsys):
     assert run("jobs", "seller_rolling_revenue") == 0
 
     assert "--set days=30" in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+
+    assert [name for name in [*JOBS, *STREAMS] if f"| `{name}` |" not in listing] == []
