@@ -113,7 +113,7 @@ def _settle(frontier: DataFrame, spots: DataFrame, radius_km: float) -> DataFram
 
 
 def nearest_sites(
-    places: DataFrame, sites: DataFrame, radius_km: float, spots_per_cell: int = 512
+    places: DataFrame, sites: DataFrame, radius_km: float, spots_per_cell: int = 128
 ) -> DataFrame:
     """Find each place's nearest site, however far, and the weight of the sites around it.
 
@@ -137,8 +137,12 @@ def nearest_sites(
 
     octants = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(7)))
     unknown = {"counted": F.lit(0), "undecided": F.lit(True), "bound": F.lit(math.inf)}
-    frontier = places.select("place", "lat", "lng", octants.alias("cell")).withColumns(
-        unit_vector("lat", "lng") | unknown
+    # Places take little room but much work, so Spark must not merge their partitions by size.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frontier = (
+        places.repartition(tasks, "place")
+        .select("place", "lat", "lng", octants.alias("cell"))
+        .withColumns(unit_vector("lat", "lng") | unknown)
     )
     for divisions in _DIVISIONS[1:]:
         level = boxes.where(F.col("divisions") == divisions)

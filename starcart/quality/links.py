@@ -90,7 +90,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usual_form(column: str) -> Column:
     """A link without padding or capitals and, if it is a zip prefix, with its leading zeros."""
-    plain = F.lower(F.btrim(column, F.lit(" \t\n\v\f\r")))
+    plain = F.lower(F.regexp_replace(column, r"^\s+|\s+\z", ""))
     if not column.endswith("zip_code_prefix"):
         return plain
     is_short = plain.rlike(rf"^[0-9]{{1,{_PREFIX_DIGITS - 1}}}\z")
