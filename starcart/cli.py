@@ -80,6 +80,7 @@ def _refresh_options(command: ArgumentParser) -> None:
 def _merge_options(command: ArgumentParser) -> None:
     command.add_argument("--last-orders", help="a last-order dimension to keep current as well")
     command.add_argument("--start-from", help="first start the tables afresh from this order fact")
+    command.add_argument("--publish", metavar="OUTPUT", help="then write them to this output layer")
 
 
 def _backfill_options(command: ArgumentParser) -> None:

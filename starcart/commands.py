@@ -114,6 +114,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     if args.start_from:
         order_changes.start_tables(spark.read.parquet(args.start_from), orders, last_orders)
     order_changes.merge_updates(spark.read.parquet(args.updates), orders, last_orders)
+    if args.publish:
+        order_changes.publish_tables(args.publish, orders, last_orders)
 
 
 def backfill_months(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from starcart.cli import main
 from starcart.plans.backfill import month_report
 from starcart.plans.order_changes import last_order_table, order_table
 from starcart.shop import Shop
-from starcart.sources.layers import replace_parquet
+from starcart.sources.layers import read_layer, replace_parquet
 from tests.support import assert_rows, query, write_source_files
 
 
@@ -91,15 +91,19 @@ def test_updates_are_merged_in_a_batch_or_as_a_stream(spark, odd_export, tmp_pat
     assert_rows(order_table(spark, str(table)).read().select("update_id"), expected)
 
 
-def test_a_merge_can_start_from_the_published_fact(spark, odd_export, tmp_path):
+def test_a_merge_can_start_from_the_output_layer_and_publish_to_it(spark, odd_export, tmp_path):
     updates, last = f"{odd_export}/order_updates.parquet", tmp_path / "last"
     assert run("run", "fact_orders", odd_export, "--set", f"lake_dir={tmp_path}") == 0
 
-    options = ["--start-from", tmp_path / "output" / "fact_orders", "--last-orders", last]
+    output = tmp_path / "output"
+    options = ["--start-from", output / "fact_orders", "--last-orders", last, "--publish", output]
     assert run("merge", updates, tmp_path / "orders", *options) == 0
 
     rebuilt = "SELECT customer_id, max(order_purchase_timestamp) FROM current_orders GROUP BY ALL"
     assert_rows(last_order_table(spark, str(last)).read(), query(odd_export, rebuilt))
+    published = read_layer(spark, str(output))
+    assert_rows(published["dim_last_order_date"], query(odd_export, rebuilt))
+    assert_rows(published["fact_orders"], query(odd_export, "FROM current_orders"))
 
 
 def test_drops_are_audited_where_they_land(spark, tmp_path, caplog):
