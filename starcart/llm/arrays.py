@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+AMOUNTS = "place long, amount long"
 _PIECE_BYTES = 1 << 19
 
 
@@ -33,6 +34,11 @@ def places_in_runs(ordered: np.ndarray) -> np.ndarray:
     return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
@@ -68,25 +74,25 @@ def map_texts(
     return F.arrow_udf(on_batch, returns)(text)
 
 
-def sum_counters(
-    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int
-) -> np.ndarray:
-    """The sum over all rows of ``size`` counters, which ``count`` fills for one batch.
+def collect_sums(amounts: DataFrame, size: int) -> np.ndarray:
+    """Rows of ``AMOUNTS`` summed into an array of ``size`` places.
 
     Executors do the adding, so the same amount is collected however many tasks there are.
     """
+    summed = amounts.groupBy("place").agg(F.sum("amount").alias("amount")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[numbers(summed["place"])] = numbers(summed["amount"])
+    return totals
+
+
+def sum_counters(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum over all rows of ``size`` counters, which ``count`` fills for one batch."""
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = sum(map(count, batches), np.zeros(size, np.int64))
         used = np.flatnonzero(counters)
         yield pa.record_batch({"place": used, "amount": counters[used]})
 
-    summed = (
-        rows.mapInArrow(on_partition, "place long, amount long")
-        .groupBy("place")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    totals = np.zeros(size, np.int64)
-    totals[numbers(summed["place"])] = numbers(summed["amount"])
-    return totals
+    return collect_sums(rows.mapInArrow(on_partition, AMOUNTS), size)

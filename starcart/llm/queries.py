@@ -1,12 +1,63 @@
 """Each operator applied with its production settings to the tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from starcart.llm import mixing, sharding, simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starcart.llm import (
+    bpe,
+    extraction,
+    lm_scoring,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from starcart.llm.corpus import read_table
+from starcart.llm.examples import is_held_out
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 SHARDS = 256
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def _training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float, *more: Column) -> DataFrame:
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    held_out = is_held_out().alias("held_out")
+    return docs.select("doc_id", held_out, score.alias("score"), predicted, *more)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity classifier, fitted without the labels of held-out documents."""
+    labels = _training_labels(spark, folder, "toxic")
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality classifier, fitted without the labels of held-out documents."""
+    labels = _training_labels(spark, folder, "quality")
+    return quality.fit_quality(read_table(spark, folder, "documents"), labels)
+
+
+def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The multilingual byte-level ranks, by default from the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.from_file(os.path.join(folder, RANK_FILE))
+
+
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document is like those labelled as good and not toxic; lower is more alike."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return lm_scoring.cross_entropy_difference(
+        read_table(spark, folder, "documents"), target_ids=labels.where("quality = 1 AND toxic = 0")
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +65,37 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, folder, "documents"), RECIPE)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, with the labelled examples that voted on it."""
+    verdict = toxicity_model(spark, folder).verdict("text")
+    judged = read_table(spark, folder, "documents").select("doc_id", verdict.alias("verdict"))
+    score, evidence = F.col("verdict.score"), F.col("verdict.evidence")
+    return _predictions(judged, score, toxicity.THRESHOLD, evidence)
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with checksums of its ids and of what they decode to."""
+    ranks = vocabulary(tokenizer_dir)
+    return bpe.encode(read_table(spark, folder, "documents"), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ranks.packed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(ranks.decoded("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being of good quality."""
+    score = quality_model(spark, folder).score("text")
+    scored = read_table(spark, folder, "documents").select("doc_id", score.alias("score"))
+    return _predictions(scored, F.col("score"), quality.THRESHOLD)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its slot and its shard."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
