@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starcart.llm import (
     bpe,
+    embedding_dedup,
     extraction,
     lm_scoring,
     mixing,
     quality,
+    search,
     sharding,
     simhash,
     toxicity,
@@ -89,6 +91,19 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors with the highest quantised inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", search.quantized("embedding", 64).alias("embedding"))
+    asking = vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return search.top_k(asking, vectors, k=20)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and its group of near copies."""
+    return embedding_dedup.find_near_duplicates(read_table(spark, folder, "embeddings")).groups
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being of good quality."""
     score = quality_model(spark, folder).score("text")
