@@ -86,8 +86,8 @@ def _unique_runs(text: str, is_covered: np.ndarray, min_run: int) -> str:
 def without_boilerplate(pages: list[list[Block]], repeats: Repeats) -> list[list[Block]]:
     """The blocks of some pages of one host, less what the host repeats.
 
-    Pages with the same content count as one. A page that would lose all of its content is a near
-    copy of others and not a template, so it keeps its article.
+    Pages with the same content count as one. A page that has no block of its own and would lose
+    most of its content is a near copy of others and not a template, so it keeps its article.
     """
     blocks = list(chain.from_iterable(pages))
     if not blocks:
@@ -113,7 +113,7 @@ def without_boilerplate(pages: list[list[Block]], repeats: Repeats) -> list[list
     in_template = (np.bincount(slots, evidence - sizes) >= 0)[slots] & (slots != main_slot)
     is_removed = (in_template & (evidence >= sizes)) | (widespread >= _NEARLY_ALL * sizes)
     is_content = is_declared | (slots == main_slot)
-    is_own = is_content & ~is_removed & (repeated < _MOSTLY * sizes)
+    is_own, lost = repeated < _MOSTLY * sizes, np.where(is_removed, sizes, widespread)
 
     def remains(place: int) -> Block:
         if widespread[place] < repeats.min_run:
@@ -123,7 +123,8 @@ def without_boilerplate(pages: list[list[Block]], repeats: Repeats) -> list[list
 
     cleaned = []
     for places in np.split(np.arange(len(blocks)), offsets(list(map(len, pages)))[1:-1]):
-        if is_content[places].any() and not is_own[places].any():
+        content = places[is_content[places]]
+        if lost[content].sum() > _MOSTLY * sizes[content].sum() and not is_own[content].any():
             cleaned.append([blocks[p] for p in places if is_content[p] or not is_removed[p]])
         else:
             cleaned.append([remains(p) for p in places if not is_removed[p]])
