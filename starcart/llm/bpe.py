@@ -72,7 +72,7 @@ class Vocabulary:
         return regex.findall(self.pattern, text.decode(errors="replace"), concurrent=False)
 
     def merged(self, word: Column) -> Column:
-        """The ids of one binary word.
+        """The ids of one binary word. A word that has a rank itself needs no merging.
 
         Spark searches a map from its first entry on, so the ranks are dealt into many small maps
         by a checksum of the piece. A piece is a string with one character for each byte.
@@ -86,13 +86,17 @@ class Vocabulary:
             def rank_of(piece: Column) -> Column:
                 return table[(F.crc32(piece) % len(maps)).cast("int")][piece]
 
-            single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
-            return F.transform(_let(single_bytes, lambda parts: _folded(parts, rank_of)), rank_of)
+            whole = F.decode(word, "ISO-8859-1")
+            folded = _let(F.split(whole, ""), lambda single_bytes: _folded(single_bytes, rank_of))
+            parts = F.when(rank_of(whole).isNull(), folded).otherwise(F.array(whole))
+            return F.transform(parts, rank_of)
 
         return _let(_constant(maps, "array<map<string, int>>"), with_ranks)
 
     def merged_by_heap(self, word: bytes) -> list[int]:
         """The same ids as ``merged``, for a word that is too long for the fold."""
+        if word in self.ranks:
+            return [self.ranks[word]]
         ends, befores, pairs = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
 
         def offer(start: int) -> None:
