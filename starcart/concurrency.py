@@ -1,7 +1,10 @@
-"""Running independent Spark jobs side by side."""
+"""Running Spark jobs side by side, and stopping those that take too long."""
 
+import threading
+import time
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +13,12 @@ from pyspark.sql import SparkSession
 Value = TypeVar("Value")
 Result = TypeVar("Result")
 
+_DEADLINE = "starcart.deadline"
+
+
+class TimeLimitExceeded(RuntimeError):
+    """Some work was stopped because it overran its time limit."""
+
 
 def map_concurrently(
     spark: SparkSession,
@@ -28,3 +37,42 @@ def map_concurrently(
             for name, value in items.items()
         }
     return {name: call.result() for name, call in running.items()}
+
+
+def require_time_left(spark: SparkSession) -> None:
+    """Raise if the calling work has overrun its time limit. Call this just before publishing."""
+    deadline = spark.sparkContext.getLocalProperty(_DEADLINE)
+    if deadline is not None and time.monotonic() > float(deadline):
+        raise TimeLimitExceeded("the time limit has passed, so nothing is published")
+
+
+def run_with_time_limit(
+    spark: SparkSession, work: Callable[[], Result], seconds: float, grace: float = 60.0
+) -> Result:
+    """Call ``work``, and after ``seconds`` cancel its Spark jobs and no others.
+
+    Work that hangs outside Spark cannot be interrupted. It is left behind after ``grace`` more
+    seconds; any job that it starts later is cancelled too, and ``require_time_left`` stops it.
+    """
+    context, tag, outcome = spark.sparkContext, f"starcart-{uuid.uuid4().hex}", Future()
+
+    def run_tagged() -> None:
+        try:
+            context.addJobTag(tag)
+            context.setInterruptOnCancel(True)
+            context.setLocalProperty(_DEADLINE, str(time.monotonic() + seconds))
+            outcome.set_result(work())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    def keep_cancelling() -> None:
+        while not outcome.done():
+            context.cancelJobsWithTag(tag)
+            wait([outcome], timeout=0.2)
+
+    threading.Thread(target=inheritable_thread_target(spark)(run_tagged), daemon=True).start()
+    if wait([outcome], seconds).not_done:
+        threading.Thread(target=keep_cancelling, daemon=True).start()
+        if wait([outcome], grace).not_done or outcome.exception():
+            raise TimeLimitExceeded(f"stopped after {seconds:g} seconds")
+    return outcome.result()

@@ -47,7 +47,7 @@ def reload_months(fact: DataFrame, table_dir: str, months: Collection[str], load
         if not re.fullmatch(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_MONTH}", month):
             raise ValueError(f"{month!r} is not a month")
     spark = fact.sparkSession
-    with files.temporary_folder(spark, table_dir) as staging:
+    with files.temporary_folder(spark, files.parent(table_dir)) as staging:
         draft = files.join(staging, "draft")
         _save(_with_month(fact, load_no).where(F.col(MONTH).isin(*months)), draft)
         for name in {f"{MONTH}={month}" for month in months}:

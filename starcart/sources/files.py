@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from starcart.concurrency import require_time_left
+
 RETIRED = "_retired"
 
 
@@ -35,6 +37,11 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def parent(path: str) -> str:
+    """The folder that holds ``path``."""
+    return posixpath.dirname(path.rstrip("/"))
+
+
 def unique_name() -> str:
     """A name that no other run picks, and that sorts by the time it was made."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
@@ -66,6 +73,16 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
+def empty_files(spark: SparkSession, pattern: str) -> dict[str, float]:
+    """The files of no bytes that fit a pattern, with the time they were modified."""
+    system, location = _locate(spark, pattern)
+    return {
+        status.getPath().toString(): status.getModificationTime() / 1000
+        for status in system.globStatus(location) or []
+        if status.getLen() == 0 and status.isFile()
+    }
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
@@ -99,8 +116,10 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _retired_copies(folder: str) -> str:
-    parent, name = posixpath.split(folder.rstrip("/"))
-    return join(parent, RETIRED, name)
+    name = posixpath.basename(folder.rstrip("/"))
+    if "=" in name:  # a partition, whose copies no reader of its table may come across
+        return f"{_retired_copies(parent(folder))}.{name}"
+    return join(parent(folder), RETIRED, name)
 
 
 def retire(spark: SparkSession, folder: str) -> str | None:
@@ -137,9 +156,9 @@ def restore(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -> Iterator[str]:
-    """Make a new folder below ``parent``, and remove what is left of it at the end."""
-    folder = join(parent, f"{prefix}-{unique_name()}")
+def temporary_folder(spark: SparkSession, root: str, prefix: str = "_staging") -> Iterator[str]:
+    """Make a new folder below ``root``, and remove what is left of it at the end."""
+    folder = join(root, f"{prefix}-{unique_name()}")
     make_folder(spark, folder)
     try:
         yield folder
@@ -148,9 +167,9 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str = "_staging")
         system.delete(location, True)
 
 
-def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder below ``parent`` that is removed when the application ends."""
-    folder = join(parent, f"{prefix}-{unique_name()}")
+def session_folder(spark: SparkSession, root: str, prefix: str) -> str:
+    """Make a new folder below ``root`` that is removed when the application ends."""
+    folder = join(root, f"{prefix}-{unique_name()}")
     make_folder(spark, folder)
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
@@ -164,7 +183,8 @@ def staged(spark: SparkSession, target: str, *, replace: bool = True) -> Iterato
     Readers never see a half-written folder, and a failure leaves ``target`` as it was. Without
     ``replace``, an existing ``target`` is an error.
     """
-    with temporary_folder(spark, posixpath.dirname(target.rstrip("/"))) as staging:
+    with temporary_folder(spark, parent(target)) as staging:
         draft = join(staging, "draft")
         yield draft
+        require_time_left(spark)
         (swap_in if replace else _move)(spark, draft, target)
