@@ -6,6 +6,9 @@ are plain text. Every repetition in the patterns is possessive, so matching take
 constant stack on a field of any length.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +34,8 @@ def first_record(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of one record as an array of strings, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def is_empty(field: Column) -> Column:
@@ -54,6 +58,13 @@ def header_names(record: Column) -> Column:
     return F.coalesce(names, F.array())
 
 
+def is_header_of(record: Column, names: Sequence[str]) -> Column:
+    """Whether a record holds exactly these names in this order, each with or without quotes."""
+    spellings = [(re.escape(name), re.escape(name.replace('"', '""'))) for name in names]
+    pattern = ",".join(f'(?:{plain}|"{doubled}")' for plain, doubled in spellings)
+    return record.rlike(rf"^{pattern}\z")
+
+
 def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
     """Whether a quoted field is still open at the end of a line, so that its record goes on."""
     text = F.concat(F.lit('"'), line) if starts_inside else line

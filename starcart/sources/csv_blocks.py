@@ -1,93 +1,145 @@
-"""Finding the records of a very large CSV file in parallel.
+"""Finding the records of CSV files of any size in parallel.
 
 A line break may be part of a quoted field, so a task that starts in the middle of a file cannot
-tell where a record begins. Spark therefore reads such a file in a single task. Here it is read as
-lines, in blocks. A line with an odd number of quotes opens or closes a record of several lines, so
-a count of those lines per block tells every block whether it starts inside one.
+tell where a record begins. But each line by itself says whether it ends inside quotes, once if it
+starts outside them and once if it starts inside. One scan composes these steps for every block and
+both starts, and the blocks' summaries then give each block its true start.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import or_zero
 from starcart.functions.csv_text import ends_inside_quotes
+from starcart.session import is_local
 from starcart.sources.scratch import materialize
 
 _BLOCK = ["file", "block"]
+# Stands for the first line of a record that was opened in an earlier block.
+_EARLIER = -1
+_IS_FILLED = r"text NOT IN ('', '\r')"
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines, numbered in order within their block. A rerun task numbers them the same way."""
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        (quotes % 2).alias("odd"),
-        ends_inside_quotes(text).alias("opens"),
-        ends_inside_quotes(text, starts_inside=True).alias("stays_open"),
+    """Lines with numbers that are unique, consecutive within a block and the same in every scan."""
+    setting = "spark.sql.files.minPartitionNum"
+    if not is_local(spark) and spark.conf.get(setting, None) is None:
+        # By default Spark would cut the files anew whenever an executor comes or goes.
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value AS text",
     )
 
 
 def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its header line and, if it starts inside a record, the block that opened that."""
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_opener = F.max(F.when(F.col("odd_lines") > 0, F.col("block"))).over(earlier)
+    """Per block: its span, its first line that is not blank, and its ``turns``.
+
+    A turn is a line that can change the state. It is kept as four times its number, plus 1 if it
+    opens a record and 2 if it leaves an open one open.
+    """
+    opens = ends_inside_quotes(F.col("text"))
+    stays_open = ends_inside_quotes(F.col("text"), starts_inside=True)
+    turn = "IF(opens OR NOT stays_open, 4 * line + int(opens) + 2 * int(stays_open), NULL)"
+    summaries = [
+        "min(line) AS first_line",
+        "max(line) AS last_line",
+        f"min(IF({_IS_FILLED}, line, NULL)) AS first_filled",
+        "bool_or(opens) AS any_opens",
+        f"sort_array(collect_list({turn})) AS turns",
+    ]
+    stepped = lines.withColumns({"opens": opens, "stays_open": stays_open})
+    return stepped.groupBy(*_BLOCK).agg(*map(F.expr, summaries))
+
+
+def _open_record_after(start: int | None) -> Column:
+    """The first line of the record that is open at a block's end, given that at its start."""
+    step = "IF(open IS NULL, IF(turn & 1 > 0, turn div 4, NULL), IF(turn & 2 > 0, open, NULL))"
+    return F.expr(f"aggregate(turns, bigint({start or 'NULL'}), (open, turn) -> {step})")
+
+
+def _is_inside_after(opens: Column, stays_open: Column, in_order: WindowSpec) -> Column:
+    """Whether the steps up to each row end inside quotes, if they start outside.
+
+    A step that ends the same from both starts sets the state. Any other keeps it or flips it.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_flipped = F.count_if(opens & ~stays_open).over(so_far) % 2 == 1
+    last_set = F.last(F.when(opens == stays_open, opens != is_flipped), True).over(so_far)
+    return F.coalesce(last_set, F.lit(False)) != is_flipped
+
+
+def _carried_records(blocks: DataFrame) -> DataFrame:
+    """Per block, the first line of the record that is ``carried`` into it, or null."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    ends = {"if_outside": _open_record_after(None), "if_inside": _open_record_after(_EARLIER)}
+    starts_inside = F.lag("ends_inside", default=False).over(in_file)
+    left_open = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opener = F.last(F.nullif(left_open, F.lit(_EARLIER)), True).over(earlier)
+    is_unclosed = F.col("ends_inside") & F.lead("block").over(in_file).isNull()
+    fault = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
+    carried = F.when(is_unclosed, fault).when(F.col("starts_inside"), opener)
     return (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.sum("odd").alias("odd_lines"),
-            F.bool_or("opens").alias("any_opens"),
-            F.min(F.when(F.col("odd") == 1, F.col("line"))).alias("first_odd"),
-            F.min(F.when(~F.col("text").isin("", "\r"), F.col("line"))).alias("first_filled"),
-        )
-        .withColumns(
-            {
-                "opener": F.when(F.sum("odd_lines").over(earlier) % 2 == 1, last_opener),
-                "header": F.when(F.count("first_filled").over(earlier) == 0, F.col("first_filled")),
-            }
-        )
+        blocks.select(*_BLOCK, *[end.alias(name) for name, end in ends.items()])
+        .withColumn("ends_inside", _is_inside_after(*map(F.isnotnull, ends), in_file))
+        .withColumn("starts_inside", starts_inside)
+        .select(*_BLOCK, carried.alias("carried"))
     )
 
 
-def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Hand the end of a cut record to the block that opened it, and count odd lines from there."""
-    finishes_cut_record = F.col("first_odd").isNull() | (F.col("line") <= F.col("first_odd"))
-    owner = F.coalesce(F.when(finishes_cut_record, F.col("opener")), "block")
-    earlier = Window.partitionBy("file", "owner").orderBy("block", "line")
-    odd_before = F.sum("odd").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return lines.withColumn("owner", owner).withColumn("odd_before", or_zero(odd_before))
+def _parts_of_records(blocks: DataFrame) -> DataFrame:
+    """Each ``line`` of a record that has several, with the ``record``'s first line."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("turn")
+    # A turn before a block's first line sets the state in which the block starts.
+    turns = "array_prepend(turns, 4 * (first_line - 1) + IF(carried IS NULL, 0, 3))"
+    is_inside = _is_inside_after(F.expr("turn & 1 > 0"), F.expr("turn & 2 > 0"), in_block)
+    opener = F.last(F.expr("IF(is_inside AND NOT was_inside, line, NULL)"), True).over(in_block)
+    return (
+        blocks.join(_carried_records(blocks), _BLOCK)
+        .selectExpr(*_BLOCK, "last_line", "carried", f"explode({turns}) AS turn")
+        .withColumns({"line": F.shiftright("turn", 2), "is_inside": is_inside})
+        .withColumn("was_inside", F.lag("is_inside", default=True).over(in_block))
+        .select(
+            "is_inside",
+            F.coalesce(opener, "carried").alias("record"),
+            F.expr("line + int(was_inside) AS first"),
+            F.coalesce(F.lead("line").over(in_block), "last_line").alias("last"),
+        )
+        .where("is_inside AND first <= last")
+        .selectExpr("explode(sequence(first, last)) AS line", "record")
+    )
 
 
-def _join_lines(counted: DataFrame) -> DataFrame:
-    is_whole_record = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return counted.groupBy(
-        "file", "owner", F.floor(F.col("odd_before") / 2), F.when(is_whole_record, F.col("line"))
-    ).agg(F.array_join(parts["text"], "\n").alias("text"))
+def _joined(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    marked = lines.join(parts, "line", "left")
+    text = "array_join(sort_array(collect_list(struct(block, line, text))).text, '\\n') AS text"
+    long_records = marked.where("record IS NOT NULL").groupBy("file", "record").agg(F.expr(text))
+    return (
+        marked.where("record IS NULL")
+        .select("file", "line", "text")
+        .unionByName(long_records.withColumnRenamed("record", "line"))
+    )
 
 
-def split_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The data records of the CSV files at ``path``, as a ``record`` column without line ends.
+def split_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` at ``path`` without its line end, with its ``file`` and if it ``is_header``.
 
-    Nothing is shuffled unless some field holds a line break. Returns None if quotes inside unquoted
-    fields upset the count; such files can only be read from their start.
+    Only the lines of records that have several are shuffled, as long as Spark finds their numbers
+    few enough to broadcast.
     """
     lines = _lines(spark, path)
     blocks = materialize(_summarise_blocks(lines))
-    # Without line breaks in fields this is one block per file, which Spark can broadcast.
-    special = materialize(blocks.where(F.isnotnull("header") | F.isnotnull("opener")))
-    records = lines.join(special, _BLOCK, "left").where(~F.col("line").eqNullSafe(F.col("header")))
-    if not blocks.where("any_opens").isEmpty():
-        counted = _count_odd_lines(records)
-        starts_inside = F.col("odd_before") % 2 == 1
-        is_open = F.when(starts_inside, F.col("stays_open")).otherwise(F.col("opens"))
-        counted_as_open = (F.col("odd_before") + F.col("odd")) % 2 == 1
-        if not counted.where(is_open != counted_as_open).isEmpty():
-            return None
-        records = _join_lines(counted)
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.where(~text.isin("", "\r")).select(record.alias("record"))
+    # A row per file is less than Spark itself holds to plan the scan.
+    per_file = (
+        blocks.where("first_filled IS NOT NULL")
+        .groupBy("file")
+        .agg(F.expr("min_by(first_filled, block) AS header"), F.expr("bool_or(any_opens) AS opens"))
+        .collect()
+    )
+    if any(file.opens for file in per_file):
+        lines = _joined(lines, materialize(_parts_of_records(blocks)))
+    headers = ", ".join(str(file.header) for file in per_file)
+    record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
+    return lines.where(_IS_FILLED).selectExpr("file", f"line IN ({headers}) AS is_header", record)

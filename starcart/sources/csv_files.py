@@ -1,7 +1,8 @@
 """Headered CSV files whose free text survives reading and writing unchanged.
 
-Spark's defaults split a record at a quoted line break, misread doubled quotes and trim spaces. With
-the options here, the only change to a value is that empty text comes back as null.
+Spark's reader takes one line end for a whole file, and reads a file with quoted line breaks in a
+single task. Here files of every size are read in blocks, by the one grammar of ``csv_text``. The
+only change to a value is that empty text comes back as null.
 """
 
 import csv
@@ -9,55 +10,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starcart.concurrency import map_concurrently
+from starcart.functions import csv_text
+from starcart.functions.columns import computed_once
 from starcart.sources import files
 from starcart.sources.csv_blocks import split_records
 
-_QUOTING = {"quote": '"', "escape": '"'}
-_PADDING = "_padding"
-# Keeps each written file small enough for one task to read.
-_RECORDS_PER_FILE = 1_000_000
 
-
-def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 512 * 2**20) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with equal headers, with every column a string.
 
-    Empty fields are null, short records are padded with nulls and surplus fields are dropped.
-    Each file is one task, unless one is larger than ``max_task_bytes``; then all are read in
-    blocks. So are files whose header ends in CRLF, as Spark's reader would run together any of
-    their records that end in LF alone.
+    Each record may end in LF or CRLF. Empty fields are null, short records are padded with nulls
+    and surplus fields are dropped. It is an error if a file ends inside a quoted field, or if its
+    header differs from the others.
     """
     header = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
     if header is None:
         raise ValueError(f"{path} has no header")
-    # Left to detect the line end itself, Spark would also rewrite those inside quotes.
-    line_end = "\r\n" if header.value.endswith("\r") else "\n"
     names = next(csv.reader([header.value]))
-    schema = StructType([StructField(name, StringType()) for name in names])
 
-    in_blocks = line_end != "\n" or _has_file_over(spark, path, max_task_bytes)
-    records = split_records(spark, path) if in_blocks else None
-    if records is not None:
-        return _parse(records, schema)
-    return spark.read.csv(
-        path, schema, header=True, multiLine=True, lineSep=line_end, enforceSchema=False, **_QUOTING
+    record = F.col("record")
+    fault = F.raise_error(F.concat("file", F.lit(f" lacks the header {','.join(names)}")))
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(csv_text.is_header_of(record, names), False)
+        .otherwise(fault)
     )
-
-
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    # Each task's parser would take U+FEFF at the start of its first record for a byte order mark.
-    # An empty field in front keeps it as text.
-    padded = StructType([StructField(_PADDING, StringType()), *schema])
-    parsed = F.from_csv(F.concat(F.lit(","), "record"), F.lit(padded.toDDL()), _QUOTING)
-    return records.select(F.inline(F.array(parsed))).drop(_PADDING)
-
-
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if files.total_size(spark, path) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+    data = split_records(spark, path).where(is_data)
+    values = [csv_text.field_value(F.get("fields", place)) for place in range(len(names))]
+    split = data.select(computed_once(csv_text.fields(record)).alias("fields"))
+    return split.select(*values).toDF(*names)
 
 
 def read_manifest(
@@ -73,14 +56,15 @@ def read_manifest(
 
 def save_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder of CSV files, each with a header."""
-    rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(
+    rows.write.csv(
         folder,
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         emptyValue="",
         lineSep="\n",
-        **_QUOTING,
+        quote='"',
+        escape='"',
     )
 
 

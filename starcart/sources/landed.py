@@ -6,31 +6,50 @@ Spark's CSV reader applies one header to all files, so these are split by column
 instead, which need no shuffle and work the same on a stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart import tables
 from starcart.functions import csv_text
 from starcart.functions.columns import lookup_literal
+from starcart.operators.joins import literal_rows
 from starcart.sources import files
 from starcart.tables import TableSpec
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_VISIBLE = "[!_.]*"
+
+
+def _as_landed(found: DataFrame) -> DataFrame:
+    return found.select(
+        F.substring_index("path", "/", -2).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )
+
+
+def empty_files(spark: SparkSession, folder: str, name: str = _VISIBLE) -> DataFrame:
+    """The landed files of no bytes, which Spark's readers pass over."""
+    found = files.empty_files(spark, files.join(folder, _VISIBLE, name))
+    rows = [(path, modified, 0, "") for path, modified in found.items()]
+    return _as_landed(literal_rows(spark, rows, _BINARY_SCHEMA))
 
 
 def read_drops(
     spark: SparkSession, folder: str, *, as_stream: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of all drops below ``folder``, each drop being a subfolder, as landed files."""
+    """The files of all drops below ``folder``, each drop being a subfolder, as landed files.
+
+    A stream cannot hold the ``empty_files``, so a job that needs them asks for them in each batch.
+    """
     reader = spark.readStream if as_stream else spark.read
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     found = reader.format("binaryFile").schema(_BINARY_SCHEMA).load(files.join(folder, "*"))
-    return found.select(
-        F.substring_index("path", "/", -2).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    filled = _as_landed(found)
+    return filled if as_stream else filled.unionByName(empty_files(spark, folder))
 
 
 def _file_name() -> Column:
@@ -48,8 +67,14 @@ def files_of(landed: DataFrame, spec: TableSpec) -> DataFrame:
     return landed.where(_file_name() == spec.file_name)
 
 
-def read_records(landed: DataFrame, spec: TableSpec, *, complete_only: bool = False) -> DataFrame:
-    """The data records of one table's landed files: ``file_path`` and its columns as strings.
+def read_records(
+    landed: DataFrame,
+    spec: TableSpec,
+    details: Sequence[str] = ("file_path",),
+    *,
+    complete_only: bool = False,
+) -> DataFrame:
+    """The data records of one table's landed files: their file's ``details``, then strings.
 
     Columns are found by name in each file's own header. One that the header lacks is null, unless
     ``complete_only`` is set, which leaves out such files.
@@ -58,7 +83,7 @@ def read_records(landed: DataFrame, spec: TableSpec, *, complete_only: bool = Fa
     split = (
         files_of(landed, spec)
         .select(
-            "file_path",
+            *details,
             csv_text.header_names(csv_text.first_record(F.col("file_text"))).alias("header"),
             "file_text",
         )
@@ -67,12 +92,12 @@ def read_records(landed: DataFrame, spec: TableSpec, *, complete_only: bool = Fa
     if complete_only:
         split = split.where(F.array_min("places") > 0)
     records = (
-        split.select("file_path", "places", F.posexplode(csv_text.records(F.col("file_text"))))
+        split.select(*details, "places", F.posexplode(csv_text.records(F.col("file_text"))))
         .where(F.col("pos") > 0)
-        .select("file_path", "places", csv_text.fields(F.col("col")).alias("fields"))
+        .select(*details, "places", csv_text.fields(F.col("col")).alias("fields"))
     )
     return records.select(
-        "file_path",
+        *details,
         *[
             csv_text.field_value(F.get("fields", F.col("places")[i].cast("int") - 1)).alias(name)
             for i, name in enumerate(spec.columns)

@@ -2,14 +2,16 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from starcart import tables
+from starcart.plans import stages
 from starcart.sources import landed
-from starcart.sources.csv_blocks import split_records
 from starcart.sources.csv_files import read_csv, read_manifest, replace_csv
 from tests.support import MANY_PARTITIONS, assert_rows, final_plan, frame, session_settings
 
@@ -62,32 +64,31 @@ def test_a_file_reads_the_same_whole_or_in_blocks(spark, tmp_path, line_end, row
     path = tmp_path / "export.csv"
     path.write_bytes(("\ufeff" + as_csv([("a", "b.b", "c"), (), *rows], line_end)).encode())
 
-    with session_settings(spark, TINY_BLOCKS):
-        whole, in_blocks = read_csv(spark, str(path)), read_csv(spark, str(path), max_task_bytes=1)
+    for blocks in ({}, TINY_BLOCKS):
+        with session_settings(spark, blocks):
+            found = read_csv(spark, str(path))
 
-        assert whole.columns == in_blocks.columns == ["a", "b.b", "c"]
-        assert_rows(whole, empty_as_null(rows))
-        assert_rows(in_blocks, empty_as_null(rows))
-        assert "FileScan text" in final_plan(in_blocks)
+            assert found.columns == ["a", "b.b", "c"]
+            assert_rows(found, empty_as_null(rows))
 
 
-@pytest.mark.parametrize("max_task_bytes", [1, 10**6])
-def test_ragged_records_in_several_files(spark, tmp_path, max_task_bytes):
-    for name in ("one.csv", "two.csv"):
-        (tmp_path / name).write_text('\na,b\n1\n\n1,2,3\n"",007\na,b')
+@pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS])
+def test_ragged_records_in_several_files(spark, tmp_path, blocks):
+    for name, header in [("one.csv", "a,b"), ("two.csv", '"a",b\r')]:
+        (tmp_path / name).write_text("\n" * 70 + f'{header}\n1\n\n1,2,3\n"",007\na,b')
 
-    rows = read_csv(spark, str(tmp_path), max_task_bytes)
+    with session_settings(spark, blocks):
+        rows = read_csv(spark, str(tmp_path))
 
-    assert_rows(rows, [("1", None), ("1", "2"), (None, "007"), ("a", "b")] * 2)
-    assert "hashpartitioning" not in final_plan(rows)
+        assert_rows(rows, [("1", None), ("1", "2"), (None, "007"), ("a", "b")] * 2)
+        assert "hashpartitioning" not in final_plan(rows)
 
 
 def test_only_a_byte_order_mark_at_the_start_of_the_file_is_dropped(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes("\ufeffa,b\n\ufeff1,2\n".encode())
 
-    for max_task_bytes in (1, 10**6):
-        assert_rows(read_csv(spark, str(path), max_task_bytes)["a", "b"], [("\ufeff1", "2")])
+    assert_rows(read_csv(spark, str(path))["a", "b"], [("\ufeff1", "2")])
 
 
 def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path):
@@ -97,13 +98,36 @@ def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path):
     assert_rows(read_csv(spark, str(path)), [("1", "2"), ("3", "x\r\ny"), ("5", "6")])
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_stray_quotes_fall_back_to_reading_from_the_start(spark, tmp_path, line_end):
-    path = tmp_path / "export.csv"
-    path.write_bytes(line_end.join(["a,b", '5" disk,1', '"two\nlines",2', ""]).encode())
+@pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_extract_keeps_every_record_among_mixed_line_ends_and_stray_quotes(
+    spark, tmp_path, header_end, blocks
+):
+    draw = random.Random(header_end)
+    plain = {text: text for text in ["", "SP", 'd"oeste', '5" or 7"', ' "', 'x"']}
+    enclosed = ["a\nb", "\r\n\r\n", '",\n,"', "\n", ",", "far\n" * 50]
+    spelled = plain | {text: '"' + text.replace('"', '""') + '"' for text in enclosed}
+    rows = [draw.choices(list(spelled), k=3) for _ in range(50)]
+    ends = ["\n", "\r\n", "\n\n", "\r\n\r\n"]
+    records = [",".join(map(spelled.get, row)) + draw.choice(ends) for row in rows]
+    (tmp_path / "t.csv").write_bytes("".join([f"a,b,c{header_end}", *records]).encode())
+
+    with session_settings(spark, blocks):
+        stages.extract(spark, str(tmp_path), str(tmp_path / "raw"), {"t": "t.csv"})
+
+    assert_rows(read_csv(spark, str(tmp_path / "raw" / "t")), empty_as_null(rows))
+    assert not blocks or len(list((tmp_path / "raw" / "t").glob("*.csv"))) > 4
+
+
+@pytest.mark.parametrize(
+    ("other", "fault"), [("b,a\r\n3,4\r\n", "lacks the header"), ('a,b\n3,"4\n5,6', "ends inside")]
+)
+def test_a_part_that_would_be_misread_is_an_error(spark, tmp_path, other, fault):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text(other)
 
-    assert split_records(spark, str(path)) is None
-    assert_rows(read_csv(spark, str(path), 1), [('5" disk', "1"), ("two\nlines", "2")])
+    with pytest.raises(PySparkException, match=fault):
+        read_csv(spark, str(tmp_path)).count()
 
 
 def test_every_missing_file_of_a_manifest_is_named(spark, tmp_path):
@@ -138,14 +162,19 @@ def test_drops_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "monday").mkdir()
     (tmp_path / "monday" / "category_translation.csv").write_text("a,b\n1,\n")
     (tmp_path / "monday" / "shop_orders_dataset.csv").write_text("order_id\n")
+    (tmp_path / "monday" / "shop_sellers_dataset.csv").touch()
 
-    audit = landed.audit_drops(landed.read_drops(spark, str(tmp_path)))
+    drops = landed.read_drops(spark, str(tmp_path))
+    audit = landed.audit_drops(drops)
 
     assert_rows(
         audit.where("status != 'missing'"),
         [
             ("monday", "category_translation", "loaded", 2, 1, 1),
             ("monday", "shop_orders", "empty", 1, 0, 0),
+            ("monday", "shop_sellers", "empty", 0, 0, 0),
         ],
     )
+    headers = landed.check_headers(drops).where("table_name = 'shop_sellers'")
+    assert_rows(headers["missing_columns", "accepted"], [(",".join(tables.SELLERS.columns), False)])
     assert audit.count() == 9
