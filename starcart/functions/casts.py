@@ -22,6 +22,11 @@ _FORMS = {
     ),
     Kind.TIME: r"^\s*+(?!0000)[0-9]{4}(?![0-9])",
 }
+# Spark's cast takes a zone only after the seconds. This finds a shorter time before one.
+_BEFORE_ZONE = (
+    r"^\s*+([0-9]{4}-[0-9]{1,2}+-[0-9]{1,2}+(?:[ T][0-9]{1,2}+(?::[0-9]{1,2}+)?)?)"
+    r" ?(?:Z|UTC|[+-][0-9]{2}:?[0-9]{2})\s*+\z"
+)
 
 
 def _cast_sql(column: str, kind: Kind) -> str:
@@ -29,7 +34,11 @@ def _cast_sql(column: str, kind: Kind) -> str:
     if kind is Kind.TEXT:
         return text
     significant = f"substring_index({text}, '.', 1)" if kind is Kind.INT else text
-    return f"IF({text} RLIKE r'{_FORMS[kind]}', try_cast({significant} AS {kind.data_type}), NULL)"
+    value = f"try_cast({significant} AS {kind.data_type})"
+    if kind is Kind.TIME:
+        without_zone = f"regexp_extract({text}, r'{_BEFORE_ZONE}')"
+        value = f"coalesce({value}, try_cast({without_zone} AS {kind.data_type}))"
+    return f"IF({text} RLIKE r'{_FORMS[kind]}', {value}, NULL)"
 
 
 def cast_text(column: str, kind: Kind) -> Column:

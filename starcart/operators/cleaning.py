@@ -65,6 +65,9 @@ def apply_types(raw: DataFrame, spec: TableSpec, strict: bool = False) -> DataFr
 def clean(raw: DataFrame, spec: TableSpec, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Type a raw table or stream, apply the key policy and drop rows that lack required values."""
     rows = apply_types(raw, spec, rules.strict)
+    if rules.strict:
+        # Otherwise Spark drops keyless rows first, and their bad values would pass unseen.
+        rows = rows.select(computed_once(F.struct("*")).alias("row")).select("row.*")
     for name in spec.required:
         rows = rows.withColumn(name, computed_once(name))
     rows = require_not_null(rows, spec.required)

@@ -66,6 +66,22 @@ def test_strict_typing_names_the_bad_value(spark, kind, text, settings):
             typed.collect()
 
 
+def test_a_zone_is_ignored_after_a_time_without_seconds(spark):
+    texts = ["2023-05-17T21:46Z", "2023-05-17 21+02:00 ", "2023-5-17 UTC", "2023-02-30T21:46Z"]
+
+    typed = frame(spark, zip(texts), "cell string").select(cast_text("cell", Kind.TIME))
+
+    times = [datetime(2023, 5, 17, 21, 46), datetime(2023, 5, 17, 21), datetime(2023, 5, 17), None]
+    assert_rows(typed, zip(times))
+
+
+def test_strict_typing_also_refuses_junk_in_a_keyless_row(spark):
+    lines = raw_frame(spark, tables.ORDER_ITEMS, [{"price": "junk"}]).repartition(1)
+
+    with pytest.raises(PySparkException, match="price is not a valid double"):
+        clean(lines, tables.ORDER_ITEMS, CleaningRules(strict=True)).collect()
+
+
 def test_strict_typing_accepts_nulls_nan_and_any_review(spark):
     strict = CleaningRules(strict=True)
     lines = raw_frame(spark, tables.ORDER_ITEMS, [{"order_id": "o1", "price": "NaN"}])
