@@ -1,68 +1,80 @@
 """Suggesting a category for a product from its size, weight and listing."""
 
-import json
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starcart import tables
-from starcart.functions.columns import or_zero, sum_or_zero
+from starcart.functions.columns import or_zero
 from starcart.shop import CATEGORY, Shop
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import materialize, materialize_observed
 
 _MEASURES = list(tables.PRODUCTS.typed_columns)
-# A rarer category is taken for a typing error and never suggested. This also bounds the model.
-_MIN_SHARE = 1e-4
+# About how many categories are sent to the tasks at a time.
+_CATEGORIES_PER_PAGE = 10_000
 
 
-def _category_profiles(training: DataFrame, total: int) -> list[Row]:
-    """Per category worth suggesting: its products, and each measure's count, sum and scatter."""
-    scatter = [or_zero(F.var_pop(name)) * F.count(name) for name in _MEASURES]
-    profiles = training.groupBy(CATEGORY).agg(
-        F.count("*").alias("products"),
-        F.array(*[F.count(name) for name in _MEASURES]).alias("counts"),
-        F.array(*[sum_or_zero(name) for name in _MEASURES]).alias("sums"),
-        F.array(*scatter).alias("scatter"),
+def _fit_categories(training: DataFrame) -> tuple[DataFrame, int, list[float]]:
+    """Each category's ``name``, ``log_size`` and ``means``; their number; each measure's variance.
+
+    Rounding takes off the digits that vary with the order in which tasks finish.
+    """
+    statistics = [
+        F.expr(f"{aggregate} AS {label}_{name}")
+        for name in _MEASURES
+        for label, aggregate in {
+            "count": f"count({name})",
+            "sum": f"coalesce(sum({name}), 0)",
+            "scatter": f"coalesce(var_pop({name}), 0) * count({name})",
+        }.items()
+    ]
+    overall = {"categories": F.count("*")}
+    for name in _MEASURES:
+        overall[f"mean_{name}"] = F.expr(f"sum(sum_{name}) / greatest(sum(count_{name}), 1)")
+        pooled = f"(1 + sum(scatter_{name})) / (1 + sum(greatest(count_{name} - 1, 0)))"
+        overall[f"variance_{name}"] = F.round(F.expr(pooled), 12)
+    per_category = training.groupBy(F.col(CATEGORY).alias("name"))
+    profiles, seen = materialize_observed(
+        per_category.agg(F.log(F.count("*")).alias("log_size"), *statistics), **overall
     )
-    commonest = profiles.orderBy(F.desc("products"), CATEGORY).take(round(1 / _MIN_SHARE))
-    return [row for row in commonest if row.products >= _MIN_SHARE * total] or commonest[:1]
+    # Half a product of average size steadies the means of a small category.
+    means = [
+        (F.col(f"sum_{name}") + F.lit(seen[f"mean_{name}"]) / 2) / (F.col(f"count_{name}") + 0.5)
+        for name in _MEASURES
+    ]
+    rounded = F.array([F.round(mean, 7) for mean in means])
+    model = profiles.select("name", "log_size", rounded.alias("means"))
+    return model, seen["categories"], [seen[f"variance_{name}"] for name in _MEASURES]
 
 
-def _fit_classifier(training: DataFrame) -> Column:
-    """The likeliest category, if each measure is normal around its category's own mean.
+def _with_likeliest(products: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the ``best`` category, if each measure is normal around its category's own mean.
 
     This is naive Bayes with one variance per measure for all categories. Unlike MLlib's, it judges
-    a product by whichever measures it has.
+    a product by whichever measures it has. Every category competes, however rare it is, and however
+    many there are: the products meet them one page at a time.
     """
-    averages = F.array(*[or_zero(F.avg(name)) for name in _MEASURES])
-    total, overall = training.agg(F.count("*"), averages).first()
-    if not total:
-        return F.lit(None).cast("string")
-    profiles = _category_profiles(training, total)
-    counts, sums, scatter = (
-        np.array([row[field] for row in profiles]) for field in ("counts", "sums", "scatter")
-    )
-    # Half a product of average size steadies the means of a small category. Rounding takes off the
-    # digits that vary with the order in which tasks finish.
-    means = ((sums + np.array(overall) / 2) / (counts + 0.5)).round(7)
-    variances = ((1 + scatter.sum(axis=0)) / (1 + np.maximum(counts - 1, 0).sum(axis=0))).round(12)
-    model = [
-        {"name": row[CATEGORY], "log_share": math.log(row.products / total), "means": own}
-        for row, own in zip(profiles, means.tolist())
-    ]
+    model, count, variances = _fit_categories(training)
 
     def scored(category: Column) -> Column:
         misfit = sum(
             or_zero((F.col(name) - category["means"][place]) ** 2 / (2 * variance))
-            for place, (name, variance) in enumerate(zip(_MEASURES, variances.tolist()))
+            for place, (name, variance) in enumerate(zip(_MEASURES, variances))
         )
-        score = category["log_share"] - misfit
+        score = category["log_size"] - misfit
         return F.struct(score.alias("score"), category["name"].alias("name"))
 
-    schema = "array<struct<name: string, log_share: double, means: array<double>>>"
-    return F.array_max(F.transform(F.from_json(F.lit(json.dumps(model)), schema), scored))["name"]
+    pages = math.ceil(count / _CATEGORIES_PER_PAGE)
+    products = products.withColumn("best", F.lit(None).cast("struct<score: double, name: string>"))
+    for page in range(pages):
+        on_page = model.where(F.pmod(F.xxhash64("name"), F.lit(pages)) == page)
+        [as_json] = on_page.agg(F.to_json(F.collect_list(F.struct("*")))).first()
+        listed = F.from_json(F.lit(as_json), ArrayType(model.schema))
+        best = F.greatest("best", F.array_max(F.transform(listed, scored)))
+        products = (materialize(products) if page else products).withColumn("best", best)
+    return products
 
 
 def category_imputation(
@@ -78,8 +90,8 @@ def category_imputation(
         Shop(spark, data_dir).products().select("product_id", CATEGORY, *logarithms)
     )
     is_scored = F.col(CATEGORY).isNull() | F.right("product_id", F.lit(1)).isin(*held_out_endings)
-    return products.where(is_scored).select(
+    return _with_likeliest(products.where(is_scored), products.where(~is_scored)).select(
         "product_id",
         F.col(CATEGORY).alias("known_category"),
-        _fit_classifier(products.where(~is_scored)).alias("predicted_category"),
+        F.col("best.name").alias("predicted_category"),
     )

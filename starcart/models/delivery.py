@@ -2,11 +2,11 @@
 
 The models learn from orders delivered before a cutoff and score those purchased from then on, next
 to what really happened. Of a scored order they see only what is known when it is placed: the
-distance from its first seller, how fast that seller has handed over before, how fast parcels have
-reached the buyer's state, the season and the promised date.
+distance from its farthest seller, how fast its slowest seller has handed over before, how many
+sellers it has, its heaviest product, how fast parcels have reached the buyer's state, the season
+and the promised date.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,24 +26,19 @@ from starcart.sources.scratch import materialize, materialize_observed
 _PRIOR_ORDERS = 1.0
 
 
-def _first_sellers(shop: Shop) -> DataFrame:
-    """Per order, the seller of its first line that names one."""
-    line = F.struct(F.length("order_item_id"), "order_item_id", "seller_id")
-    return (
-        shop.lines()
-        .dropna(subset="seller_id")
-        .groupBy("order_id")
-        .agg(F.min(line)["seller_id"].alias("seller_id"))
-    )
+def _shipments(shop: Shop) -> DataFrame:
+    """Per order and seller of its lines, the weight of the heaviest product."""
+    lines = lookup(shop.lines(), shop.products(), "product_id")
+    return lines.groupBy("order_id", "seller_id").agg(F.max("product_weight_g").alias("weight_g"))
 
 
 def _deliveries(shop: Shop, cutoff: date) -> DataFrame:
-    """The delivered orders with their outcomes, and what those before ``cutoff`` show.
+    """The shipments of delivered orders with their outcomes, and what those before ``cutoff`` show.
 
     That is the logarithm of the days until handover, of the days in transit and of the distance.
     """
     sellers, accounts = located_parties(shop)
-    orders = shop.delivered_orders().join(_first_sellers(shop), "order_id", "left")
+    orders = shop.delivered_orders().join(_shipments(shop), "order_id", "left")
     is_training = F.to_date(DELIVERED) < cutoff
     is_evidence = is_training & F.col(HANDED_OVER).between(F.col(PURCHASED), F.col(DELIVERED))
     evidence = {
@@ -55,6 +50,7 @@ def _deliveries(shop: Shop, cutoff: date) -> DataFrame:
         "order_id",
         "seller_id",
         "customer_state",
+        "weight_g",
         shipping_km().alias("distance_km"),
         F.month(PURCHASED).alias("month"),
         calendar_days(PURCHASED, PROMISED).alias("promised_days"),
@@ -66,16 +62,15 @@ def _deliveries(shop: Shop, cutoff: date) -> DataFrame:
     )
 
 
-def _with_records(
-    orders: DataFrame, history: DataFrame, key: str, averages: Mapping[str, float]
-) -> DataFrame:
-    """Add ``usual_<name>`` for each name in ``averages``: its mean for the key in ``history``.
+def _with_records(rows: DataFrame, key: str, *names: str) -> DataFrame:
+    """Replace ``key`` and each named column by ``usual_<name>``, the column's mean for that key.
 
-    An order is left out of its own record, as a new order would be.
+    A row is left out of its own record, as a new order would be.
     """
-    records = history.groupBy(key).agg(
-        *[F.sum(name).alias(f"sum_{name}") for name in averages],
-        *[F.count(name).alias(f"count_{name}") for name in averages],
+    rows, averages = materialize_observed(rows, **{name: or_zero(F.avg(name)) for name in names})
+    records = rows.groupBy(key).agg(
+        *[F.sum(name).alias(f"sum_{name}") for name in names],
+        *[F.count(name).alias(f"count_{name}") for name in names],
     )
 
     def usual(name: str) -> Column:
@@ -83,20 +78,17 @@ def _with_records(
         count = F.col(f"count_{name}") - presence(name) + _PRIOR_ORDERS
         return F.coalesce(total / count, F.lit(averages[name])).alias(f"usual_{name}")
 
-    return lookup(orders, records, key).select(*orders.columns, *map(usual, averages))
+    others = [name for name in rows.columns if name not in (key, *names)]
+    return lookup(rows, records, key).select(*others, *map(usual, names))
 
 
 def _examples(shop: Shop, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The orders to train on and those to score, with features and outcomes."""
-    recorded = {"seller_id": ["handling"], "customer_state": ["transit", "way"]}
-    history, averages = materialize_observed(
-        _deliveries(shop, cutoff),
-        **{name: or_zero(F.avg(name)) for names in recorded.values() for name in names},
-    )
-    orders = history
-    for key, names in recorded.items():
-        orders = _with_records(orders, history, key, {name: averages[name] for name in names})
-    orders = materialize(orders.drop(*recorded, *averages))
+    shipments = _with_records(_deliveries(shop, cutoff), "seller_id", "handling")
+    # An order waits for the worst of its shipments. Its own columns are equal in all of them.
+    worst = [F.max(name).alias(name) for name in shipments.columns if name != "order_id"]
+    orders = shipments.groupBy("order_id").agg(F.count("*").alias("sellers"), *worst)
+    orders = materialize(_with_records(orders, "customer_state", "transit", "way"))
     return orders.where("is_training"), orders.where("is_scored")
 
 
@@ -110,6 +102,8 @@ def _fit_log_days(training: DataFrame) -> Column:
         handling,
         handling**2,
         handling * F.log1p(distance),
+        F.log("sellers"),
+        F.log1p(F.greatest("weight_g", F.lit(0.0))),
         # Together these tell a slow state from one that is merely far from its sellers.
         F.col("usual_transit"),
         F.col("usual_way"),

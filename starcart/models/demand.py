@@ -2,6 +2,7 @@
 
 Most categories sell too little per day to show a pattern of their own. So the marketplace's total
 is forecast from its trend and its weekly rhythm, and divided among categories by their shares.
+All earlier sales count, the older ones less.
 """
 
 from datetime import date
@@ -10,36 +11,45 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.functions.columns import or_zero, sum_or_zero
+from starcart.functions.columns import or_zero
 from starcart.functions.times import calendar_days
 from starcart.operators.joins import lookup
 from starcart.shop import CATEGORY, PURCHASED, Shop
 from starcart.sources.scratch import materialize
 
-_HISTORY_DAYS = 52 * 7
+# Weights are whole multiples of one part in this, so that their sums are the same on every run.
+_WEIGHT_PARTS = 2**16
 
 
-def _forecast_total(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue whole weeks of daily totals by ``days`` days.
+def _forecast_total(history: dict[int, int], days: int, half_life: float) -> np.ndarray:
+    """Continue the totals of days, numbered back from -1, by ``days`` days.
 
-    The trend is the median slope between any two weeks (Theil and Sen), so a sales peak just
-    before the forecast does not tilt it.
+    The trend is the line with the least weighted absolute error over the weeks that have sales, so
+    a peak just before the forecast does not tilt it. Reweighted least squares finds it.
     """
-    weeks = history.reshape(-1, 7)
-    totals = np.trim_zeros(weeks.sum(axis=1), "f")
-    if not len(totals):
+    if not history:
         return np.zeros(days)
-    week_numbers = np.arange(-len(totals), 0)
-    earlier, later = np.triu_indices(len(totals), 1)
-    slope = np.median((totals[later] - totals[earlier]) / (later - earlier)) if len(later) else 0.0
-    level = np.median(totals - slope * week_numbers)
+    numbers, units = np.array(sorted(history.items())).T
+    weeks, week_of = np.unique(numbers // 7, return_inverse=True)
+    totals, recency = np.bincount(week_of, units), 0.5 ** ((weeks[-1] - weeks) * 7 / half_life)
+    inputs, errors = np.vander(weeks - weeks[-1], 2), np.ones(len(weeks))
+    for _ in range(50):
+        scales = np.sqrt(recency / errors)
+        line = np.linalg.lstsq(inputs * scales[:, None], totals * scales, rcond=None)[0]
+        errors = np.maximum(np.abs(totals - inputs @ line), 1.0)
+
     ahead = np.arange(days)
-    weekday_shares = weeks.sum(axis=0) / weeks.sum()
-    return np.maximum(level + slope * (ahead // 7), 0.0) * weekday_shares[ahead % 7]
+    weekdays = np.bincount(numbers % 7, units * recency[week_of], 7)
+    trend = np.maximum(np.polyval(line, ahead // 7 - weeks[-1]), 0.0)
+    return trend * weekdays[ahead % 7] / weekdays.sum()
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2023, 12, 4), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2023, 12, 4),
+    days: int = 28,
+    half_life_days: float = 182.0,
 ) -> DataFrame:
     """Forecast each category's daily units from earlier purchases, next to what was really sold."""
     shop = Shop(spark, data_dir)
@@ -50,21 +60,22 @@ def demand_forecast(
         .groupBy(F.col(CATEGORY).alias("category"), day)
         .agg(F.count("*").alias("units"))
     )
-    is_recent = F.col("day").between(-_HISTORY_DAYS, -1)
-    history = np.zeros(_HISTORY_DAYS)
-    totals = dict(sold.where(is_recent).groupBy("day").sum("units").collect())
-    history[list(totals)] = list(totals.values())
-    per_unit_sold = _forecast_total(history, days) / max(history.sum(), 1)
+    earlier = sold.where(F.col("day") < 0)
+    weight = F.greatest(F.ceil(_WEIGHT_PARTS * F.pow(2, F.col("day") / half_life_days)), F.lit(1))
+    weighted_units = F.sum(weight * F.col("units")).alias("weighted_units")
+    # The calendar bounds these rows.
+    daily = earlier.groupBy("day").agg(F.sum("units").alias("units"), weighted_units).collect()
+    total = _forecast_total({row.day: row.units for row in daily}, days, half_life_days)
+    factors = total / max(sum(row.weighted_units for row in daily), 1)
 
     forecast = (
-        sold.where(F.col("day") < 0)
-        .groupBy("category")
-        .agg(sum_or_zero(F.when(is_recent, F.col("units"))).alias("recent_units"))
-        .select("*", F.posexplode(F.lit(per_unit_sold.tolist())).alias("day", "factor"))
+        earlier.groupBy("category")
+        .agg(weighted_units)
+        .select("*", F.posexplode(F.lit(factors.tolist())).alias("day", "factor"))
     )
     return forecast.join(sold, ["category", "day"], "left").select(
         "category",
         F.date_add(F.lit(first_day), "day").alias("forecast_date"),
         or_zero("units").alias("actual_units"),
-        (F.col("recent_units") * F.col("factor")).alias("forecast_units"),
+        (F.col("weighted_units") * F.col("factor")).alias("forecast_units"),
     )

@@ -1,53 +1,71 @@
-"""The recurring topics of complaints, found by latent Dirichlet allocation."""
+"""The recurring topics of complaints, found by latent Dirichlet allocation.
+
+Every term counts, weighted by how typical it is of low scores, which needs no list of stop words.
+Terms are hashed into a fixed number of buckets, so the model's size is bounded for any vocabulary.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starcart.functions.columns import commonest
 from starcart.functions.text import terms
-from starcart.operators.joins import lookup
+from starcart.operators.joins import literal_rows, lookup
 from starcart.operators.kmeans import fixed_layout
 from starcart.reports.reviews import opinions, term_lifts
 from starcart.shop import MESSAGE, Shop
 from starcart.sources.scratch import materialize, materialize_counted
 
-_MIN_MESSAGES = 3
-_MIN_LIFT = 3.0
-_VOCABULARY_SIZE = 5_000
+_TERM_BUCKETS = 2**16
+# A term that is this many times likelier in a complaint than in praise has half the full weight.
+_TYPICAL_LIFT = 3.0
 _ITERATIONS = 20
-_MESSAGES_PER_ITERATION = 1_000
 _LABEL_SCHEMA = "terms array<string>, topic int, topic_terms string, topic_share double"
 
 
-def _complaint_vocabulary(reviews: DataFrame) -> list[str]:
-    """The commonest terms that are typical of low scores. This needs no list of stop words."""
-    typical = term_lifts(reviews, _MIN_MESSAGES).where(
-        (F.col("complaint_lift") >= _MIN_LIFT) | (F.col("high_messages") == 0)
+def _bucket(term: Column | str) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(_TERM_BUCKETS)).cast("string")
+
+
+def _used_buckets(reviews: DataFrame) -> list[Row]:
+    """Each bucket with a term of some complaint, its commonest term and its weight."""
+    by_lift = 1 / (1 + (_TYPICAL_LIFT / F.col("complaint_lift")) ** 4)
+    weight = F.when(F.col("high_messages") == 0, 1.0).otherwise(by_lift)
+    mean_weight = F.sum(weight * F.col("low_messages")) / F.sum("low_messages")
+    return sorted(
+        term_lifts(reviews, min_messages=1)
+        .where("low_messages > 0")
+        .groupBy(_bucket("term").alias("bucket"))
+        .agg(commonest("term", "low_messages"), mean_weight.cast("float"))
+        .collect()
     )
-    commonest = typical.orderBy(F.desc("low_messages"), "term").take(_VOCABULARY_SIZE)
-    return [row.term for row in commonest]
 
 
 def _label_term_sets(
-    term_sets: DataFrame, count: int, vocabulary: list[str], topics: int
+    term_sets: DataFrame, count: int, buckets: list[Row], topics: int
 ) -> DataFrame:
-    """Fit the topics, and give each set of terms its strongest one."""
-    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectoriser.transform(fixed_layout(term_sets, count, ["terms"]))
-    # Mini-batches are large enough for the iterations to cover all messages at least once.
-    share = min(max(_MESSAGES_PER_ITERATION / count, 1 / _ITERATIONS), 1.0)
+    """Fit the topics to all sets of terms, and give each set its strongest one."""
+    numbers, spellings, weights = zip(*buckets)
+    counting = CountVectorizerModel.from_vocabulary(numbers, "buckets", "counts")
+    weighing = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
+    )
+    laid_out = fixed_layout(term_sets, count, ["terms"])
+    hashed = laid_out.withColumn("buckets", F.transform("terms", lambda term: _bucket(term)))
+    vectors = weighing.transform(counting.transform(hashed))
     model = LDA(
         k=topics,
         maxIter=_ITERATIONS,
-        subsamplingRate=share,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=0,
     ).fit(vectors)
     names = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
+        " ".join(spellings[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(5).collect())
     ]
     mixture = F.col("mixture")
@@ -68,19 +86,17 @@ def complaint_topics(spark: SparkSession, data_dir: str, topics: int = 5) -> Dat
     """Label every review that has a message and a score of 1 or 2 with its main topic.
 
     ``topic_terms`` are the five likeliest terms of that topic, and ``topic_share`` is how much of
-    the message it explains. All three columns are null for a message without any complaint term.
+    the message it explains. All three columns are null only for a message without any letter.
     """
     reviews = opinions(Shop(spark, data_dir))
-    vocabulary = _complaint_vocabulary(reviews)
-    known_terms = F.array_sort(F.filter(terms(MESSAGE), lambda term: term.isin(vocabulary)))
-    unhappy = reviews.where(F.col("is_low") == 1)
-    complaints = materialize(unhappy.select("review_id", "order_id", known_terms.alias("terms")))
+    own_terms = F.array_sort(terms(MESSAGE)).alias("terms")
+    complaints = materialize(reviews.where("is_low = 1").select("review_id", "order_id", own_terms))
     # Messages with the same terms are fitted once, so a pasted text cannot become a topic.
     term_sets, count = materialize_counted(
         complaints.select("terms").where(F.size("terms") > 0).distinct()
     )
     if count:
-        labels = _label_term_sets(term_sets, count, vocabulary, topics)
+        labels = _label_term_sets(term_sets, count, _used_buckets(reviews), topics)
     else:
-        labels = spark.createDataFrame([], _LABEL_SCHEMA)
+        labels = literal_rows(spark, [], _LABEL_SCHEMA)
     return lookup(complaints, labels, "terms").drop("terms")

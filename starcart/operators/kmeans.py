@@ -14,6 +14,7 @@ Centre = tuple[float, ...]
 
 _ROWS_PER_TASK = 50_000
 _SEEDS = range(20)
+_MAX_STEPS = 1000
 
 
 def fixed_layout(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +38,10 @@ def fit_centres(rows: DataFrame, features: Sequence[str], weight: Column, k: int
         array_to_vector(F.array(*features)).alias("features"), "weight"
     )
     for seed in _SEEDS:
-        model = KMeans(k=k, weightCol="weight", maxIter=1000, tol=1e-4, seed=seed).fit(laid_out)
+        method = KMeans(k=k, weightCol="weight", maxIter=_MAX_STEPS, tol=1e-4, seed=seed)
+        model = method.fit(laid_out)
+        if model.summary.numIter >= _MAX_STEPS:
+            raise RuntimeError(f"k-means has not converged after {_MAX_STEPS} steps")
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             # The last digits of a centre vary with the order in which tasks finish.
             return sorted(tuple(centre.round(9).tolist()) for centre in model.clusterCenters())

@@ -1,5 +1,6 @@
 """Models are judged on data they were not trained on, and must cope with odd rows."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -7,7 +8,9 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from starcart import tables
 from starcart.models.categories import category_imputation
 from starcart.models.clusters import customer_segments, depot_placement
 from starcart.models.delivery import delivery_days_model, late_delivery_model
@@ -16,8 +19,11 @@ from starcart.models.freight import freight_model, least_squares
 from starcart.models.recommendations import MARKET_WEIGHT, product_recommendations, recommend
 from starcart.models.sentiment import review_sentiment_model
 from starcart.models.topics import complaint_topics
+from starcart.operators import kmeans
+from starcart.reports.customers import customer_rfm
+from starcart.sql import expected_sql
 from tests.odd_export import odd_tables
-from tests.support import assert_rows, frame, query, write_export
+from tests.support import assert_rows, connect, frame, query, write_export
 
 both_exports = pytest.mark.parametrize("export", ["sample", "odd"], indirect=True)
 
@@ -81,6 +87,23 @@ def test_a_slow_seller_and_a_long_way_are_learnt_among_odd_rows(spark, tmp_path)
     assert planted.predicted_days.tolist() == pytest.approx(planted.actual_days.tolist(), rel=0.2)
 
 
+def test_a_slow_second_seller_raises_the_prediction(spark, tmp_path):
+    """Made-up orders take 3 days, or 9 if any of their lines is the slow seller's."""
+    baskets, orders, lines = [["quick"], ["slow"], ["quick", "brisk"], ["quick", "slow"]], [], []
+    for number in range(700):
+        sellers, bought = baskets[number % 4], datetime(2022, 1, 1) + timedelta(days=number)
+        handling = timedelta(days=3 if "slow" in sellers else 1)
+        times = [str(time) for time in (bought, bought, bought + handling, bought + 3 * handling)]
+        orders.append(dict(zip(tables.ORDERS.columns, [str(number), "c", "delivered", *times])))
+        for line, seller in enumerate(sellers, 1):
+            lines.append({"order_id": str(number), "order_item_id": str(line), "seller_id": seller})
+    export = write_export(tmp_path, shop_orders=orders, shop_order_items=lines)
+
+    found = delivery_days_model(spark, export).toPandas()
+
+    assert found.predicted_days.tolist() == pytest.approx(found.actual_days.tolist(), rel=0.05)
+
+
 def test_what_happens_after_a_purchase_does_not_change_its_prediction(spark, tmp_path):
     odd = odd_tables()
     line = {"order_id": "probe", "seller_id": "s0"}
@@ -183,8 +206,19 @@ def test_planted_complaint_topics_are_recovered(spark, tmp_path):
 
     found = complaint_topics(spark, write_export(tmp_path, shop_order_reviews=reviews), topics=3)
 
-    labels = Counter((row.review_id, (row.topic_terms or "")[:4]) for row in found.collect())
-    assert labels == {("0", "late"): 100, ("1", "torn"): 100, ("2", "fake"): 100, ("vague", ""): 1}
+    labels = Counter((row.review_id, row.topic_terms[:4]) for row in found.collect())
+    assert labels >= Counter({("0", "late"): 100, ("1", "torn"): 100, ("2", "fake"): 100})
+    assert labels.total() == 301
+
+
+def test_every_complaint_with_a_term_gets_a_topic_in_a_large_vocabulary(spark, tmp_path):
+    words = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    reviews = [review(n, "1", " ".join(words[n::1500])) for n in range(1500)]
+    export = write_export(tmp_path, shop_order_reviews=[*reviews, review("mute", "1", "?!")])
+
+    found = complaint_topics(spark, export).collect()
+
+    assert len(found) == 1501 and [row.review_id for row in found if row.topic is None] == ["mute"]
 
 
 @both_exports
@@ -223,6 +257,61 @@ def test_categories_are_told_apart_by_whichever_measures_a_product_has(spark, tm
     assert len(found) == 60 and all(row.predicted_category == row.known_category for row in found)
 
 
+def test_a_rare_category_is_suggested_in_a_large_table_and_over_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcart.models.categories._CATEGORIES_PER_PAGE", 1)
+    kinds = [("books", 400)] * 60_000 + [("pianos", 250_000)] * 5 + [("pins", 1)]
+    rows = [(f"{n}x", name, grams + n % 3) for n, (name, grams) in enumerate(kinds)]
+    rows += [("a", None, 240_000), ("b", None, 401), ("c", None, 2)]
+    columns = ["product_id", "product_category_name", "product_weight_g"]
+    products = [dict(zip(columns, [key, name, str(grams)])) for key, name, grams in rows]
+
+    found = category_imputation(spark, write_export(tmp_path, shop_products=products))
+
+    assert_rows(found, [("a", None, "pianos"), ("b", None, "books"), ("c", None, "pins")])
+
+
+def sale(number, product: str, time: str, customer: str = "c0") -> dict:
+    """A made-up order and its only line."""
+    order = {"order_id": f"sale {number}", "customer_id": customer, "order_purchase_timestamp": time}
+    return order | {"product_id": product}
+
+
+@pytest.mark.parametrize(
+    ("model", "outcome"),
+    [
+        (category_imputation, "known_category"),
+        (demand_forecast, "actual_units"),
+        (product_recommendations, "none"),
+    ],
+)
+def test_held_out_rows_change_no_prediction(spark, odd_export, tmp_path, model, outcome):
+    rows = odd_tables()
+    if model is category_imputation:
+        for row in rows["shop_products"]:
+            if row["product_category_name"] is not None and (row["product_id"] or "x")[-1] in "012":
+                row["product_category_name"] = "leak"
+    else:
+        sold = rows["shop_order_items"][0]["product_id"]
+        later = [sale(number, sold, "2023-12-05") for number in range(300)]
+        rows |= {table: rows[table] + later for table in ("shop_orders", "shop_order_items")}
+
+    before = model(spark, odd_export).drop(outcome).collect()
+
+    assert before
+    assert_rows(model(spark, write_export(tmp_path, **rows)).drop(outcome), before)
+
+
+def test_old_sales_count_for_less_but_do_count(spark, tmp_path):
+    days = [date(2023, 12, 3) - timedelta(days=ago) for ago in range(700)] + [date(1900, 1, 1)]
+    sales = [sale(ago, "new" if ago < 400 else "old", str(day)) for ago, day in enumerate(days)]
+    products = [{"product_id": name, "product_category_name": name} for name in ("new", "old")]
+    export = write_export(tmp_path, shop_orders=sales, shop_order_items=sales, shop_products=products)
+
+    units = demand_forecast(spark, export).toPandas().groupby("category").forecast_units.sum()
+
+    assert 1 < units["old"] < units["new"] / 3 and units.sum() == pytest.approx(28, rel=0.01)
+
+
 @pytest.mark.parametrize("ranks_per_page", [1, 4, 1000])
 def test_recommendations_equal_scoring_every_product_for_everyone(spark, ranks_per_page):
     draw = random.Random(0)
@@ -300,6 +389,10 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def test_depots_are_a_converged_weighted_clustering(spark, export):
     found = depot_placement(spark, export).toPandas()
 
+    homes = """SELECT zip_code_prefix, lat, lng, count(*) FROM accounts
+               JOIN centres ON zip_code_prefix = customer_zip_code_prefix GROUP BY ALL ORDER BY 1"""
+    served = found.sort_values("zip_code_prefix")[["zip_code_prefix", "lat", "lng", "account_count"]]
+    assert list(served.values.ravel()) == pytest.approx(sum(map(list, query(export, homes)), []))
     depots = found.groupby("depot")[["depot_lat", "depot_lng"]].first()
     assert list(depots.index) == list(range(min(8, len(found))))
     assert (nearest(found[["lat", "lng"]].values, depots.values) == found.depot).all()
@@ -312,8 +405,18 @@ def test_depots_are_a_converged_weighted_clustering(spark, export):
 def test_segments_are_a_converged_clustering(spark, export):
     found = customer_segments(spark, export).toPandas()
 
+    measures = ["customer_unique_id", "recency_days", "order_count", "paid_cents"]
+    persons = connect(export).sql(expected_sql(customer_rfm)).select(*measures).fetchall()
+    assert sorted(map(tuple, found[measures].values)) == sorted(persons)
     logarithms = np.log1p(found[["recency_days", "order_count", "paid_cents"]].clip(lower=0))
     features = (logarithms - logarithms.mean()) / logarithms.std(ddof=0)
     means = features.groupby(found.segment).mean()
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (nearest(features.values, means.values) == found.segment).mean() >= 0.99
+
+
+def test_a_clustering_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_STEPS", 1)
+
+    with pytest.raises(RuntimeError, match="not converged"):
+        kmeans.fit_centres(spark.range(200).selectExpr("double(id * id) AS x"), ["x"], F.lit(1), 5)
