@@ -2,31 +2,44 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.operators.joins import filter_by_keys
+from starcart.operators.joins import filter_by_keys, lookup
 from starcart.sources import files
 
 IS_DELETED = "is_deleted"
 _MERGE_NO = "_merge_no"
-_COMPACTED = "-compacted"
+# A folder is rewritten only together with later ones that have at least this share of its size.
+_WORTH_REWRITING = 0.25
+
+
+class _Span(NamedTuple):
+    """The merges that a folder holds. Merge 0 is the table's initial rows."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Initial rows in ``base/``, and one numbered folder in ``changes/`` for each merge.
+    """Initial rows in ``base/``, and a folder in ``changes/`` for each merge or run of merges.
+
+    A merge writes only its own batch, and it appears in one rename, so a stopped merge changes
+    nothing. Reading applies each key's latest change to the base. Compaction goes in tiers: it
+    joins the newest folders, and takes in an older one only once they have grown to a good part of
+    its size. The last to be taken in is the base. So a row is rewritten a logarithmic number of
+    times, and the changes that a read must group stay a small part of the table.
 
-    A merge writes only its own batch, so its cost does not depend on the size of the table, and it
-    appears in one rename, so a stopped merge changes nothing. Reading applies each key's latest
-    change to the base. A table has one writer at a time.
+    A table has one writer at a time.
 
     Attributes:
         keys: the columns by which a change finds its rows. Null is a key like any other.
-        version: columns that say which of two changes to a key is the later. With them, the order
-            of merges does not matter. Without them, the later merge wins.
-        max_folders: the changes are folded into one folder when there are more than this.
+        version: SQL expressions that say which of two changes to a key is the later. With them, the
+            order of merges does not matter. Without them, the later merge wins.
+        max_folders: the changes are compacted when they have more folders than this.
     """
 
     spark: SparkSession
@@ -35,14 +48,6 @@ class KeyedTable:
     version: Sequence[str] = ()
     max_folders: int = 32
 
-    @property
-    def _base(self) -> str:
-        return files.join(self.folder, "base")
-
-    @property
-    def _changes(self) -> str:
-        return files.join(self.folder, "changes")
-
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh from ``rows``, in which keys may repeat."""
         with files.staged(self.spark, self.folder) as draft:
@@ -51,53 +56,65 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Replace all rows of each key in ``changes``, or remove them where ``is_deleted`` is true.
 
-        Merging the same batch again changes nothing. Without version columns, a batch must have
-        one row per key.
+        Merging the same batch again changes nothing. Without a version, a batch must have one row
+        per key.
         """
-        live = self._live_folders()
+        live = self._live_spans()
         number = _next_number(live)
-        self._commit(self._numbered(changes, number), f"{number:010d}")
-        if len(live) >= self.max_folders:
+        self._commit(self._numbered(changes, number), _Span(number, number))
+        if sum(span.last > 0 for span in live) >= self.max_folders:
             self.compact()
 
     def read(self, pending: DataFrame | None = None) -> DataFrame:
         """The current rows or, with ``pending``, the rows as they would be after merging it."""
-        live = self._live_folders()
-        latest = self._latest_changes(live, pending)
-        base = self.spark.read.parquet(self._base) if files.exists(self.spark, self._base) else None
-        if latest is None:
-            if base is None:
-                raise FileNotFoundError(f"there is no table at {self.folder}")
-            return base
-        upserted = latest.where(~F.col(IS_DELETED)).drop(IS_DELETED, _MERGE_NO)
-        if base is None:
-            return upserted
-        untouched = filter_by_keys(base, latest, self.keys, keep=False)
-        return untouched.unionByName(upserted, allowMissingColumns=True)
+        live = self._live_spans()
+        if not live and pending is None:
+            raise FileNotFoundError(f"there is no table at {self.folder}")
+        return _present(self._combined(live, pending))
+
+    def read_changed(self, pending: DataFrame) -> DataFrame:
+        """``read``, but perhaps without the initial rows, which spares a scan of them."""
+        return _present(self._combined([span for span in self._live_spans() if span.last], pending))
 
     def compact(self) -> None:
-        """Fold all changes into one folder.
+        """Join the newest folders into one.
 
-        The folded folders stay in place for readers that are under way, until the next compaction
+        The joined folders stay in place for readers that are under way, until the next compaction
         retires them.
         """
-        live = self._live_folders()
-        if len(live) < 2:
+        live = self._live_spans()
+        sizes = [files.total_size(self.spark, self._path(span)) for span in live]
+        start = len(live) - 1
+        while start > 0 and sum(sizes[start:]) >= _WORTH_REWRITING * sizes[start - 1]:
+            start -= 1
+        if len(live[start:]) < 2:
             return
-        latest = self._latest_changes(live)
-        # A deletion is kept only while it hides base rows or has to outrank a late update.
-        if not self.version and not files.exists(self.spark, self._base):
-            latest = latest.where(~F.col(IS_DELETED))
-        self._commit(latest, f"{_next_number(live):010d}{_COMPACTED}")
-        for name in files.subfolders(self.spark, self._changes):
-            if name < live[0]:
-                files.retire(self.spark, files.join(self._changes, name))
-
-    def _live_folders(self) -> list[str]:
-        """The change folders from the last compaction on."""
-        names = files.subfolders(self.spark, self._changes)
-        start = max((name for name in names if name.endswith(_COMPACTED)), default="")
-        return [name for name in names if name >= start]
+        joined = self._combined(live[start:])
+        # A deletion is kept only while it hides older rows or has to outrank a late update.
+        if start == 0 and not self.version:
+            joined = joined.where(~F.col(IS_DELETED).eqNullSafe(True))
+        superseded = set(self._spans()) - set(live)
+        self._commit(joined, _Span(live[start].first if start else 0, live[-1].last))
+        for span in superseded:
+            files.retire(self.spark, self._path(span))
+
+    def _path(self, span: _Span) -> str:
+        if span.last == 0:
+            return files.join(self.folder, "base")
+        return files.join(self.folder, "changes", f"{span.first:010d}-{span.last:010d}")
+
+    def _spans(self) -> list[_Span]:
+        names = files.subfolders(self.spark, files.join(self.folder, "changes"))
+        initial = [_Span(0, 0)] if files.exists(self.spark, self._path(_Span(0, 0))) else []
+        return initial + [_Span(*map(int, name.split("-"))) for name in names]
+
+    def _live_spans(self) -> list[_Span]:
+        """The folders that no other includes, oldest first."""
+        live = []
+        for span in sorted(self._spans(), key=lambda span: (span.first, -span.last)):
+            if not live or span.last > live[-1].last:
+                live.append(span)
+        return live
 
     def _numbered(self, changes: DataFrame, number: int) -> DataFrame:
         if IS_DELETED not in changes.columns:
@@ -105,25 +122,51 @@ class KeyedTable:
         changes = changes.withColumn(_MERGE_NO, F.lit(number).cast("bigint"))
         return self._latest_per_key(changes) if self.version else changes
 
-    def _latest_changes(
-        self, live: list[str], pending: DataFrame | None = None
-    ) -> DataFrame | None:
-        paths = [files.join(self._changes, name) for name in live]
-        changes = self.spark.read.parquet(*paths) if paths else None
-        if pending is not None:
-            batch = self._numbered(pending, _next_number(live))
-            return batch if changes is None else self._latest_per_key(changes.unionByName(batch))
-        return self._latest_per_key(changes) if len(paths) > 1 else changes
+    def _rank(self) -> Column:
+        return F.struct(*map(F.expr, self.version), _MERGE_NO)
 
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.keys]
-        latest = F.max_by(F.struct(*values), F.struct(*self.version, _MERGE_NO))
+        latest = F.max_by(F.struct(*values), self._rank())
         return changes.groupBy(*self.keys).agg(latest.alias("row")).select(*self.keys, "row.*")
 
-    def _commit(self, changes: DataFrame, name: str) -> None:
-        with files.staged(self.spark, files.join(self._changes, name), replace=False) as draft:
+    def _combined(self, spans: list[_Span], pending: DataFrame | None = None) -> DataFrame:
+        """The rows and deletions that are left of some consecutive folders and a further batch."""
+        paths = [self._path(span) for span in spans if span.first > 0]
+        changes = self.spark.read.parquet(*paths) if paths else None
+        if pending is not None:
+            batch = self._numbered(pending, _next_number(spans))
+            changes = batch if changes is None else changes.unionByName(batch)
+        if len(paths) + (pending is not None) > 1:
+            changes = self._latest_per_key(changes)
+        if len(paths) == len(spans):
+            return changes
+
+        base = self.spark.read.parquet(self._path(spans[0]))
+        if changes is None:
+            return base
+        if self.version and _MERGE_NO in base.columns:
+            changes = self._unbeaten(changes, base.where(F.isnotnull(_MERGE_NO)))
+        untouched = filter_by_keys(base, changes, self.keys, keep=False)
+        return untouched.unionByName(changes, allowMissingColumns=True)
+
+    def _unbeaten(self, changes: DataFrame, folded: DataFrame) -> DataFrame:
+        """The changes that no change which was folded into the base outranks."""
+        key = F.struct(*self.keys).alias("_key")
+        rivals = folded.select(key, self._rank().alias("_rival"))
+        is_unbeaten = F.coalesce(self._rank() > F.col("_rival"), F.lit(True))
+        return lookup(changes.select("*", key), rivals, "_key").where(is_unbeaten)[changes.columns]
+
+    def _commit(self, changes: DataFrame, span: _Span) -> None:
+        with files.staged(self.spark, self._path(span), replace=False) as draft:
             changes.write.parquet(draft)
 
 
-def _next_number(live_folders: list[str]) -> int:
-    return int(live_folders[-1].removesuffix(_COMPACTED)) + 1 if live_folders else 1
+def _next_number(live: list[_Span]) -> int:
+    return live[-1].last + 1 if live else 1
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    if IS_DELETED not in rows.columns:
+        return rows
+    return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED, _MERGE_NO)

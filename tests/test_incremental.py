@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -34,6 +35,43 @@ def test_the_latest_version_wins_whatever_the_order_of_merges(spark, tmp_path):
     assert len(list((tmp_path / "t" / "changes").glob("0*"))) <= 4
 
 
+def test_small_merges_leave_the_base_alone_and_a_fold_keeps_deletions(spark, tmp_path):
+    def many(first: int, last: int):
+        return spark.range(first, last).selectExpr("string(id) AS key", "md5(string(id)) AS value")
+
+    def folded() -> list:
+        return sorted((tmp_path / "t" / "changes").glob("0000000000-*"))
+
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["at"], max_folders=2)
+    table.create(many(0, 20_000).union(many(9, 10)))
+    for key in "12345":
+        table.merge(frame(spark, [(key, None, 5, True)], CHANGE))
+    assert not folded() and (tmp_path / "t" / "changes" / "0000000001-0000000005").exists()
+
+    table.merge(many(10_000, 30_000).selectExpr("*", "1 AS at"))
+    table.compact()
+    [base] = folded()
+    for key, at in [("1", 4), ("2", 6), ("10000", 0)]:
+        table.merge(frame(spark, [(key, "late", at, False)], CHANGE))
+
+    assert folded() == [base] and table.read().count() == 30_000 + 1 - 4
+    assert_rows(table.read().where("value = 'late'"), [("2", "late", 6)])
+
+
+def test_dates_that_only_move_forward_need_no_second_scan(spark):
+    def orders(*rows):
+        dated = [(account, year and datetime(year, 1, 1)) for account, year in rows]
+        return frame(spark, dated, "customer_id string, order_purchase_timestamp timestamp_ntz")
+
+    stored = star.last_order_dates(orders(("a", 2020), ("b", 2022), (None, 2020)))
+    before, after = orders(("a", 2020), ("b", 2021)), orders(("a", 2023), (None, 2019), ("c", None))
+
+    changes = order_changes.changed_dates(before, after, stored, all_orders=None)
+
+    expected = orders(("a", 2023), ("b", 2022), (None, 2020), ("c", None)).collect()
+    assert_rows(changes, [(*row, False) for row in expected])
+
+
 def test_without_versions_the_later_merge_wins(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["key"])
     table.merge(frame(spark, [("a", "old", 9, False), ("b", "old", 9, False)], CHANGE))
@@ -94,5 +132,6 @@ def test_reloading_months_leaves_the_files_of_other_months_alone(spark, tmp_path
         [("2023-01", 1, 1, 1), ("2023-02", 2, 2, 2), ("2023-04", 2, 1, 1), ("unknown", 1, 1, 1)],
     )
     assert january == {path: path.stat().st_mtime_ns for path in january}
+    assert sum(pq.read_metadata(path).num_rows for path in table.rglob("*.parquet")) == 5
     with pytest.raises(ValueError, match="not a month"):
         backfill.reload_months(fact(), str(table), ["../elsewhere"], 3)
