@@ -1,6 +1,7 @@
 """The Spark session of the command line. Library functions use whichever session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Equal stages share their compiled code, wherever in a plan they stand.
     "spark.sql.codegen.useIdInClassName": "false",
-    # Stream state outgrows the heap, as late rows are never given up on.
+}
+
+# Stream state outgrows the heap, as late rows are never given up on.
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,6 +37,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def off_heap_state(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in the block keep their state in RocksDB, unless a store was chosen."""
+    unset = [name for name in _STATE_STORE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_STORE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one in which ``settings`` take precedence over all others."""
     spark = SparkSession.getActiveSession()

@@ -3,7 +3,8 @@
 No row may be lost for coming late, so neither job uses a watermark.
 """
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,56 +16,111 @@ from starcart.operators.joins import lookup
 from starcart.shop import ANSWERED, PURCHASED, is_low_score
 from starcart.sources import files
 from starcart.sources.keyed_table import IS_DELETED, KeyedTable
-from starcart.streaming.repeats import first_sightings
+from starcart.streaming.period_log import BATCH_NO, PERIOD, period_of, periods_in
 from starcart.streaming.sinks import Sink
 
 _RESOLVING_STATUSES = ("shipped", "delivered", "canceled", "unavailable")
-_MARK_SCHEMA = "order_id string, changed_at timestamp_ntz, batch_no bigint, kind string"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = timedelta(microseconds=1)
+_BEFORE_ALL_TIME = datetime.min - datetime(1970, 1, 1)
 
 
 def stalled_order_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``alert_on_stalled_orders`` keeps."""
-    return KeyedTable(spark, folder, keys=["order_id"])
+    """The table that ``alert_on_stalled_orders`` keeps.
 
+    More updates can only move an order's start and its resolution back, and the clock forward. So
+    the verdict with the earliest times knows most, and of two with equal times the alert does.
+    """
+    knowledge = [f"{_EPOCH} - started_at", f"{_EPOCH} - resolved_at", f"NOT {IS_DELETED}"]
+    return KeyedTable(spark, folder, keys=["order_id"], version=knowledge)
 
-def _marks(updates: DataFrame, batch_no: int) -> DataFrame:
-    """What must be remembered of a batch: starts and ends of processing, and its latest time."""
-    kind = F.when(F.col(IS_DELETED) | F.col("order_status").isin(*_RESOLVING_STATUSES), "end").when(
-        F.col("order_status") == "processing", "start"
-    )
-    events = updates.select("order_id", "changed_at", kind.alias("kind")).dropna().distinct()
-    clock = updates.agg(F.max("changed_at").alias("changed_at"), F.lit("clock").alias("kind"))
-    return events.unionByName(clock, allowMissingColumns=True).withColumn(
-        "batch_no", F.lit(batch_no).cast("bigint")
-    )
 
+def _order_states(updates: DataFrame) -> DataFrame:
+    """Three times per order, a row for each ``ended_at`` of an order, and one for the ``clock``.
 
-def _alert_changes(marks: DataFrame, batch_no: int, patience: timedelta) -> DataFrame:
-    """The verdict on each started order that a batch touched, or whose time ran out during it."""
-    starts, ends, clocks = (marks.where(marks.kind == kind) for kind in ("start", "end", "clock"))
-    time = F.col("changed_at")
-    earlier = F.when(F.col("batch_no") < batch_no, time)
-    # The two times travel as text, which no time zone can shift.
-    readings = clocks.agg(F.max(earlier).cast("string"), F.max(time).cast("string")).first()
-    before, now = (F.lit(reading).cast("timestamp_ntz") for reading in readings)
-
-    touched = marks.where(F.col("batch_no") == batch_no)
-    was_in_time = before.isNull() | (time >= before - patience)
-    ran_out = starts.where(was_in_time & (time < now - patience))
-    affected = touched.unionByName(ran_out).select("order_id").distinct()
-    started = (
-        lookup(starts, affected, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.min(time).alias("started_at"))
-    )
-    resolved = (
-        lookup(ends, started, "order_id", "inner")
-        .where(time >= F.col("started_at"))
-        .groupBy("order_id")
-        .agg(F.min(time).alias("resolved_at"))
+    Each is a small aggregate, so a batch touches only its own orders, and merges the updates of a
+    hot one before the shuffle.
+    """
+    time, status = F.col("changed_at"), F.col("order_status")
+    is_end = F.col(IS_DELETED) | status.isin(*_RESOLVING_STATUSES)
+    end, start = F.when(is_end, time), F.when(~is_end & (status == "processing"), time)
+
+    def group(order_id: Column, ended_at: Column) -> Column:
+        return F.struct(order_id.alias("order_id"), ended_at.alias("ended_at"))
+
+    nothing, order = F.lit(None), F.when(F.coalesce(start, end).isNotNull(), F.col("order_id"))
+    clock, whole_order, one_end = group(nothing, nothing), group(order, nothing), group(order, end)
+    groups = F.array_distinct(F.array(clock, whole_order, one_end))
+    return (
+        updates.where(F.isnotnull("order_id"))
+        .select(F.inline(groups), start.alias("start"), end.alias("end"), time)
+        .groupBy("order_id", "ended_at")
+        .agg(
+            F.min("start").alias("started_at"),
+            F.min("end").alias("first_end"),
+            F.max("end").alias("last_end"),
+            F.max(time - F.expr(_EPOCH)).alias("clock"),
+        )
     )
-    in_time = F.coalesce("resolved_at", now) - F.col("started_at") <= F.lit(patience)
-    return started.join(resolved, "order_id", "left").withColumn(IS_DELETED, in_time)
+
+
+@dataclass(frozen=True)
+class _StallWatch:
+    """Turns each batch of changed ``_order_states`` into changes of the alert table."""
+
+    spark: SparkSession
+    sink: Sink
+    patience: timedelta
+
+    def __call__(self, states: DataFrame, batch_no: int) -> None:
+        before, now = self._clock_readings(states, batch_no)
+        since_epoch = F.col("started_at") - F.expr(_EPOCH)
+        waited = F.coalesce(F.col("resolved_at") - F.col("started_at"), F.lit(now) - since_epoch)
+        resolutions = self._resolutions(states, batch_no)
+        verdicts = resolutions.withColumn(IS_DELETED, waited <= self.patience)
+
+        # Orders that are still in time wait in the folder of their day for the clock to pass them.
+        in_time = verdicts.where(F.col(IS_DELETED) & F.isnull("resolved_at"))
+        waiting = in_time.select("order_id", "started_at", period_of("started_at"))
+        log = self.sink.log("waiting", waiting)
+        log.add(waiting, batch_no)
+        first, last = before - self.patience, now - self.patience
+        overdue = (
+            log.read_between(first.days, last.days)
+            .where((since_epoch >= first) & (since_epoch < last))
+            .select("order_id", "started_at", F.lit(False).alias(IS_DELETED))
+        )
+        changes = verdicts.unionByName(overdue, allowMissingColumns=True)
+        stalled_order_table(self.spark, self.sink.table_dir).merge(changes)
+
+    def _clock_readings(self, states: DataFrame, batch_no: int) -> tuple[timedelta, timedelta]:
+        """The clock before and after a batch. Each reading is kept as the name of an empty file."""
+        folder = files.join(self.sink.checkpoint_dir, "clock")
+        earlier = files.entries(self.spark, files.join(folder, str(batch_no - 1)))
+        before = int(earlier[0].name) * _MICROSECOND if earlier else _BEFORE_ALL_TIME
+        now = states.agg(F.greatest(F.max("clock"), F.lit(before))).first()[0]
+        files.touch(self.spark, files.join(folder, str(batch_no), str(now // _MICROSECOND)))
+        return before, now
+
+    def _resolutions(self, states: DataFrame, batch_no: int) -> DataFrame:
+        """``started_at`` and ``resolved_at`` of the started orders that a batch touched."""
+        ends = states["order_id", "ended_at", period_of("ended_at")].dropna()
+        log = self.sink.log("ends", ends)
+        log.add(ends, batch_no)
+
+        # Only an order with ends on both sides of its start needs more than its three times.
+        started = states.where("order_id IS NOT NULL AND started_at IS NOT NULL")
+        unclear = started.where("first_end < started_at AND started_at <= last_end")
+        days = F.explode(F.sequence(period_of("started_at"), period_of("last_end"))).alias(PERIOD)
+        next_ends = (
+            lookup(log.read(periods_in(unclear.select(days))), unclear.drop("ended_at"), "order_id")
+            .where("ended_at >= started_at")
+            .groupBy("order_id")
+            .agg(F.min("ended_at").alias("next_end"))
+        )
+        resolved_at = "IF(first_end >= started_at, first_end, next_end) AS resolved_at"
+        joined = started.join(next_ends, "order_id", "left")
+        return joined.selectExpr("order_id", "started_at", resolved_at)
 
 
 def alert_on_stalled_orders(
@@ -76,20 +132,16 @@ def alert_on_stalled_orders(
     update that ships, delivers, cancels or deletes it. The clock is the latest ``changed_at`` of
     the whole feed, so an alert is raised even if the order is never heard of again.
 
-    A late update may correct or withdraw an alert, which Spark's event-time timers cannot do. So
-    the relevant times are appended to a narrow log in the checkpoint folder, and each batch judges
-    the affected orders anew. Only earliest and latest times are taken from the log, so the copies
-    that a replayed batch leaves in it do no harm.
+    A late update may correct or withdraw an alert, which Spark's event-time timers cannot do. A
+    batch judges the orders that it touches, and those whose time runs out while its clock advances.
     """
-    spark = updates.sparkSession
-    log_dir = files.join(sink.checkpoint_dir, "marks")
+    watch = _StallWatch(updates.sparkSession, sink, patience)
+    return [sink.for_each_batch(_order_states(updates), watch)]
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        _marks(batch, batch_no).write.partitionBy("kind").mode("append").parquet(log_dir)
-        marks = spark.read.schema(_MARK_SCHEMA).parquet(log_dir)
-        stalled_order_table(spark, sink.table_dir).merge(_alert_changes(marks, batch_no, patience))
 
-    return [sink.for_each_batch(updates.where(F.col("order_id").isNotNull()), store)]
+def bad_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``alert_on_bad_reviews`` appends to."""
+    return spark.read.parquet(folder).drop(BATCH_NO)
 
 
 def alert_on_bad_reviews(
@@ -97,28 +149,36 @@ def alert_on_bad_reviews(
 ) -> list[StreamingQuery]:
     """Append an alert for each low score given within ``within_days`` of its order's purchase.
 
-    Either side may arrive first. Both are cut down to the alert's own columns and freed of repeats
-    before the join, so the state holds no free text and every alert is appended once. The join key
-    includes a period of ``within_days``, which splits an order id with very many rows over tasks.
+    Either side may arrive first. Both are cut down to the alert's own columns and logged without
+    repeats, by periods of ``within_days``. A batch joins its new rows to the two periods of the
+    other side that can match. That is a plain join, in which Spark splits a hot order id.
     """
-
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / within_days)
-
-    orders = first_sightings(
+    orders = (
         clean(raw_orders, tables.ORDERS)
-        .where(F.col(PURCHASED).isNotNull())
-        .select("order_id", "customer_id", PURCHASED)
-    ).withColumn("period", F.explode(F.array(period(PURCHASED), period(PURCHASED) + 1)))
-    complaints = first_sightings(
+        .where(F.isnotnull(PURCHASED))
+        .select("order_id", "customer_id", PURCHASED, period_of(PURCHASED, within_days))
+    )
+    complaints = (
         clean(raw_reviews, tables.REVIEWS)
-        .where(is_low_score() & F.col(ANSWERED).isNotNull())
-        .select("order_id", "review_id", "review_score", ANSWERED)
-    ).withColumn("period", period(ANSWERED))
-    delay = F.col(ANSWERED) - F.col(PURCHASED)
-    alerts = (
-        orders.join(complaints, ["order_id", "period"])
-        .where(delay.between(F.lit(timedelta(0)), F.lit(timedelta(days=within_days))))
-        .drop("period")
+        .where(is_low_score() & F.isnotnull(ANSWERED))
+        .select("order_id", "review_id", "review_score", ANSWERED, period_of(ANSWERED, within_days))
     )
-    return [sink.append(alerts)]
+    order_log, complaint_log = sink.log("orders", orders), sink.log("complaints", complaints)
+    delay = F.col(ANSWERED) - F.col(PURCHASED)
+
+    def matches(bought: DataFrame, answered: DataFrame) -> DataFrame:
+        pairs = bought.drop(PERIOD, BATCH_NO).join(answered.drop(PERIOD, BATCH_NO), "order_id")
+        return pairs.where(delay.between(F.lit(timedelta(0)), F.lit(timedelta(days=within_days))))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        bought_in = order_log.add(batch.dropna(subset=PURCHASED)[orders.columns], batch_no)
+        answered_in = complaint_log.add(batch.dropna(subset=ANSWERED)[complaints.columns], batch_no)
+        earlier = order_log.read([*answered_in, *[period - 1 for period in answered_in]])
+        later = complaint_log.read([*bought_in, *[period + 1 for period in bought_in]])
+        is_new = F.col(BATCH_NO) == batch_no
+        new_orders = order_log.read(bought_in).where(is_new)
+        new_complaints = complaint_log.read(answered_in).where(is_new)
+        raised = matches(new_orders, later).union(matches(earlier.where(~is_new), new_complaints))
+        sink.append_once(raised, batch_no)
+
+    return [sink.for_each_batch(orders.unionByName(complaints, allowMissingColumns=True), store)]

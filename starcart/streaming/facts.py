@@ -9,7 +9,7 @@ from starcart.operators import star
 from starcart.operators.cleaning import clean
 from starcart.plans.order_changes import as_fact_changes, order_table
 from starcart.shop import PURCHASED
-from starcart.sources import landed
+from starcart.sources import files, landed
 from starcart.sources.keyed_table import KeyedTable
 from starcart.streaming.sinks import Sink
 
@@ -19,20 +19,30 @@ def append_order_items(raw_lines: DataFrame, sink: Sink) -> list[StreamingQuery]
     return [sink.append(star.FACT_ORDER_ITEMS.build(clean(raw_lines, tables.ORDER_ITEMS)))]
 
 
-def append_landed_orders(landed_files: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def append_landed_orders(
+    landed_files: DataFrame, sink: Sink, drops_dir: str | None = None
+) -> list[StreamingQuery]:
     """Append the records of landing order files to the order fact, each with its ``file_path``.
 
     A file whose header lacks a column is refused whole. It is recorded, with the missing columns,
-    in the table ``sink.beside("refused")``.
+    in the table ``sink.beside("refused")``. So are the files of no bytes in ``drops_dir``, the
+    folder that the stream reads.
     """
     records = landed.read_records(landed_files, tables.ORDERS, complete_only=True)
     orders = star.FACT_ORDERS.with_flags(clean(records, tables.ORDERS.keeping_unknown_columns()))
-    refused = (
-        landed.check_headers(landed.files_of(landed_files, tables.ORDERS))
-        .where(~F.col("accepted"))
-        .select("file_path", "missing_columns")
-    )
-    return [sink.append(orders), sink.beside("refused").append(refused)]
+    spark, refusals = landed_files.sparkSession, sink.beside("refused")
+
+    def record_refused(batch: DataFrame, _: int) -> None:
+        if drops_dir:
+            batch = batch.unionByName(landed.empty_files(spark, drops_dir, tables.ORDERS.file_name))
+        refused = landed.check_headers(batch).where("NOT accepted")["file_path", "missing_columns"]
+        if files.exists(spark, refusals.table_dir):
+            recorded = spark.read.schema(refused.schema).parquet(refusals.table_dir)
+            refused = refused.subtract(recorded)
+        refused.write.parquet(refusals.table_dir, "append")
+
+    order_files = landed.files_of(landed_files, tables.ORDERS)
+    return [sink.append(orders), refusals.for_each_batch(order_files, record_refused)]
 
 
 def latest_purchase_table(spark: SparkSession, folder: str) -> KeyedTable:

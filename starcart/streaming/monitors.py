@@ -1,9 +1,10 @@
 """Running counts over the feed of order changes.
 
-An update may come again at any later time and must still count once, so no watermark ever expires
-its id. The state grows by one number per update; keep it in the RocksDB state store.
+An update may come again at any later time and must still count once. Its copies share their times,
+so the updates are logged by day without repeats, and a batch recounts only the days it touches.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,21 @@ from starcart import tables
 from starcart.functions.casts import is_unreadable
 from starcart.functions.times import hour_of
 from starcart.sources.keyed_table import IS_DELETED, KeyedTable
-from starcart.streaming.repeats import first_sightings
+from starcart.streaming.period_log import period_of
 from starcart.streaming.sinks import Sink
 
 
+def _keep_counts(
+    updates: DataFrame, sink: Sink, table: KeyedTable, count: Callable[[DataFrame], DataFrame]
+) -> list[StreamingQuery]:
+    log = sink.log("updates", updates)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.merge(count(log.read(log.add(batch, batch_no))))
+
+    return [sink.for_each_batch(updates, store)]
+
+
 def null_audit_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``audit_updates`` keeps."""
     return KeyedTable(spark, folder, keys=["received_date", "column_name"])
@@ -25,25 +37,27 @@ def null_audit_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def audit_updates(updates: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Count null and unreadable values per day of arrival and column, ignoring deletions."""
-    # Per column: null if the value is, else whether it is unreadable. Only these are shuffled.
+    # Per column: null if the value is, else whether it is unreadable. Only these are logged.
     faults = [
         F.when(F.isnotnull(name), is_unreadable(name, kind)).alias(name)
         for name, kind in tables.ORDERS.columns.items()
     ]
-    judged = updates.where(~F.col(IS_DELETED)).select(
-        "update_id", F.to_date("received_at").alias("received_date"), *faults
-    )
-    audit = (
-        first_sightings(judged, ["update_id"])
-        .unpivot("received_date", list(tables.ORDERS.columns), "column_name", "is_unreadable")
-        .groupBy("received_date", "column_name")
-        .agg(
-            F.count("*").alias("update_count"),
-            F.count_if(F.isnull("is_unreadable")).alias("null_count"),
-            F.count_if("is_unreadable").alias("unreadable_count"),
+    day = F.to_date("received_at").alias("received_date")
+    judged = updates.where(~F.col(IS_DELETED)).select("update_id", day, *faults, period_of(day))
+
+    def audit(logged: DataFrame) -> DataFrame:
+        columns = list(tables.ORDERS.columns)
+        return (
+            logged.unpivot("received_date", columns, "column_name", "is_unreadable")
+            .groupBy("received_date", "column_name")
+            .agg(
+                F.count("*").alias("update_count"),
+                F.count_if(F.isnull("is_unreadable")).alias("null_count"),
+                F.count_if("is_unreadable").alias("unreadable_count"),
+            )
         )
-    )
-    return [sink.upsert(audit, null_audit_table)]
+
+    return _keep_counts(judged, sink, null_audit_table(updates.sparkSession, sink.table_dir), audit)
 
 
 def hourly_status_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -64,13 +78,14 @@ def count_hourly_status(
         hour_of("changed_at").alias("hour_start"),
         "order_status",
         is_late.alias("is_late"),
+        period_of("changed_at"),
     )
-    counts = (
-        first_sightings(changes, ["update_id"])
-        .groupBy("hour_start", "order_status")
-        .agg(
+
+    def count(logged: DataFrame) -> DataFrame:
+        return logged.groupBy("hour_start", "order_status").agg(
             F.count_if(~F.col("is_late")).alias("on_time_updates"),
             F.count_if("is_late").alias("late_updates"),
         )
-    )
-    return [sink.upsert(counts, hourly_status_table)]
+
+    table = hourly_status_table(updates.sparkSession, sink.table_dir)
+    return _keep_counts(changes, sink, table, count)

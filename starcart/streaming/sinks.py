@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from starcart.session import off_heap_state
 from starcart.sources import files
 from starcart.sources.keyed_table import KeyedTable
+from starcart.streaming.period_log import BATCH_NO, PeriodLog
 
 
 def parquet_stream(
@@ -57,13 +59,38 @@ class Sink:
     ) -> StreamingQuery:
         """Merge each batch's changed rows into a keyed table. A replayed batch changes nothing."""
         table = open_table(changes.sparkSession, self.table_dir)
-        return self.for_each_batch(changes, lambda batch, _: table.merge(batch))
+        return self._start(changes, lambda batch, _: table.merge(batch))
+
+    def append_once(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch's rows to the table as one partition, unless an earlier attempt did."""
+        partition = files.join(self.table_dir, f"{BATCH_NO}={batch_no}")
+        if not files.exists(rows.sparkSession, partition):
+            with files.staged(rows.sparkSession, partition, replace=False) as draft:
+                rows.write.parquet(draft)
+
+    def log(self, name: str, like: DataFrame) -> PeriodLog:
+        """A log that is part of the job's state, for rows with the columns of ``like``."""
+        return PeriodLog(like.sparkSession, files.join(self.checkpoint_dir, name), like.schema)
 
     def for_each_batch(
         self, changes: DataFrame, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``store`` with each batch and its number. After a failure it may see one twice."""
-        return self._writer(changes).outputMode("update").foreachBatch(store).start()
+        """Call ``store`` with each batch and its number. After a failure it may see one twice.
+
+        The batch is computed once, however often ``store`` reads it.
+        """
+
+        def store_cached(batch: DataFrame, batch_no: int) -> None:
+            try:
+                store(batch.persist(), batch_no)
+            finally:
+                batch.unpersist()
+
+        return self._start(changes, store_cached)
+
+    def _start(self, changes: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        with off_heap_state(changes.sparkSession):
+            return self._writer(changes).outputMode("update").foreachBatch(store).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
