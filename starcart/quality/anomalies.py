@@ -1,11 +1,12 @@
 """Audits of values that are possible, but far from what the rest of the export leads to expect."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcart import tables
+from starcart.functions.columns import sum_or_zero
 from starcart.operators.joins import lookup
 from starcart.operators.quantiles import Quantile, exact_quantiles
-from starcart.operators.series import fill_gaps
 from starcart.shop import PURCHASED, Shop
 from starcart.sources.scratch import materialize
 
@@ -15,32 +16,46 @@ def daily_volume_anomalies(
 ) -> DataFrame:
     """Compare each day's orders with the weeks before, to find days that an export lost or doubled.
 
-    ``expected_orders`` is the median of the same weekday in the last ``weeks`` weeks, so one odd
-    day does not make the next week look odd too. ``deviation`` is the distance from it in standard
-    deviations of a Poisson count, and ``verdict`` is ``low``, ``high`` or ``normal``. All three are
-    null until that many weeks have passed. Days without orders are listed too.
+    A day that was exported twice has no more distinct orders than usual, so its ``row_count`` is
+    judged beside its ``order_count``. Each is expected to be its median on the same weekday of the
+    last ``weeks`` weeks, so one odd day does not make the next week look odd too. ``deviation`` is
+    the greater of the two distances, in standard deviations of a Poisson count, and ``verdict`` is
+    ``low``, ``high`` or ``normal``. These are null unless most of those weekdays had orders. A day
+    without orders is listed if some were expected.
     """
-    busy_days = (
-        Shop(spark, data_dir)
-        .dated_orders()
-        .groupBy(F.to_date(PURCHASED).alias("purchase_date"))
-        .agg(F.count("*").alias("order_count"))
-    )
-    same_weekday = Window.partitionBy(F.weekday("purchase_date")).orderBy("purchase_date")
-    before = same_weekday.rowsBetween(-weeks, -1)
-    expected = F.when(
-        F.count("*").over(before) == weeks, F.percentile("order_count", 0.5).over(before)
+    purchases = Shop(spark, data_dir).cleaned(tables.ORDERS).where(F.isnotnull(PURCHASED))
+    busy_days = materialize(
+        purchases.groupBy(F.to_date(PURCHASED).alias("day")).agg(
+            F.count_distinct("order_id").alias("orders"), F.count("*").alias("rows")
+        )
     )
+    # Each day hands its counts on to the same weekday of the weeks that follow.
+    seen_from = busy_days.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    is_earlier = F.col("ago") > 0
+
+    def expected(count: str) -> Column:
+        usual = F.median(F.when(is_earlier, F.col(count)))
+        return F.when(F.count_if(is_earlier) > weeks / 2, usual).alias(f"expected_{count}")
+
     # Twice the root of a Poisson count has a standard deviation near 1, whatever its mean.
-    deviation = 2 * (F.sqrt("order_count") - F.sqrt("expected_orders"))
+    in_orders = 2 * (F.sqrt("order_count") - F.sqrt("expected_orders"))
+    in_rows = 2 * (F.sqrt("row_count") - F.sqrt("expected_rows"))
+    deviation = F.when(F.abs(in_rows) > F.abs(in_orders), in_rows).otherwise(in_orders)
     verdict = (
         F.when(deviation < -max_deviation, "low")
         .when(deviation > max_deviation, "high")
         .when(deviation.isNotNull(), "normal")
     )
     return (
-        fill_gaps(busy_days, "purchase_date", "day")
-        .withColumn("expected_orders", expected)
+        seen_from.groupBy(F.date_add("day", 7 * F.col("ago")).alias("purchase_date"))
+        .agg(
+            sum_or_zero(F.when(~is_earlier, F.col("orders"))).alias("order_count"),
+            sum_or_zero(F.when(~is_earlier, F.col("rows"))).alias("row_count"),
+            expected("orders"),
+            expected("rows"),
+        )
+        .where(F.col("purchase_date") <= busy_days.agg(F.max("day")).scalar())
+        .where("row_count > 0 OR expected_rows IS NOT NULL")
         .withColumns({"deviation": deviation, "verdict": verdict})
     )
 

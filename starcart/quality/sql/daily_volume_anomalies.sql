@@ -1,18 +1,28 @@
-WITH days AS (
+WITH busy_days AS (
+    SELECT CAST(order_purchase_timestamp AS DATE) AS day, count(DISTINCT order_id) AS orders,
+           count(*) AS rows
+    FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY day
+),
+days AS (
     SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS purchase_date
-    FROM (SELECT CAST(purchased AS DATE) AS day FROM merged_orders)
+    FROM busy_days
+),
+usual AS (
+    SELECT purchase_date, median(orders) AS expected_orders, median(rows) AS expected_rows
+    FROM (SELECT *, purchase_date - unnest([7, 14, 21, 28]) AS day FROM days)
+    JOIN busy_days USING (day)
+    GROUP BY purchase_date HAVING count(*) > 2
 ),
-counts AS (
-    SELECT purchase_date, count(order_id) AS order_count
-    FROM days LEFT JOIN merged_orders ON CAST(purchased AS DATE) = purchase_date
-    GROUP BY purchase_date
+compared AS (
+    SELECT purchase_date, coalesce(orders, 0) AS order_count, coalesce(rows, 0) AS row_count,
+           expected_orders, expected_rows,
+           2 * (sqrt(order_count) - sqrt(expected_orders)) AS in_orders,
+           2 * (sqrt(row_count) - sqrt(expected_rows)) AS in_rows
+    FROM days LEFT JOIN busy_days ON day = purchase_date LEFT JOIN usual USING (purchase_date)
+    WHERE rows IS NOT NULL OR expected_rows IS NOT NULL
 )
-SELECT today.purchase_date, today.order_count,
-       CASE WHEN count(earlier.order_count) = 4 THEN median(earlier.order_count) END
-           AS expected_orders,
-       2 * (sqrt(today.order_count) - sqrt(expected_orders)) AS deviation,
+SELECT * EXCLUDE (in_orders, in_rows),
+       CASE WHEN abs(in_rows) > abs(in_orders) THEN in_rows ELSE in_orders END AS deviation,
        CASE WHEN deviation < -4 THEN 'low' WHEN deviation > 4 THEN 'high'
             WHEN deviation IS NOT NULL THEN 'normal' END AS verdict
-FROM (SELECT *, purchase_date - unnest([7, 14, 21, 28]) AS earlier_date FROM counts) AS today
-LEFT JOIN counts AS earlier ON earlier.purchase_date = earlier_date
-GROUP BY today.purchase_date, today.order_count
+FROM compared
