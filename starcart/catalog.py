@@ -17,7 +17,7 @@ from starcart.models import (
     topics,
 )
 from starcart.models import delivery as delivery_models
-from starcart.plans import order_changes, publish
+from starcart.plans import order_changes, publish, reporting
 from starcart.quality import (
     anomalies,
     completeness,
@@ -41,6 +41,7 @@ _JOBS = (
     publish.clean_orders,
     publish.clean_products,
     publish.clean_sellers,
+    publish.category_translation_passthrough,
     publish.last_order_date,
     publish.fact_orders,
     publish.fact_order_items,
@@ -52,6 +53,7 @@ _JOBS = (
     publish.dim_geolocation,
     publish.dim_last_order_date,
     publish.key_presence_flag,
+    reporting.conformed_dimensions,
     order_changes.orders_upsert,
     order_changes.last_order_date_upsert,
     order_changes.orders_snapshot_diff,
@@ -96,6 +98,7 @@ _JOBS = (
     products.product_abc,
     sellers.seller_scorecard,
     sellers.seller_rolling_revenue,
+    sellers.payment_allocation,
     customers.customer_rfm,
     customers.cohort_retention,
     customers.last_order_per_person,

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from starcart import commands, tables
 from starcart.catalog import JOBS, STREAMS
 from starcart.operators.cleaning import KeyPolicy
-from starcart.plans.refresh import Refresh, RefreshFailed
+from starcart.plans.refresh import TIME_LIMITS, Refresh, RefreshFailed
 from starcart.plans.run_state import RefreshInProgress
 from starcart.session import get_session
 from starcart.sources.warehouse import Warehouse
@@ -73,6 +73,8 @@ def _refresh_options(command: ArgumentParser) -> None:
         options(command)
     command.add_argument("--retries", type=int, default=Refresh.retries, help="per failed stage")
     command.add_argument("--retry-wait", type=float, default=Refresh.retry_wait, help="in seconds")
+    for stage, limit in TIME_LIMITS.items():
+        command.add_argument(f"--{stage}-limit", type=float, default=limit, help="seconds per try")
     command.add_argument("--from-start", action="store_true", help="do not resume a stopped run")
     command.add_argument("--ledger", action="store_true", help="recount every layer afterwards")
 
@@ -83,6 +85,11 @@ def _merge_options(command: ArgumentParser) -> None:
     command.add_argument("--publish", metavar="OUTPUT", help="then write them to this output layer")
 
 
+def _drop_options(command: ArgumentParser) -> None:
+    command.add_argument("--start-from", help="first start the star afresh from this output layer")
+    command.add_argument("--publish", metavar="OUTPUT", help="then write it to this output layer")
+
+
 def _backfill_options(command: ArgumentParser) -> None:
     command.add_argument("--month", action="append", metavar="YYYY-MM", help="reload only this one")
     command.add_argument("--load-no", type=int, default=1, help="the number to mark the rows with")
@@ -126,6 +133,7 @@ def _parser() -> ArgumentParser:
     add("verify", commands.verify, ["output"], _warehouse_options)
     add("restore", commands.restore, ["target"])
     add("merge", commands.merge, ["updates", "orders"], _merge_options)
+    add("merge-drops", commands.merge_drops, ["drops", "star"], _drop_options)
     add("backfill", commands.backfill_months, ["data", "table"], _backfill_options)
     add("stream", commands.stream, [], _stream_options)
     add("run", commands.run_job, [], _run_options)

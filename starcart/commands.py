@@ -14,8 +14,9 @@ from starcart.catalog import JOBS, STREAMS
 from starcart.operators import star
 from starcart.operators.cleaning import CleaningRules, KeyPolicy
 from starcart.plans import backfill, order_changes, read_back, stages
+from starcart.plans.live_star import LiveStar
 from starcart.plans.reconcile import reconcile
-from starcart.plans.refresh import Refresh
+from starcart.plans.refresh import TIME_LIMITS, Refresh
 from starcart.shop import Shop
 from starcart.sources import files
 from starcart.sources.landed import read_drops
@@ -84,6 +85,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         compression=args.compression,
         retries=args.retries,
         retry_wait=args.retry_wait,
+        time_limits={stage: getattr(args, f"{stage}_limit") for stage in TIME_LIMITS},
     ).run(resume=not args.from_start)
     if args.ledger:
         read_back.row_ledger(spark, lake, warehouse).orderBy("table_name").show(truncate=False)
@@ -92,10 +94,11 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Check that the warehouse holds exactly what the output layer does."""
     verdicts = sorted(reconcile(spark, args.output, _warehouse(args)).collect())
-    for table, output_rows, warehouse_rows, matches, columns in verdicts:
-        verdict = "matches" if matches else f"differs in {columns or 'how its values form rows'}"
-        log.info("%s %s (%d rows, %d loaded)", table, verdict, output_rows, warehouse_rows)
-    differing = [row.table_name for row in verdicts if not row.matches]
+    for table, layer_rows, warehouse_rows, status, columns, *_ in verdicts:
+        fault = f"differs in {columns or 'how its values form rows'}"
+        verdict = {"equal": "matches", "missing": "is missing"}.get(status, fault)
+        log.info("%s %s (%d rows, %d loaded)", table, verdict, layer_rows, warehouse_rows or 0)
+    differing = [row.table_name for row in verdicts if row.status != "equal"]
     if differing:
         raise CheckFailed(f"the warehouse differs in {', '.join(differing)}")
 
@@ -118,6 +121,17 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         order_changes.publish_tables(args.publish, orders, last_orders)
 
 
+def merge_drops(spark: SparkSession, args: Namespace) -> None:
+    """Merge landed drops into a stored star."""
+    live = LiveStar(spark, args.star)
+    if args.start_from:
+        live.start(args.start_from)
+    live.merge(read_drops(spark, args.drops))
+    log.info("%d files have been refused so far", live.refused_files().count())
+    if args.publish:
+        live.publish(args.publish)
+
+
 def backfill_months(spark: SparkSession, args: Namespace) -> None:
     """Store the order fact by purchase month."""
     fact = star.FACT_ORDERS.build(Shop(spark, args.data).cleaned(tables.ORDERS))
@@ -180,7 +194,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         else parquet_stream(spark, folder, schemas[kind], args.files_per_batch)
         for kind, folder in zip(kinds, args.source)
     ]
-    queries = start(*sources, Sink(args.table, args.checkpoint, args.every))
+    folders = {"drops_dir": args.source[0]} if kinds == ["drops"] else {}
+    queries = start(*sources, Sink(args.table, args.checkpoint, args.every), **folders)
     try:
         # Polling all of them raises the failure of any one while the others still run.
         while not all([query.awaitTermination(timeout=5) for query in queries]):

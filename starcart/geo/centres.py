@@ -16,6 +16,7 @@ from starcart.sources.layers import replace_parquet
 from starcart.sources.scratch import materialize, scratch_path
 
 PREFIX = "zip_code_prefix"
+CENTRES = "zip_centres"
 
 
 def _prefixed_points(shop: Shop) -> DataFrame:
@@ -28,6 +29,9 @@ def _medians(points: DataFrame) -> DataFrame:
 
 def prefix_centres(shop: Shop) -> DataFrame:
     """``zip_code_prefix``, ``lat`` and ``lng`` of every prefix with points, computed once."""
+    stored = shop.reporting_table(CENTRES)
+    if stored is not None:
+        return stored
     return materialize(_medians(shop.points_or_nulls().where(F.isnotnull(PREFIX))).dropna())
 
 

@@ -92,6 +92,13 @@ def clean_sellers(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     return Publisher(spark, data_dir, lake_dir).cleaned(tables.SELLERS)
 
 
+def category_translation_passthrough(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store the category lookup unchanged in the processed layer."""
+    return Publisher(spark, data_dir, lake_dir).cleaned(tables.CATEGORY_TRANSLATION)
+
+
 def last_order_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store each account's latest purchase time in the processed layer."""
     return Publisher(spark, data_dir, lake_dir).last_order_dates()

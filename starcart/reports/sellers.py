@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcart.functions.casts import cast_text, cents
-from starcart.functions.columns import sum_or_zero
+from starcart.functions.columns import or_zero, sum_or_zero
 from starcart.operators.joins import lookup
+from starcart.operators.ordered import scan_in_order
 from starcart.shop import HANDED_OVER, PURCHASED, Shop, days_late, valid_score
+from starcart.sources.scratch import materialize
 from starcart.tables import Kind
 
 
@@ -76,3 +78,43 @@ def seller_rolling_revenue(spark: SparkSession, data_dir: str, days: int = 30) -
         F.sum("day_cents").over(so_far.rangeBetween(1 - days, 0)).alias("window_cents"),
         F.sum("buyers").over(so_far).alias("window_customers"),
     ).where(F.col("day_cents").isNotNull())
+
+
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide each order's payments of each type among its sellers, to the cent.
+
+    Sellers share by what their lines cost, or evenly if none of them costs anything. Shares are
+    rounded down, and the cents left over go to the largest remainders, ties to the least seller.
+    The payments of an order without lines go to a null seller.
+    """
+    shop, payment = Shop(spark, data_dir), ["order_id", "payment_type"]
+    due = F.sum(cents("price") + cents("freight_value")).alias("due_cents")
+    dues = materialize(shop.lines().groupBy("order_id", "seller_id").agg(due))
+    per_order = dues.groupBy("order_id").agg(
+        F.sum(F.greatest("due_cents", F.lit(0))).alias("owed"), F.count("*").alias("sellers")
+    )
+    paid = shop.payments().groupBy(payment).agg(F.sum(cents("payment_value")).alias("paid"))
+    shares = materialize(
+        lookup(dues, paid.join(per_order, "order_id", "left"), "order_id", "right")
+        .withColumn("weights", F.expr("IF(owed > 0, owed, coalesce(sellers, 1))"))
+        .withColumn("weight", F.expr("IF(owed > 0, greatest(due_cents, 0), 1)"))
+        .withColumn("exact", F.col("paid").cast("decimal(38, 0)") * F.col("weight"))
+        .withColumn("remainder", F.pmod("exact", "weights"))
+        .selectExpr(
+            *payment,
+            "seller_id",
+            "due_cents",
+            "paid",
+            "(exact - remainder) div weights AS share",
+            "-remainder AS shortfall",
+            "1 AS one",
+        )
+    )
+    sums = {"running": {"place": "one"}, "total": {"shared": "share"}}
+    ranked = scan_in_order(shares, payment, ["shortfall", "seller_id"], **sums)
+    return ranked.select(
+        *payment,
+        "seller_id",
+        or_zero("due_cents").alias("due_cents"),
+        F.expr("share + int(place <= paid - shared) AS allocated_cents"),
+    )

@@ -1,7 +1,10 @@
 """The marketplace's tables as reports and models see them."""
 
+import hashlib
 from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from starcart.operators.joins import lookup
 from starcart.sources import files
 from starcart.sources.csv_files import read_csv
 from starcart.sources.landed import read_drops
+from starcart.sources.layers import Lake
 from starcart.tables import Kind, TableSpec
 
 # The day from which reports look back unless they are given another.
@@ -30,6 +34,7 @@ PERSON = "customer_unique_id"
 CATEGORY = "product_category_name"
 MESSAGE = "review_comment_message"
 ANSWERED = "review_answer_timestamp"
+SOURCE_ROWS = "source_rows"
 
 _ON_THE_GLOBE = "abs(lat) <= 90 AND abs(lng) <= 180"
 
@@ -69,13 +74,38 @@ class Shop:
     * lines, payments, reviews and points all count, also when they repeat;
     * orders, accounts, products and sellers have one row per id, so that joining them never
       multiplies rows. Rows with the same id merge into each column's least non-null value.
+
+    The merged tables are read from a reporting layer beside the folder, if that is up to date.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, use_reporting: bool = True):
         self._spark = spark
         self._data_dir = data_dir
+        self._use_reporting = use_reporting
         self._opened: dict[str, DataFrame] = {}
 
+    def origin(self) -> str:
+        """A name that changes whenever a file of an export table does."""
+        listed = [
+            files.entries(self._spark, files.join(self._data_dir, entry.name))
+            for entry in files.entries(self._spark, self._data_dir)
+            if entry.name.startswith(tuple(tables.MANIFEST))
+        ]
+        return f"_origin-{hashlib.sha256(repr(listed).encode()).hexdigest()[:16]}"
+
+    @cached_property
+    def _reporting_dir(self) -> str | None:
+        is_root = not urlsplit(self._data_dir).path.strip("/")
+        folder = Lake(files.parent(self._data_dir)).reporting
+        if is_root or not (self._use_reporting and files.exists(self._spark, folder)):
+            return None
+        return folder if files.exists(self._spark, files.join(folder, self.origin())) else None
+
+    def reporting_table(self, name: str) -> DataFrame | None:
+        """A table of the reporting layer, or None unless that was built from these very files."""
+        folder = self._reporting_dir
+        return self._spark.read.parquet(files.join(folder, name)) if folder else None
+
     def table(self, name: str) -> DataFrame:
         """A table exactly as it is stored."""
         if name not in self._opened:
@@ -107,24 +137,28 @@ class Shop:
         """A table as the processed layer holds it, NaN included."""
         return clean(self.raw(spec), spec)
 
-    def _finite(self, spec: TableSpec) -> DataFrame:
+    def finite(self, spec: TableSpec) -> DataFrame:
+        """A cleaned table with null in place of NaN and the infinities."""
         doubles = [name for name, kind in spec.columns.items() if kind is Kind.DOUBLE]
         return self.cleaned(spec).withColumns({name: finite(name) for name in doubles})
 
     def _merged(self, spec: TableSpec) -> DataFrame:
-        return merge_repeats(self._finite(spec), spec.key)
+        stored = self.reporting_table(spec.name)
+        if stored is None:
+            return merge_repeats(self.finite(spec), spec.key)
+        return stored.where(F.col(SOURCE_ROWS) > 0).select(*spec.columns)
 
     def lines(self) -> DataFrame:
         """One row per unit sold."""
-        return self._finite(tables.ORDER_ITEMS)
+        return self.finite(tables.ORDER_ITEMS)
 
     def payments(self) -> DataFrame:
         """One row per payment, of which an order may have several."""
-        return self._finite(tables.PAYMENTS)
+        return self.finite(tables.PAYMENTS)
 
     def reviews(self) -> DataFrame:
         """One row per review, of which an order may have several."""
-        return self._finite(tables.REVIEWS)
+        return self.finite(tables.REVIEWS)
 
     def orders(self) -> DataFrame:
         """One row per ``order_id``, whatever its status."""

@@ -34,6 +34,11 @@ class Lake:
         """The star schema, in Parquet."""
         return files.join(self.root, "output")
 
+    @property
+    def reporting(self) -> str:
+        """The tables with one row per id, and the zip centres, in Parquet."""
+        return files.join(self.root, "reporting")
+
     @property
     def state(self) -> str:
         """The record of finished stages, and the lock."""

@@ -3,12 +3,12 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starcart import tables
 from starcart.sources.warehouse import Warehouse
 from tests.odd_export import odd_tables
-from tests.support import write_export
+from tests.support import plan_of, write_export
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_export():
     """A realistic export of some 3,000 orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the sample exports")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -72,3 +74,16 @@ def export(request):
 def warehouse(spark, tmp_path):
     """An empty database inside this process."""
     return Warehouse(f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the plan of everything that is written as Parquet, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -109,10 +109,15 @@ def assert_matches_sql(actual, export: str, statement: str) -> None:
     assert_rows(actual, expected.fetchall())
 
 
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows) -> str:
     """Run a DataFrame and return the physical plan that Spark settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -4,7 +4,7 @@ import pytest
 
 from starcart.catalog import JOBS
 from starcart.sql import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # Their results are not fixed by a statement; test_estimates, test_graph and test_models cover them.
 WITHOUT_SQL = {
@@ -28,13 +28,13 @@ WITHOUT_SQL = {
 
 @pytest.mark.parametrize("export", ["odd", "empty"], indirect=True)
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
-def test_job_matches_its_sql(spark, name, export):
+def test_job_matches_its_sql(spark, name, export, written_plans):
     result = JOBS[name](spark, export)
 
     assert_matches_sql(result, export, expected_sql(JOBS[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for costly in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert costly not in plan
+    plans = "".join([*written_plans, plan_of(result)])
+    for costly in ("Python", "Arrow", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert costly not in plans
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

@@ -2,7 +2,9 @@
 
 import logging
 import os
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,13 +13,15 @@ from pyspark.errors import PySparkException
 
 from starcart import tables
 from starcart.catalog import JOBS
+from starcart.concurrency import TimeLimitExceeded, run_with_time_limit
 from starcart.operators import star
 from starcart.operators.cleaning import CleaningRules, KeyPolicy
 from starcart.plans import read_back, stages
 from starcart.plans.reconcile import reconcile
 from starcart.plans.refresh import Refresh, RefreshFailed
 from starcart.plans.run_state import RefreshInProgress, exclusive_run
-from starcart.sources.layers import Lake, read_layer, read_raw_layer
+from starcart.sources import files
+from starcart.sources.layers import Lake, read_layer, read_raw_layer, replace_layer
 from starcart.sources.warehouse import Warehouse
 from starcart.sql import expected_sql
 from tests.support import assert_matches_sql, assert_rows, query, write_source_files
@@ -31,7 +35,7 @@ def finished(spark, source_rows, tmp_path_factory):
     warehouse = Warehouse("jdbc:derby:memory:finished;create=true")
     source = write_source_files(root / "source", source_rows)
     refresh = Refresh(spark, source, Lake(str(root / "lake")), warehouse, retries=0)
-    assert refresh.run() == [(stage, "done", 1) for stage in STAGES]
+    assert refresh.run() == [(stage, "done", 1, 0) for stage in STAGES]
     return refresh
 
 
@@ -77,7 +81,7 @@ def test_jobs_also_run_on_the_source_files_and_the_raw_layer(spark, finished, cs
 def test_a_second_refresh_changes_nothing(spark, finished):
     before = read_back.row_ledger(spark, finished.lake, finished.warehouse).collect()
 
-    assert finished.run() == [(stage, "done", 1) for stage in STAGES]
+    assert finished.run() == [(stage, "done", 1, 0) for stage in STAGES]
 
     assert_rows(read_back.row_ledger(spark, finished.lake, finished.warehouse), before)
 
@@ -85,7 +89,7 @@ def test_a_second_refresh_changes_nothing(spark, finished):
 def test_the_warehouse_holds_what_the_output_layer_does(spark, finished):
     verdicts = reconcile(spark, finished.lake.output, finished.warehouse)
 
-    assert_rows(verdicts["table_name", "matches"], [(t.name, True) for t in star.STAR_TABLES])
+    assert_rows(verdicts["table_name", "status"], [(t.name, "equal") for t in star.STAR_TABLES])
 
 
 def test_extract_reports_nulls_and_takes_other_file_names(spark, source_rows, tmp_path, caplog):
@@ -117,6 +121,16 @@ def test_clean_under_other_rules(spark, finished, source_rows, tmp_path):
     assert read_layer(spark, processed)["shop_orders"].dtypes[0] == ("order_id", "boolean")
 
 
+def test_a_layer_built_job_by_job_can_be_transformed(spark, odd_export, tmp_path):
+    others = ["category_translation_passthrough", "last_order_date"]
+    for name in [*[name for name in JOBS if name.startswith("clean_")], *others]:
+        JOBS[name](spark, odd_export, str(tmp_path))
+
+    audit = stages.transform(spark, str(tmp_path / "processed"), str(tmp_path / "output"))
+
+    assert len(audit.written) == 9
+
+
 def test_transform_needs_the_processed_layer(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stages.transform(spark, str(tmp_path / "absent"), str(tmp_path / "output"))
@@ -188,6 +202,42 @@ def test_stale_layers_are_not_resumed(refresh, faults, change):
     assert statuses(refresh.run(resume=change != "no resume")) == [("done", 1)] * 4
 
 
+def test_a_hung_stage_is_cancelled_and_retried_and_frees_the_lock(spark, refresh, faults, monkeypatch):
+    def sleeping(milliseconds: int):
+        return spark.range(1).selectExpr(f"reflect('java.lang.Thread', 'sleep', {milliseconds}L) AS x")
+
+    def hang(*_):
+        replace_layer(spark, {"things": sleeping(600_000)}, refresh.lake.processed)
+
+    with ThreadPoolExecutor() as pool, monkeypatch.context() as patch:
+        other_work = pool.submit(sleeping(4_000).collect)
+        patch.setattr(stages, "clean", hang)
+        with pytest.raises(RefreshFailed) as failure:
+            replace(refresh, retries=1, time_limits={"clean": 1}).run()
+
+    assert failure.value.outcomes[1] == ("clean", "timed_out", 2, 2) and other_work.result()
+    assert not Path(refresh.lake.processed).exists()
+    assert statuses(refresh.run()) == [("skipped", 0)] + [("done", 1)] * 3
+
+
+def test_work_that_was_left_behind_publishes_nothing(spark, tmp_path):
+    woken, ended = threading.Event(), threading.Event()
+
+    def hang_outside_spark():
+        try:
+            with files.staged(spark, str(tmp_path / "layer")) as draft:
+                files.make_folder(spark, draft)
+                woken.wait()
+        finally:
+            ended.set()
+
+    with pytest.raises(TimeLimitExceeded):
+        run_with_time_limit(spark, hang_outside_spark, seconds=0.2, grace=0.5)
+    woken.set()
+
+    assert ended.wait(30) and not (tmp_path / "layer").exists()
+
+
 def test_one_refresh_runs_at_a_time(spark, refresh, faults):
     with exclusive_run(spark, refresh.lake.state), pytest.raises(RefreshInProgress):
         refresh.run()
