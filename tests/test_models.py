@@ -272,8 +272,8 @@ def test_a_rare_category_is_suggested_in_a_large_table_and_over_pages(spark, tmp
 
 def sale(number, product: str, time: str, customer: str = "c0") -> dict:
     """A made-up order and its only line."""
-    order = {"order_id": f"sale {number}", "customer_id": customer, "order_purchase_timestamp": time}
-    return order | {"product_id": product}
+    order = {"order_id": f"sale {number}", "customer_id": customer}
+    return order | {"order_purchase_timestamp": time, "product_id": product}
 
 
 @pytest.mark.parametrize(
@@ -305,7 +305,8 @@ def test_old_sales_count_for_less_but_do_count(spark, tmp_path):
     days = [date(2023, 12, 3) - timedelta(days=ago) for ago in range(700)] + [date(1900, 1, 1)]
     sales = [sale(ago, "new" if ago < 400 else "old", str(day)) for ago, day in enumerate(days)]
     products = [{"product_id": name, "product_category_name": name} for name in ("new", "old")]
-    export = write_export(tmp_path, shop_orders=sales, shop_order_items=sales, shop_products=products)
+    rows = {"shop_orders": sales, "shop_order_items": sales, "shop_products": products}
+    export = write_export(tmp_path, **rows)
 
     units = demand_forecast(spark, export).toPandas().groupby("category").forecast_units.sum()
 
@@ -391,7 +392,8 @@ def test_depots_are_a_converged_weighted_clustering(spark, export):
 
     homes = """SELECT zip_code_prefix, lat, lng, count(*) FROM accounts
                JOIN centres ON zip_code_prefix = customer_zip_code_prefix GROUP BY ALL ORDER BY 1"""
-    served = found.sort_values("zip_code_prefix")[["zip_code_prefix", "lat", "lng", "account_count"]]
+    served = found[["zip_code_prefix", "lat", "lng", "account_count"]]
+    served = served.sort_values("zip_code_prefix")
     assert list(served.values.ravel()) == pytest.approx(sum(map(list, query(export, homes)), []))
     depots = found.groupby("depot")[["depot_lat", "depot_lng"]].first()
     assert list(depots.index) == list(range(min(8, len(found))))

@@ -202,9 +202,10 @@ def test_stale_layers_are_not_resumed(refresh, faults, change):
     assert statuses(refresh.run(resume=change != "no resume")) == [("done", 1)] * 4
 
 
-def test_a_hung_stage_is_cancelled_and_retried_and_frees_the_lock(spark, refresh, faults, monkeypatch):
+def test_a_hung_stage_is_cancelled_retried_and_unlocked(spark, refresh, faults, monkeypatch):
     def sleeping(milliseconds: int):
-        return spark.range(1).selectExpr(f"reflect('java.lang.Thread', 'sleep', {milliseconds}L) AS x")
+        sleep = f"reflect('java.lang.Thread', 'sleep', {milliseconds}L) AS slept"
+        return spark.range(1).selectExpr(sleep)
 
     def hang(*_):
         replace_layer(spark, {"things": sleeping(600_000)}, refresh.lake.processed)
