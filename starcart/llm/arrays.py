@@ -44,6 +44,20 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
+def byte_strings(content: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each two neighbouring ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def classified(text: str, kind_of: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
+    """A text's code points and their kinds. ``kind_of`` is asked once per distinct character."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = np.bincount(points).astype(bool).astype(np.uint8)
+    kinds[kinds > 0] = [kind_of(chr(point)) for point in np.flatnonzero(kinds)]
+    return points, kinds.take(points)
+
+
 def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and the lengths of a column of lists without nulls."""
     return numbers(pc.list_flatten(column)), numbers(pc.list_value_length(column))

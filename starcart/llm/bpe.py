@@ -13,24 +13,24 @@ import heapq
 import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.llm.arrays import flattened, lists, map_texts, numbers, pieces
+from starcart.llm.splitting import SPLIT_PATTERN, split_words
 from starcart.sources.scratch import materialize
 
-# The split pattern of the public byte-level vocabularies with 50,000 ranks.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The fold's work grows with the square of a word's bytes, so longer words are merged with a heap.
 _LONGEST_FOLDED = 256
-_PIECE_BYTES = 1 << 22
+# Where a seam keeps its rank and its three offsets, of nine bits each.
+_RANK, _START, _MIDDLE, _END = 27, 18, 9, 0
+_UNRANKED, _NO_SEAM = 2**31, 2**62
+_PIECE_BYTES = 3 << 20
 _RANKS_PER_MAP = 4
 _SPLIT = "runs array<array<int>>, new_words array<binary>"
 
@@ -67,12 +67,8 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
-    def split(self, text: bytes) -> list[str]:
-        """The words of a UTF-8 text."""
-        return regex.findall(self.pattern, text.decode(errors="replace"), concurrent=False)
-
     def merged(self, word: Column) -> Column:
-        """The ids of one binary word. A word that has a rank itself needs no merging.
+        """The ids of a binary word of up to 256 bytes. One that has a rank itself is not merged.
 
         Spark searches a map from its first entry on, so the ranks are dealt into many small maps
         by a checksum of the piece. A piece is a string with one character for each byte.
@@ -86,10 +82,11 @@ class Vocabulary:
             def rank_of(piece: Column) -> Column:
                 return table[(F.crc32(piece) % len(maps)).cast("int")][piece]
 
-            whole = F.decode(word, "ISO-8859-1")
-            folded = _let(F.split(whole, ""), lambda single_bytes: _folded(single_bytes, rank_of))
-            parts = F.when(rank_of(whole).isNull(), folded).otherwise(F.array(whole))
-            return F.transform(parts, rank_of)
+            def ids_of(whole: Column) -> Column:
+                own = rank_of(whole)
+                return F.when(own.isNull(), _folded(whole, rank_of)).otherwise(F.array(own))
+
+            return _let(F.decode(word, "ISO-8859-1"), ids_of)
 
         return _let(_constant(maps, "array<map<string, int>>"), with_ranks)
 
@@ -126,45 +123,45 @@ class Vocabulary:
         return _concatenated(ids, [rank.to_bytes(4, "little") for rank in every_id])
 
 
-def _folded(single_bytes: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The parts that are left when no two neighbours can be merged.
+def _folded(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """The ids of the parts that are left when no two neighbours can be merged.
 
-    The state holds the parts and, for each, the rank that it has together with the part before it.
-    A merge looks up only the two ranks that it changes.
+    The state has one place per byte. Where a part begins it holds a seam: a long made of the rank
+    of that part joined to the one before it, and of where the two start, meet and end. So the
+    least seam is the next to merge, and a merge changes only the seams on either side of it.
     """
 
-    def state_of(parts: Column, ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+    def offset(seam: Column, field: int) -> Column:
+        return (F.shiftright(seam, field) if field else seam).bitwiseAND(2**_MIDDLE - 1)
 
-    def merge_at(state: Column, right: Column) -> Column:
-        def near(*steps: int) -> Column:
-            return F.concat(*[F.get(state["parts"], right - 1 + step) for step in steps])
+    def rank_between(start: Column, end: Column) -> Column:
+        return rank_of(F.substring(word, (start + 1).cast("int"), (end - start).cast("int")))
 
-        def spliced(name: str, new: list[Column], resume: Column) -> Column:
-            old = state[name]
-            rest = F.slice(old, resume, F.size(old))
-            return F.concat(F.slice(old, 1, right - 2), F.array(*new), rest)
+    def seam_of(start: Column, middle: Column, end: Column) -> Column:
+        rank = F.coalesce(F.when(start < middle, rank_between(start, end)), F.lit(_UNRANKED))
+        offsets = F.shiftleft(start, _START) + F.shiftleft(middle, _MIDDLE) + end
+        return F.shiftleft(rank, _RANK) + offsets
 
-        new_ranks = [rank_of(near(-2, -1, 0)), rank_of(near(-1, 0, 1))]
-        return state_of(
-            spliced("parts", [near(-1, 0)], right + 1), spliced("ranks", new_ranks, right + 2)
-        )
+    def merge(seams: Column, least: Column) -> Column:
+        start, middle, end = (offset(least, field) for field in (_START, _MIDDLE, _END))
 
-    def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-        return _let(best, lambda right: F.when(right > 0, merge_at(state, right)).otherwise(state))
+        def after_merge(seam: Column, place: Column) -> Column:
+            return (
+                F.when((seam == _NO_SEAM) | (place > end) | (place < start), seam)
+                .when(place == end, seam_of(start, place, offset(seam, _END)))
+                .when(place < middle, seam_of(offset(seam, _START), place, end))
+                .otherwise(_NO_SEAM)
+            )
 
-    ranks = F.transform(
-        single_bytes, lambda part, place: rank_of(F.concat(F.get(single_bytes, place - 1), part))
-    )
-    return F.aggregate(single_bytes, state_of(single_bytes, ranks), step)["parts"]
+        return F.when(least < _UNRANKED << _RANK, F.transform(seams, after_merge)).otherwise(seams)
 
+    def step(seams: Column, _: Column) -> Column:
+        return F.aggregate(F.array(F.array_min(seams)), seams, merge)
 
-def _words_of(texts: list[bytes], vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and how many each text has."""
-    words = list(map(vocabulary.split, texts))
-    flat = pa.array(list(chain.from_iterable(words)), pa.string()).cast(pa.binary())
-    return flat, np.array(list(map(len, words)))
+    places = F.sequence(F.lit(0), F.length(word) - 1)
+    unmerged = F.transform(places, lambda at: seam_of(F.greatest(at - 1, F.lit(0)), at, at + 1))
+    left = F.filter(F.aggregate(places, unmerged, step), lambda seam: seam != _NO_SEAM)
+    return F.transform(left, lambda seam: rank_between(offset(seam, _MIDDLE), offset(seam, _END)))
 
 
 def _dictionary(docs: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
@@ -173,7 +170,7 @@ def _dictionary(docs: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.T
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"], _PIECE_BYTES):
-                counted = _words_of(piece, vocabulary)[0].value_counts()
+                counted = split_words(piece, vocabulary.pattern)[0].value_counts()
                 yield pa.record_batch(counted.flatten(), ["word", "count"])
 
     recurring = materialize(
@@ -200,7 +197,7 @@ def _split_and_look_up(
     texts: list[bytes], vocabulary: Vocabulary, dictionary: pa.Table
 ) -> pa.StructArray:
     """Per text, the ``new_words`` that are still to be folded and the ``runs`` of ids around them."""
-    words, word_counts = _words_of(texts, vocabulary)
+    words, word_counts = split_words(texts, vocabulary.pattern)
     long_words = words.filter(pc.greater(pc.binary_length(words), _LONGEST_FOLDED)).unique()
     long_ids = [vocabulary.merged_by_heap(word) for word in long_words.to_pylist()]
     long_entries = pa.table([long_words, long_ids], schema=dictionary.schema)

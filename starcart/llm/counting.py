@@ -8,7 +8,7 @@ need not repeat the keys. That makes the shuffles several times smaller than a r
 import numpy as np
 import pyarrow as pa
 
-from starcart.llm.arrays import offsets, ranges
+from starcart.llm.arrays import byte_strings, offsets, ranges
 
 QUESTIONS = "block int, bucket int, keys binary, counts binary"
 ANSWERS = "block int, bucket int, totals binary"
@@ -33,13 +33,8 @@ def _from_varints(encoded: np.ndarray) -> np.ndarray:
     return np.add.reduceat(digits, offsets(widths)[:-1])
 
 
-def _cut(content: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``_cut``."""
+    """The inverse of ``byte_strings``."""
     _, bounds, content = pa.concat_arrays(column.cast(pa.large_binary()).chunks).buffers()
     bounds = np.frombuffer(bounds, np.int64, len(column) + 1)
     return np.frombuffer(content, np.uint8, bounds[-1]), bounds
@@ -62,8 +57,8 @@ def ask(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Ta
         {
             "block": np.full(len(used), block, np.int32),
             "bucket": used,
-            "keys": _cut(short_keys, bounds * _KEY_BYTES),
-            "counts": _cut(encoded, places[bounds * counts.shape[1]]),
+            "keys": byte_strings(short_keys, bounds * _KEY_BYTES),
+            "counts": byte_strings(encoded, places[bounds * counts.shape[1]]),
         }
     )
 
@@ -78,7 +73,7 @@ def answer(questions: pa.Table) -> pa.Table:
     for summed, column in zip(sums, counts.T):
         np.add.at(summed, codes, column)
     encoded, places = _to_varints(sums.T[codes].ravel())
-    totals = _cut(encoded, places[bounds // _KEY_BYTES * counts.shape[1]])
+    totals = byte_strings(encoded, places[bounds // _KEY_BYTES * counts.shape[1]])
     return questions.select(["block", "bucket"]).append_column("totals", totals)
 
 

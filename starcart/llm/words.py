@@ -4,7 +4,7 @@ import unicodedata
 
 import numpy as np
 
-from starcart.llm.arrays import offsets
+from starcart.llm.arrays import classified, offsets
 
 _SPACE, _LETTER, _SYMBOL = range(3)
 # The constants of the SplitMix64 generator. The first is also the base of the polynomial hash.
@@ -41,11 +41,7 @@ class Words:
         decoded = [text.decode(errors="replace") for text in texts]
         if lower:
             decoded = [text.lower() for text in decoded]
-        points = np.frombuffer(f" {' '.join(decoded)} ".encode("utf-32-le"), np.uint32)
-        present = np.flatnonzero(np.bincount(points))
-        kind_of = np.zeros(present[-1] + 1, np.uint8)
-        kind_of[present] = [_kind(chr(point)) for point in present]
-        kinds = kind_of.take(points)
+        points, kinds = classified(f" {' '.join(decoded)} ", _kind)
 
         edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
         opening = np.flatnonzero(kinds[edges] != _SPACE)

@@ -5,15 +5,20 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcart.llm import queries
 from starcart.llm.bpe import Vocabulary, encode
+from starcart.llm.splitting import SPLIT_PATTERN, split_words
 from tests.llm.support import document, odd_documents, table, write_corpus
 from tests.support import assert_rows, final_plan, frame
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+FRAGMENTS = [*"  '\n\xa0\x1cseSé日7½!👍", "'s", "'ll", "'r"]
 
 
 def tiktoken_ids(vocabulary: Vocabulary, texts) -> list[list[int]]:
@@ -36,6 +41,18 @@ def corpus() -> list[tuple]:
     return odd_documents() + [document(*numbered) for numbered in enumerate(texts)]
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+|\W"])
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
+def test_words_are_the_matches_of_the_pattern(pattern, texts):
+    expected = [regex.findall(pattern, text) for text in texts]
+
+    words, counts = split_words([text.encode() for text in texts], pattern)
+
+    assert words.cast("string").to_pylist() == sum(expected, [])
+    assert counts.tolist() == list(map(len, expected))
+
+
 @pytest.mark.parametrize("dictionary_bytes", [0, 200, 10**6])
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, dictionary_bytes):
     vocabulary, texts = queries.vocabulary(), [row[1] for row in corpus()]
