@@ -10,6 +10,7 @@ counted where they are found; only the balls are connected, so no crowd is expan
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -104,7 +105,8 @@ class _Linker:
         Most real queries have no partner. The turned nodes always have one, of the hardest kind.
         """
         random = np.random.default_rng(0)
-        real, nodes = (random.permutation(rows)[: self.audit_size] for rows in (queries, graph.vectors))
+        real = random.permutation(queries)[: self.audit_size]
+        nodes = random.permutation(graph.vectors)[: self.audit_size]
         aside = random.standard_normal(nodes.shape)
         aside -= nodes * (aside * nodes).sum(axis=1, keepdims=True)
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _ROUNDING)
@@ -121,12 +123,12 @@ class _Linker:
             return found / truth.sum() if truth.any() else 1.0
 
         beam = _FIRST_BEAM
-        while (worst := min(recall(*audit, beam) for audit in zip(samples, truths))) < self.min_recall:
+        while (worst := min(map(recall, samples, truths, repeat(beam)))) < self.min_recall:
             beam *= 2
         return {"beam": np.int32(beam), "audited": sum(map(np.sum, truths)), "recall": worst}
 
     def search(self, index: list[np.ndarray], block: pa.Table) -> pa.Table:
-        """One row with the audit, and with the pairs of a query's ball and another that it found."""
+        """One row with the audit, and the pairs of a query's ball and another that it found."""
         ids, chunks, floors, vectors, *layers = index
         graph = Graph(vectors, layers)
         queries = with_width(_units(matrix(block["vector"])), vectors.shape[1])
@@ -177,7 +179,8 @@ def _chunk_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         keys = [end, f"{end}_chunk"]
         pairs = lookup(pairs, chunks.toDF(*keys, f"{end}_members"), keys, "inner")
-    return pairs.selectExpr("a", "b", "a = b AND a_chunk = b_chunk AS is_same", "a_members", "b_members")
+    is_same = "a = b AND a_chunk = b_chunk AS is_same"
+    return pairs.selectExpr("a", "b", is_same, "a_members", "b_members")
 
 
 def _linked(members: DataFrame, verified: DataFrame) -> DataFrame:
@@ -185,9 +188,8 @@ def _linked(members: DataFrame, verified: DataFrame) -> DataFrame:
     components = connected_components(verified.select("a", "b")).toDF("ball", "component")
     counts = verified.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     in_balls = counts.join(members.selectExpr("vec_id", "ball.id AS ball"), "vec_id")
-    grouped = materialize(
-        lookup(in_balls, components, "ball").withColumn("component", F.coalesce("component", "ball"))
-    )
+    component = F.coalesce("component", "ball")
+    grouped = materialize(lookup(in_balls, components, "ball").withColumn("component", component))
     names = grouped.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return lookup(grouped, names, "component").select("vec_id", "n_links", "component_id")
 
@@ -203,10 +205,10 @@ def find_near_duplicates(
 ) -> NearDuplicates:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine reaches ``threshold``.
 
-    A vector that is null or zero, or has a component that is null or not finite, links with nothing.
-    Neither does a row without an id; it is kept, with a null component. A short vector is filled with
-    zeros. Rows that share an id count as one vector, the least of theirs that can link, and each gets
-    its result. Other columns are ignored, and no rows give no rows.
+    A vector that is null or zero, or has a component that is null or not finite, links with
+    nothing. Neither does a row without an id; it is kept, with a null component. A short vector is
+    filled with zeros. Rows that share an id count as one vector, the least of theirs that can link,
+    and each gets its result. Other columns are ignored, and no rows give no rows.
 
     Args:
         min_recall: the share of true matches that an audit must find, looking from one end only.

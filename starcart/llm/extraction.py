@@ -56,7 +56,7 @@ class Repeats:
 
 
 def _pages_per_word(pages: list[list[Block]], originals: np.ndarray, length: int):
-    """For every word, on how many distinct pages a repeat covers it; and the words of each block."""
+    """For every word, on how many distinct pages a repeat covers it; and each block's words."""
     blocks = list(chain.from_iterable(pages))
     split = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
     words, sizes = split.flatten().dictionary_encode(), numbers(pc.list_value_length(split))
@@ -119,7 +119,8 @@ def without_boilerplate(pages: list[list[Block]], repeats: Repeats) -> list[list
         if widespread[place] < repeats.min_run:
             return blocks[place]
         covered = on_most_pages[bounds[place] : bounds[place + 1]]
-        return blocks[place]._replace(text=_unique_runs(blocks[place].text, covered, repeats.min_run))
+        text = _unique_runs(blocks[place].text, covered, repeats.min_run)
+        return blocks[place]._replace(text=text)
 
     cleaned = []
     for places in np.split(np.arange(len(blocks)), offsets(list(map(len, pages)))[1:-1]):

@@ -70,7 +70,7 @@ class Graph(NamedTuple):
         return _nodes(beams)
 
     def descend(self, queries: np.ndarray, beam: int, wide_layers: int = 1) -> list[np.ndarray]:
-        """Per layer from the bottom up, the nearest nodes found. Upper layers are walked greedily."""
+        """Per layer from the bottom up, the nearest nodes found. Upper ones are walked greedily."""
         found = [np.zeros((len(queries), 1), np.int32)]
         for level in reversed(range(len(self.layers))):
             width = beam if level < wide_layers else 1
@@ -176,5 +176,5 @@ def build_graph(
         for links, nearest in zip(layers[:wide_layers], found):
             _connect(graph, links, new[new < len(links)], nearest[is_new][new < len(links)], degree)
 
-    kept = len(founders)
-    return Graph(graph.vectors[:kept], [links[:kept] for links in layers]), np.array(founders), node_of
+    filled = Graph(graph.vectors[: len(founders)], [links[: len(founders)] for links in layers])
+    return filled, np.array(founders), node_of

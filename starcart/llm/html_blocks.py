@@ -19,7 +19,9 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
-_EMPTY_TAGS = frozenset("area base br col embed head hr img input link meta source track wbr".split())
+_EMPTY_TAGS = frozenset(
+    "area base br col embed head hr img input link meta source track wbr".split()
+)
 _ENDED_BY = {
     "li": ("li",),
     "dt": ("dt", "dd"),
@@ -30,7 +32,8 @@ _ENDED_BY = {
     "p": _BLOCK_TAGS,
 }
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
@@ -144,9 +147,8 @@ class _Reader:
         is_plain = not source or self._open_tags["pre"] or self._open_tags["code"]
         attributes = {} if is_plain else _attributes(source)
         region = _region(tag, attributes, outer.region)
-        is_shown = outer.is_shown and not (
-            attributes and ("hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", "")))
-        )
+        is_hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", ""))
+        is_shown = outer.is_shown and not is_hidden
         if is_block:
             slot = hash((outer.slot, tag, region, *_NAME_WORD.findall(attributes.get("class", ""))))
             self._open.append(_Element(tag, tag, slot, region, is_shown))

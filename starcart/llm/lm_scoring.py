@@ -28,7 +28,7 @@ from starcart.llm.counting import ANSWERS, QUESTIONS, answer, ask, read_answers
 from starcart.llm.words import Words
 from starcart.operators.joins import union_all
 
-# What a row of a block is: a document, a target text from elsewhere, or the id of a target document.
+# A row of a block is a document, a target text from elsewhere, or the id of a target document.
 _DOCUMENT, _TARGET_TEXT, _TARGET_ID = range(3)
 _SCORES = (
     "doc_id long, n_tokens long, target_loss double, background_loss double, score double, "
@@ -151,7 +151,7 @@ def cross_entropy_difference(
     per_token: bool = False,
     block_tokens: int = 1_000_000,
 ) -> DataFrame:
-    """Score each row of ``doc_id`` and ``text``. The lower its score, the more it is like the target.
+    """Score each row of ``doc_id`` and ``text``: the lower, the more it is like the target.
 
     Returns per row ``doc_id``, ``n_tokens``, the mean ``target_loss`` and ``background_loss`` in
     bits per token, and their difference as ``score``. Tokens are lowered words, runs of symbols and

@@ -93,7 +93,7 @@ def _targets(sources: DataFrame, words: float, recipe: Recipe) -> DataFrame:
 
 
 def _placed(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per row, its source's whole ``epochs``, and the words still ``wanted`` when its turn comes."""
+    """Per row, its source's whole ``epochs``, and the words still ``wanted`` at its turn."""
     sized, seen = materialize_observed(
         docs.select("doc_id", "source", _draw(recipe.seed), word_count("text").alias("size")),
         words=sum_or_zero("size"),

@@ -94,7 +94,7 @@ def allocate(costs: np.ndarray) -> np.ndarray:
     """The cheapest thresholds that miss no link, per fingerprint and part.
 
     ``costs[part, threshold + 1, fingerprint]`` is given for thresholds from -1 to the distance. A
-    dynamic programme finds the best way to spend each amount on the first parts, one part at a time.
+    dynamic programme finds the best way to spend each amount on the first parts, adding one by one.
     """
     parts, amounts, size = costs.shape
     best, choices = costs[0], []
@@ -191,7 +191,7 @@ def _entries(fingerprints: DataFrame, parts: list[_Part]) -> DataFrame:
 
 
 def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Cut crowded buckets into a grid, so that each probe meets each filed value in one ``tile``."""
+    """Cut crowded buckets into a grid, so each probe meets each filed value in one ``tile``."""
     sizes, seen = materialize_observed(
         entries.groupBy("bucket").agg(
             F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).alias("filed")

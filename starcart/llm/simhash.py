@@ -55,7 +55,7 @@ def _identity() -> Column:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``identity`` and ``fingerprint``, and per fingerprint its group's ``first`` row."""
+    """Each row's ``identity`` and ``fingerprint``, and per fingerprint its group's ``first``."""
     rows = materialize(
         docs.select(_identity(), simhash("text", shingle_words).alias("fingerprint"))
     )

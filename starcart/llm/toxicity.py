@@ -221,7 +221,7 @@ def _counted_examples(examples: DataFrame, telling: np.ndarray) -> pa.Table:
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt scaling: the line whose sigmoid best turns votes into labels, by damped Newton steps."""
+    """Platt scaling: the line whose sigmoid best turns votes into labels, by Newton's method."""
     inputs, line, stiffness = np.vander(votes, 2), np.array(_PRIOR), 0.1
     for _ in range(100):
         chances = sigmoid(inputs @ line)
@@ -258,7 +258,8 @@ def fit_toxicity(
 
     def without(fold: int) -> Neighbourhood:
         kept, own_idf = np.flatnonzero(folds != fold), idf * np.append(tells[:, fold], True)
-        return Neighbourhood(ids[kept], toxic[kept], [counted[i] for i in kept], own_idf, neighbours)
+        own_counts = [counted[example] for example in kept]
+        return Neighbourhood(ids[kept], toxic[kept], own_counts, own_idf, neighbours)
 
     votes = np.zeros(len(ids))
     for fold in range(_FOLDS):

@@ -94,8 +94,8 @@ def search_per_shard(
     copies = indexes.where(F.col("shard").between(shards[0], shards[-1])).select(
         F.explode(F.sequence(first_task, first_task + (blocks - 1))).alias("task"), "index"
     )
-    tasks = len(shards) * blocks
-    visits = F.sequence(hash_group(blocks, F.lit("block"), "query_id"), F.lit(tasks - 1), F.lit(blocks))
+    tasks, block = len(shards) * blocks, hash_group(blocks, F.lit("block"), "query_id")
+    visits = F.sequence(block, F.lit(tasks - 1), F.lit(blocks))
 
     def on_task(index: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(index) and len(block)):

@@ -22,7 +22,7 @@ WORDS = [first + second for first in "ba de fi go hu ké lo mü na".split() for
 INSULTS = ["grokk", "snarf", "blurgh", "drekky"]
 # Names that the operators give to columns of their own.
 CLASHES = """block bucket cell component copy count draw epoch fingerprint host identity index key
-    label place rank role row score shard shards size slot taken target task token_ids vector""".split()
+    label place rank role row score shard shards size slot taken target task token_ids""".split()
 
 
 def prose(draw: random.Random, words: int) -> str:
@@ -54,7 +54,7 @@ def odd_documents() -> list[tuple]:
         document(-2, ""),
         document(-3, " \t\n\x0b\x0c\r"),
         document(-4, "One"),
-        document(-5, "ÉCOLE İİ a b c\x1cd 👍🏽 é \0 日本語", None),
+        document(-5, "ÉCOLE İİ a\u00a0b\u2003c\x1cd 👍🏽 e\u0301 \0 日本語", None),
         document(-6, prose(draw, 60_000)),
         twice,
         twice,

@@ -56,7 +56,8 @@ def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path, query, co
 
 @both_classifiers
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_export, query, column):
-    labels = {row[0]: row[column] for row in spark.read.parquet(f"{sample_export}/labels.parquet").collect()}
+    stored = spark.read.parquet(f"{sample_export}/labels.parquet")
+    labels = {row[0]: row[column] for row in stored.collect()}
 
     found = query(spark, sample_export).where("held_out").collect()
 
@@ -86,10 +87,8 @@ def test_ftrl_follows_its_published_update():
     z, n = [0.0] * 4, [0.0] * 4
     for _ in range(60):
         x, label = {i: draw.random() for i in draw.sample(range(4), 2)}, draw.random() < 0.8
-        w = {
-            i: -(z[i] - math.copysign(0.3, z[i])) / ((1 + n[i] ** 0.5) / 0.5 + 0.2) * (abs(z[i]) > 0.3)
-            for i in x
-        }
+        shrunk = {i: math.copysign(max(abs(z[i]) - 0.3, 0), -z[i]) for i in x}
+        w = {i: shrunk[i] / ((1 + n[i] ** 0.5) / 0.5 + 0.2) for i in x}
         chance = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x)))
         for i in x:
             g = (chance - label) * x[i]
@@ -138,7 +137,8 @@ def test_toxic_texts_go_and_their_evidence_is_the_exact_nearest_examples(spark):
     asked = vector(texts[0])
     cosines = {k: sum(w * asked.get(d, 0) for d, w in vector(t).items()) for k, t, *_ in DOCUMENTS}
     evidence = probes.where("doc_id = 0").select(model.verdict("text")).first()[0].evidence
-    assert [example.cosine for example in evidence] == pytest.approx(sorted({*cosines.values()})[:-4:-1])
+    nearest = sorted(set(cosines.values()), reverse=True)[:3]
+    assert [example.cosine for example in evidence] == pytest.approx(nearest)
     assert all((e.cosine, e.toxic) == (pytest.approx(cosines[e.doc_id]), 1) for e in evidence)
     kept = toxicity.drop_toxic(probes, model)
     assert kept.dtypes == probes.dtypes

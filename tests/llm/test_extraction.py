@@ -18,7 +18,7 @@ from tests.support import assert_rows
 NOTICE = "By reading on you agree to the terms of this made-up site and to all of its cookies"
 
 
-@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 5))
+@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1), st.integers(1, 5))
 def test_the_suffix_array_finds_every_shared_substring(pages, length):
     tokens = [token for number, page in enumerate(pages) for token in [*page, 3 + number]]
     owners = [number for number, page in enumerate(pages) for _ in range(len(page) + 1)]
@@ -29,7 +29,8 @@ def test_the_suffix_array_finds_every_shared_substring(pages, length):
 
     found = sharing_pages(np.array(tokens), np.array(owners), length)
 
-    assert list(suffix_array(np.array(tokens))) == sorted(range(len(tokens)), key=lambda i: tokens[i:])
+    in_order = sorted(range(len(tokens)), key=lambda start: tokens[start:])
+    assert suffix_array(np.array(tokens)).tolist() == in_order
     for place, pages_here in enumerate(found):
         covering = windows[max(place - length + 1, 0) : place + 1]
         assert pages_here == max(len(holders[window]) for window in covering)
@@ -67,7 +68,8 @@ def test_repeats_alone_reveal_the_template_but_copies_and_quotations_stay(spark,
     quotation = prose(draw, 60)
     articles = [[prose(draw, 40), prose(draw, draw.randint(1, 80))] for _ in range(100)]
     articles += [[*article, quotation] for article in articles[:15]] + [articles[0]] * 20
-    rows = [(n, f"https://Site.example/{n}", unmarked_page(draw, a)) for n, a in enumerate(articles)]
+    pages = [unmarked_page(draw, article) for article in articles]
+    rows = [(number, f"https://Site.example/{number}", page) for number, page in enumerate(pages)]
 
     found = extract_main_text(table(spark, "pages", rows), shard_pages=shard_pages)
 
@@ -104,7 +106,8 @@ def test_markup_rules_out_what_a_single_page_cannot_repeat(spark):
     page = """<body class="has-sidebar"><form><header><h1>Site</h1></header><nav>Menu</nav>
         <div id="cookieNotice">Cookies</div><div>Weather</div>
         <article class="post comments-open"><header><h1>Title</h1>By someone</header>
-        <p>First <a href=/x/>link</a>.<div class="ad-slot">Advert</div><h2 id="related-work">Next</h2>
+        <p>First <a href=/x/>link</a>.<div class="ad-slot">Advert</div>
+        <h2 id="related-work">Next</h2>
         <form><p>Subscribe</p></form><ul><li>Point<li><a href="/y">Other story</a></ul>
         <section id="comments"><article><p>A comment</p></article></section><footer>Tags</footer>
         </article><aside><article>Teaser</article></aside><footer>Legal</footer></form>"""

@@ -30,7 +30,8 @@ def ngrams(text, order: int) -> list[tuple]:
 
 
 def counts_of(texts, order: int) -> tuple[Counter, Counter]:
-    grams = Counter(gram[skip:] for t in texts for gram in ngrams(t, order) for skip in range(order))
+    longest = [gram for text in texts for gram in ngrams(text, order)]
+    grams = Counter(gram[skip:] for gram in longest for skip in range(order))
     return grams, Counter(gram[:-1] for gram in grams.elements())
 
 
@@ -50,7 +51,8 @@ def expected_scores(rows, target_ids, outside, order: int, smoothing: float) ->
                 for part in (gram[-length:] for length in range(1, order + 1)):
                     prior = smoothing if len(part) > 1 else vocabulary / 2
                     seen = (histories[part[:-1]] - own_histories[part[:-1]]) * scale
-                    chance = ((grams[part] - own_grams[part]) * scale + prior * chance) / (seen + prior)
+                    followed = (grams[part] - own_grams[part]) * scale
+                    chance = (followed + prior * chance) / (seen + prior)
                 bits -= math.log2(chance)
             losses.append(bits / len(ngrams(text, order)))
         expected.append((key, len(ngrams(text, order)), *losses, losses[0] - losses[1]))

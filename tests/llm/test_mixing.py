@@ -17,7 +17,7 @@ def size_of(text) -> int:
 
 def corpus() -> list[tuple]:
     draw = random.Random(0)
-    sources = ["web"] * 150 + ["Zeta"] * 40 + ["é", "￿", "😀"] * 3 + ["books"] * 30
+    sources = ["web"] * 150 + ["Zeta"] * 40 + ["é", "\uffff", "😀"] * 3 + ["books"] * 30
     rows = [document(n, prose(draw, draw.randint(1, 900)), name) for n, name in enumerate(sources)]
     return [*rows, *odd_documents(), document(999, "", "blank"), *[rows[0]] * 20]
 
@@ -28,7 +28,7 @@ def expected_targets(sizes: Counter, weights: dict, words: float, epochs: int) -
         open_weight = sum(weight for name, weight in weights.items() if name not in full) or 1
         level = (words - sum(full.values())) / open_weight
         targets = {name: full.get(name, weights.get(name, 0) * level) for name in sizes}
-        over = {name: epochs * size for name, size in sizes.items() if targets[name] > epochs * size}
+        over = {name: epochs * n for name, n in sizes.items() if targets[name] > epochs * n}
         if not over:
             return targets
         full |= over

@@ -46,10 +46,11 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     docs = table(spark, "documents", corpus())
 
     assert any(distance(a, b) > 4 for a, group in groups.items() for b in group)
-    assert_rows(simhash_groups(docs), [(key, f"{value:016x}", least[value]) for key, value in prints])
+    expected = [(key, f"{value:016x}", least[value]) for key, value in prints]
+    assert_rows(simhash_groups(docs), expected)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id"), [(least[value],) for value in set(map(min, groups.values()))])
+    assert_rows(kept.select("doc_id"), [(least[first],) for first in {*map(min, groups.values())}])
 
 
 @pytest.mark.parametrize(("reach", "parts"), [(0, None), (4, None), (4, 2), (3, 7)])

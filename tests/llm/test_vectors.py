@@ -55,7 +55,8 @@ def test_the_tree_prunes_and_a_shared_score_prunes_more():
     tree, asking = build_tree(np.arange(len(points)), points, 32), points[:50]
     tenth = np.sort(asking @ points.T)[:, -10] - 1e-9
 
-    alone, told = (Search(tree, asking, None, (kth, np.zeros(50, int)), 10) for kth in (tenth - inf, tenth))
+    alone = Search(tree, asking, None, (tenth - inf, np.zeros(50, int)), 10)
+    told = Search(tree, asking, None, (tenth, np.zeros(50, int)), 10)
 
     assert told.compared < alone.compared < 0.1 * len(asking) * len(points)
     assert (told.found()[1] == alone.found()[1]).all()
@@ -66,7 +67,8 @@ def test_search_among_short_repeated_and_overflowing_vectors(spark):
     candidates = table(spark, "embeddings", rows)
     huge = frame(spark, [(1, [1]), (2, [2**32])], "vec_id long, embedding array<long>")
 
-    found = top_k(candidates.where("vec_id = 1").withColumnRenamed("vec_id", "query_id"), candidates, 9)
+    asking = candidates.where("vec_id = 1").withColumnRenamed("vec_id", "query_id")
+    found = top_k(asking, candidates, 9)
 
     assert_rows(found, [(1, 1, 2, 3.0), (1, 2, 2, 3.0), (1, 3, 3, 0.0)])
     assert_rows(top_k(huge.toDF("query_id", "embedding"), huge, 9, skip_own=False), [(1, 1, 1, 1)])
@@ -91,26 +93,28 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch)
     draw = np.random.default_rng(0)
     spread = draw.standard_normal((700, 24))
     crowds = [(300, 0.05), (60, 0.33), (40, 0.0), *[(2, 0.3)] * 30]
-    copies = [spread[n] + noise * draw.standard_normal((size, 24)) for n, (size, noise) in enumerate(crowds)]
-    arc = np.outer(np.cos(np.arange(8) * 0.3), spread[-1]) + np.outer(np.sin(np.arange(8) * 0.3), spread[-2])
-    vectors = draw.permutation(np.vstack([spread, *copies, 7 * arc])).astype(np.float32).astype(float)
+    copies = [draw.normal(spread[n], noise, (size, 24)) for n, (size, noise) in enumerate(crowds)]
+    arc = [7 * (np.cos(turn) * spread[-1] + np.sin(turn) * spread[-2]) for turn in np.r_[0:2.4:0.3]]
+    vectors = draw.permutation(np.vstack([spread, *copies, arc])).astype(np.float32).astype(float)
     is_link = (units(vectors) @ units(vectors).T >= 0.9).tolist()
     groups = reachable(range(len(vectors)), lambda one, other: is_link[one][other])
 
-    found = find_near_duplicates(table(spark, "embeddings", enumerate(vectors.tolist())), min_recall=1)
+    embeddings = table(spark, "embeddings", enumerate(vectors.tolist()))
+    found = find_near_duplicates(embeddings, min_recall=1)
 
-    expected = [(k, sum(is_link[k]) - 1, min(group), k == min(group)) for k, group in groups.items()]
+    expected = [(key, sum(is_link[key]) - 1, min(g), key == min(g)) for key, g in groups.items()]
     assert_rows(found.groups, expected)
-    assert all(audit.beam > 1 and audit.audited and audit.recall == 1 for audit in found.audits.collect())
+    assert all(row.beam > 1 and row.audited and row.recall == 1 for row in found.audits.collect())
 
 
 def test_odd_vectors_each_keep_a_row(spark):
     lonely = list(enumerate([*UNUSABLE, [], [0.0, 0.0], [0.0, 0.0], [-1.0]]))
-    linked = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (20, None), (21, [3e38]), (22, [1e-40, 0.0, 1e-42])]
+    linked = [*[(20, [1.0, 0.0])] * 2, (20, None), (21, [3e38]), (22, [1e-40, 0.0, 1e-42])]
 
     found = find_near_duplicates(table(spark, "embeddings", [*lonely, *linked, (None, [1.0, 0.0])]))
 
-    expected = [(key, 0, key, True) for key, _ in lonely] + [(key, 2, 20, key == 20) for key, _ in linked]
+    expected = [(key, 0, key, True) for key, _ in lonely]
+    expected += [(key, 2, 20, key == 20) for key, _ in linked]
     assert_rows(found.groups, [*expected, (None, 0, None, True)])
 
 
