@@ -32,8 +32,6 @@ _STEM = 6
 _FOLDS = 5
 # A telling term passes a G-test at p = 0.001, and is this many times commoner in toxic examples.
 _MIN_G, _MIN_LIFT = 10.83, 10
-# The weight of the length dimension, in place of an inverse document frequency.
-_LENGTH_WEIGHT = 0.3
 # Added to every distance, so that an identical example has a large vote but not an infinite one.
 _NEAREST = 1e-3
 # The slope and intercept of calibration when there are no examples to say otherwise.
@@ -97,8 +95,11 @@ class Neighbourhood:
         )
 
     def vector(self, dimensions: np.ndarray, counts: np.ndarray) -> Counts:
-        """The root of each count times its inverse document frequency, at length 1."""
-        weights = np.sqrt(counts) * self._idf[dimensions]
+        """The root of each count times its inverse document frequency, scaled to length 1.
+
+        The number of words enters by its logarithm, so a long text cannot hide a few insults.
+        """
+        weights = np.append(np.sqrt(counts[:-1]), np.log1p(counts[-1])) * self._idf[dimensions]
         return dimensions[weights > 0], weights[weights > 0] / np.sqrt(weights @ weights)
 
     def votes(self, counted: list[Counts]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
@@ -205,8 +206,8 @@ def _inverse_frequencies(docs: DataFrame, telling: np.ndarray) -> np.ndarray:
         found = (_count_terms(piece, telling)[1] for piece in pieces(batch["text"]))
         return sum(np.bincount(dimensions, minlength=width) for dimensions in found)
 
-    *holding, everyone = sum_counters(docs.select("text"), count_documents, width)
-    return np.append(1 + np.log((1 + everyone) / (1 + np.array(holding))), _LENGTH_WEIGHT)
+    holding = sum_counters(docs.select("text"), count_documents, width)
+    return 1 + np.log((1 + holding[-1]) / (1 + holding))  # every text has the last dimension
 
 
 def _counted_examples(examples: DataFrame, telling: np.ndarray) -> pa.Table:
