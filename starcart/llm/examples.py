@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcart.sources.scratch import materialize_counted
+
 MAX_EXAMPLES = 40_000
 
 
@@ -18,14 +20,16 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     ``docs``. Of several labels for one id the majority holds, and 1 in a tie; of several texts the
     greatest.
     """
-    chosen = (
+    labelled, count = materialize_counted(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.round(F.avg("label")).cast("int").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # A generous draw comes first, so that few rows reach the one task which applies the limit.
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(max(count, 1)))
+    drawn = labelled.where(draw < 2 * max_examples + 50)
+    chosen = drawn.orderBy(draw, "doc_id").limit(max_examples)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
