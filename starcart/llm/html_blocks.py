@@ -41,6 +41,7 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply search share sidebar
     social sponsor sponsored subscribe widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class with one of these words describes an element without saying what it is: has-sidebar.
 _DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 
@@ -106,7 +107,8 @@ def _region(tag: str, attributes: dict[str, str], outer: int) -> int:
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE
     if tag == "header" or "header" in words:
-        return ARTICLE_HEADER if outer >= MAIN else FURNITURE
+        is_of_article = outer >= MAIN or not _ARTICLE_WORDS.isdisjoint(words)
+        return ARTICLE_HEADER if is_of_article else FURNITURE
     return FORM if tag == "form" else outer
 
 

@@ -111,10 +111,12 @@ def test_markup_rules_out_what_a_single_page_cannot_repeat(spark):
         <form><p>Subscribe</p></form><ul><li>Point<li><a href="/y">Other story</a></ul>
         <section id="comments"><article><p>A comment</p></article></section><footer>Tags</footer>
         </article><aside><article>Teaser</article></aside><footer>Legal</footer></form>"""
+    by_classes = '<div id="header"><h1>Site</h1></div><div class="post-header"><h1>A</h1></div><p>B'
+    rows = [(1, "http://one.example", page), (2, "http://two.example", by_classes)]
 
-    found = extract_main_text(table(spark, "pages", [(1, "http://one.example", page)]))
+    found = extract_main_text(table(spark, "pages", rows))
 
-    assert found.first().text == "Title\n\nFirst link.\n\nNext\n\nPoint"
+    assert_rows(found.select("text"), [("Title\n\nFirst link.\n\nNext\n\nPoint",), ("A\n\nB",)])
 
 
 def test_odd_pages_each_keep_a_row(spark, tmp_path):
