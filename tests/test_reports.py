@@ -2,6 +2,9 @@
 
 from datetime import date, timedelta
 
+import pytest
+
+from starcart import tables
 from starcart.catalog import JOBS
 from starcart.shop import Shop
 from starcart.sql import expected_sql
@@ -29,6 +32,132 @@ def payment(order_id, value, kind="card") -> dict:
     return {"order_id": order_id, "payment_value": value, "payment_type": kind}
 
 
+def rows_of(spec: tables.TableSpec, *records: str) -> dict[str, list[dict]]:
+    """A table from comma-separated records, in which an empty field is null."""
+    fields = [[value or None for value in record.split(",")] for record in records]
+    return {spec.name: [dict(zip(spec.columns, values)) for values in fields]}
+
+
+@pytest.fixture(scope="module")
+def tiny_shop(tmp_path_factory):
+    """Ann buys three times from two accounts, and Bo once. One line's order is unknown."""
+    return write_export(
+        tmp_path_factory.mktemp("tiny"),
+        **rows_of(
+            tables.ORDERS,
+            "o1,a1,delivered,2023-11-01,,2023-11-02,2023-11-03 12:00,2023-11-03",
+            "o2,a2,delivered,2023-11-30,,2023-12-03,2023-12-04 12:00,2023-12-02",
+            "o3,a1,canceled,2023-12-01",
+            "o4,b1,shipped,2023-12-29,,,,2023-12-30",
+        ),
+        **rows_of(
+            tables.ORDER_ITEMS,
+            *["o1,1,p1,s1,2023-11-02,40"] * 2,
+            "o2,1,p2,s1,2023-12-02,15",
+            "o3,1,p3,s1,,3",
+            "o4,1,p3,s2,,NaN",
+            "lost,1,p4,s2,,2",
+        ),
+        **rows_of(tables.PAYMENTS, "o1,1,card,3,60", "o1,2,voucher,1,25", "o2,1,card,0,15"),
+        **rows_of(
+            tables.REVIEWS,
+            *["r1,o1,5,,fine box,,2023-11-05"] * 3,
+            "r2,o2,1,,BOX box torn,,2023-12-06",
+            "r3,o2,2,,Box,,2023-12-06",
+            "r4,o2,9",
+        ),
+        **rows_of(tables.CUSTOMERS, "a1,ann,,,SP", "a2,ann,,,SP", "a2,zoe,,,TO", "b1,bo"),
+        **rows_of(tables.PRODUCTS, "p1,toys", "p2,toys", "p3,TOYS", "p4"),
+        **rows_of(tables.SELLERS, "s1,,,RJ"),
+        **rows_of(tables.CATEGORY_TRANSLATION, "toys,Toys", "unused,Unused"),
+    )
+
+
+NOVEMBER, DECEMBER = date(2023, 11, 1), date(2023, 12, 1)
+# Per report on the tiny shop: a filter, the columns that are compared, and the rows.
+BY_HAND = {
+    "revenue_cube": (
+        "NOT by_month AND NOT by_category",
+        "by_state customer_state line_count order_count revenue",
+        [(False, None, 6, 5, 100.0), (True, "SP", 4, 3, 98.0), (True, None, 2, 2, 2.0)],
+    ),
+    "payment_mix": (
+        "true",
+        "*",
+        [
+            (NOVEMBER, "card", 2, 2, 75.0, 0.75, 1, 3.0),
+            (NOVEMBER, "voucher", 1, 1, 25.0, 0.25, 0, 1.0),
+        ],
+    ),
+    "products_translated": (
+        "product_id != 'p1'",
+        "product_category_name_english match_status",
+        [("Toys", "translated"), (None, "untranslated"), (None, "no_category")],
+    ),
+    "top_products_per_category": (
+        "true",
+        "category position product_id line_count revenue_cents",
+        [("toys", 1, "p1", 2, 8000), ("toys", 2, "p2", 1, 1500), ("TOYS", 1, "p3", 2, 300)],
+    ),
+    "product_abc": (
+        "true",
+        "product_id cumulative_share abc_class",
+        [("p1", 0.8, "A"), ("p2", 0.95, "B"), ("p3", 0.98, "C"), ("p4", 1.0, "C")],
+    ),
+    "seller_scorecard": (
+        "true",
+        "*",
+        [("s1", 4, 98.0, 3, 1, 1, 3.25), ("s2", 2, 2.0, 2, 0, 0, None)],
+    ),
+    "seller_rolling_revenue": (
+        "true",
+        "seller_id day_cents window_cents window_customers",
+        [("s1", 8000, 8000, 1), ("s1", 1500, 9500, 2), ("s1", 300, 1800, 2), ("s2", 0, 0, 1)],
+    ),
+    "customer_rfm": ("true", "*", [("ann", 31, 3, 10_000, 1, 3, 3), ("bo", 3, 1, 0, 3, 1, 1)]),
+    "cohort_retention": (
+        "true",
+        "cohort_month months_since active_persons",
+        [(NOVEMBER, 0, 1), (NOVEMBER, 1, 1), (DECEMBER, 0, 1)],
+    ),
+    "last_order_per_person": (
+        "true",
+        "account_count last_order_id last_gap_days longest_gap_days",
+        [(2, "o3", 1, 29), (1, "o4", None, None)],
+    ),
+    "delivery_lanes": ("true", "*", [("RJ", "SP", 2, 3.5, 3.5, 4.3, 1)]),
+    "open_order_backlog": (
+        "backlog_date IN (DATE '2023-12-03', DATE '2023-12-04', DATE '2023-12-30')",
+        "customer_state open_orders overdue_orders oldest_days",
+        [("SP", 1, 1, 3), (None, 1, 0, 1)],
+    ),
+    "latest_review_per_order": (
+        "true",
+        "review_id review_score review_rows",
+        [("r1", 5, 3), ("r3", 2, 3)],
+    ),
+    "review_score_by_delay": ("true", "*", [(0, 3, 5.0, 0.0, 1.0), (2, 2, 1.5, 1.0, 1.0)]),
+    "complaint_terms": ("true", "*", [("box", 2, 3, (3 / 4) / (4 / 5))]),
+    "order_lines_wide": (
+        "order_id IN ('o2', 'lost')",
+        "is_delivered customer_unique_id customer_state product_category_name_english seller_state",
+        [(1, "ann", "SP", "Toys", "RJ"), (None,) * 5],
+    ),
+    "order_funnel": (
+        "true",
+        "order_count handed_over_orders transit_days",
+        [(2, 2, 1.5), (2, 0, None)],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+def test_report_on_the_tiny_shop(spark, tiny_shop, name):
+    condition, columns, expected = BY_HAND[name]
+
+    assert_rows(JOBS[name](spark, tiny_shop).where(condition).select(columns.split()), expected)
+
+
 def test_a_doubled_and_a_lost_day_are_found_and_a_stray_date_opens_no_gap(spark, tmp_path):
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(50)]
     doubled, lost = days[35], days[40]
