@@ -82,10 +82,11 @@ def map_texts(
 ) -> Column:
     """A column of type ``returns`` that ``work`` computes for one piece of texts at a time."""
 
-    def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(piece) for piece in pieces(texts, piece_bytes)])
+    def on_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(work, pieces(texts, piece_bytes))
 
-    return F.arrow_udf(on_batch, returns)(text)
+    return F.arrow_udf(on_partition, returns)(text)
 
 
 def collect_sums(amounts: DataFrame, size: int) -> np.ndarray:

@@ -1,19 +1,20 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-A pattern splits a text into words. A fold over a word's bytes merges the adjacent pair of the lowest
-rank until none has a rank, looking ranks up in a map that is a literal of the plan. Decoding
+A pattern splits a text into words. A fold over a word's bytes merges the adjacent pair of the
+lowest rank until none has a rank, looking ranks up in a map that is a literal of the plan. Decoding
 concatenates the pieces of the ids.
 
-Texts are never shuffled. Each distinct word that recurs is folded once, into a dictionary of bounded
-size that goes to all tasks. A word that is not in it is folded where it stands.
+Texts are never shuffled. Each distinct word that recurs is folded once, into a dictionary of
+bounded size that goes to all tasks. A word that is not in it is folded where it stands.
 """
 
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.llm.arrays import flattened, lists, map_texts, numbers, pieces
+from starcart.llm.arrays import byte_strings, flattened, lists, map_texts, numbers, offsets, pieces
 from starcart.llm.splitting import SPLIT_PATTERN, split_words
 from starcart.sources.scratch import materialize
 
 # The fold's work grows with the square of a word's bytes, so longer words are merged with a heap.
 _LONGEST_FOLDED = 256
-# Where a seam keeps its rank and its three offsets, of nine bits each.
-_RANK, _START, _MIDDLE, _END = 27, 18, 9, 0
-_UNRANKED, _NO_SEAM = 2**31, 2**62
+# The shift and the width of each field of a seam, from the most significant down.
+_RANK, _START, _MIDDLE, _END, _ID = (43, 19), (35, 8), (27, 8), (18, 9), (0, 18)
+_UNRANKED, _NO_SEAM = 2**18, 2**62
+_MERGES_PER_MAP = 4
 _PIECE_BYTES = 3 << 20
-_RANKS_PER_MAP = 4
-_SPLIT = "runs array<array<int>>, new_words array<binary>"
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+_SPLIT = "runs array<array<int>>, packed_runs array<binary>, new_words array<binary>"
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -52,12 +48,25 @@ def _concatenated(ids: Column | str, parts: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda token: joinable[token]), "").cast("binary")
 
 
+def _packed(ids: Column) -> Column:
+    """A few ids as little-endian unsigned 32-bit integers."""
+
+    def in_hex(token: Column) -> Column:
+        low, middle, high = (F.shiftright(token, shift).bitwiseAND(255) for shift in (0, 8, 16))
+        low_first = F.shiftleft(low, 16) + F.shiftleft(middle, 8) + high
+        return F.concat(F.lpad(F.hex(low_first), 6, "0"), F.lit("00"))
+
+    return F.unhex(F.array_join(F.transform(ids, in_hex), ""))
+
+
 class Vocabulary:
     """Pieces of bytes with their ranks, which are both the order of merging and the token ids."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every single byte needs a rank")
+        if max(ranks.values()) >= _UNRANKED:
+            raise ValueError(f"ranks must be below {_UNRANKED}")
         self.ranks, self.pattern = dict(ranks), pattern
 
     @classmethod
@@ -67,33 +76,44 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
-    def merged(self, word: Column) -> Column:
-        """The ids of a binary word of up to 256 bytes. One that has a rank itself is not merged.
+    def _merge_maps(self) -> list[dict[int, int]]:
+        """The rank of every two ids whose pieces together are a piece.
 
-        Spark searches a map from its first entry on, so the ranks are dealt into many small maps
-        by a checksum of the piece. A piece is a string with one character for each byte.
+        Spark searches a map from its first entry on, so the pairs are dealt into many small maps.
         """
-        maps = [{} for _ in range(len(self.ranks) // _RANKS_PER_MAP)]
-        for piece, rank in self.ranks.items():
-            spelled = piece.decode("latin-1")
-            maps[zlib.crc32(spelled.encode()) % len(maps)][spelled] = rank
-
-        def with_ranks(table: Column) -> Column:
-            def rank_of(piece: Column) -> Column:
-                return table[(F.crc32(piece) % len(maps)).cast("int")][piece]
-
-            def ids_of(whole: Column) -> Column:
-                own = rank_of(whole)
-                return F.when(own.isNull(), _folded(whole, rank_of)).otherwise(F.array(own))
-
-            return _let(F.decode(word, "ISO-8859-1"), ids_of)
-
-        return _let(_constant(maps, "array<map<string, int>>"), with_ranks)
+        merges = {
+            self.ranks[piece[:cut]] * _UNRANKED + self.ranks[piece[cut:]]: rank
+            for piece, rank in self.ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in self.ranks and piece[cut:] in self.ranks
+        }
+        maps = [{} for _ in range(len(merges) // _MERGES_PER_MAP | 1)]
+        for pair, rank in merges.items():
+            maps[pair % len(maps)][pair] = rank
+        return maps
+
+    def merged(self, words: Column) -> Column:
+        """The ids of each of an array of binary words, none of which has more than 256 bytes."""
+        maps = self._merge_maps()
+        byte_ids = _constant([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
+
+        def with_merges(table: Column) -> Column:
+            def rank_of(left: Column, right: Column) -> Column:
+                pair = left * _UNRANKED + right
+                return table[(pair % len(maps)).cast("int")][pair]
+
+            def unmerged(word: Column) -> Column:
+                single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+                return F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
+
+            return F.transform(F.transform(words, unmerged), lambda ids: _folded(ids, rank_of))
+
+        # As the argument of a lambda the literal is in the plan once, however often it is used.
+        literal = _constant([maps], "array<array<map<string, int>>>")
+        return F.transform(literal.cast("array<array<map<long, long>>>"), with_merges)[0]
 
     def merged_by_heap(self, word: bytes) -> list[int]:
         """The same ids as ``merged``, for a word that is too long for the fold."""
-        if word in self.ranks:
-            return [self.ranks[word]]
         ends, befores, pairs = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
 
         def offer(start: int) -> None:
@@ -117,55 +137,51 @@ class Vocabulary:
         piece_of = {rank: piece for piece, rank in self.ranks.items()}
         return _concatenated(ids, [piece_of.get(rank, b"") for rank in range(max(piece_of) + 1)])
 
-    def packed(self, ids: Column | str) -> Column:
-        """An array of ids as little-endian unsigned 32-bit integers, as trainers read them."""
-        every_id = range(max(self.ranks.values()) + 1)
-        return _concatenated(ids, [rank.to_bytes(4, "little") for rank in every_id])
-
 
-def _folded(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+def _folded(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
     """The ids of the parts that are left when no two neighbours can be merged.
 
     The state has one place per byte. Where a part begins it holds a seam: a long made of the rank
-    of that part joined to the one before it, and of where the two start, meet and end. So the
-    least seam is the next to merge, and a merge changes only the seams on either side of it.
+    of that part joined to the one before it, of where the two start, meet and end, and of the
+    part's id. So the least seam is the next to merge, and a merge changes only its two neighbours.
     """
 
-    def offset(seam: Column, field: int) -> Column:
-        return (F.shiftright(seam, field) if field else seam).bitwiseAND(2**_MIDDLE - 1)
+    def read(seam: Column, field: tuple[int, int]) -> Column:
+        return F.shiftright(seam, field[0]).bitwiseAND(2 ** field[1] - 1)
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, (start + 1).cast("int"), (end - start).cast("int")))
-
-    def seam_of(start: Column, middle: Column, end: Column) -> Column:
-        rank = F.coalesce(F.when(start < middle, rank_between(start, end)), F.lit(_UNRANKED))
-        offsets = F.shiftleft(start, _START) + F.shiftleft(middle, _MIDDLE) + end
-        return F.shiftleft(rank, _RANK) + offsets
+    def seam_of(left_id: Column, *places_and_id: Column) -> Column:
+        rank = F.coalesce(rank_of(left_id, places_and_id[-1]), F.lit(_UNRANKED))
+        fields = zip([rank, *places_and_id], [_RANK, _START, _MIDDLE, _END, _ID])
+        return reduce(add, (F.shiftleft(value.cast("long"), shift) for value, (shift, _) in fields))
 
     def merge(seams: Column, least: Column) -> Column:
-        start, middle, end = (offset(least, field) for field in (_START, _MIDDLE, _END))
+        new_id, start, end = (read(least, field) for field in (_RANK, _START, _END))
 
         def after_merge(seam: Column, place: Column) -> Column:
+            before = read(seam, _START)
+            id_before = F.when(place > 0, read(seams[before.cast("int")], _ID))
             return (
-                F.when((seam == _NO_SEAM) | (place > end) | (place < start), seam)
-                .when(place == end, seam_of(start, place, offset(seam, _END)))
-                .when(place < middle, seam_of(offset(seam, _START), place, end))
+                F.when((place > end) | (place < start), seam)
+                .when(place == end, seam_of(new_id, start, end, read(seam, _END), read(seam, _ID)))
+                .when(place == start, seam_of(id_before, before, start, end, new_id))
                 .otherwise(_NO_SEAM)
             )
 
-        return F.when(least < _UNRANKED << _RANK, F.transform(seams, after_merge)).otherwise(seams)
+        return F.when(new_id < _UNRANKED, F.transform(seams, after_merge)).otherwise(seams)
+
+    def first_seam(own_id: Column, at: Column) -> Column:
+        return seam_of(F.get(byte_ids, at - 1), F.greatest(at - 1, F.lit(0)), at, at + 1, own_id)
 
     def step(seams: Column, _: Column) -> Column:
         return F.aggregate(F.array(F.array_min(seams)), seams, merge)
 
-    places = F.sequence(F.lit(0), F.length(word) - 1)
-    unmerged = F.transform(places, lambda at: seam_of(F.greatest(at - 1, F.lit(0)), at, at + 1))
-    left = F.filter(F.aggregate(places, unmerged, step), lambda seam: seam != _NO_SEAM)
-    return F.transform(left, lambda seam: rank_between(offset(seam, _MIDDLE), offset(seam, _END)))
+    seams = F.aggregate(byte_ids, F.transform(byte_ids, first_seam), step)
+    left = F.filter(seams, lambda seam: seam != _NO_SEAM)
+    return F.transform(left, lambda seam: read(seam, _ID).cast("int"))
 
 
 def _dictionary(docs: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
-    """The ``ids`` of each ``word`` that recurs, from the commonest down to ``max_bytes`` of words."""
+    """The ``ids`` of each ``word`` that recurs, for the commonest ``max_bytes`` of words."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,18 +201,21 @@ def _dictionary(docs: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.T
     tiers = sorted(recurring.groupBy("tier").agg(F.sum(F.length("word"))).collect(), reverse=True)
     filled = accumulate(size for _, size in tiers)
     fitting = [tier for (tier, _), size in zip(tiers, filled) if size <= max_bytes]
-    return (
+    folded = (
         recurring.where(F.col("tier").isin(fitting))
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .select("word", vocabulary.merged(F.col("word")).alias("ids"))
+        .select("word", vocabulary.merged(F.array("word"))[0].alias("ids"))
         .toArrow()
     )
+    # A word that is a piece itself is not merged. Its entry comes first, so it is the one found.
+    whole = [list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]]
+    return pa.concat_tables([pa.table(whole, schema=folded.schema), folded]).combine_chunks()
 
 
 def _split_and_look_up(
     texts: list[bytes], vocabulary: Vocabulary, dictionary: pa.Table
 ) -> pa.StructArray:
-    """Per text, the ``new_words`` that are still to be folded and the ``runs`` of ids around them."""
+    """Per text, the ``new_words`` still to be folded and the ``runs`` of ids around them."""
     words, word_counts = split_words(texts, vocabulary.pattern)
     long_words = words.filter(pc.greater(pc.binary_length(words), _LONGEST_FOLDED)).unique()
     long_ids = [vocabulary.merged_by_heap(word) for word in long_words.to_pylist()]
@@ -210,31 +229,36 @@ def _split_and_look_up(
     new_counts = np.bincount(text_of[is_new], minlength=len(texts))
     run_of = (np.cumsum(is_new) + text_of)[~is_new]
     run_lengths = np.bincount(run_of, id_counts, is_new.sum() + len(texts)).astype(np.int64)
+    runs = lists(ids, run_lengths), byte_strings(ids.astype("<u4"), 4 * offsets(run_lengths))
     return pa.StructArray.from_arrays(
-        [lists(lists(ids, run_lengths), new_counts + 1), lists(words.filter(is_new), new_counts)],
-        ["runs", "new_words"],
+        [*[lists(form, new_counts + 1) for form in runs], lists(words.filter(is_new), new_counts)],
+        ["runs", "packed_runs", "new_words"],
     )
 
 
-def encode(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    output: str = "token_ids",
-    dictionary_bytes: int = 8 << 20,
-) -> DataFrame:
-    """Add the ids of each row's whole ``text`` as the column ``output``, replacing one so named.
+def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_bytes: int = 8 << 20) -> DataFrame:
+    """Add the ``token_ids`` of each row's whole ``text``, and the same as binary ``packed_ids``.
 
-    There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are
-    read as U+FFFD. Repeated rows and all other columns stay, and no rows give no rows. The ids do
-    not depend on ``dictionary_bytes``, the total length of the words that are sent to every task.
+    Packed ids are little-endian unsigned 32-bit integers, as trainers read them. There are no
+    special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as
+    U+FFFD. Columns with these two names are replaced; all others and repeated rows stay, and no
+    rows give no rows. The ids do not depend on ``dictionary_bytes``, the total length of the words
+    that are sent to every task.
     """
-    dictionary = _dictionary(docs, vocabulary, dictionary_bytes).combine_chunks()
-    split = map_texts(
-        "text", lambda texts: _split_and_look_up(texts, vocabulary, dictionary), _SPLIT, _PIECE_BYTES
+    dictionary = _dictionary(docs, vocabulary, dictionary_bytes)
+    look_up = partial(_split_and_look_up, vocabulary=vocabulary, dictionary=dictionary)
+    split = map_texts("text", look_up, _SPLIT, _PIECE_BYTES)
+    after_last_run = F.array().cast("array<int>")
+    new_ids = F.array_append(vocabulary.merged(F.col("split.new_words")), after_last_run)
+    ids = F.flatten(F.flatten(F.zip_with("split.runs", "new_ids", lambda a, b: F.array(a, b))))
+    packed = F.zip_with("split.packed_runs", "new_ids", lambda a, b: F.concat(a, _packed(b)))
+    added = {
+        "token_ids": ids,
+        "packed_ids": F.array_join(packed.cast("array<string>"), "").cast("binary"),
+    }
+    columns = {name: F.col("row")[name] for name in docs.columns} | added
+    return (
+        docs.select(F.struct("*").alias("row"), split.alias("split"))
+        .withColumn("new_ids", new_ids)
+        .select(*[column.alias(name) for name, column in columns.items()])
     )
-
-    def followed_by(run: Column, word: Column) -> Column:
-        return F.when(word.isNull(), run).otherwise(F.concat(run, vocabulary.merged(word)))
-
-    ids = _let(split, lambda own: F.flatten(F.zip_with(own["runs"], own["new_words"], followed_by)))
-    return docs.withColumn(output, ids)

@@ -86,7 +86,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return bpe.encode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ranks.packed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(ranks.decoded("token_ids"), 256).alias("decoded_sha256"),
     )
 

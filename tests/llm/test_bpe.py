@@ -32,7 +32,7 @@ def corpus() -> list[tuple]:
     draw = random.Random(0)
     planes = [*range(0xD800), *range(0xE000, 0x10800), *range(0x1F300, 0x1F600)]
     texts = [
-        "I'll say it's 3.14159, DON'T  you\r\n\r\n  think?   <|endoftext|> \x1c\x85  x ",
+        "I'll say it's 3.14159, DON'T  you\r\n\r\n  think?   <|endoftext|> \x1c\x85\u2028 x ",
         *("a" * length for length in (255, 256, 257, 100_000)),
         " " * 5_000 + "=" * 3_001,
         "".join(draw.choices("etaoinshr", k=20_000)),
@@ -61,7 +61,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, dictionary_bytes):
     encoded = encode(docs, vocabulary, dictionary_bytes=dictionary_bytes)
 
     found = encoded.select("token_ids", vocabulary.decoded("token_ids").cast("string"))
-    assert encoded.columns == docs.columns
+    assert encoded.columns == [*docs.columns, "packed_ids"]
     assert_rows(found, zip(tiktoken_ids(vocabulary, texts), [text or "" for text in texts]))
 
 
@@ -75,12 +75,13 @@ def test_fold_and_heap_agree_with_tiktoken_on_ranks_in_any_order(spark):
 
     found = frame(spark, [(word.encode(),) for word in words], "word binary")
 
-    assert_rows(found.select(vocabulary.merged(F.col("word"))), [(ids,) for ids in expected])
+    assert_rows(found.select(vocabulary.merged(F.array("word"))[0]), zip(expected))
     assert [vocabulary.merged_by_heap(word.encode()) for word in words] == expected
 
 
 def test_digests_cover_ids_and_text_without_a_shuffle(spark, tmp_path):
     rows = odd_documents()
+    all_ids = tiktoken_ids(queries.vocabulary(), [text for _, text, *_ in rows])
     expected = [
         (
             key,
@@ -88,7 +89,7 @@ def test_digests_cover_ids_and_text_without_a_shuffle(spark, tmp_path):
             hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(),
             hashlib.sha256((text or "").encode()).hexdigest(),
         )
-        for (key, text, *_), ids in zip(rows, tiktoken_ids(queries.vocabulary(), [r[1] for r in rows]))
+        for (key, text, *_), ids in zip(rows, all_ids)
     ]
 
     found = queries.token_digests(spark, write_corpus(tmp_path, documents=rows))
