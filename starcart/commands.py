@@ -172,7 +172,7 @@ def describe_jobs(name: str | None) -> str:
     """Every job with its purpose or, for a ``name``, that job in full with its settings."""
     if name is None:
         summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
-        return "\n".join(f"{name:28}{summary}" for name, summary in summaries.items())
+        return "\n".join(f"{name:32} {summary}" for name, summary in summaries.items())
     settings = [f"--set {key}={value}" for key, value in _default_settings(JOBS[name]).items()]
     return "\n".join([inspect.getdoc(JOBS[name]), "", *(settings or ["It has no settings."])])
 
