@@ -1,4 +1,4 @@
-"""Finding the records of CSV files of any size in parallel.
+"""Finding the records of large CSV files in parallel.
 
 A line break may be part of a quoted field, so a task that starts in the middle of a file cannot
 tell where a record begins. But each line by itself says whether it ends inside quotes, once if it
@@ -6,12 +6,14 @@ starts outside them and once if it starts inside. One scan composes these steps
 both starts, and the blocks' summaries then give each block its true start.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcart.functions.csv_text import ends_inside_quotes
 from starcart.session import is_local
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import materialize, materialize_observed
 
 _BLOCK = ["file", "block"]
 # Stands for the first line of a record that was opened in an earlier block.
@@ -19,6 +21,11 @@ _EARLIER = -1
 _IS_FILLED = r"text NOT IN ('', '\r')"
 
 
+def unclosed_quote_error() -> Column:
+    """Fails the job for a ``file`` whose last record would swallow all lines after a quote."""
+    return F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with numbers that are unique, consecutive within a block and the same in every scan."""
     setting = "spark.sql.files.minPartitionNum"
@@ -79,8 +86,7 @@ def _carried_records(blocks: DataFrame) -> DataFrame:
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     opener = F.last(F.nullif(left_open, F.lit(_EARLIER)), True).over(earlier)
     is_unclosed = F.col("ends_inside") & F.lead("block").over(in_file).isNull()
-    fault = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
-    carried = F.when(is_unclosed, fault).when(F.col("starts_inside"), opener)
+    carried = F.when(is_unclosed, unclosed_quote_error()).when(F.col("starts_inside"), opener)
     return (
         blocks.select(*_BLOCK, *[end.alias(name) for name, end in ends.items()])
         .withColumn("ends_inside", _is_inside_after(*map(F.isnotnull, ends), in_file))
@@ -130,16 +136,16 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     few enough to broadcast.
     """
     lines = _lines(spark, path)
-    blocks = materialize(_summarise_blocks(lines))
-    # A row per file is less than Spark itself holds to plan the scan.
-    per_file = (
-        blocks.where("first_filled IS NOT NULL")
-        .groupBy("file")
-        .agg(F.expr("min_by(first_filled, block) AS header"), F.expr("bool_or(any_opens) AS opens"))
-        .collect()
+    # Three numbers per block are less than Spark itself holds to plan the scan.
+    start = "IF(first_filled IS NULL, NULL, array(xxhash64(file), block, first_filled))"
+    blocks, seen = materialize_observed(
+        _summarise_blocks(lines),
+        any_opens=F.bool_or("any_opens"),
+        starts=F.expr(f"to_json(collect_list({start}))"),
     )
-    if any(file.opens for file in per_file):
+    if seen["any_opens"]:
         lines = _joined(lines, materialize(_parts_of_records(blocks)))
-    headers = ", ".join(str(file.header) for file in per_file)
+    last_to_first = sorted(json.loads(seen["starts"]), reverse=True)
+    headers = ", ".join({file: str(line) for file, _, line in last_to_first}.values())
     record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
     return lines.where(_IS_FILLED).selectExpr("file", f"line IN ({headers}) AS is_header", record)

@@ -1,8 +1,8 @@
 """Headered CSV files whose free text survives reading and writing unchanged.
 
 Spark's reader takes one line end for a whole file, and reads a file with quoted line breaks in a
-single task. Here files of every size are read in blocks, by the one grammar of ``csv_text``. The
-only change to a value is that empty text comes back as null.
+single task. Here files of every size are read by the one grammar of ``csv_text``. The only change
+to a value is that empty text comes back as null.
 """
 
 import csv
@@ -15,15 +15,35 @@ from starcart.concurrency import map_concurrently
 from starcart.functions import csv_text
 from starcart.functions.columns import computed_once
 from starcart.sources import files
-from starcart.sources.csv_blocks import split_records
+from starcart.sources.csv_blocks import split_records, unclosed_quote_error
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    if files.total_size(spark, path) <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
+def _split_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows as ``split_records``, in one scan, for files that each fit into a value."""
+    records = csv_text.records(F.concat("value", F.lit("\n")))
+    is_unclosed = csv_text.ends_inside_quotes(F.try_element_at("records", F.lit(-1)))
+    checked = F.when(is_unclosed, unclosed_quote_error()).otherwise(F.col("records"))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file"), computed_once(records).alias("records"))
+        .select("file", F.posexplode(checked))
+        .selectExpr("file", "pos = 0 AS is_header", "col AS record")
+    )
+
+
+def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 16 << 20) -> DataFrame:
     """Read a CSV file, or a folder of files with equal headers, with every column a string.
 
     Each record may end in LF or CRLF. Empty fields are null, short records are padded with nulls
     and surplus fields are dropped. It is an error if a file ends inside a quoted field, or if its
-    header differs from the others.
+    header differs from the others. If a file is larger than ``max_task_bytes``, all are read in
+    blocks, which gives the same rows.
     """
     header = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
     if header is None:
@@ -37,7 +57,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         .when(csv_text.is_header_of(record, names), False)
         .otherwise(fault)
     )
-    data = split_records(spark, path).where(is_data)
+    in_blocks = _has_file_over(spark, path, max_task_bytes)
+    data = (split_records if in_blocks else _split_whole_files)(spark, path).where(is_data)
     values = [csv_text.field_value(F.get("fields", place)) for place in range(len(names))]
     split = data.select(computed_once(csv_text.fields(record)).alias("fields"))
     return split.select(*values).toDF(*names)

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from starcart import tables
 from starcart.plans import stages
-from starcart.sources import landed
+from starcart.sources import csv_files, landed
 from starcart.sources.csv_files import read_csv, read_manifest, replace_csv
 from tests.support import MANY_PARTITIONS, assert_rows, final_plan, frame, session_settings
 
@@ -34,6 +34,14 @@ TINY_BLOCKS = {
 }
 
 
+@pytest.fixture(params=["whole", "one block", "tiny blocks"])
+def reading(request, spark, monkeypatch):
+    """Runs a test with each of the ways in which a file can be read."""
+    monkeypatch.setattr(csv_files, "_has_file_over", lambda *_: request.param != "whole")
+    with session_settings(spark, TINY_BLOCKS if request.param == "tiny blocks" else {}):
+        yield request.param
+
+
 def as_csv(rows, line_end="\n") -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(rows)
@@ -64,44 +72,42 @@ def test_a_file_reads_the_same_whole_or_in_blocks(spark, tmp_path, line_end, row
     path = tmp_path / "export.csv"
     path.write_bytes(("\ufeff" + as_csv([("a", "b.b", "c"), (), *rows], line_end)).encode())
 
-    for blocks in ({}, TINY_BLOCKS):
-        with session_settings(spark, blocks):
-            found = read_csv(spark, str(path))
+    with session_settings(spark, TINY_BLOCKS):
+        whole, in_blocks = read_csv(spark, str(path)), read_csv(spark, str(path), max_task_bytes=1)
 
-            assert found.columns == ["a", "b.b", "c"]
-            assert_rows(found, empty_as_null(rows))
+        assert whole.columns == in_blocks.columns == ["a", "b.b", "c"]
+        assert_rows(whole, empty_as_null(rows))
+        assert_rows(in_blocks, empty_as_null(rows))
 
 
-@pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS])
-def test_ragged_records_in_several_files(spark, tmp_path, blocks):
-    for name, header in [("one.csv", "a,b"), ("two.csv", '"a",b\r')]:
-        (tmp_path / name).write_text("\n" * 70 + f'{header}\n1\n\n1,2,3\n"",007\na,b')
+def test_ragged_records_in_several_files(spark, tmp_path, reading):
+    for name, header, end in [("one.csv", "a,b", ""), ("two.csv", '"a",b\r', "\r")]:
+        (tmp_path / name).write_text("\n" * 70 + f'{header}\n1\n\n1,2,3\n"",007\na,b{end}')
+    (tmp_path / "blank.csv").write_text("\r\n")
 
-    with session_settings(spark, blocks):
-        rows = read_csv(spark, str(tmp_path))
+    rows = read_csv(spark, str(tmp_path))
 
-        assert_rows(rows, [("1", None), ("1", "2"), (None, "007"), ("a", "b")] * 2)
-        assert "hashpartitioning" not in final_plan(rows)
+    assert_rows(rows, [("1", None), ("1", "2"), (None, "007"), ("a", "b")] * 2)
+    assert "hashpartitioning" not in final_plan(rows)
 
 
-def test_only_a_byte_order_mark_at_the_start_of_the_file_is_dropped(spark, tmp_path):
+def test_only_a_byte_order_mark_at_the_start_of_the_file_is_dropped(spark, tmp_path, reading):
     path = tmp_path / "export.csv"
     path.write_bytes("\ufeffa,b\n\ufeff1,2\n".encode())
 
     assert_rows(read_csv(spark, str(path))["a", "b"], [("\ufeff1", "2")])
 
 
-def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path):
+def test_records_that_end_in_lf_below_a_crlf_header_stay_apart(spark, tmp_path, reading):
     path = tmp_path / "export.csv"
     path.write_bytes(b'a,b\r\n1,2\n3,"x\r\ny"\n5,6\r\n')
 
     assert_rows(read_csv(spark, str(path)), [("1", "2"), ("3", "x\r\ny"), ("5", "6")])
 
 
-@pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS])
 @pytest.mark.parametrize("header_end", ["\n", "\r\n"])
 def test_extract_keeps_every_record_among_mixed_line_ends_and_stray_quotes(
-    spark, tmp_path, header_end, blocks
+    spark, tmp_path, header_end, reading
 ):
     draw = random.Random(header_end)
     plain = {text: text for text in ["", "SP", 'd"oeste', '5" or 7"', ' "', 'x"']}
@@ -112,17 +118,18 @@ def test_extract_keeps_every_record_among_mixed_line_ends_and_stray_quotes(
     records = [",".join(map(spelled.get, row)) + draw.choice(ends) for row in rows]
     (tmp_path / "t.csv").write_bytes("".join([f"a,b,c{header_end}", *records]).encode())
 
-    with session_settings(spark, blocks):
-        stages.extract(spark, str(tmp_path), str(tmp_path / "raw"), {"t": "t.csv"})
+    stages.extract(spark, str(tmp_path), str(tmp_path / "raw"), {"t": "t.csv"})
 
-    assert_rows(read_csv(spark, str(tmp_path / "raw" / "t")), empty_as_null(rows))
-    assert not blocks or len(list((tmp_path / "raw" / "t").glob("*.csv"))) > 4
+    parts = [part.read_bytes().decode() for part in (tmp_path / "raw" / "t").glob("*.csv")]
+    stored = [row for text in parts for row in [*csv.reader(io.StringIO(text, newline=""))][1:]]
+    assert sorted(stored) == sorted(rows)
+    assert reading != "tiny blocks" or len(parts) > 4
 
 
 @pytest.mark.parametrize(
     ("other", "fault"), [("b,a\r\n3,4\r\n", "lacks the header"), ('a,b\n3,"4\n5,6', "ends inside")]
 )
-def test_a_part_that_would_be_misread_is_an_error(spark, tmp_path, other, fault):
+def test_a_part_that_would_be_misread_is_an_error(spark, tmp_path, reading, other, fault):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text(other)
 
