@@ -10,8 +10,7 @@ bounded size that goes to all tasks. A word that is not in it is folded where it
 
 import base64
 import heapq
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 from itertools import accumulate
 from operator import add
@@ -19,7 +18,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.llm.arrays import byte_strings, flattened, lists, map_texts, numbers, offsets, pieces
@@ -36,16 +35,18 @@ _PIECE_BYTES = 3 << 20
 _SPLIT = "runs array<array<int>>, packed_runs array<binary>, new_words array<binary>"
 
 
-def _constant(value: list, kind: str) -> Column:
-    """A large literal. As JSON it is one node of the plan, which Spark folds before it runs."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def _literal(values: pa.Array) -> Column:
+    """A large literal array in Spark's binary row format.
 
-
-def _concatenated(ids: Column | str, parts: Sequence[bytes]) -> Column:
-    # Only strings can be joined in one step, and a cast to string leaves any bytes as they are.
-    table = _constant([base64.b64encode(part).decode() for part in parts], "array<binary>")
-    joinable = table.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: joinable[token]), "").cast("binary")
+    One made by ``lit`` is spelled out in every description of a plan. Spark keeps those until the
+    application ends, which would cost tens of megabytes for each query.
+    """
+    spark = SparkSession.active()
+    holder = spark.createDataFrame(pa.table({"value": lists(values, [len(values)])}))._jdf
+    [row] = holder.queryExecution().executedPlan().executeCollect()
+    sql = spark._jvm.org.apache.spark.sql
+    literal = sql.catalyst.expressions.Literal(row.getArray(0), holder.schema().head().dataType())
+    return Column(sql.classic.ExpressionUtils.column(literal))
 
 
 def _packed(ids: Column) -> Column:
@@ -95,22 +96,18 @@ class Vocabulary:
     def merged(self, words: Column) -> Column:
         """The ids of each of an array of binary words, none of which has more than 256 bytes."""
         maps = self._merge_maps()
-        byte_ids = _constant([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
-
-        def with_merges(table: Column) -> Column:
-            def rank_of(left: Column, right: Column) -> Column:
-                pair = left * _UNRANKED + right
-                return table[(pair % len(maps)).cast("int")][pair]
+        byte_ids = _literal(pa.array([self.ranks[bytes([byte])] for byte in range(256)]))
+        merges = _literal(pa.array(maps, pa.map_(pa.int64(), pa.int64())))
 
-            def unmerged(word: Column) -> Column:
-                single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
-                return F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
+        def rank_of(left: Column, right: Column) -> Column:
+            pair = left * _UNRANKED + right
+            return merges[(pair % len(maps)).cast("int")][pair]
 
-            return F.transform(F.transform(words, unmerged), lambda ids: _folded(ids, rank_of))
+        def unmerged(word: Column) -> Column:
+            single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+            return F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
 
-        # As the argument of a lambda the literal is in the plan once, however often it is used.
-        literal = _constant([maps], "array<array<map<string, int>>>")
-        return F.transform(literal.cast("array<array<map<long, long>>>"), with_merges)[0]
+        return F.transform(F.transform(words, unmerged), lambda ids: _folded(ids, rank_of))
 
     def merged_by_heap(self, word: bytes) -> list[int]:
         """The same ids as ``merged``, for a word that is too long for the fold."""
@@ -135,7 +132,10 @@ class Vocabulary:
     def decoded(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. An id beyond the vocabulary is an error."""
         piece_of = {rank: piece for piece, rank in self.ranks.items()}
-        return _concatenated(ids, [piece_of.get(rank, b"") for rank in range(max(piece_of) + 1)])
+        in_order = pa.array([piece_of.get(rank, b"") for rank in range(max(piece_of) + 1)])
+        # Only strings can be joined in one step, and Spark's strings may hold any bytes.
+        joinable = _literal(in_order.view(pa.string()))
+        return F.array_join(F.transform(ids, lambda token: joinable[token]), "").cast("binary")
 
 
 def _folded(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
