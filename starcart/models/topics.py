@@ -22,7 +22,11 @@ from starcart.sources.scratch import materialize, materialize_counted
 _TERM_BUCKETS = 2**16
 # A term that is this many times likelier in a complaint than in praise has half the full weight.
 _TYPICAL_LIFT = 3.0
-_ITERATIONS = 20
+# So has a term that is in this many complaints; a rare one may look typical by chance.
+_TYPICAL_MESSAGES = 10
+_ITERATIONS = 25
+# A start can end with two topics merged into one, so the likeliest of several fits is taken.
+_SEEDS = range(3)
 _LABEL_SCHEMA = "terms array<string>, topic int, topic_terms string, topic_share double"
 
 
@@ -33,7 +37,8 @@ def _bucket(term: Column | str) -> Column:
 def _used_buckets(reviews: DataFrame) -> list[Row]:
     """Each bucket with a term of some complaint, its commonest term and its weight."""
     by_lift = 1 / (1 + (_TYPICAL_LIFT / F.col("complaint_lift")) ** 4)
-    weight = F.when(F.col("high_messages") == 0, 1.0).otherwise(by_lift)
+    by_count = F.col("low_messages") / (F.col("low_messages") + _TYPICAL_MESSAGES)
+    weight = by_count * F.when(F.col("high_messages") == 0, 1.0).otherwise(by_lift)
     mean_weight = F.sum(weight * F.col("low_messages")) / F.sum("low_messages")
     return sorted(
         term_lifts(reviews, min_messages=1)
@@ -56,14 +61,16 @@ def _label_term_sets(
     laid_out = fixed_layout(term_sets, count, ["terms"])
     hashed = laid_out.withColumn("buckets", F.transform("terms", lambda term: _bucket(term)))
     vectors = weighing.transform(counting.transform(hashed))
-    model = LDA(
+    method = LDA(
         k=topics,
         maxIter=_ITERATIONS,
         subsamplingRate=1.0,
         learningOffset=1.0,
+        docConcentration=[1.0],
         optimizeDocConcentration=False,
-        seed=0,
-    ).fit(vectors)
+    )
+    fits = [method.fit(vectors, {method.seed: seed}) for seed in _SEEDS]
+    model = max(fits, key=lambda fit: fit.logLikelihood(vectors))
     names = [
         " ".join(spellings[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(5).collect())
