@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. The classifiers learn from the labelled
 documents of the corpus folder, whatever part of the corpus they are then given to judge.
+
+Every stage reads whole texts, takes a null text for the empty one, and gives no rows for no rows.
+All but the last hand on any further columns unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +16,28 @@ from starcart.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the toxicity classifier rejects."""
+    """Remove the documents that the toxicity classifier rejects, judging each row by its text."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the quality classifier rejects."""
+    """Remove the documents that the quality classifier rejects, judging each row by its text."""
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near copies."""
+    """Keep one row of each group of SimHash near copies: one with the least id, null last.
+
+    Repeated rows are copies too, and all blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share of the words."""
+    """Leave out or repeat documents until every source has its share of the words.
+
+    A null source is a source of its own, and a document without words is left out.
+    """
     return mixing.mix_documents(docs, queries.RECIPE)
 
 
