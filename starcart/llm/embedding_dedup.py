@@ -3,8 +3,9 @@
 While a graph is built, a vector that is linked to one of its nodes joins that node's ball. Every
 vector then queries every graph for balls that could hold a partner, with a beam that is widened
 until an audit against brute force passes. The members of two such balls are compared in double
-precision, so a link is found if either end sees the other, and a false one never is. Links are
-counted where they are found; only the balls are connected, so no crowd is expanded into pairs.
+precision, so a link is found if either end sees the other, and a false one never is. Members so
+near their centres that the triangle inequality links them all are counted without being compared.
+Only the balls are connected, so no crowd is ever expanded into pairs.
 """
 
 import math
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.columns import or_zero
@@ -34,14 +35,16 @@ from starcart.operators.components import connected_components
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
-# More than single precision can be off by in a cosine.
+# More than a cosine can be off by in single precision, and an angle in double precision.
 _ROUNDING = 1e-4
 _FIRST_BEAM = 16
-# Balls are compared in chunks of this many members.
-_CHUNK = 256
-_BALL = "struct<id: long, chunks: int>"
-_BUILT = f"vec_id long, vector array<double>, ball {_BALL}, chunk int, index binary"
-_SEARCHED = f"beam int, audited long, recall double, pairs array<struct<a: {_BALL}, b: {_BALL}>>"
+# A ball's members are cut into chunks of this size, from its centre outwards.
+_CHUNK = 512
+_BUILT = (
+    "vec_id long, vector array<double>, ball long, chunk long, "
+    "size long, radii array<double>, centre array<double>, index binary"
+)
+_SEARCHED = "beam int, audited long, recall double, pairs array<struct<a: long, b: long>>"
 
 
 class NearDuplicates(NamedTuple):
@@ -58,12 +61,37 @@ class NearDuplicates(NamedTuple):
     audits: DataFrame
 
 
-def _units(rows: np.ndarray) -> np.ndarray:
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+def _units(rows: np.ndarray, precision: type = np.float32) -> np.ndarray:
+    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(precision)
+
 
+def _as_balls(shard: pa.Table, ids: np.ndarray, ball_of: np.ndarray) -> pa.Table:
+    """Each vector with its ``ball`` and ``chunk``, and a ball's first with the ball's measures.
 
-def _balls(ids: np.ndarray, chunks: np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays([ids, chunks], ["id", "chunks"])
+    They are its ``size``, its ``centre`` if it has several members, and each chunk's greatest angle
+    from the centre as ``radii``.
+    """
+    units, sizes = _units(matrix(shard["vector"]), np.float64), np.bincount(ball_of)
+    centres = np.zeros((len(sizes), units.shape[1]))
+    np.add.at(centres, ball_of, units)
+    angles = np.arccos((units * _units(centres, np.float64)[ball_of]).sum(axis=1).clip(-1, 1))
+
+    order = np.lexsort((angles, ball_of))
+    ball_of, places = ball_of[order], places_in_runs(ball_of[order])
+    radii = np.maximum.reduceat(angles[order], np.flatnonzero(places % _CHUNK == 0))
+    described = pa.array(ball_of, mask=places > 0)
+    centred = pa.array(ball_of, mask=(places > 0) | (sizes[ball_of] == 1))
+    return pa.table(
+        {
+            "vec_id": shard["vec_id"].take(order),
+            "vector": shard["vector"].take(order),
+            "ball": ids[ball_of],
+            "chunk": places // _CHUNK,
+            "size": pa.array(sizes).take(described),
+            "radii": lists(radii, (sizes - 1) // _CHUNK + 1).take(described),
+            "centre": lists(centres.ravel(), np.full(len(sizes), units.shape[1])).take(centred),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -75,7 +103,7 @@ class _Linker:
     audit_size: int
 
     def build(self, shard: pa.Table) -> pa.Table:
-        """Each vector with its ball and chunk. The first row also carries the shard's index."""
+        """The rows of ``_as_balls``, of which the first also carries the shard's ``index``."""
         units = _units(matrix(shard["vector"]))
         graph, founders, node_of = build_graph(units, self.threshold + _ROUNDING)
 
@@ -85,19 +113,9 @@ class _Linker:
         reach = np.arccos(self.threshold) + np.arccos(farthest - _ROUNDING)
         floors = np.cos(np.minimum(reach, np.pi)) - _ROUNDING
 
-        order = np.argsort(node_of, kind="stable")
         ids = numbers(shard["vec_id"])[founders]
-        chunks = np.ceil(np.bincount(node_of) / _CHUNK).astype(np.int32)
-        index = saved(ids, chunks, floors, graph.vectors, *graph.layers)
-        return pa.table(
-            {
-                "vec_id": shard["vec_id"].take(order),
-                "vector": shard["vector"].take(order),
-                "ball": _balls(ids, chunks).take(node_of[order]),
-                "chunk": (places_in_runs(node_of[order]) // _CHUNK).astype(np.int32),
-                "index": [index] + [None] * (len(shard) - 1),
-            }
-        )
+        index = [saved(ids, floors, graph.vectors, *graph.layers)] + [None] * (len(shard) - 1)
+        return _as_balls(shard, ids, node_of).append_column("index", [index])
 
     def _audit_queries(self, graph: Graph, queries: np.ndarray) -> list[np.ndarray]:
         """Some real queries, and some nodes turned aside until they barely match themselves.
@@ -129,18 +147,17 @@ class _Linker:
 
     def search(self, index: list[np.ndarray], block: pa.Table) -> pa.Table:
         """One row with the audit, and the pairs of a query's ball and another that it found."""
-        ids, chunks, floors, vectors, *layers = index
+        ids, floors, vectors, *layers = index
         graph = Graph(vectors, layers)
         queries = with_width(_units(matrix(block["vector"])), vectors.shape[1])
         audit = self._audit(graph, floors, queries)
 
-        own = block["ball"].combine_chunks()
-        _, examples, ball_of = np.unique(numbers(own.field("id")), True, True)
+        own, own_of = np.unique(numbers(block["ball"]), return_inverse=True)
         matches = graph.within(queries, floors, int(audit["beam"]))
-        cells = [np.unique(examples[ball_of[rows]] * len(ids) + nodes) for rows, nodes in matches]
-        rows, nodes = np.divmod(np.unique(np.concatenate(cells)), len(ids))
-        pairs = pa.StructArray.from_arrays([own.take(rows), _balls(ids, chunks).take(nodes)], "ab")
-        pairs = pairs.filter(numbers(own.field("id"))[rows] != ids[nodes])
+        cells = [np.unique(own_of[rows] * len(ids) + nodes) for rows, nodes in matches]
+        asking, found = np.divmod(np.unique(np.concatenate(cells)), len(ids))
+        pairs = pa.StructArray.from_arrays([own[asking], ids[found]], ["a", "b"])
+        pairs = pairs.filter(own[asking] != ids[found])
         return pa.Table.from_pylist([audit]).append_column("pairs", lists(pairs, [len(pairs)]))
 
     def _links(self, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
@@ -164,18 +181,55 @@ class _Linker:
             yield pa.record_batch(list(np.hstack(found)), ["a", "b", "vec_id", "links"])
 
 
-def _chunk_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of every two chunks of balls that were found near each other, or of one ball."""
-    crowds = members.where("vec_id != ball.id").selectExpr("ball AS a", "ball AS b")
+def _near_balls(built: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Every two balls ``a`` and ``b`` that were found near each other, and each crowd with itself.
+
+    Each comes with its ``size``, its ``chunks`` and how many of those are ``inner``. Every member
+    of an inner chunk of one ball is linked to every member of an inner chunk of the other.
+    """
+
+    def product(one: str, other: str) -> Column:
+        terms = F.zip_with(f"{one}_centre", f"{other}_centre", lambda x, y: or_zero(x * y))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    crowds = built.where("size > 1").selectExpr("ball AS a", "ball AS b")
+    pairs = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").union(crowds).distinct()
+    balls = built.where("size > 0").selectExpr("ball", "size", "radii", "coalesce(centre, vector)")
+    measures = []
+    for end in ("a", "b"):
+        size, radii = f"{end}_size", f"{end}_radii"
+        pairs = lookup(pairs, balls.toDF(end, size, radii, f"{end}_centre"), end, "inner")
+        inner = F.size(F.filter(radii, lambda radius: 2 * radius + _ROUNDING <= F.col("slack")))
+        measures += [end, size, F.size(radii).alias(f"{end}_chunks"), inner.alias(f"{end}_inner")]
+    cosine = product("a", "b") / F.sqrt(product("a", "a")) / F.sqrt(product("b", "b"))
+    apart = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+    return pairs.withColumn("slack", math.acos(threshold) - apart).select(measures)
+
+
+def _inner_links(members: DataFrame, near: DataFrame) -> DataFrame:
+    """The ``links`` that each ``vec_id`` has from one inner chunk to others."""
+    one_way = near.selectExpr("a", "a_inner", f"least(b_inner * {_CHUNK}, b_size) - int(a = b)")
+    back = near.where("a != b").selectExpr("b", "b_inner", f"least(a_inner * {_CHUNK}, a_size)")
+    per_chunk = (
+        one_way.union(back)
+        .toDF("ball", "chunks", "links")
+        .selectExpr("ball", "explode(sequence(0L, chunks - 1)) AS chunk", "links")
+        .groupBy("ball", "chunk")
+        .agg(F.sum("links").alias("links"))
+    )
+    return lookup(members, per_chunk, ["ball", "chunk"], "inner").select("vec_id", "links")
+
+
+def _chunks_to_compare(members: DataFrame, near: DataFrame) -> DataFrame:
+    """The members of every two chunks of near balls, unless both chunks are inner."""
     pairs = (
-        found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .unionByName(crowds)
-        .distinct()
-        .selectExpr("a.id AS a", "b", "explode(sequence(0, a.chunks - 1)) AS a_chunk")
-        .selectExpr("a", "a_chunk", "b.id AS b", "explode(sequence(0, b.chunks - 1)) AS b_chunk")
+        near.selectExpr("*", "explode(sequence(0L, a_chunks - 1)) AS a_chunk")
+        .selectExpr("*", "IF(a_chunk < a_inner, b_inner, 0L) AS b_first")
+        .where("b_first < b_chunks")
+        .selectExpr("a", "a_chunk", "b", "explode(sequence(b_first, b_chunks - 1)) AS b_chunk")
         .where("a < b OR a_chunk <= b_chunk")
     )
-    chunks = members.groupBy("ball.id", "chunk").agg(F.collect_list(F.struct("vec_id", "vector")))
+    chunks = members.groupBy("ball", "chunk").agg(F.collect_list(F.struct("vec_id", "vector")))
     for end in ("a", "b"):
         keys = [end, f"{end}_chunk"]
         pairs = lookup(pairs, chunks.toDF(*keys, f"{end}_members"), keys, "inner")
@@ -183,13 +237,22 @@ def _chunk_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.selectExpr("a", "b", is_same, "a_members", "b_members")
 
 
-def _linked(members: DataFrame, verified: DataFrame) -> DataFrame:
+def _linked(members: DataFrame, near: DataFrame, linker: _Linker) -> DataFrame:
     """``n_links`` and ``component_id`` of each ``vec_id`` that has a link."""
-    components = connected_components(verified.select("a", "b")).toDF("ball", "component")
-    counts = verified.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    in_balls = counts.join(members.selectExpr("vec_id", "ball.id AS ball"), "vec_id")
-    component = F.coalesce("component", "ball")
-    grouped = materialize(lookup(in_balls, components, "ball").withColumn("component", component))
+    compared = materialize(
+        _chunks_to_compare(members, near)
+        .mapInArrow(linker.verify, "a long, b long, vec_id long, links long")
+        .groupBy("a", "b", "vec_id")
+        .agg(F.sum("links").alias("links"))
+    )
+    with_inner = near.where("a_inner > 0 AND b_inner > 0")
+    links = compared.select("vec_id", "links").union(_inner_links(members, with_inner))
+    counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+
+    edges = compared.select("a", "b").union(with_inner.select("a", "b"))
+    components = connected_components(edges).toDF("ball", "component")
+    grouped = lookup(counts.join(members.select("vec_id", "ball"), "vec_id"), components, "ball")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "ball")))
     names = grouped.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return lookup(grouped, names, "component").select("vec_id", "n_links", "component_id")
 
@@ -227,7 +290,7 @@ def find_near_duplicates(
     count = rows.count()
     shards = shard_count(count, shard_rows)
     built = materialize(build_per_shard(vectors, shards, linker.build, _BUILT))
-    members = built.drop("index", "shard")
+    members = built.select("vec_id", "vector", "ball", "chunk")
     searched = materialize(
         search_per_shard(
             built.where("index IS NOT NULL"),
@@ -238,11 +301,10 @@ def find_near_duplicates(
             _SEARCHED,
         )
     )
-    candidates = _chunk_pairs(members, searched.select(F.inline("pairs")))
-    verified = candidates.mapInArrow(linker.verify, "a long, b long, vec_id long, links long")
+    near = materialize(_near_balls(built, searched.select(F.inline("pairs")), threshold))
 
     component = F.coalesce("component_id", "vec_id")
-    groups = lookup(rows, _linked(members, materialize(verified)), "vec_id").select(
+    groups = lookup(rows, _linked(members, near, linker), "vec_id").select(
         "vec_id",
         or_zero("n_links").alias("n_links"),
         component.alias("component_id"),

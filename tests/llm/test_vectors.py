@@ -107,6 +107,15 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch)
     assert all(row.beam > 1 and row.audited and row.recall == 1 for row in found.audits.collect())
 
 
+def test_a_large_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup._Linker, "_links", None)
+    crowd = spark.range(60_000).selectExpr("id AS vec_id", "array(9, 9, id % 7 / 9) AS embedding")
+
+    groups = find_near_duplicates(crowd).groups
+
+    assert_rows(groups.groupBy("n_links", "component_id").count(), [(59_999, 0, 60_000)])
+
+
 def test_odd_vectors_each_keep_a_row(spark):
     lonely = list(enumerate([*UNUSABLE, [], [0.0, 0.0], [0.0, 0.0], [-1.0]]))
     linked = [*[(20, [1.0, 0.0])] * 2, (20, None), (21, [3e38]), (22, [1e-40, 0.0, 1e-42])]
