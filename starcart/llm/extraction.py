@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcart.functions.columns import sum_or_zero
 from starcart.llm.arrays import numbers, offsets, pieces, ranges
-from starcart.llm.corpus import hash_group
+from starcart.llm.corpus import group_count, hash_group
 from starcart.llm.html_blocks import (
     ARTICLE,
     ARTICLE_HEADER,
@@ -28,12 +29,14 @@ from starcart.llm.html_blocks import (
 )
 from starcart.llm.suffix_array import sharing_pages
 from starcart.operators.joins import lookup
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import materialize, materialize_observed
 
 _HOST = r"^(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _EXTRACTED = (
     "page_id long, url string, text string, n_chars long, repeated_words long, furniture_words long"
 )
+# About how much HTML a task parses. That takes far longer than Spark allows for so many bytes.
+_TASK_BYTES = 4 << 20
 # The share of a block's or a slot's words that makes it count as covered.
 _MOSTLY, _NEARLY_ALL = 0.5, 0.9
 
@@ -188,14 +191,19 @@ def extract_main_text(
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large_hosts = materialize(
-        hosted.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1")
+    hosts, seen = materialize_observed(
+        hosted.groupBy("host").agg(
+            F.count("*").alias("pages"), F.sum(F.octet_length("html")).alias("bytes")
+        ),
+        bytes=sum_or_zero("bytes"),
     )
+    needed = F.ceil(F.greatest(F.col("pages") / shard_pages, F.col("bytes") / shard_bytes))
+    large_hosts = materialize(hosts.select("host", needed.alias("shards")).where("shards > 1"))
     shard = hash_group(F.coalesce("shards", F.lit(1)), "page_id", "url", "html")
     return (
         lookup(hosted, large_hosts, "host")
         .withColumn("shard", shard)
+        .repartition(group_count(pages.sparkSession, seen["bytes"], _TASK_BYTES), "host", "shard")
         .groupBy("host", "shard")
         .applyInArrow(lambda rows: _extract_shard(rows, repeats), _EXTRACTED)
     )
