@@ -5,19 +5,26 @@ distinct pages share. Articles also quote and copy each other, so a covered bloc
 only if most of the pages have it, or if it fills a slot of the layout that holds little else.
 Unique runs are kept. The markup then rules out what no repeat can show, such as readers' comments
 and the menus of a host with a single page.
+
+A host too large for one task is held in shards but judged as a whole: its suffixes meet by a hash
+of their first tokens, and its pages and the words in its slots are summed over all shards.
 """
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from starcart.functions.columns import sum_or_zero
-from starcart.llm.arrays import numbers, offsets, pieces, ranges
+from starcart.llm.arrays import lists, numbers, offsets, pieces, ranges
 from starcart.llm.corpus import group_count, hash_group
 from starcart.llm.html_blocks import (
     ARTICLE,
@@ -28,6 +35,7 @@ from starcart.llm.html_blocks import (
     blocks_of,
 )
 from starcart.llm.suffix_array import sharing_pages
+from starcart.llm.windows import ANSWERED, ASKED, Windows, answer_bucket
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize, materialize_observed
 
@@ -35,6 +43,9 @@ _HOST = r"^(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _EXTRACTED = (
     "page_id long, url string, text string, n_chars long, repeated_words long, furniture_words long"
 )
+_PARSED = "host string, shard int, shards long, contents array<long>, packed binary, bytes long"
+_TALLIED = "host string, shard int, slot long, words long, own long, frequent long, repeated long"
+_TALLIES = ("words", "own", "frequent", "repeated")
 # About how much HTML a task parses. That takes far longer than Spark allows for so many bytes.
 _TASK_BYTES = 4 << 20
 # The share of a block's or a slot's words that makes it count as covered.
@@ -58,23 +69,72 @@ class Repeats:
     min_share: float = 0.7
 
 
-def _pages_per_word(pages: list[list[Block]], originals: np.ndarray, length: int):
-    """For every word, on how many distinct pages a repeat covers it; and each block's words."""
+class _Stream:
+    """The tokens of some pages, with the words of each block as ``sizes``."""
+
+    def __init__(self, pages: list[list[Block]]):
+        blocks = list(chain.from_iterable(pages))
+        split = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
+        words, sizes = split.flatten().dictionary_encode(), numbers(pc.list_value_length(split))
+        self._slots, slots = np.unique([block.slot for block in blocks], return_inverse=True)
+        self._words, self.sizes = words.dictionary, sizes
+        page_of = np.repeat(np.arange(len(pages)), list(map(len, pages)))
+
+        # A block is its slot's start, its words and its slot's end. What is left ends the pages.
+        openings = offsets(sizes + 2)[:-1] + page_of
+        self.page_sizes = np.bincount(page_of, sizes + 2, len(pages)).astype(np.int64) + 1
+        self.word_places = ranges(openings + 1, sizes)
+        self.tokens = len(self._words) + 2 * len(blocks) + np.arange(self.page_sizes.sum())
+        self.tokens[openings] = len(self._words) + 2 * slots
+        self.tokens[openings + sizes + 1] = self.tokens[openings] + 1
+        self.tokens[self.word_places] = numbers(words.indices)
+
+    def windows(self, length: int) -> Windows:
+        """The windows of the tokens, hashed alike in every shard."""
+        # No word holds a space, so none is taken for the edge of a slot.
+        edges = [f"{edge} {slot}".encode() for slot in self._slots for edge in ("start", "end")]
+        spellings = [*self._words.cast(pa.large_binary()).to_pylist(), *edges, b""]
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+        return Windows(hashes.take(self.tokens, mode="clip"), self.page_sizes, length)
+
+
+class _Host(NamedTuple):
+    """What is known of a whole host. ``tallies`` has the slots of the pages at hand, in order."""
+
+    distinct_pages: int
+    main_slot: int
+    tallies: pa.Table
+
+
+def _contents(pages: list[list[Block]]) -> np.ndarray:
+    """A hash of each page's article. Pages with the same content count as one."""
+    articles = ("\n".join(block.text for block in _article(page)).encode() for page in pages)
+    return np.fromiter(map(xxh3_64_intdigest, articles), np.uint64).view(np.int64)
+
+
+def _per_block(is_covered: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(is_covered, offsets(sizes)[:-1], dtype=np.int64)
+
+
+def _tallies(
+    pages: list[list[Block]], sizes: np.ndarray, sharing: np.ndarray, repeats: Repeats
+) -> pa.Table:
+    """Per ``slot``, its ``words`` and how many outside the furniture are a page's ``own``.
+
+    ``frequent`` words are counted within declared articles, and ``repeated`` ones outside them.
+    """
     blocks = list(chain.from_iterable(pages))
-    split = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
-    words, sizes = split.flatten().dictionary_encode(), numbers(pc.list_value_length(split))
-    _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-    page_of = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-
-    # A block is its slot's start, its words and its slot's end. What is left ends the pages.
-    openings = offsets(sizes + 2)[:-1] + page_of
-    page_sizes = np.bincount(page_of, sizes + 2, len(pages)).astype(np.int64) + 1
-    tokens = len(words.dictionary) + 2 * len(blocks) + np.arange(page_sizes.sum())
-    tokens[openings] = len(words.dictionary) + 2 * slots
-    tokens[openings + sizes + 1] = tokens[openings] + 1
-    word_places = ranges(openings + 1, sizes)
-    tokens[word_places] = numbers(words.indices)
-    return sharing_pages(tokens, np.repeat(originals, page_sizes), length)[word_places], sizes
+    slots, places = np.unique(np.array([b.slot for b in blocks], np.int64), return_inverse=True)
+    regions = np.array([block.region for block in blocks])
+    repeated, frequent = (_per_block(sharing >= least, sizes) for least in (2, repeats.min_pages))
+    counts = {
+        "words": sizes,
+        "own": (sizes - repeated) * (regions >= UNDECLARED),
+        "frequent": frequent * (regions >= ARTICLE),
+        "repeated": repeated * (regions < ARTICLE),
+    }
+    sums = {name: np.bincount(places, counts[name]).astype(np.int64) for name in _TALLIES}
+    return pa.table({"slot": slots, **sums})
 
 
 def _unique_runs(text: str, is_covered: np.ndarray, min_run: int) -> str:
@@ -86,36 +146,35 @@ def _unique_runs(text: str, is_covered: np.ndarray, min_run: int) -> str:
     return " ".join(kept)
 
 
-def without_boilerplate(pages: list[list[Block]], repeats: Repeats) -> list[list[Block]]:
+def _without_boilerplate(
+    pages: list[list[Block]], sizes: np.ndarray, sharing: np.ndarray, host: _Host, repeats: Repeats
+) -> list[list[Block]]:
     """The blocks of some pages of one host, less what the host repeats.
 
-    Pages with the same content count as one. A page that has no block of its own and would lose
-    most of its content is a near copy of others and not a template, so it keeps its article.
+    ``sharing`` says for every word on how many distinct pages of the host a repeat covers it. A
+    page that has no block of its own and would lose most of its content is a near copy of others
+    and not a template, so it keeps its article.
     """
     blocks = list(chain.from_iterable(pages))
     if not blocks:
         return pages
-    contents = [tuple(block.text for block in _article(page)) for page in pages]
-    numbered = {content: number for number, content in enumerate(dict.fromkeys(contents))}
-    originals = np.array([numbered[content] for content in contents])
-    sharing, sizes = _pages_per_word(pages, originals, repeats.min_tokens)
-
     bounds = offsets(sizes)
-    on_most_pages = sharing >= max(repeats.min_pages, repeats.min_share * len(numbered))
+    on_most_pages = sharing >= max(repeats.min_pages, repeats.min_share * host.distinct_pages)
     repeated, frequent, widespread = (
-        np.add.reduceat(covered, bounds[:-1], dtype=np.int64)
+        _per_block(covered, sizes)
         for covered in (sharing > 1, sharing >= repeats.min_pages, on_most_pages)
     )
-    _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-    regions = np.array([block.region for block in blocks])
-    main_slot = np.bincount(slots, (sizes - repeated) * (regions >= UNDECLARED)).argmax()
+    slots = np.array([block.slot for block in blocks])
+    tallies = host.tallies.take(np.searchsorted(numbers(host.tallies["slot"]), slots))
+    in_slot = {name: numbers(tallies[name]) for name in _TALLIES}
 
     # A slot within a declared article needs stronger evidence to be part of the template.
-    is_declared = regions >= ARTICLE
+    is_declared = np.array([block.region >= ARTICLE for block in blocks])
     evidence = np.where(is_declared, frequent / _NEARLY_ALL, repeated / _MOSTLY)
-    in_template = (np.bincount(slots, evidence - sizes) >= 0)[slots] & (slots != main_slot)
+    slot_evidence = in_slot["frequent"] / _NEARLY_ALL + in_slot["repeated"] / _MOSTLY
+    in_template = (slot_evidence >= in_slot["words"]) & (slots != host.main_slot)
     is_removed = (in_template & (evidence >= sizes)) | (widespread >= _NEARLY_ALL * sizes)
-    is_content = is_declared | (slots == main_slot)
+    is_content = is_declared | (slots == host.main_slot)
     is_own, lost = repeated < _MOSTLY * sizes, np.where(is_removed, sizes, widespread)
 
     def remains(place: int) -> Block:
@@ -151,10 +210,12 @@ def _article(blocks: list[Block]) -> list[Block]:
     return list(filter(belongs, blocks))
 
 
-def _extract_shard(shard: pa.Table, repeats: Repeats) -> pa.Table:
-    sources = chain.from_iterable(pieces(shard["html"]))
-    pages = [blocks_of(source.decode("utf-8-sig", "replace")) for source in sources]
-    unique = without_boilerplate(pages, repeats)
+def _parsed(rows: pa.Table) -> list[list[Block]]:
+    sources = chain.from_iterable(pieces(rows["html"]))
+    return [blocks_of(source.decode("utf-8-sig", "replace")) for source in sources]
+
+
+def _extracted(names: dict, pages: list[list[Block]], unique: list[list[Block]]) -> pa.Table:
     articles = list(map(_article, unique))
     texts = ["\n\n".join(block.text for block in article) for article in articles]
     all_words, unique_words, kept_words = (
@@ -163,8 +224,8 @@ def _extract_shard(shard: pa.Table, repeats: Repeats) -> pa.Table:
     )
     return pa.table(
         {
-            "page_id": shard["page_id"],
-            "url": shard["url"],
+            "page_id": pa.array(names["page_id"], pa.int64()),
+            "url": pa.array(names["url"], pa.string()),
             "text": texts,
             "n_chars": list(map(len, texts)),
             "repeated_words": all_words - unique_words,
@@ -173,6 +234,100 @@ def _extract_shard(shard: pa.Table, repeats: Repeats) -> pa.Table:
     )
 
 
+def _extract_host(rows: pa.Table, repeats: Repeats) -> pa.Table:
+    pages = _parsed(rows)
+    stream = _Stream(pages)
+    contents, originals = np.unique(_contents(pages), return_inverse=True)
+    owners = np.repeat(originals, stream.page_sizes)
+    sharing = sharing_pages(stream.tokens, owners, repeats.min_tokens)[stream.word_places]
+
+    tallies = _tallies(pages, stream.sizes, sharing, repeats)
+    main_slot = numbers(tallies["slot"])[numbers(tallies["own"]).argmax()] if len(tallies) else 0
+    host = _Host(len(contents), main_slot, tallies)
+    unique = _without_boilerplate(pages, stream.sizes, sharing, host, repeats)
+    return _extracted(rows.select(["page_id", "url"]).to_pydict(), pages, unique)
+
+
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    """One row of ``_PARSED``, so that later passes need not parse the HTML again."""
+    pages, names = _parsed(rows), rows.select(["page_id", "url"]).to_pydict()
+    content = json.dumps([names, pages], ensure_ascii=False).encode()
+    return (
+        rows.select(["host", "shard", "shards"])
+        .slice(0, 1)
+        .append_column("contents", lists(_contents(pages), [len(pages)]))
+        .append_column("packed", [[pa.compress(content, "zstd", asbytes=True)]])
+        .append_column("bytes", [[len(content)]])
+    )
+
+
+class _Shard:
+    """A row of ``_PARSED``, and its part in each pass over a large host."""
+
+    def __init__(self, parsed: pa.Table, repeats: Repeats):
+        (self._row,), self._repeats = parsed.to_pylist(), repeats
+        content = pa.decompress(self._row["packed"], self._row["bytes"], "zstd", asbytes=True)
+        self._names, pages = json.loads(content)
+        self._pages = [list(map(Block._make, page)) for page in pages]
+        self._stream = _Stream(self._pages)
+        self._windows = self._stream.windows(repeats.min_tokens)
+
+    def _keyed(self, rows: pa.Table) -> pa.Table:
+        for name, kind in (("shard", pa.int32()), ("host", pa.string())):
+            rows = rows.add_column(0, name, pa.repeat(pa.scalar(self._row[name], kind), len(rows)))
+        return rows
+
+    def _sharing(self, answered: pa.Table) -> np.ndarray:
+        return self._windows.sharing_pages(answered)[self._stream.word_places]
+
+    def ask(self, copied: pa.Table) -> pa.Table:
+        """Rows of ``ASKED``, given each ``content`` that other shards have too."""
+        contents, buckets = np.array(self._row["contents"], np.int64), self._row["shards"]
+        return self._keyed(self._windows.asked(contents, numbers(copied["content"]), buckets))
+
+    def tally(self, answered: pa.Table) -> pa.Table:
+        """Rows of ``_TALLIED``, by what the whole host repeats."""
+        sharing = self._sharing(answered)
+        return self._keyed(_tallies(self._pages, self._stream.sizes, sharing, self._repeats))
+
+    def extract(self, known: pa.Table) -> pa.Table:
+        """The articles, given the buckets' answers and a row with the host's totals per slot."""
+        sharing = self._sharing(known.filter(known["bucket"].is_valid()))
+        tallies = known.filter(known["slot"].is_valid()).sort_by("slot")
+        host = _Host(*(pc.max(tallies[name]).as_py() for name in _Host._fields[:2]), tallies)
+        unique = _without_boilerplate(self._pages, self._stream.sizes, sharing, host, self._repeats)
+        return _extracted(self._names, self._pages, unique)
+
+
+def _extract_large_hosts(dealt: DataFrame, repeats: Repeats, tasks: int) -> DataFrame:
+    """The articles of hosts that span several shards, decided on the totals of each host."""
+
+    def grouped(rows: DataFrame, key: str = "shard"):
+        return rows.repartition(tasks, "host", key).groupBy("host", key)
+
+    parsed = materialize(grouped(dealt).applyInArrow(_pack_shard, _PARSED))
+
+    def per_shard(step: Callable, given: DataFrame, schema: str) -> DataFrame:
+        both = grouped(parsed).cogroup(grouped(given))
+        return both.applyInArrow(lambda row, rows: step(_Shard(row, repeats), rows), schema)
+
+    held = parsed.select("host", "shard", F.explode(F.array_distinct("contents")).alias("content"))
+    contents = held.groupBy("host", "content").count()
+    copied = materialize(lookup(held, contents.where("count > 1"), ["host", "content"], "inner"))
+    asked = per_shard(_Shard.ask, copied, ASKED)
+    answered = materialize(grouped(asked, "bucket").applyInArrow(answer_bucket, ANSWERED))
+
+    tallied = materialize(per_shard(_Shard.tally, answered, _TALLIED))
+    slots = tallied.groupBy("host", "slot").agg(*[F.sum(name).alias(name) for name in _TALLIES])
+    main_slot = F.min_by("slot", F.struct(-F.col("own"), "slot")).alias("main_slot")
+    hosts = contents.groupBy("host").agg(F.count("*").alias("distinct_pages"))
+    hosts = hosts.join(slots.groupBy("host").agg(main_slot), "host")
+    totals = lookup(tallied.select("host", "shard", "slot"), slots, ["host", "slot"])
+    totals = materialize(lookup(totals, hosts, "host"))
+    known = answered.unionByName(totals, allowMissingColumns=True)
+    return per_shard(_Shard.extract, known, _EXTRACTED)
+
+
 def extract_main_text(
     pages: DataFrame,
     repeats: Repeats = Repeats(),
@@ -184,11 +339,12 @@ def extract_main_text(
     Returns per row ``page_id``, ``url``, the ``text`` of its blocks joined by blank lines, its
     ``n_chars``, and how many words went as ``repeated_words`` and then as ``furniture_words``.
 
-    A large host is dealt at random into shards of about ``shard_pages`` pages or ``shard_bytes``,
-    each with a suffix array of its own; a template shows in every one of them. Null or empty HTML
-    gives the empty text, and pages without a URL are one host. Repeated rows each keep a row. Other
-    columns are ignored, and no rows give no rows.
+    A large host is dealt into shards of about ``shard_pages`` pages or ``shard_bytes``. They only
+    bound a task's memory: repeats are counted over the whole host, so the result is the same at
+    every shard size. Null or empty HTML gives the empty text, and pages without a URL are one host.
+    Repeated rows each keep a row. Other columns are ignored, and no rows give no rows.
     """
+    spark = pages.sparkSession
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
     hosts, seen = materialize_observed(
@@ -198,12 +354,21 @@ def extract_main_text(
         bytes=sum_or_zero("bytes"),
     )
     needed = F.ceil(F.greatest(F.col("pages") / shard_pages, F.col("bytes") / shard_bytes))
-    large_hosts = materialize(hosts.select("host", needed.alias("shards")).where("shards > 1"))
-    shard = hash_group(F.coalesce("shards", F.lit(1)), "page_id", "url", "html")
-    return (
-        lookup(hosted, large_hosts, "host")
-        .withColumn("shard", shard)
-        .repartition(group_count(pages.sparkSession, seen["bytes"], _TASK_BYTES), "host", "shard")
-        .groupBy("host", "shard")
-        .applyInArrow(lambda rows: _extract_shard(rows, repeats), _EXTRACTED)
+    large_hosts, large = materialize_observed(
+        hosts.select("host", "bytes", needed.alias("shards")).where("shards > 1"),
+        hosts=F.count("*"),
+        bytes=sum_or_zero("bytes"),
+    )
+    sized = lookup(hosted, large_hosts.drop("bytes"), "host")
+    extracted = (
+        sized.where("shards IS NULL")
+        .repartition(group_count(spark, seen["bytes"] - large["bytes"], _TASK_BYTES), "host")
+        .groupBy("host")
+        .applyInArrow(lambda rows: _extract_host(rows, repeats), _EXTRACTED)
     )
+    if not large["hosts"]:
+        return extracted
+    shard = hash_group(F.col("shards"), "page_id", "url", "html")
+    dealt = sized.where("shards IS NOT NULL").withColumn("shard", shard)
+    tasks = group_count(spark, large["bytes"], _TASK_BYTES)
+    return extracted.unionByName(_extract_large_hosts(dealt, repeats, tasks))

@@ -9,6 +9,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # What the markup says that a block is part of. Furniture is all that surrounds an article.
 FURNITURE, FORM, UNDECLARED, MAIN, ARTICLE, ARTICLE_HEADER = range(6)
 
@@ -62,7 +64,7 @@ class Block(NamedTuple):
 
     Attributes:
         text: with references decoded and white space reduced to single spaces; never empty.
-        slot: equal for blocks below the same chain of tags and classes, within one process.
+        slot: equal for blocks below the same chain of tags and classes, in every process.
         is_links: whether nearly all of the text is that of links.
     """
 
@@ -152,7 +154,8 @@ class _Reader:
         is_hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", ""))
         is_shown = outer.is_shown and not is_hidden
         if is_block:
-            slot = hash((outer.slot, tag, region, *_NAME_WORD.findall(attributes.get("class", ""))))
+            classes = " ".join(_NAME_WORD.findall(attributes.get("class", "")))
+            slot = xxh3_64_intdigest(f"{outer.slot} {tag} {region} {classes}".encode()) >> 1
             self._open.append(_Element(tag, tag, slot, region, is_shown))
         else:
             is_shown = is_shown and region >= outer.region

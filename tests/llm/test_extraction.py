@@ -78,6 +78,34 @@ def test_repeats_alone_reveal_the_template_but_copies_and_quotations_stay(spark,
     assert_rows(found["page_id", "text", "n_chars", "furniture_words"], expected)
 
 
+@pytest.mark.parametrize("shard_pages", [10, 256, 1000])
+def test_notices_on_few_pages_of_a_host_go_at_every_shard_size(spark, shard_pages):
+    draw = random.Random(0)
+    notices, texts = [prose(draw, 15) for _ in range(300)], [prose(draw, 60) for _ in range(600)]
+    rows = [
+        (n, f"http://one.example/{n}", f'<div class="a">{notices[n % 300]}</div><p>{text}')
+        for n, text in enumerate(texts)
+    ]
+
+    found = extract_main_text(table(spark, "pages", rows), shard_pages=shard_pages)
+
+    assert_rows(found["page_id", "text"], list(enumerate(texts)))
+
+
+def test_shards_change_nothing_among_copies_and_odd_pages(spark):
+    draw = random.Random(0)
+    articles = [[f"{NOTICE} {prose(draw, 40)}", prose(draw, 30)] for _ in range(20)]
+    pages = [unmarked_page(draw, article) for article in articles + articles[:3] * 20]
+    pages += [f'<div class="e">{prose(draw, 20)}</div>'] * 3 + [None, "", "<nav>x", "é👍"]
+    rows = [(n, "http://one.example", page) for n, page in enumerate(pages)]
+    hosts = table(spark, "pages", [*rows, *[(None, None, page) for page in pages[-9:]]])
+
+    whole = extract_main_text(hosts).collect()
+
+    assert_rows(extract_main_text(hosts, shard_pages=1), whole)
+    assert_rows(extract_main_text(hosts, shard_bytes=50), whole)
+
+
 def test_a_repeated_run_is_cut_out_of_a_block_but_only_on_its_own_host(spark):
     draw = random.Random(0)
     texts = [prose(draw, 50) for _ in range(8)]
