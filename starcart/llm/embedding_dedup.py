@@ -2,10 +2,10 @@
 
 While a graph is built, a vector that is linked to one of its nodes joins that node's ball. Every
 vector then queries every graph for balls that could hold a partner, with a beam that is widened
-until an audit against brute force passes. The members of two such balls are compared in double
-precision, so a link is found if either end sees the other, and a false one never is. Members so
-near their centres that the triangle inequality links them all are counted without being compared.
-Only the balls are connected, so no crowd is ever expanded into pairs.
+until it passes an audit against brute force over all vectors of the shard. The members of two such
+balls are compared in double precision, so a link is found if either end sees the other, and a false
+one never is. Members so near their centres that the triangle inequality links them all are counted
+without being compared. Only the balls are connected, so no crowd is ever expanded into pairs.
 """
 
 import math
@@ -54,7 +54,7 @@ class NearDuplicates(NamedTuple):
         groups: per row ``vec_id``, its ``n_links``, the least id that it reaches as
             ``component_id``, and whether it is ``kept`` as that one.
         audits: per graph and block of queries, the final ``beam``, how many true matches were
-            ``audited``, and the ``recall`` on them.
+            ``audited``, and the least ``recall`` on them or on the balls that hold them.
     """
 
     groups: DataFrame
@@ -94,6 +94,16 @@ def _as_balls(shard: pa.Table, ids: np.ndarray, ball_of: np.ndarray) -> pa.Table
     )
 
 
+class _Members(NamedTuple):
+    """The unit vectors of a shard that joined a node instead of becoming one, ordered by node.
+
+    The farthest from each node comes first.
+    """
+
+    vectors: np.ndarray
+    nodes: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Linker:
     """The work of the tasks that build, search and verify."""
@@ -108,37 +118,64 @@ class _Linker:
         graph, founders, node_of = build_graph(units, self.threshold + _ROUNDING)
 
         # A partner of any member is within the threshold's angle plus the radius of the node.
-        farthest = np.ones(len(founders))
-        np.minimum.at(farthest, node_of, (units * graph.vectors[node_of]).sum(axis=1))
+        farthest, cosines = np.ones(len(founders)), (units * graph.vectors[node_of]).sum(axis=1)
+        np.minimum.at(farthest, node_of, cosines)
         reach = np.arccos(self.threshold) + np.arccos(farthest - _ROUNDING)
         floors = np.cos(np.minimum(reach, np.pi)) - _ROUNDING
 
+        order = np.lexsort((cosines, node_of))
+        merged = order[founders[node_of[order]] != order]
         ids = numbers(shard["vec_id"])[founders]
-        index = [saved(ids, floors, graph.vectors, *graph.layers)] + [None] * (len(shard) - 1)
+        index = [saved(ids, floors, units[merged], node_of[merged], graph.vectors, *graph.layers)]
+        index += [None] * (len(shard) - 1)
         return _as_balls(shard, ids, node_of).append_column("index", [index])
 
-    def _audit_queries(self, graph: Graph, queries: np.ndarray) -> list[np.ndarray]:
-        """Some real queries, and some nodes turned aside until they barely match themselves.
+    def _audit_queries(
+        self, graph: Graph, members: _Members, queries: np.ndarray
+    ) -> list[np.ndarray]:
+        """Some real queries, and some nodes and members turned until they barely match themselves.
 
-        Most real queries have no partner. The turned nodes always have one, of the hardest kind.
+        Most real queries have no partner. The turned ones always have one, of the hardest kind. The
+        members are the farthest of their balls, so a crowd does not fill the sample.
+        """
+        random, cosine = np.random.default_rng(0), min(self.threshold + _ROUNDING, 1)
+
+        def some(vectors: np.ndarray) -> np.ndarray:
+            return random.permutation(vectors)[: self.audit_size]
+
+        def turned(vectors: np.ndarray) -> np.ndarray:
+            aside = random.standard_normal(vectors.shape)
+            aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
+            aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _ROUNDING)
+            return _units(cosine * vectors + math.sqrt(1 - cosine**2) * aside)
+
+        farthest = members.vectors[places_in_runs(members.nodes) == 0]
+        return [some(queries), turned(some(graph.vectors)), turned(some(farthest))]
+
+    def _true_matches(self, graph: Graph, members: _Members, sample: np.ndarray) -> np.ndarray:
+        """For each query and node, how many vectors of the node's ball match, by brute force."""
+        matches = (sample @ graph.vectors.T >= self.threshold).astype(np.int32)
+        nodes, starts = np.unique(members.nodes, return_index=True)
+        is_match = sample @ members.vectors.T >= self.threshold
+        matches[:, nodes] += np.add.reduceat(is_match, starts, axis=1, dtype=np.int32)
+        return matches
+
+    def _audit(
+        self, graph: Graph, members: _Members, floors: np.ndarray, queries: np.ndarray
+    ) -> dict:
+        """The first beam at which every kind of audit query finds enough of its true matches.
+
+        A match is found if its ball is. The share of the balls must suffice as well, or the many
+        matches in one crowd would make up for all that are missed elsewhere.
         """
-        random = np.random.default_rng(0)
-        real = random.permutation(queries)[: self.audit_size]
-        nodes = random.permutation(graph.vectors)[: self.audit_size]
-        aside = random.standard_normal(nodes.shape)
-        aside -= nodes * (aside * nodes).sum(axis=1, keepdims=True)
-        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _ROUNDING)
-        cosine = min(self.threshold + _ROUNDING, 1)
-        return [real, _units(cosine * nodes + math.sqrt(1 - cosine**2) * aside)]
-
-    def _audit(self, graph: Graph, floors: np.ndarray, queries: np.ndarray) -> dict:
-        """The first beam at which both kinds of audit query find enough of their true matches."""
-        samples = self._audit_queries(graph, queries)
-        truths = [sample @ graph.vectors.T >= self.threshold for sample in samples]
+        samples = self._audit_queries(graph, members, queries)
+        truths = [self._true_matches(graph, members, sample) for sample in samples]
 
         def recall(sample: np.ndarray, truth: np.ndarray, beam: int) -> float:
-            found = sum(truth[match].sum() for match in graph.within(sample, floors, beam))
-            return found / truth.sum() if truth.any() else 1.0
+            if not truth.any():
+                return 1.0
+            found = np.concatenate([truth[match] for match in graph.within(sample, floors, beam)])
+            return min(found.sum() / truth.sum(), np.count_nonzero(found) / np.count_nonzero(truth))
 
         beam = _FIRST_BEAM
         while (worst := min(map(recall, samples, truths, repeat(beam)))) < self.min_recall:
@@ -147,10 +184,10 @@ class _Linker:
 
     def search(self, index: list[np.ndarray], block: pa.Table) -> pa.Table:
         """One row with the audit, and the pairs of a query's ball and another that it found."""
-        ids, floors, vectors, *layers = index
-        graph = Graph(vectors, layers)
+        ids, floors, merged, node_of, vectors, *layers = index
+        graph, members = Graph(vectors, layers), _Members(merged, node_of)
         queries = with_width(_units(matrix(block["vector"])), vectors.shape[1])
-        audit = self._audit(graph, floors, queries)
+        audit = self._audit(graph, members, floors, queries)
 
         own, own_of = np.unique(numbers(block["ball"]), return_inverse=True)
         matches = graph.within(queries, floors, int(audit["beam"]))

@@ -82,10 +82,11 @@ class Graph(NamedTuple):
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the queries and nodes found whose cosine is at least the node's floor.
 
-        A query that fills half of its beam is asked again with twice the beam, so the number of
-        its matches has no limit. A beam as wide as the graph finds everything.
+        A query is asked again with twice the beam if half of its beam reaches the lowest floor. So
+        the number of its matches has no limit, and nearer nodes that do not match cannot crowd out
+        a farther one that does. A beam as wide as the graph finds everything.
         """
-        step = max(_BATCH * 64 // max(beam, 64), 1)
+        step, lowest = max(_BATCH * 64 // max(beam, 64), 1), floors.min()
         for start in range(0, len(queries), step):
             batch = queries[start : start + step]
             if beam >= len(self.vectors):
@@ -93,8 +94,9 @@ class Graph(NamedTuple):
                 yield start + rows, nodes
                 continue
             nodes = self.descend(batch, beam)[0]
-            is_match = self.cosines(batch, nodes) >= floors[nodes]
-            crowded = np.flatnonzero(2 * is_match.sum(axis=1) >= beam)
+            cosines = self.cosines(batch, nodes)
+            is_match = cosines >= floors[nodes]
+            crowded = np.flatnonzero(2 * (cosines >= lowest).sum(axis=1) >= beam)
             is_match[crowded] = False
             yield start + np.nonzero(is_match)[0], nodes[is_match]
             for rows, nodes in self.within(batch[crowded], floors, 2 * beam):

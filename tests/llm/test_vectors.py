@@ -4,6 +4,7 @@ from math import inf, nan
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcart.llm import embedding_dedup, queries
@@ -11,6 +12,7 @@ from starcart.llm.ball_tree import Search, build_tree
 from starcart.llm.embedding_dedup import find_near_duplicates
 from starcart.llm.hnsw import build_graph
 from starcart.llm.search import top_k
+from starcart.llm.vectors import loaded
 from starcart.sql import expected_sql
 from tests.llm.support import reachable, table, write_corpus
 from tests.support import assert_rows, frame
@@ -107,6 +109,37 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch)
     assert all(row.beam > 1 and row.audited and row.recall == 1 for row in found.audits.collect())
 
 
+def test_links_between_merged_vectors_are_found_behind_nearer_nodes():
+    draw, vectors = np.random.default_rng(0), []
+    # Two balls that touch only at their rims, amid many vectors that are near but do not match.
+    for _ in range(4):
+        plane = np.linalg.qr(draw.standard_normal((128, 2)))[0].T
+        turns = np.radians([-36, -12, 12, 36])
+        arc = np.column_stack([np.cos(turns), np.sin(turns)]) @ plane
+        aside = draw.standard_normal((100, 128))
+        around = 0.85 * plane[0] + 0.53 * units(aside - aside @ plane.T @ plane)
+        vectors += [*np.repeat(arc, [40, 1, 1, 40], axis=0), *around]
+    vectors, linker = units(np.array(vectors)), embedding_dedup._Linker(0.9, 0.97, 256)
+    built = linker.build(pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()}))
+    balls = built.sort_by("vec_id")["ball"].to_numpy()
+    links = balls[np.argwhere(vectors @ vectors.T >= 0.9)]
+    expected = {frozenset((a, b)) for a, b in links if a != b}
+
+    (found,) = linker.search(loaded(built), built).to_pylist()
+
+    assert expected and expected <= {frozenset(pair.values()) for pair in found["pairs"]}
+
+
+def test_the_audit_counts_matches_with_merged_vectors():
+    crowd = np.random.default_rng(0).normal(1, 0.01, (50, 16))
+    linker = embedding_dedup._Linker(0.9, 0.97, 256)
+    built = linker.build(pa.table({"vec_id": range(50), "vector": crowd.tolist()}))
+
+    (found,) = linker.search(loaded(built), built).to_pylist()
+
+    assert found["audited"] >= 50 * 50 and found["recall"] == 1
+
+
 def test_a_large_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup._Linker, "_links", None)
     crowd = spark.range(60_000).selectExpr("id AS vec_id", "array(9, 9, id % 7 / 9) AS embedding")
