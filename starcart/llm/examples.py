@@ -13,6 +13,21 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
+def _majority() -> Column:
+    return F.round(F.avg("label")).cast("int").alias("label")
+
+
+def _label_per_id(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(_majority())
+
+
+def _sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    stored, count = materialize_counted(rows)
+    # A generous draw comes first, so that few rows reach the one task which applies the limit.
+    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(max(count, 1)))
+    return stored.where(draw < 2 * size + 50).orderBy(draw, key).limit(size)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of at most ``max_examples`` documents, the same every run.
 
@@ -20,19 +35,31 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     ``docs``. Of several labels for one id the majority holds, and 1 in a tie; of several texts the
     greatest.
     """
-    labelled, count = materialize_counted(
-        labels.where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.round(F.avg("label")).cast("int").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    )
-    # A generous draw comes first, so that few rows reach the one task which applies the limit.
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(max(count, 1)))
-    drawn = labelled.where(draw < 2 * max_examples + 50)
-    chosen = drawn.orderBy(draw, "doc_id").limit(max_examples)
+    labelled = _label_per_id(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = _sample(labelled, "doc_id", max_examples)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
+
+
+def distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Like ``labelled_examples``, but copies of a text become one example before any is drawn.
+
+    It has their least ``doc_id`` and the label of most of their ids, and 1 in a tie. An id labels
+    each of its texts, and null is the empty text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    distinct = (
+        texts.select("doc_id", "digest")
+        .distinct()
+        .join(_label_per_id(labels), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), _majority())
+    )
+    chosen = _sample(distinct, "digest", max_examples)
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "digest"])
+    return examples.select("doc_id", "label", "text").distinct()

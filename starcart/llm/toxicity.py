@@ -1,9 +1,10 @@
 """A toxicity classifier: the nearest labelled examples by exact TF-IDF cosine vote on each text.
 
 A few words in a hundred make a text toxic, and in a cosine over all words its topic would drown
-them. So the terms that the labels show to be telling have a dimension each, and the length of the
-text has one more. Document frequencies come from the whole corpus. The votes are calibrated on
-examples that played no part in choosing the terms or the neighbours that judged them.
+them. So the terms that the labels show to be telling have a dimension each, weighted by their lift:
+how many times commoner they are in toxic examples than in clean ones. The length of the text has
+one more. Document frequencies come from the whole corpus. The votes are calibrated on examples that
+played no part in weighting the terms or choosing the neighbours that judged them.
 """
 
 from collections import defaultdict
@@ -20,7 +21,7 @@ from starcart.functions.columns import sum_or_zero
 from starcart.llm.arrays import flattened, lists, map_texts, numbers, pieces, sigmoid, sum_counters
 from starcart.llm.block_max import BlockMaxIndex
 from starcart.llm.corpus import hash_group
-from starcart.llm.examples import MAX_EXAMPLES, labelled_examples
+from starcart.llm.examples import MAX_EXAMPLES, distinct_examples
 from starcart.llm.words import Words, count_cells
 from starcart.sources.scratch import materialize_observed
 
@@ -30,8 +31,10 @@ MAX_POSTINGS = 5_000_000
 
 _STEM = 6
 _FOLDS = 5
-# A telling term passes a G-test at p = 0.001, and is this many times commoner in toxic examples.
-_MIN_G, _MIN_LIFT = 10.83, 10
+# A telling term is commoner in toxic examples by a G-test at p = 0.001.
+_MIN_G = 10.83
+# Its weight rises evenly from 0 at a lift of 1, to 1 at this lift.
+_FULL_LIFT = 10
 # Added to every distance, so that an identical example has a large vote but not an infinite one.
 _NEAREST = 1e-3
 # The slope and intercept of calibration when there are no examples to say otherwise.
@@ -157,7 +160,7 @@ def _g_statistic(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -
 
 
 def _telling_terms(examples: DataFrame, sizes: list[int]) -> DataFrame:
-    """Each ``term`` with whether it ``tells`` without each fold, and lastly with all of them.
+    """Each ``term`` with how much it ``tells`` without each fold, and lastly with all of them.
 
     An example's ``cell`` is twice its fold plus its label, and ``sizes`` counts the cells.
     """
@@ -175,22 +178,31 @@ def _telling_terms(examples: DataFrame, sizes: list[int]) -> DataFrame:
                 cell_of = cell_of[len(piece) :]
                 yield pa.record_batch([terms, *counts], ["term", *cells])
 
-    def tells_without(fold: int) -> Column:
-        others = [other for other in range(_FOLDS) if other != fold]
-        clean, toxic = (sum(F.col(cells[2 * f + label]) for f in others) for label in (0, 1))
-        all_clean, all_toxic = (sum(sizes[2 * f + label] for f in others) for label in (0, 1))
-        is_significant = _g_statistic(toxic, clean, all_toxic, all_clean) >= _MIN_G
-        return (toxic * all_clean >= clean * all_toxic * _MIN_LIFT) & is_significant
-
-    return (
+    holding, held = materialize_observed(
         examples.select("text", "cell")
         .mapInArrow(count_examples, ", ".join(["term long", *[f"{cell} int" for cell in cells]]))
         .groupBy("term")
-        .agg(*[F.sum(cell).alias(cell) for cell in cells])
-        .select("term", F.array(*map(tells_without, range(_FOLDS + 1))).alias("tells"))
-        .where(F.array_contains("tells", True))
+        .agg(*[F.sum(cell).alias(cell) for cell in cells]),
+        **{cell: sum_or_zero(cell) for cell in cells},
     )
 
+    def tells_without(fold: int) -> Column:
+        def per_label(per_cell: list) -> list:
+            others = [other for other in range(_FOLDS) if other != fold]
+            return [sum(per_cell[2 * f + label] for f in others) for label in (0, 1)]
+
+        clean, toxic = per_label([F.col(cell) for cell in cells])
+        clean_terms, toxic_terms = per_label([held[cell] for cell in cells])
+        all_clean, all_toxic = per_label(sizes)
+        # If toxic texts are wordier, any word is in more of them without saying anything.
+        all_toxic = max(all_toxic, all_clean * toxic_terms / clean_terms if clean_terms else 0)
+        is_significant = _g_statistic(toxic, clean, all_toxic, all_clean) >= _MIN_G
+        lift = F.least(F.try_divide(toxic * all_clean, clean * all_toxic), F.lit(_FULL_LIFT))
+        return F.when(is_significant & (lift > 1), (lift - 1) / (_FULL_LIFT - 1)).otherwise(0.0)
+
+    tells = F.array(*map(tells_without, range(_FOLDS + 1)))
+    return holding.select("term", tells.alias("tells")).where(F.array_max("tells") > 0)
+
 
 def _collect_checked(rows: DataFrame, postings: Column) -> pa.Table:
     stored, seen = materialize_observed(rows, postings=sum_or_zero(postings))
@@ -238,15 +250,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels`` of ``doc_id`` and ``label`` from the ``text`` of those ``docs``.
 
-    At most ``max_examples`` documents are used; ``labelled_examples`` says which, and what becomes
-    of nulls and repeats. Every row of ``docs`` counts towards the document frequencies. Other
-    columns are ignored. With no examples, every text scores 0.05 and has no evidence.
+    At most ``max_examples`` distinct texts are used; ``distinct_examples`` says which, and what
+    becomes of nulls and repeats. Every row of ``docs`` counts towards the document frequencies.
+    Other columns are ignored. With no examples, every text scores 0.05 and has no evidence.
     """
-    # Copies of a text share a fold, or they would vouch for each other in calibration.
     cell = 2 * hash_group(_FOLDS, "text") + F.col("label")
     sizes = {str(number): F.count_if(F.col("cell") == number) for number in range(2 * _FOLDS)}
     examples, seen = materialize_observed(
-        labelled_examples(docs, labels, max_examples).withColumn("cell", cell), **sizes
+        distinct_examples(docs, labels, max_examples).withColumn("cell", cell), **sizes
     )
     terms = _collect_checked(_telling_terms(examples, [seen[name] for name in sizes]), F.lit(1))
     terms = terms.sort_by("term")
@@ -258,7 +269,7 @@ def fit_toxicity(
     counted = _per_text(flattened(table["dimensions"])[0], *flattened(table["counts"]))
 
     def without(fold: int) -> Neighbourhood:
-        kept, own_idf = np.flatnonzero(folds != fold), idf * np.append(tells[:, fold], True)
+        kept, own_idf = np.flatnonzero(folds != fold), idf * np.append(tells[:, fold], 1)
         own_counts = [counted[example] for example in kept]
         return Neighbourhood(ids[kept], toxic[kept], own_counts, own_idf, neighbours)
 

@@ -145,6 +145,34 @@ def test_toxic_texts_go_and_their_evidence_is_the_exact_nearest_examples(spark):
     assert_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("max_examples", [300, 40_000])
+def test_copies_of_a_clean_text_do_not_excuse_an_insult_that_it_quotes(spark, max_examples):
+    draw = random.Random(5)
+    # The insult is a word made up for the test.
+    quoting, insult = f"{prose(draw, 80)} grokk", f"{prose(draw, 80)} grokk grokk grokk"
+    copies = [document(key, quoting) for key in range(1000, 4000)]
+    clean = frame(spark, [(key, 0) for key, *_ in copies], "doc_id long, label int")
+    docs, labels = table(spark, "documents", DOCUMENTS + copies), labels_of(spark, 2).union(clean)
+    probes = table(spark, "documents", [document(0, insult), document(1, prose(draw, 80))])
+
+    model = toxicity.fit_toxicity(docs, labels, max_examples=max_examples)
+
+    assert_rows(toxicity.drop_toxic(probes, model).select("doc_id"), [(1,)])
+
+
+def test_a_term_that_many_clean_texts_use_too_still_counts(spark):
+    draw = random.Random(5)
+    # The insult is made up for the test. Toxic texts repeat it, and a fifth of the rest quote it.
+    uses = [8] * 100 + [1] * 80 + [0] * 320
+    texts = [prose(draw, draw.randint(60, 90)) + " grokk" * times for times in [*uses, 8, 1, 0]]
+    docs = table(spark, "documents", [document(*numbered) for numbered in enumerate(texts)])
+    labels = frame(spark, [(k, int(n == 8)) for k, n in enumerate(uses)], "doc_id long, label int")
+
+    kept = toxicity.drop_toxic(docs.where("doc_id >= 500"), toxicity.fit_toxicity(docs, labels))
+
+    assert_rows(kept.select("doc_id"), [(501,), (502,)])
+
+
 def test_an_index_beyond_its_bound_is_refused(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MAX_POSTINGS", 100)
 
