@@ -4,6 +4,7 @@ A product's score for a person is its share of buyers within its category, times
 for that category: their own purchases in it, blended with the category's share of the market.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,28 +78,39 @@ def _free_ranks(owned: DataFrame, count: int, ranks_per_page: int) -> DataFrame:
     return spans.where(F.col("wanted") > 0).select(PERSON, "chart", "owned", ranks.alias("ranks"))
 
 
-def recommend(purchases: DataFrame, count: int, ranks_per_page: int = 16_384) -> DataFrame:
+def recommend(
+    purchases: DataFrame,
+    count: int,
+    ranks_per_page: int = 16_384,
+    candidates_per_task: int = 250_000,
+) -> DataFrame:
     """Each person's ``count`` best-scoring products among those that only others have bought.
 
     ``purchases`` has one row per person and product, with the product's category. The result is
     that of scoring every product for every person, as within a chart the score falls with the rank.
+    A task ranks about ``candidates_per_task`` products at most, however many persons there are.
     """
     purchases, all_purchases = materialize_counted(purchases)
     charts = materialize(_charts(purchases))
     owned = lookup(purchases, charts, "product_id", "inner")
-    free = materialize(_free_ranks(owned, count, ranks_per_page))
+    free, lists = materialize_counted(_free_ranks(owned, count, ranks_per_page))
 
     # Few places of the charts are anyone's candidates. With only those to look up, the lists need
     # not be shuffled again once they are unrolled.
     rank = F.explode("ranks").alias("rank")
     offered = materialize(charts.join(free.select("chart", rank).distinct(), ["chart", "rank"]))
-    unrolled = free.repartition(PERSON).select(PERSON, "chart", "owned", rank)
+
+    # Spark would size the tasks by the compressed lists, which are tiny until they are unrolled.
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(lists * count / candidates_per_task), cores)
+    unrolled = free.repartition(tasks, PERSON).select(PERSON, "chart", "owned", rank)
 
     own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") / F.col("chart_buyers"))
     score = F.col("buyers") * (or_zero(own_taste) + MARKET_WEIGHT / max(all_purchases, 1))
     best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
     return (
         lookup(unrolled, offered, ["chart", "rank"], "inner")
+        .repartition(tasks, PERSON)  # Spark drops this shuffle if the lookup was a broadcast
         .groupBy(PERSON, "product_id")
         .agg(F.max(score).alias("score"))
         .select(PERSON, F.row_number().over(best_first).alias("position"), "product_id")

@@ -23,7 +23,7 @@ from starcart.operators import kmeans
 from starcart.reports.customers import customer_rfm
 from starcart.sql import expected_sql
 from tests.odd_export import odd_tables
-from tests.support import assert_rows, connect, frame, query, write_export
+from tests.support import assert_rows, connect, frame, query, session_settings, write_export
 
 both_exports = pytest.mark.parametrize("export", ["sample", "odd"], indirect=True)
 
@@ -336,6 +336,21 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, ranks_p
     assert_rows(recommend(frame(spark, purchases, schema), 5, ranks_per_page), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_task_ranks_a_bounded_number_of_candidates(spark, broadcast_limit):
+    purchases = spark.range(2000).selectExpr(
+        "string(id) AS customer_unique_id",
+        "string(id % 20) AS product_id",
+        "string(NULL) AS product_category_name",
+    )
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = recommend(purchases, 5, candidates_per_task=250)
+        per_task = Counter(task for (task,) in found.select(F.spark_partition_id()).collect())
+
+    assert per_task.total() == 10_000 and max(per_task.values()) <= 2 * 250
+
+
 @both_exports
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, export):
     purchases = """SELECT customer_unique_id, product_id, purchased < '2023-09-01'
