@@ -9,7 +9,7 @@ from starcart.plans.read_back import layer_listing
 from starcart.sources import files
 from starcart.sources.layers import read_layer, replace_layer, replace_parquet
 from starcart.sources.scratch import materialize, scratch_path
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 
 
 def test_a_new_layer_leaves_no_stale_table_and_keeps_the_old_one_aside(spark, tmp_path):
@@ -107,3 +107,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "table")
+
+
+@pytest.mark.parametrize("configured", [None, "snappy"])
+def test_a_layer_is_compressed_with_zstd_unless_a_codec_is_set(spark, tmp_path, configured):
+    settings = {"spark.sql.parquet.compression.codec": configured} if configured else {}
+
+    with session_settings(spark, settings):
+        replace_layer(spark, {"table": spark.range(3)}, str(tmp_path / "layer"))
+
+    parts = (tmp_path / "layer" / "table").glob("*.parquet")
+    assert {part.suffixes[-2] for part in parts} == {f".{configured or 'zstd'}"}
