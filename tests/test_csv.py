@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from starcart import tables
-from starcart.plans import stages
+from starcart.plans import read_back, stages
+from starcart.plans.refresh import StageOutcome
 from starcart.sources import csv_files, landed
 from starcart.sources.csv_files import read_csv, read_manifest, replace_csv
+from starcart.sources.layers import Lake
 from tests.support import MANY_PARTITIONS, assert_rows, final_plan, frame, session_settings
 
 NASTY = ["a\nb", "a\r\nb", "\r", "\n\n", ' "x", y ', '""', "\\", '\\"', "#c", "null", " ", "", "é👍"]
@@ -199,3 +201,16 @@ def test_whole_lines_are_not_shuffled_to_find_the_broken_ones(spark, tmp_path, m
 
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert_rows(found, [*rows, ("short", None, None)])
+
+
+def test_published_records_are_counted_without_being_split(spark, tmp_path, reading, warehouse):
+    folder = tmp_path / "raw" / "t"
+    folder.mkdir(parents=True)
+    (folder / "one.csv").write_text('a,b\n1,"x\n\ny,z\n"\n\n2\n,\n')
+    (folder / "two.csv").write_text("a,b\n2\n")
+    outcomes = [StageOutcome("extract", "done", 1)]
+
+    report = read_back.outcome_report(spark, Lake(str(tmp_path)), warehouse, outcomes)
+
+    assert "split(" not in final_plan(report)
+    assert_rows(report, [("extract", "done", 1, 0, 4)])
