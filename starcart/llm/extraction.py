@@ -11,20 +11,23 @@ of their first tokens, and its pages and the words in its slots are summed over
 """
 
 import json
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starcart.functions.columns import sum_or_zero
-from starcart.llm.arrays import lists, numbers, offsets, pieces, ranges
+from starcart.llm.arrays import numbers, offsets, pieces, ranges
 from starcart.llm.corpus import group_count, hash_group
 from starcart.llm.html_blocks import (
     ARTICLE,
@@ -35,7 +38,7 @@ from starcart.llm.html_blocks import (
     blocks_of,
 )
 from starcart.llm.suffix_array import sharing_pages
-from starcart.llm.windows import ANSWERED, ASKED, Windows, answer_bucket
+from starcart.llm.windows import Windows, count_pages, hashed_words, scrambled, shared_prefixes
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize, materialize_observed
 
@@ -43,11 +46,16 @@ _HOST = r"^(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _EXTRACTED = (
     "page_id long, url string, text string, n_chars long, repeated_words long, furniture_words long"
 )
-_PARSED = "host string, shard int, shards long, contents array<long>, packed binary, bytes long"
+_HELD = "host string, shard int, content long"
 _TALLIED = "host string, shard int, slot long, words long, own long, frequent long, repeated long"
 _TALLIES = ("words", "own", "frequent", "repeated")
 # About how much HTML a task parses. That takes far longer than Spark allows for so many bytes.
 _TASK_BYTES = 4 << 20
+# About how much HTML a task or a bucket counts the windows of, once it is parsed.
+_COUNTING_BYTES = 16 << 20
+# Hash prefixes have so many bits more than it takes to number the bytes of their host. Then only a
+# few in a hundred agree by chance, and a further bit would cost more than it saves.
+_SPARE_BITS = 2
 # The share of a block's or a slot's words that makes it count as covered.
 _MOSTLY, _NEARLY_ALL = 0.5, 0.9
 
@@ -70,32 +78,33 @@ class Repeats:
 
 
 class _Stream:
-    """The tokens of some pages, with the words of each block as ``sizes``."""
-
-    def __init__(self, pages: list[list[Block]]):
-        blocks = list(chain.from_iterable(pages))
-        split = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
-        words, sizes = split.flatten().dictionary_encode(), numbers(pc.list_value_length(split))
-        self._slots, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-        self._words, self.sizes = words.dictionary, sizes
-        page_of = np.repeat(np.arange(len(pages)), list(map(len, pages)))
+    """The places of some pages' tokens, by the words of each block and the blocks of each page."""
 
+    def __init__(self, sizes: np.ndarray, blocks: list[int]):
+        self.sizes, page_of = sizes, np.repeat(np.arange(len(blocks)), blocks)
         # A block is its slot's start, its words and its slot's end. What is left ends the pages.
-        openings = offsets(sizes + 2)[:-1] + page_of
-        self.page_sizes = np.bincount(page_of, sizes + 2, len(pages)).astype(np.int64) + 1
-        self.word_places = ranges(openings + 1, sizes)
-        self.tokens = len(self._words) + 2 * len(blocks) + np.arange(self.page_sizes.sum())
-        self.tokens[openings] = len(self._words) + 2 * slots
-        self.tokens[openings + sizes + 1] = self.tokens[openings] + 1
-        self.tokens[self.word_places] = numbers(words.indices)
-
-    def windows(self, length: int) -> Windows:
-        """The windows of the tokens, hashed alike in every shard."""
-        # No word holds a space, so none is taken for the edge of a slot.
-        edges = [f"{edge} {slot}".encode() for slot in self._slots for edge in ("start", "end")]
-        spellings = [*self._words.cast(pa.large_binary()).to_pylist(), *edges, b""]
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-        return Windows(hashes.take(self.tokens, mode="clip"), self.page_sizes, length)
+        self._openings = offsets(sizes + 2)[:-1] + page_of
+        self._closings = self._openings + sizes + 1
+        self.page_sizes = np.bincount(page_of, sizes + 2, len(blocks)).astype(np.int64) + 1
+        self.word_places = ranges(self._openings + 1, sizes)
+
+    def numbered(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """The tokens as small numbers, with one of its own at the end of each page."""
+        words = words.dictionary_encode()
+        tokens = len(words.dictionary) + 2 * len(slots) + np.arange(self.page_sizes.sum())
+        _, slots = np.unique(slots, return_inverse=True)
+        tokens[self._openings] = len(words.dictionary) + 2 * slots
+        tokens[self._closings] = tokens[self._openings] + 1
+        tokens[self.word_places] = numbers(words.indices)
+        return tokens
+
+    def hashed(self, word_hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The tokens as hashes, alike in every shard."""
+        tokens = np.zeros(self.page_sizes.sum(), np.uint64)
+        tokens[self._openings] = scrambled(slots.view(np.uint64))
+        tokens[self._closings] = scrambled(~slots.view(np.uint64))
+        tokens[self.word_places] = word_hashes
+        return tokens
 
 
 class _Host(NamedTuple):
@@ -117,15 +126,13 @@ def _per_block(is_covered: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _tallies(
-    pages: list[list[Block]], sizes: np.ndarray, sharing: np.ndarray, repeats: Repeats
+    slots: np.ndarray, regions: np.ndarray, sizes: np.ndarray, sharing: np.ndarray, repeats: Repeats
 ) -> pa.Table:
     """Per ``slot``, its ``words`` and how many outside the furniture are a page's ``own``.
 
     ``frequent`` words are counted within declared articles, and ``repeated`` ones outside them.
     """
-    blocks = list(chain.from_iterable(pages))
-    slots, places = np.unique(np.array([b.slot for b in blocks], np.int64), return_inverse=True)
-    regions = np.array([block.region for block in blocks])
+    slots, places = np.unique(slots, return_inverse=True)
     repeated, frequent = (_per_block(sharing >= least, sizes) for least in (2, repeats.min_pages))
     counts = {
         "words": sizes,
@@ -210,9 +217,12 @@ def _article(blocks: list[Block]) -> list[Block]:
     return list(filter(belongs, blocks))
 
 
+def _blocks(source: bytes) -> list[Block]:
+    return blocks_of(source.decode("utf-8-sig", "replace"))
+
+
 def _parsed(rows: pa.Table) -> list[list[Block]]:
-    sources = chain.from_iterable(pieces(rows["html"]))
-    return [blocks_of(source.decode("utf-8-sig", "replace")) for source in sources]
+    return list(map(_blocks, chain.from_iterable(pieces(rows["html"]))))
 
 
 def _extracted(names: dict, pages: list[list[Block]], unique: list[list[Block]]) -> pa.Table:
@@ -236,96 +246,148 @@ def _extracted(names: dict, pages: list[list[Block]], unique: list[list[Block]])
 
 def _extract_host(rows: pa.Table, repeats: Repeats) -> pa.Table:
     pages = _parsed(rows)
-    stream = _Stream(pages)
+    blocks = list(chain.from_iterable(pages))
+    slots = np.array([block.slot for block in blocks], np.int64)
+    regions = np.array([block.region for block in blocks])
+    words = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
+    stream = _Stream(numbers(pc.list_value_length(words)), list(map(len, pages)))
     contents, originals = np.unique(_contents(pages), return_inverse=True)
     owners = np.repeat(originals, stream.page_sizes)
-    sharing = sharing_pages(stream.tokens, owners, repeats.min_tokens)[stream.word_places]
+    tokens = stream.numbered(words.flatten(), slots)
+    sharing = sharing_pages(tokens, owners, repeats.min_tokens)[stream.word_places]
 
-    tallies = _tallies(pages, stream.sizes, sharing, repeats)
+    tallies = _tallies(slots, regions, stream.sizes, sharing, repeats)
     main_slot = numbers(tallies["slot"])[numbers(tallies["own"]).argmax()] if len(tallies) else 0
     host = _Host(len(contents), main_slot, tallies)
     unique = _without_boilerplate(pages, stream.sizes, sharing, host, repeats)
     return _extracted(rows.select(["page_id", "url"]).to_pydict(), pages, unique)
 
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    """One row of ``_PARSED``, so that later passes need not parse the HTML again."""
-    pages, names = _parsed(rows), rows.select(["page_id", "url"]).to_pydict()
-    content = json.dumps([names, pages], ensure_ascii=False).encode()
-    return (
-        rows.select(["host", "shard", "shards"])
-        .slice(0, 1)
-        .append_column("contents", lists(_contents(pages), [len(pages)]))
-        .append_column("packed", [[pa.compress(content, "zstd", asbytes=True)]])
-        .append_column("bytes", [[len(content)]])
-    )
+def _packed(row: Row) -> tuple[tuple, tuple]:
+    """A page by its shard, parsed and compressed, so that no pass has to parse it again.
+
+    Each block's text is spelled as a line, after one line with the other fields of all blocks.
+    """
+    blocks = _blocks(row.html or b"")
+    texts, *fields = zip(*blocks) if blocks else [()] * len(Block._fields)
+    spelled = "\n".join([json.dumps(fields, separators=(",", ":")), *texts, ""]).encode()
+    packed = pa.Codec("zstd", 3).compress(spelled, asbytes=True), len(spelled)
+    content, layout = _contents([blocks]).item(), (row.prefix_bits, row.buckets)
+    return (row.host, row.shard), (content, row.page_id, row.url, packed, layout)
+
+
+def _held(shard: tuple) -> set[tuple]:
+    """Rows of ``_HELD`` for a shard's key and its packed pages."""
+    key, received = shard
+    return {(*key, content) for _, (content, *_) in received}
 
 
 class _Shard:
-    """A row of ``_PARSED``, and its part in each pass over a large host."""
-
-    def __init__(self, parsed: pa.Table, repeats: Repeats):
-        (self._row,), self._repeats = parsed.to_pylist(), repeats
-        content = pa.decompress(self._row["packed"], self._row["bytes"], "zstd", asbytes=True)
-        self._names, pages = json.loads(content)
-        self._pages = [list(map(Block._make, page)) for page in pages]
-        self._stream = _Stream(self._pages)
-        self._windows = self._stream.windows(repeats.min_tokens)
-
-    def _keyed(self, rows: pa.Table) -> pa.Table:
-        for name, kind in (("shard", pa.int32()), ("host", pa.string())):
-            rows = rows.add_column(0, name, pa.repeat(pa.scalar(self._row[name], kind), len(rows)))
-        return rows
-
-    def _sharing(self, answered: pa.Table) -> np.ndarray:
-        return self._windows.sharing_pages(answered)[self._stream.word_places]
-
-    def ask(self, copied: pa.Table) -> pa.Table:
-        """Rows of ``ASKED``, given each ``content`` that other shards have too."""
-        contents, buckets = np.array(self._row["contents"], np.int64), self._row["shards"]
-        return self._keyed(self._windows.asked(contents, numbers(copied["content"]), buckets))
-
-    def tally(self, answered: pa.Table) -> pa.Table:
+    """The pages of one ``(host, shard)``, and their part in each pass over a large host.
+
+    ``received`` are pairs of a topic and a value: the packed ``pages`` and what earlier passes
+    found. The buckets' replies are ``shared`` to the prefixes and ``counted`` to the questions.
+    """
+
+    def __init__(self, key: tuple, received: Iterable[tuple], repeats: Repeats):
+        self._key, self._repeats, self._known = key, repeats, defaultdict(list)
+        for topic, value in received:
+            self._known[topic].append(value)
+        contents, ids, urls, packed, (layout, *_) = zip(*self._known["pages"])
+        self._names, contents = {"page_id": ids, "url": urls}, np.array(contents, np.int64)
+        spelled = (pa.decompress(*page, "zstd", asbytes=True) for page in packed)
+        fields, _, texts = zip(*(page.partition(b"\n") for page in spelled))
+        self._fields, self._texts = list(map(json.loads, fields)), texts
+        _, slots, regions, _ = zip(*self._fields)
+        self._slots = np.fromiter(chain.from_iterable(slots), np.int64)
+        self._regions = np.fromiter(chain.from_iterable(regions), np.int64)
+
+        words, self._sizes = hashed_words(b"".join(texts))
+        stream = _Stream(self._sizes, list(map(len, slots)))
+        tokens, self._word_places = stream.hashed(words, self._slots), stream.word_places
+        self._windows = Windows(tokens, stream.page_sizes, contents, repeats.min_tokens, *layout)
+
+    def _addressed(self, messages: Iterable[tuple]) -> Iterator[tuple]:
+        host, shard = self._key
+        return (((host, bucket), (shard, message)) for bucket, message in messages)
+
+    def _sharing(self) -> np.ndarray:
+        shared, counted = dict(self._known["shared"]), dict(self._known["counted"])
+        return self._windows.sharing_pages(shared, counted)[self._word_places]
+
+    def announce(self) -> Iterator[tuple]:
+        """The hash prefixes of all windows, by bucket."""
+        return self._addressed(self._windows.prefixes())
+
+    def ask(self) -> Iterator[tuple]:
+        """The questions by bucket, given each content that is ``copied`` in other shards."""
+        copied = np.array([row["content"] for row in self._known["copied"]], np.int64)
+        return self._addressed(self._windows.questions(dict(self._known["shared"]), copied))
+
+    def tally(self) -> Iterator[tuple]:
         """Rows of ``_TALLIED``, by what the whole host repeats."""
-        sharing = self._sharing(answered)
-        return self._keyed(_tallies(self._pages, self._stream.sizes, sharing, self._repeats))
+        tallies = _tallies(self._slots, self._regions, self._sizes, self._sharing(), self._repeats)
+        return (self._key + row for row in zip(*tallies.to_pydict().values()))
 
-    def extract(self, known: pa.Table) -> pa.Table:
-        """The articles, given the buckets' answers and a row with the host's totals per slot."""
-        sharing = self._sharing(known.filter(known["bucket"].is_valid()))
-        tallies = known.filter(known["slot"].is_valid()).sort_by("slot")
-        host = _Host(*(pc.max(tallies[name]).as_py() for name in _Host._fields[:2]), tallies)
-        unique = _without_boilerplate(self._pages, self._stream.sizes, sharing, host, self._repeats)
-        return _extracted(self._names, self._pages, unique)
+    def extract(self) -> Iterator[tuple]:
+        """Rows of ``_EXTRACTED``, given the host's ``totals`` for each slot of these pages."""
+        unique = pages = [
+            list(map(Block, text.decode().split("\n"), *fields))
+            for text, fields in zip(self._texts, self._fields)
+        ]
+        if totals := self._known["totals"]:
+            tallies = pa.Table.from_pylist(totals).sort_by("slot")
+            host = _Host(totals[0]["distinct_pages"], totals[0]["main_slot"], tallies)
+            unique = _without_boilerplate(pages, self._sizes, self._sharing(), host, self._repeats)
+        return zip(*_extracted(self._names, pages, unique).to_pydict().values())
+
+
+def _replies(reply: Callable[[tuple], list[bytes]], key: tuple, received: Iterable) -> list[tuple]:
+    """By shard, what one ``(host, bucket)`` replies to its messages, unless that is nothing."""
+    (host, bucket), (shards, messages) = key, zip(*received)
+    answers = zip(shards, reply(messages))
+    return [((host, shard), (bucket, answer)) for shard, answer in answers if answer]
 
 
 def _extract_large_hosts(dealt: DataFrame, repeats: Repeats, tasks: int) -> DataFrame:
-    """The articles of hosts that span several shards, decided on the totals of each host."""
+    """The articles of hosts that span several shards, decided on the totals of each host.
+
+    The shards are RDDs with one partitioner, so every pass reads the same shuffle of the pages.
+    A stored DataFrame would be shuffled again for each.
+    """
+    spark = dealt.sparkSession
+
+    def to_shards(topic: str, pairs: RDD) -> RDD:
+        return pairs.mapValues(lambda value: (topic, value)).partitionBy(tasks)
+
+    def by_shard(rows: DataFrame) -> RDD:
+        return materialize(rows).rdd.map(lambda row: ((row.host, row.shard), row.asDict()))
 
-    def grouped(rows: DataFrame, key: str = "shard"):
-        return rows.repartition(tasks, "host", key).groupBy("host", key)
+    def through_buckets(sent: RDD, reply: Callable) -> RDD:
+        buckets = sent.partitionBy(tasks).groupByKey(tasks)
+        return buckets.flatMap(lambda bucket: _replies(reply, *bucket))
 
-    parsed = materialize(grouped(dealt).applyInArrow(_pack_shard, _PARSED))
+    pages = to_shards("pages", dealt.rdd.map(_packed))
 
-    def per_shard(step: Callable, given: DataFrame, schema: str) -> DataFrame:
-        both = grouped(parsed).cogroup(grouped(given))
-        return both.applyInArrow(lambda row, rows: step(_Shard(row, repeats), rows), schema)
+    def per_shard(step: Callable, *given: RDD) -> RDD:
+        shards = reduce(RDD.union, given, pages).groupByKey(tasks)
+        return shards.flatMap(lambda shard: step(_Shard(*shard, repeats)))
 
-    held = parsed.select("host", "shard", F.explode(F.array_distinct("contents")).alias("content"))
+    held = materialize(spark.createDataFrame(pages.groupByKey(tasks).flatMap(_held), _HELD))
     contents = held.groupBy("host", "content").count()
-    copied = materialize(lookup(held, contents.where("count > 1"), ["host", "content"], "inner"))
-    asked = per_shard(_Shard.ask, copied, ASKED)
-    answered = materialize(grouped(asked, "bucket").applyInArrow(answer_bucket, ANSWERED))
+    copied = lookup(held, contents.where("count > 1"), ["host", "content"], "left_semi")
+    shared = to_shards("shared", through_buckets(per_shard(_Shard.announce), shared_prefixes))
+    asked = per_shard(_Shard.ask, shared, to_shards("copied", by_shard(copied)))
+    counted = to_shards("counted", through_buckets(asked, count_pages))
 
-    tallied = materialize(per_shard(_Shard.tally, answered, _TALLIED))
+    tallied = materialize(spark.createDataFrame(per_shard(_Shard.tally, shared, counted), _TALLIED))
     slots = tallied.groupBy("host", "slot").agg(*[F.sum(name).alias(name) for name in _TALLIES])
     main_slot = F.min_by("slot", F.struct(-F.col("own"), "slot")).alias("main_slot")
     hosts = contents.groupBy("host").agg(F.count("*").alias("distinct_pages"))
     hosts = hosts.join(slots.groupBy("host").agg(main_slot), "host")
     totals = lookup(tallied.select("host", "shard", "slot"), slots, ["host", "slot"])
-    totals = materialize(lookup(totals, hosts, "host"))
-    known = answered.unionByName(totals, allowMissingColumns=True)
-    return per_shard(_Shard.extract, known, _EXTRACTED)
+    totals = to_shards("totals", by_shard(lookup(totals, hosts, "host")))
+    return spark.createDataFrame(per_shard(_Shard.extract, shared, counted, totals), _EXTRACTED)
 
 
 def extract_main_text(
@@ -359,7 +421,7 @@ def extract_main_text(
         hosts=F.count("*"),
         bytes=sum_or_zero("bytes"),
     )
-    sized = lookup(hosted, large_hosts.drop("bytes"), "host")
+    sized = lookup(hosted, large_hosts, "host")
     extracted = (
         sized.where("shards IS NULL")
         .repartition(group_count(spark, seen["bytes"] - large["bytes"], _TASK_BYTES), "host")
@@ -368,7 +430,15 @@ def extract_main_text(
     )
     if not large["hosts"]:
         return extracted
-    shard = hash_group(F.col("shards"), "page_id", "url", "html")
-    dealt = sized.where("shards IS NOT NULL").withColumn("shard", shard)
-    tasks = group_count(spark, large["bytes"], _TASK_BYTES)
+    size = F.greatest("bytes", F.lit(1))
+    dealt = sized.where("shards IS NOT NULL").withColumns(
+        {
+            "shard": hash_group(F.col("shards"), "page_id", "url", "html"),
+            "html": F.col("html").cast("binary"),
+            "prefix_bits": F.ceil(F.log2(size)) + _SPARE_BITS,
+            # Every shard writes to every bucket, so there are far fewer buckets than shards.
+            "buckets": F.ceil(F.greatest(F.sqrt("shards"), size / _COUNTING_BYTES)),
+        }
+    )
+    tasks = group_count(spark, large["bytes"], _COUNTING_BYTES)
     return extracted.unionByName(_extract_large_hosts(dealt, repeats, tasks))

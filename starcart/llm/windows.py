@@ -1,87 +1,179 @@
 """Counting the pages that hold each window of tokens, over all shards of a host.
 
-A shard sends each of its distinct windows once, as a 64-bit hash with its number of pages, to the
-bucket of that hash. The bucket adds them up and answers every shard in the order that it asked.
+Most windows are in one shard only, and their 64-bit hashes would outweigh the pages. So a shard
+first sends just a prefix of each hash to the bucket of that prefix, and learns which ones other
+shards have too. For those it sends the whole hash with its number of pages, and the bucket adds
+them up. The other windows it counts alone. Prefixes that agree by chance change no count.
 """
 
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
 import numpy as np
-import pyarrow as pa
 
-from starcart.llm.arrays import flattened, lists, offsets, ranges
+from starcart.llm.arrays import offsets, ranges
+from starcart.llm.packing import pack_ascending, pack_counts, unpack_ascending, unpack_counts
 
-ASKED = (
-    "host string, shard int, bucket long, windows array<long>, pages array<int>, "
-    "copied_places array<int>, copied_contents array<long>"
-)
-ANSWERED = "host string, shard int, bucket long, pages array<long>"
 _MIXER = 0x9E3779B97F4A7C15
 
 
+class _Question(NamedTuple):
+    """The windows that a shard wants one bucket to count. Every field is packed.
+
+    Attributes:
+        pages: for each of the ``hashes``, its pages whose content is in no other shard.
+        copied: contents that other shards have too. They are named instead of being counted, so
+            that the bucket can count each once.
+        pairs: which of them hold which window, as cells of a grid of ``hashes`` by ``copied``.
+    """
+
+    hashes: bytes
+    pages: bytes
+    copied: bytes
+    pairs: bytes
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A hash of each unsigned number, different for different numbers: SplitMix64."""
+    values = values + _MIXER
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+def hashed_words(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the words of each line. Each word ends in a space or line break."""
+    content = np.frombuffer(lines + bytes(8), np.uint8)
+    ends = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+    sizes = np.diff(np.flatnonzero(content[ends] == ord("\n")), prepend=-1)
+    lengths = np.diff(ends, prepend=-1) - 1
+
+    # A word is read in pieces of eight bytes, each hashed with its distance from the word's end.
+    pieces = (lengths + 7) // 8
+    left = np.repeat(lengths, pieces) - 8 * ranges(0, pieces)
+    eights = np.ndarray(len(lines), "<u8", content, strides=1)[np.repeat(ends, pieces) - left]
+    eights <<= np.maximum(64 - 8 * left, 0).view(np.uint64)
+    hashes = scrambled(scrambled(eights) + left.view(np.uint64))
+    return np.diff(np.cumsum(hashes)[np.cumsum(pieces) - 1], prepend=np.uint64(0)), sizes
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
 def _distinct_pairs(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((others, ones))
-    ones, others, is_first = ones[order], others[order], np.ones(len(order), bool)
-    is_first[1:] = (ones[1:] != ones[:-1]) | (others[1:] != others[:-1])
-    return ones[is_first], others[is_first]
+    width = others.max(initial=0) + 1
+    cells = np.sort(ones * width + others)
+    return np.divmod(cells[_run_starts(cells)], width)
 
 
 class Windows:
     """Every ``length`` neighbouring tokens within the pages of one shard.
 
-    ``tokens`` are unsigned hashes. The last of each page's ``page_sizes`` tokens only ends it.
+    ``tokens`` are unsigned hashes. The last of each page's ``page_sizes`` tokens only ends it, and
+    pages with equal ``contents`` count as one. All shards of a host must agree on ``prefix_bits``
+    and on the number of ``buckets``.
     """
 
-    def __init__(self, tokens: np.ndarray, page_sizes: np.ndarray, length: int):
+    def __init__(
+        self,
+        tokens: np.ndarray,
+        page_sizes: np.ndarray,
+        contents: np.ndarray,
+        length: int,
+        prefix_bits: int,
+        buckets: int,
+    ):
         self._size, self._length = len(tokens), length
         self._per_page = np.maximum(page_sizes - length, 0)
         self._starts = ranges(offsets(page_sizes)[:-1], self._per_page)
-        hashes = np.zeros(len(self._starts), np.uint64)
+        self._contents, self._owners = np.unique(contents.view(np.uint64), return_inverse=True)
+        hashes = np.zeros(len(tokens), np.uint64)
         for step in range(length):
-            hashes = ((hashes ^ (hashes >> 32)) + tokens[self._starts + step]) * _MIXER
-        self._hashes, self._places = np.unique(hashes, return_inverse=True)
-
-    def asked(self, contents: np.ndarray, copied: np.ndarray, buckets: int) -> pa.Table:
-        """The columns of ``ASKED`` from ``bucket`` on, given each page's content.
-
-        The ``copied`` contents are in other shards too. They are named instead of being counted,
-        so that the bucket can count each once.
+            hashes = ((hashes ^ (hashes >> 32)) + np.roll(tokens, -step)) * _MIXER
+        self._hashes, self._places = np.unique(hashes[self._starts], return_inverse=True)
+
+        prefixes = self._hashes >> (64 - prefix_bits)
+        self._prefix_bounds = np.append(_run_starts(prefixes), len(prefixes))
+        self._prefixes = prefixes[self._prefix_bounds[:-1]].view(np.int64)
+        # Buckets are ranges of prefixes, so each gets a slice of the sorted hashes.
+        span = (1 << prefix_bits) // buckets + 1
+        self._bucket_bounds = np.searchsorted(self._prefixes, np.arange(buckets + 1) * span)
+
+    def _holders(self) -> tuple[np.ndarray, np.ndarray]:
+        return _distinct_pairs(self._places, np.repeat(self._owners, self._per_page))
+
+    def _candidates(self, bucket: int, shared: bytes) -> np.ndarray:
+        prefixes = self._bucket_bounds[bucket] + unpack_ascending(shared)
+        starts = self._prefix_bounds[prefixes]
+        return ranges(starts, self._prefix_bounds[prefixes + 1] - starts)
+
+    def prefixes(self) -> Iterator[tuple[int, bytes]]:
+        """By bucket, the distinct prefixes, for ``shared_prefixes``."""
+        for bucket in np.flatnonzero(np.diff(self._bucket_bounds)).tolist():
+            start, stop = self._bucket_bounds[bucket : bucket + 2]
+            yield bucket, pack_ascending(self._prefixes[start:stop])
+
+    def questions(self, shared: Mapping[int, bytes], copied: np.ndarray) -> Iterator[tuple]:
+        """By bucket, the windows with a ``shared`` prefix, for ``count_pages``.
+
+        The ``copied`` contents are in other shards too.
         """
-        places, holders = _distinct_pairs(self._places, np.repeat(contents, self._per_page))
-        is_copied = np.isin(holders, copied)
+        places, holders = self._holders()
+        is_copied = np.isin(self._contents, copied.view(np.uint64))[holders]
         pages = np.bincount(places[~is_copied], minlength=len(self._hashes))
-        places, holders = places[is_copied], holders[is_copied]
-
-        # Buckets are ranges of hashes, so their answers line up with the sorted hashes.
-        used, sizes = np.unique(((self._hashes >> 32) * buckets) >> 32, return_counts=True)
-        rows = np.repeat(np.arange(len(used)), sizes)[places]
-        named = np.bincount(rows, minlength=len(used))
-        return pa.table(
-            {
-                "bucket": used.view(np.int64),
-                "windows": lists(self._hashes.view(np.int64), sizes),
-                "pages": lists(pages.astype(np.int32), sizes),
-                "copied_places": lists((places - offsets(sizes)[rows]).astype(np.int32), named),
-                "copied_contents": lists(holders, named),
-            }
-        )
-
-    def sharing_pages(self, answered: pa.Table) -> np.ndarray:
+        copies = np.bincount(places[is_copied], minlength=len(self._hashes))
+        names, bounds = self._contents[holders[is_copied]], offsets(copies)
+        for bucket, prefixes in shared.items():
+            asked = self._candidates(bucket, prefixes)
+            named = names[ranges(bounds[asked], copies[asked])]
+            named, columns = np.unique(named, return_inverse=True)
+            rows = np.repeat(np.arange(len(asked)), copies[asked])
+            question = _Question(
+                pack_ascending(self._hashes[asked]),
+                pack_counts(pages[asked]),
+                pack_ascending(named),
+                pack_ascending(rows * len(named) + columns),
+            )
+            yield bucket, tuple(question)
+
+    def sharing_pages(
+        self, shared: Mapping[int, bytes], counted: Mapping[int, bytes]
+    ) -> np.ndarray:
         """For each token, the most pages of the host that share a window over it."""
-        pages = flattened(answered.sort_by("bucket")["pages"])[0][self._places]
-        most = np.ones(self._size, np.int64)
-        for step in range(self._length):
-            most[self._starts + step] = np.maximum(most[self._starts + step], pages)
+        pages = np.bincount(self._holders()[0])
+        for bucket, prefixes in shared.items():
+            pages[self._candidates(bucket, prefixes)] = unpack_counts(counted[bucket])
+        starting = np.ones(self._size, np.int64)
+        starting[self._starts] = pages[self._places]
+        most = starting.copy()
+        for step in range(1, self._length):
+            np.maximum(most[step:], starting[:-step], out=most[step:])
         return most
 
 
-def answer_bucket(asked: pa.Table) -> pa.Table:
-    """For the rows of one bucket, on how many distinct pages of the host each window is."""
-    hashes, sizes = flattened(asked["windows"])
-    distinct, windows = np.unique(hashes, return_inverse=True)
-    places, named = flattened(asked["copied_places"])
-    copied = windows[places + np.repeat(offsets(sizes)[:-1], named)]
-    copied, _ = _distinct_pairs(copied, flattened(asked["copied_contents"])[0])
-
-    pages = np.bincount(copied, minlength=len(distinct))
-    np.add.at(pages, windows, flattened(asked["pages"])[0].astype(np.int64))
-    answers = lists(pages[windows], sizes)
-    return asked.select(["host", "shard", "bucket"]).append_column("pages", answers)
+def shared_prefixes(sent: Sequence[bytes]) -> list[bytes]:
+    """For each shard's prefixes in one bucket, the places of those that another shard sent too."""
+    by_shard = list(map(unpack_ascending, sent))
+    _, places, shards = np.unique(np.concatenate(by_shard), return_inverse=True, return_counts=True)
+    is_shared = np.split((shards > 1)[places], offsets(list(map(len, by_shard)))[1:-1])
+    return [pack_ascending(np.flatnonzero(flags)) for flags in is_shared]
+
+
+def count_pages(sent: Sequence[tuple]) -> list[bytes]:
+    """For each question to one bucket, on how many distinct pages of the host its windows are."""
+    questions = list(map(_Question._make, sent))
+    hashes = [unpack_ascending(question.hashes, np.uint64) for question in questions]
+    distinct, windows = np.unique(np.concatenate(hashes), return_inverse=True)
+    by_shard = np.split(windows, offsets(list(map(len, hashes)))[1:-1])
+
+    pages, copied, names = np.zeros(len(distinct), np.int64), [], []
+    for question, asked in zip(questions, by_shard):
+        pages[asked] += unpack_counts(question.pages)
+        named = unpack_ascending(question.copied, np.uint64)
+        rows, columns = np.divmod(unpack_ascending(question.pairs), len(named))
+        copied.append(asked[rows])
+        names.append(named[columns])
+    _, holders = np.unique(np.concatenate(names), return_inverse=True)
+    pages += np.bincount(_distinct_pairs(np.concatenate(copied), holders)[0], minlength=len(pages))
+    return [pack_counts(pages[asked]) for asked in by_shard]

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -106,6 +107,32 @@ def test_shards_change_nothing_among_copies_and_odd_pages(spark):
     assert_rows(extract_main_text(hosts, shard_bytes=50), whole)
 
 
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_a_large_host_shuffles_less_than_its_html(spark):
+    draw = random.Random(0)
+    texts = [prose(draw, 600) for _ in range(600)]
+    rows = [(n, "http://one.example", unmarked_page(draw, [text])) for n, text in enumerate(texts)]
+    earlier = shuffle_files(spark)
+
+    found = extract_main_text(table(spark, "pages", rows))
+
+    assert_rows(found["page_id", "text"], list(enumerate(texts)))
+    shuffled = sum(file.stat().st_size for file in shuffle_files(spark) - earlier)
+    assert 0 < shuffled < sum(len(html) for _, _, html in rows)
+
+
+def test_a_large_host_without_any_html_keeps_its_rows(spark):
+    rows = [(n, "http://one.example", None) for n in range(10)]
+
+    found = extract_main_text(table(spark, "pages", rows), shard_pages=3)
+
+    assert_rows(found["page_id", "text"], [(n, "") for n in range(10)])
+
+
 def test_a_repeated_run_is_cut_out_of_a_block_but_only_on_its_own_host(spark):
     draw = random.Random(0)
     texts = [prose(draw, 50) for _ in range(8)]
