@@ -3,18 +3,27 @@
 The idea is that of Ding and Suel, "Faster top-k document retrieval using block-max indexes" (2011).
 Rows are cut into blocks, and each term's postings keep their greatest weight per block. Those
 maxima bound what any row of a block can score. Blocks are opened from the highest bound down, until
-none can reach the k-th score found.
+none can reach the k-th score found. Many vectors take each step together, because the arrays of one
+are so short that calling NumPy would cost more than the arithmetic.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 
-from starcart.llm.arrays import ranges
+from starcart.llm.arrays import places_in_runs, ranges
 
 _FIRST_BLOCKS = 4
+# Vectors searched together hold about this many postings and scores, if they open every block.
+_BATCH_ENTRIES = 1 << 21
+
+# The terms and weights of a vector, or the rows and scores of its matches.
+Sparse = tuple[np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
-    """An index of postings, each a row, a term below ``width`` and a weight that is not negative.
+    """An index of postings, each a row, a term below ``width`` and a positive weight.
 
     It prunes best if similar rows have neighbouring numbers.
     """
@@ -28,8 +37,10 @@ class BlockMaxIndex:
         block_size: int = 64,
     ):
         order = np.lexsort((rows, terms))
-        self._rows, self._weights = rows[order], weights[order]
-        terms, blocks = terms[order], self._rows // block_size
+        terms, self._weights = terms[order], weights[order]
+        blocks, self._places = np.divmod(rows[order], block_size)
+        self._block_size, self._block_count = block_size, blocks.max(initial=0) + 1
+        self._postings = np.bincount(terms, minlength=width)
 
         # A segment holds the postings of one term in one block.
         self._starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
@@ -38,33 +49,93 @@ class BlockMaxIndex:
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
         self._first_segments = np.searchsorted(terms[self._starts], np.arange(width + 1))
 
-    def _scores(self, segments: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self._sizes[segments]
-        postings = ranges(self._starts[segments], sizes)
-        rows, places = np.unique(self._rows[postings], return_inverse=True)
-        return rows, np.bincount(places, np.repeat(factors, sizes) * self._weights[postings])
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Sparse:
         """The ``k`` best rows that share a term with a vector, and their scores.
 
         The best comes first, and ties go to the smaller row.
         """
+        return next(self.nearest_each([(terms, weights)], k))
+
+    def nearest_each(self, vectors: Sequence[Sparse], k: int) -> Iterator[Sparse]:
+        """``nearest`` for each vector, in order. They are searched in batches of bounded memory."""
+        scores = self._block_count * self._block_size + k
+        entries = [scores + self._postings[terms].sum() for terms, _ in vectors]
+        firsts = np.flatnonzero(np.diff(np.cumsum(entries) // _BATCH_ENTRIES, prepend=-1))
+        for start, stop in pairwise([*firsts, len(vectors)]):
+            yield from self._search(vectors[start:stop], k)
+
+    def _search(self, vectors: Sequence[Sparse], k: int) -> list[Sparse]:
+        terms, weights = map(np.concatenate, zip(*vectors))
         counts = self._first_segments[terms + 1] - self._first_segments[terms]
-        segments, factors = ranges(self._first_segments[terms], counts), np.repeat(weights, counts)
-        blocks = self._blocks[segments]
+        segments, factors = ranges(self._first_segments[terms], counts), weights.repeat(counts)
+        # A cell is the pair of a vector and a block.
+        first_cells = np.arange(len(vectors)) * self._block_count
+        cells = first_cells.repeat([len(own) for own, _ in vectors]).repeat(counts)
+        cells += self._blocks[segments]
         # Summed in the same order as the scores, so rounding never puts a bound below a score.
-        bounds = np.bincount(blocks, factors * self._maxima[segments])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        rows, scores, at_once = np.empty(0, np.int64), np.empty(0), _FIRST_BLOCKS
-        while len(waiting):
-            is_open = np.zeros(len(bounds), bool)
-            is_open[waiting[:at_once]] = True
-            new_rows, new_scores = self._scores(segments[is_open[blocks]], factors[is_open[blocks]])
-            rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            waiting, at_once = waiting[at_once:], at_once * 4
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return rows, scores
+        products = factors * self._maxima[segments]
+        bounds = np.bincount(cells, products, len(vectors) * self._block_count)
+        ranked = np.argsort(-bounds.reshape(len(vectors), -1))
+
+        best, asking = _Best(len(vectors), k), np.arange(len(vectors))
+        start, stop = 0, _FIRST_BLOCKS
+        while True:
+            blocks = ranked[asking, start:stop]
+            is_open = bounds[first_cells[asking, None] + blocks] >= best.floors(asking)
+            goes_on = is_open.any(axis=1)
+            if not goes_on.any():
+                return best.found()
+            asking, blocks, is_open = asking[goes_on], blocks[goes_on], is_open[goes_on]
+            slots = np.full(len(bounds), -1)
+            slots[(first_cells[asking, None] + blocks)[is_open]] = np.flatnonzero(is_open)
+            used = np.flatnonzero((slots >= 0)[cells])
+            scores = self._scores(segments[used], factors[used], slots[cells[used]], blocks.size)
+            best.add(asking, blocks * self._block_size, scores.reshape(*blocks.shape, -1))
+            start, stop = stop, stop * 3
+
+    def _scores(
+        self, segments: np.ndarray, factors: np.ndarray, slots: np.ndarray, slot_count: int
+    ) -> np.ndarray:
+        """A block of scores per slot, to which each segment adds its weights times its factor."""
+        sizes = self._sizes[segments]
+        postings = ranges(self._starts[segments], sizes)
+        places = (slots * self._block_size).repeat(sizes) + self._places[postings]
+        products = factors.repeat(sizes) * self._weights[postings]
+        return np.bincount(places, products, slot_count * self._block_size)
+
+
+class _Best:
+    """The ``k`` best rows so far of some vectors. A place that is still empty scores 0."""
+
+    _LEAST = np.finfo(np.float64).tiny
+
+    def __init__(self, vectors: int, k: int):
+        self._k = k
+        self._rows, self._scores = np.zeros((vectors, k), np.int64), np.zeros((vectors, k))
+
+    def floors(self, asking: np.ndarray) -> np.ndarray:
+        """A column of the scores below which a row is of no use to these vectors."""
+        return np.maximum(self._scores[asking, -1:], self._LEAST)
+
+    def add(self, asking: np.ndarray, first_rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scores by vector, block and place, given the first row of each block."""
+        k, new = self._k, scores.reshape(len(asking), -1)
+        floors = self.floors(asking)
+        if new.shape[1] > k:
+            # While a vector has empty places, the k-th of its new scores leaves few rows to sort.
+            short = np.flatnonzero(floors == self._LEAST)
+            floors[short] = np.maximum(np.partition(new[short], -k)[:, -k, None], self._LEAST)
+        reaching = np.flatnonzero(new >= floors)
+        vectors, blocks, places = np.unravel_index(reaching, scores.shape)
+
+        owners = np.append(asking.repeat(k), asking[vectors])
+        rows = np.append(self._rows[asking], first_rows[vectors, blocks] + places)
+        scores = np.append(self._scores[asking], new.take(reaching))
+        order = np.lexsort((rows, -scores, owners))
+        kept = order[places_in_runs(owners[order]) < k].reshape(-1, k)
+        self._rows[asking], self._scores[asking] = rows[kept], scores[kept]
+
+    def found(self) -> list[Sparse]:
+        """The rows and scores of each vector, the best first."""
+        counts = np.count_nonzero(self._scores, axis=1)
+        return [(rows[:n], scores[:n]) for rows, scores, n in zip(self._rows, self._scores, counts)]

@@ -107,14 +107,13 @@ class Neighbourhood:
 
     def votes(self, counted: list[Counts]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         """Per text, its neighbours' labels weighted by inverse distance, and who and how near."""
-        known = {}
-        for dimensions, weights in (self.vector(*counts) for counts in counted):
-            key = dimensions.tobytes(), weights.tobytes()
-            if key not in known:
-                rows, cosines = self._index.nearest(dimensions, weights, self._k)
-                pull = 1 / (1 - cosines + _NEAREST)
-                known[key] = (pull @ self.toxic[rows] / (pull.sum() or 1), rows, cosines)
-            yield known[key]
+        keys = [(dimensions.tobytes(), counts.tobytes()) for dimensions, counts in counted]
+        distinct, known = dict(zip(keys, counted)), {}
+        vectors = [self.vector(*counts) for counts in distinct.values()]
+        for key, (rows, cosines) in zip(distinct, self._index.nearest_each(vectors, self._k)):
+            pull = 1 / (1 - cosines + _NEAREST)
+            known[key] = (pull @ self.toxic[rows] / (pull.sum() or 1), rows, cosines)
+        return (known[key] for key in keys)
 
 
 @dataclass(frozen=True)
@@ -201,7 +200,9 @@ def _telling_terms(examples: DataFrame, sizes: list[int]) -> DataFrame:
         return F.when(is_significant & (lift > 1), (lift - 1) / (_FULL_LIFT - 1)).otherwise(0.0)
 
     tells = F.array(*map(tells_without, range(_FOLDS + 1)))
-    return holding.select("term", tells.alias("tells")).where(F.array_max("tells") > 0)
+    # A term of no toxic example cannot tell, so it is spared the costly tests.
+    candidates = holding.where(sum(map(F.col, cells[1::2])) > 0)
+    return candidates.select("term", tells.alias("tells")).where(F.array_max("tells") > 0)
 
 
 def _collect_checked(rows: DataFrame, postings: Column) -> pa.Table:

@@ -1,7 +1,10 @@
 """The toxicity and quality classifiers, judged on documents whose labels they never saw."""
 
+import cProfile
 import math
+import pstats
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -123,6 +126,53 @@ def test_block_max_search_equals_scoring_every_row(block_size):
         assert (rows.tolist(), found.tolist()) == (best, scores[best].tolist())
 
 
+@pytest.mark.parametrize("block_size", [1, 8, 1000])
+@pytest.mark.parametrize("k", [1, 7, 500])
+def test_vectors_searched_together_each_get_their_exact_matches(block_size, k):
+    draw = np.random.default_rng(1)
+    dense, asked = (
+        draw.integers(1, 4, (count, 30)) * (draw.random((count, 30)) < 0.15) / 4
+        for count in (400, 4000)
+    )
+    asked[0], dense[:, 0] = 0, 0
+    index = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0], 30, block_size)
+
+    found = index.nearest_each([(np.flatnonzero(query), query[query > 0]) for query in asked], k)
+
+    for scores, (rows, matched) in zip(asked @ dense.T, found, strict=True):
+        best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+        assert (rows.tolist(), matched.tolist()) == (best.tolist(), scores[best].tolist())
+    assert list(index.nearest_each([], k)) == []
+
+
+def test_a_search_that_can_prune_nothing_takes_bounded_memory():
+    index = BlockMaxIndex(np.arange(5000), np.zeros(5000, np.int64), np.ones(5000), 1)
+    vectors = [(np.zeros(1, np.int64), np.ones(1))] * 1000
+
+    tracemalloc.start()
+    found = [rows.tolist() for rows, _ in index.nearest_each(vectors, 3)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert found == [[0, 1, 2]] * 1000 and peak < 100e6
+
+
+def test_the_numpy_calls_of_a_vote_are_shared_between_texts():
+    draw = np.random.default_rng(2)
+    counted = [
+        (np.append(np.sort(draw.choice(50, 4, replace=False)), 50), draw.integers(1, 9, 5))
+        for _ in range(5500)
+    ]
+    ids = np.arange(5000)
+    examples = toxicity.Neighbourhood(ids, ids % 2, counted[:5000], np.ones(51), 10)
+
+    with cProfile.Profile() as profile:
+        votes = list(examples.votes(counted[5000:]))
+
+    assert [len(rows) for _, rows, _ in votes] == [10] * 500
+    assert pstats.Stats(profile).total_calls < 50 * len(votes)
+
+
 def test_toxic_texts_go_and_their_evidence_is_the_exact_nearest_examples(spark):
     draw, docs = random.Random(5), table(spark, "documents", DOCUMENTS)
     late_insults = prose(draw, 9_000) + " grokk snarf" * 150
